@@ -1,0 +1,47 @@
+"""Settings of the deployed ingest, taken from environment variables.
+
+=================================  ======================================================================
+WARDLAKE_STORE                     path or URI of the store, such as ``s3://bucket/lake``
+AZURE_STORAGE_CONNECTION_STRING    else: a blob storage account, whose containers are the store's
+DATA_SOURCE_URL                    the archive to ingest when no manifest is given
+AZURE_CONTAINER_NAME               the container for that archive, if not the default one
+=================================  ======================================================================
+"""
+
+from collections.abc import Mapping
+
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
+
+from wardlake.sources.store import ObjectStore
+
+
+def store_from_environment(environ: Mapping[str, str]) -> ObjectStore:
+    """The configured store. Raises ``ValueError`` if there is none."""
+    if environ.get("WARDLAKE_STORE"):
+        return ObjectStore.at(environ["WARDLAKE_STORE"])
+    if environ.get("AZURE_STORAGE_CONNECTION_STRING"):
+        return blob_account_store(environ["AZURE_STORAGE_CONNECTION_STRING"])
+    raise ValueError("a store location is required: set WARDLAKE_STORE or AZURE_STORAGE_CONNECTION_STRING")
+
+
+def manifest_from_environment(spark: SparkSession, environ: Mapping[str, str]) -> DataFrame:
+    """A manifest of the one configured request."""
+    request = (1, environ.get("DATA_SOURCE_URL"), environ.get("AZURE_CONTAINER_NAME"))
+    return spark.createDataFrame([request], "source_id bigint, url string, container string")
+
+
+def blob_account_store(connection_string: str) -> ObjectStore:
+    """The storage account that a connection string names, reached with its key or shared access signature."""
+    fields = dict(field.strip().partition("=")[::2] for field in connection_string.split(";"))
+    if not fields.get("AccountName"):
+        raise ValueError("the connection string has no AccountName")
+    suffix = fields.get("EndpointSuffix", "core.windows.net")
+    filesystem = fs.AzureFileSystem(
+        fields["AccountName"],
+        account_key=fields.get("AccountKey"),
+        sas_token=fields.get("SharedAccessSignature"),
+        blob_storage_authority=f".blob.{suffix}",
+        dfs_storage_authority=f".dfs.{suffix}",
+    )
+    return ObjectStore(filesystem, "")
