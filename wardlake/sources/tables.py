@@ -95,18 +95,17 @@ class Table:
         matched = null_safe_join(latest_per_key(rows, self.key, newest), stored, self.key, "left")
         return matched.where(F.col("replaced").isNull() | is_newer)
 
-    def increment(self, deltas: DataFrame, batch: int | None = None) -> DataFrame:
-        """Add the other columns of ``deltas`` to the totals stored under their key."""
+    def increment(self, deltas: DataFrame, batch: int | None = None, **derived: Column) -> DataFrame:
+        """Add the other columns of ``deltas`` to the totals under their key, and recompute ``derived`` columns."""
         sums = [
             F.sum(field.name).cast(field.dataType).alias(field.name)
             for field in deltas.schema
             if field.name not in self.key
         ]
-        deltas = deltas.groupBy(*self.key).agg(*sums)
         if self.exists():
-            stored = null_safe_join(self.read(), deltas, self.key, "left_semi")
-            deltas = deltas.unionByName(stored).groupBy(*self.key).agg(*sums)
-        return self.append(deltas, batch)
+            touched = deltas.select(*self.key).distinct()
+            deltas = deltas.union(null_safe_join(self.read(), touched, self.key, "left_semi").select(deltas.columns))
+        return self.append(deltas.groupBy(*self.key).agg(*sums).withColumns(derived), batch)
 
     def written_by(self, batch: int | None) -> DataFrame | None:
         """The rows that a batch has written, or None if it hasn't."""
