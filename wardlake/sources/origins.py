@@ -8,6 +8,7 @@ import hashlib
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import Protocol
 
 import requests
@@ -81,25 +82,27 @@ class HttpOrigin:
     adapter: Callable[[], BaseAdapter] = retrying_adapter
 
     def download(self, urls: DataFrame, spool: ObjectStore) -> DataFrame:
-        def get(url: str) -> Iterator[tuple]:
-            with requests.Session() as session:
-                session.max_redirects = MAX_REDIRECTS
-                for scheme in ("http://", "https://"):
-                    session.mount(scheme, self.adapter())
-                try:
-                    with session.get(url, stream=True, timeout=self.timeout_seconds) as response:
-                        body = (None, None, None)
-                        if response.status_code == 200:
-                            body = _spool_body(spool, response.iter_content(DOWNLOAD_CHUNK_BYTES))
-                        yield response.status_code, *body
-                # Some malformed URLs and redirect targets surface as a plain ValueError.
-                except (requests.RequestException, ValueError):
-                    yield None, None, None, None
-
+        get = partial(_get, spool=spool, adapter=self.adapter, timeout_seconds=self.timeout_seconds)
         outputs = f"status_code int, {_BODY_COLUMNS}"
         return materialize(flat_map(spread(urls, "url"), get, ["url"], outputs, ["url"], self.threads))
 
 
+def _get(url: str, spool: ObjectStore, adapter: Callable[[], BaseAdapter], timeout_seconds: float) -> list[tuple]:
+    """A URL's status and spooled body, or nothing if no whole answer comes."""
+    with requests.Session() as session:
+        session.max_redirects = MAX_REDIRECTS
+        for scheme in ("http://", "https://"):
+            session.mount(scheme, adapter())
+        try:
+            with session.get(url, stream=True, timeout=timeout_seconds) as response:
+                if response.status_code != 200:
+                    return [(response.status_code, None, None, None)]
+                return [(200, *_spool_body(spool, response.iter_content(DOWNLOAD_CHUNK_BYTES)))]
+        # Some malformed URLs and redirect targets surface as a plain ValueError.
+        except (requests.RequestException, ValueError):
+            return []
+
+
 def _spool_body(spool: ObjectStore, chunks: Iterable[bytes]) -> tuple[str, int, str]:
     """Store a body under a key of its own, which a second attempt of the same task can't overwrite."""
     key, size, digest = uuid.uuid4().hex, 0, hashlib.md5(usedforsecurity=False)

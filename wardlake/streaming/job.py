@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wardlake.sources.tables import Output
-from wardlake.workspace import scratch_scope
+from wardlake.workspace import materialize, scratch_scope
 
 # No row is ever too late for these jobs, so their state has no watermark and must be able to outgrow memory.
 STATE_SETTINGS = {
@@ -37,7 +37,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def apply(self, rows: DataFrame, batch: int) -> None:
-        """Bring the tables up to date with one batch of prepared rows."""
+        """Bring the tables up to date with one materialized batch of prepared rows."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -47,8 +47,9 @@ class StreamJob(ABC):
         """Start or restart the job, with a batch every ``interval``. Without one, it stops when it has caught up."""
 
         def apply_in_scope(rows: DataFrame, batch: int) -> None:
+            # Stateful steps commit their state only if the batch is read to its end, and must run just once.
             with scratch_scope(self.spark):
-                self.apply(rows, batch)
+                self.apply(materialize(rows, self.spark), batch)
 
         writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(apply_in_scope)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)

@@ -39,7 +39,7 @@ class ArchiveIngest(StreamJob):
             return
         with temporary_dir(self.spark, "spool") as spool_dir:
             spool = ObjectStore.at(spool_dir)
-            plan = plan_downloads(materialize(rows.dropDuplicates(["source_id"]), self.spark), self.origin, spool)
+            plan = plan_downloads(rows.dropDuplicates(["source_id"]), self.origin, spool)
             writes = plan.winning_writes()
             if self.writers.exists():
                 writes = self.writers.newer_rows(materialize(writes), newest=["source_id"])
@@ -70,9 +70,8 @@ class ObjectUpserts(StreamJob):
         return stream.select(*OBJECT_KEY, *UPLOAD_ORDER, "content").dropDuplicates(list(UPLOAD_ORDER))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        uploads = materialize(with_digest(rows), self.spark)
-        self.objects.merge(uploads, UPLOAD_ORDER, batch)
-        self.counts.increment(uploads.selectExpr(*OBJECT_KEY, "1L AS uploads"), batch)
+        self.objects.merge(with_digest(rows), UPLOAD_ORDER, batch)
+        self.counts.increment(rows.selectExpr(*OBJECT_KEY, "1L AS uploads"), batch)
 
     def result(self) -> DataFrame:
         """Each object with its winning upload, its number of distinct ``uploads`` and its ``md5``."""
@@ -124,9 +123,8 @@ class EncounterFileLoader(StreamJob):
         return landed.dropDuplicates(list(OBJECT_KEY))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        files = materialize(rows, self.spark)
         stay = F.expr(f"IF(well_formed, {csv.typed('encounter_id', 'bigint')}, NULL)")
-        lines = split_records(read_blocks(files, self.store)).withColumn("stay", stay)
+        lines = split_records(read_blocks(rows, self.store)).withColumn("stay", stay)
         lines = materialize(lines.withColumn("line_text", F.expr("IF(stay IS NULL, line_text, NULL)")))
         self.accepted.append(lines.where("stay IS NOT NULL").select(*LINE_KEY, *ENCOUNTER_TYPES), batch)
         self.rejected.append(lines.where("stay IS NULL").select(*LINE_KEY, "line_text"), batch)
@@ -135,7 +133,7 @@ class EncounterFileLoader(StreamJob):
             F.count_if(F.isnull("stay")).alias("rejected"),
             F.count_distinct("stay").alias("stays"),
         )
-        self.files.append(files.select(*OBJECT_KEY).join(counts, list(OBJECT_KEY), "left").fillna(0), batch)
+        self.files.append(rows.select(*OBJECT_KEY).join(counts, list(OBJECT_KEY), "left").fillna(0), batch)
 
     def result(self) -> DataFrame:
         """Each data file's ``accepted`` and ``rejected`` lines, and its number of distinct ``stays``."""

@@ -15,7 +15,6 @@ from wardlake.models.training import score
 from wardlake.operators.predictions import IS_VALID_SCORE
 from wardlake.sources.tables import Output, Table
 from wardlake.streaming.job import StreamJob
-from wardlake.workspace import materialize
 
 
 class CurrentRisks(StreamJob):
@@ -53,7 +52,7 @@ class MonthlyReadmissions(StreamJob):
         return stream.selectExpr("encounter_id", "updated_at", "hospital_id", month, f"{LABEL} AS label")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        changes = _merge_stays(self.stays, materialize(rows, self.spark), batch, [*self.months.key, "label"])
+        changes = _merge_stays(self.stays, rows, batch, [*self.months.key, "label"])
         deltas = changes.selectExpr(
             *self.months.key,
             "sign AS stays",
@@ -89,7 +88,6 @@ class PredictionOutcomes(StreamJob):
         return predictions.unionByName(labels, allowMissingColumns=True)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        rows = materialize(rows, self.spark)
         versions = rows.where("score IS NULL").select("encounter_id", "updated_at", "label")
         relabelled = _merge_stays(self.labels, versions, batch, ["label"]).where("label IS NOT NULL")
         new = rows.where("score IS NOT NULL").drop("updated_at", "label").withColumn("batch", F.lit(batch))
