@@ -14,7 +14,13 @@ from wardlake.sources.tables import Output
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
-        {"spark.master": "local[*]", "spark.driver.memory": "6g", "spark.sql.shuffle.partitions": "8"}
+        {
+            "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
+            "spark.sql.shuffle.partitions": "8",
+            # The tables are so small that optimizing the JVM's code would take longer than running it.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        }
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session

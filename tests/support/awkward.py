@@ -11,8 +11,12 @@ ODD_NAMES = [
     *(".hidden", "_SUCCESS", "__MACOSX/._x", "copy._COPYING_", "sp ace%20é.txt", "run 1:2.log", "old\\name"),
     *("scan[1]{a,b}*", "lot=1/x", "Notes", "notes", "e\u0301", "\u00e9", "📋", "Ａ", "padded ", "v1..2", "x.gz"),
     *("./dotted", "two//slashes", "%", "%.", "...", "line\nbreak", "/".join(["deep" * 20] * 9)),
+    *("lot=1", "long" * 80),
 ]
 
+# Longer than any path that a local file system takes.
+TOO_LONG_NAME = "x" * 5000
+
 ENCOUNTER_FILES = [
     b"",
     b"\xef\xbb\xbf",

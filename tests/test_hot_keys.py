@@ -56,7 +56,7 @@ def test_running_aggregates_cross_the_slices_of_a_hot_group(spark, small_groups_
 def test_a_salted_join_spreads_a_hot_key_and_loses_nothing(spark, as_on_large_data):
     left = spark.range(300).selectExpr("IF(id < 200, -1, id) AS k", "id AS target")
     right = spark.createDataFrame([(-1, "a"), (-1, "b"), (250, "c"), (999, "d")], "k bigint, member string")
-    joined = salted_join(left, right, "k", ["target"], rows_per_salt=10)
+    joined = salted_join(left, right, "k", ["target"], min_hot_rows=10)
     assert_rows(joined, map(tuple, left.join(right, "k").collect()))
     assert tasks_holding(joined.where("k = -1")) > 1
 

@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tests.support.awkward import TOO_LONG_NAME
 from tests.support.tables import assert_rows, files_in
 from tests.support.zips import make_zip
 from wardlake.functions.zips import BadMember, file_entries, inflate, open_zip
@@ -73,10 +74,10 @@ def test_a_later_ingest_overwrites_and_deletes_nothing(spark, store):
 
 
 def test_a_failure_of_the_store_fails_every_request_that_it_touches(spark, store):
-    store.put("c", "raw-data/a", [b"in the way"])
     Path(store.root, "blocked").write_bytes(b"")
-    origin = serving(spark, one=make_zip(("a/b", b"1")), two=make_zip(("a/b", b"2")), empty=make_zip())
-    requests = manifest(spark, ("one", "c"), ("two", "c"), ("one", "other"), ("empty", "blocked"), ("empty", "c"))
+    one, two = (make_zip((TOO_LONG_NAME, content)) for content in (b"1", b"2"))
+    origin = serving(spark, one=one, two=two, sound=make_zip(("a", b"3")), empty=make_zip())
+    requests = manifest(spark, ("one", "c"), ("two", "c"), ("sound", "c"), ("empty", "blocked"), ("empty", "c"))
     outcomes = ingest_archives(requests, origin, store).outcomes
     assert_rows(outcomes.select("source_id", "error"), [(1, "write"), (2, "write"), (3, None), (4, "write"), (5, None)])
 

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.support.awkward import ODD_NAMES
+from tests.support.awkward import ODD_NAMES, TOO_LONG_NAME
 from tests.support.sequential import described
 from tests.support.tables import assert_rows, files_in
 from wardlake.operators.inventory import summarize_objects, with_size
@@ -15,6 +15,9 @@ from wardlake.sources.store import ObjectStore
 
 UPLOADS = "source_id bigint, entry_index int, container string, object_key string, content binary"
 
+SEGMENTS = ["", ".", "..", "a", "a", "é ", "%", "%00", "\0", ".%file-a", ".%upload-1", "x" * 255, "📋" * 130]
+KEYS = st.lists(st.sampled_from(SEGMENTS), min_size=1, max_size=3).map("/".join) | st.text("%./a é", max_size=12)
+
 
 def containers(spark, *names):
     return spark.createDataFrame(zip(names), "container string")
@@ -31,16 +34,32 @@ def test_local_locations_are_taken_literally(prefix):
     assert ObjectStore.at(f"{prefix}/data/a b%20c/").root == "/data/a b%20c"
 
 
+def listed(store, container, folder=""):
+    for key, size in store.children(container, folder):
+        yield from listed(store, container, key) if size is None else [(key, size)]
+
+
 @settings(deadline=None)
-@given(key=st.text("%./a é", max_size=12))
-def test_any_key_comes_back_exactly_and_stays_in_its_container(tmp_path_factory, key):
+@given(container=st.sampled_from(SEGMENTS[3:]), keys=st.lists(KEYS, unique=True, min_size=1, max_size=12))
+def test_any_keys_come_back_exactly_and_stay_in_their_container(tmp_path_factory, container, keys):
     store = ObjectStore.at(str(tmp_path_factory.mktemp("store")))
-    store.put("c", key, [b"x"])
-    found, size = "", None
-    while size is None:
-        [(found, size)] = store.children("c", found)
-    assert found == key
-    assert [path.split("/")[0] for path in files_in(store)] == ["c"]
+    for content in (b"old", b""):
+        for key in keys:
+            store.put(container, key, [content, key.encode()])
+    assert store.containers() == [container]
+    assert sorted(listed(store, container)) == sorted((key, len(key.encode())) for key in keys)
+    assert all(b"".join(store.chunks(container, key)) == key.encode() for key in keys)
+    assert all(store.size(container, key) == len(key.encode()) for key in keys)
+    assert len(files_in(store)) == len(keys) and len(list(Path(store.root).iterdir())) == 1
+
+
+def test_a_folder_that_appears_during_a_write_does_not_fail_it(store):
+    def overtaken():
+        store.put("c", "a/b", [b"inner"])
+        yield b"outer"
+
+    store.put("c", "a", overtaken())
+    assert sorted(listed(store, "c")) == [("a", 5), ("a/b", 5)]
 
 
 def test_an_interrupted_write_leaves_the_old_object_and_nothing_else(store):
@@ -69,10 +88,11 @@ def test_writes_are_exact_repeatable_and_leave_other_objects(spark, store):
 
 def test_a_key_that_the_store_refuses_fails_alone(spark, store):
     store.put("c", "a", [b"file"])
-    uploads = [(1, index, "c", key, b"x") for index, key in enumerate(["a/b", "x" * 300, "nul\0", "fine"])]
+    accepted = ["a/b", "x" * 300, "nul\0", "fine"]
+    uploads = [(1, index, "c", key, b"x") for index, key in enumerate([TOO_LONG_NAME, *accepted])]
     receipts = write_objects(spark.createDataFrame(uploads, UPLOADS), store)
-    assert_rows(receipts.select("error"), [("write",)] * 3 + [(None,)])
-    assert files_in(store) == {"c/a": b"file", "c/fine": b"x"}
+    assert_rows(receipts.select("object_key", "error"), [(TOO_LONG_NAME, "write"), *[(key, None) for key in accepted]])
+    assert dict(listed(store, "c")) == {"a": 4} | dict.fromkeys(accepted, 1)
 
 
 @pytest.mark.parametrize("walk_budget", [25, 10_000])
@@ -93,10 +113,16 @@ def test_a_missing_container_is_an_error_but_a_missing_folder_is_empty(spark, st
             list_objects(containers(spark, "absent"), store, folder)
 
 
-def test_the_partial_upload_of_a_lost_task_is_no_container(spark, store):
-    store.create_container(".c")
-    Path(store.root, ".upload-0123").write_bytes(b"half")
-    assert_rows(list_containers(spark, store), [(".c",)])
+def test_an_unfinished_upload_is_in_no_listing(spark, store):
+    def stalls():
+        yield b"half"
+        assert len(files_in(store)) == 1
+        assert_rows(list_containers(spark, store), [(".c",)])
+        assert list_objects(containers(spark, ".c"), store).isEmpty()
+        yield b" and half"
+
+    store.put(".c", "k", stalls())
+    assert files_in(store) == {".c/k": b"half and half"}
 
 
 def test_sizes_go_to_the_even_tenth_on_ties(spark):

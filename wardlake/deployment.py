@@ -15,6 +15,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.operators.ingest import IngestReport, ingest_and_report
+from wardlake.sources.local import local_table
 from wardlake.sources.origins import HttpOrigin, Origin
 from wardlake.sources.store import ObjectStore
 
@@ -30,7 +31,7 @@ def ingest_from_environment(
     store = store_from_environment(environ)
     if manifest is None:
         request = (1, environ.get("DATA_SOURCE_URL"), environ.get("AZURE_CONTAINER_NAME"))
-        manifest = spark.createDataFrame([request], "source_id bigint, url string, container string")
+        manifest = local_table(spark, [request], "source_id bigint, url string, container string")
     return ingest_and_report(manifest, origin, store, output_dir)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wardlake.models.training import score
 from wardlake.operators.evaluation import quality
 from wardlake.operators.running import position, with_running
+from wardlake.sources.local import local_table
 from wardlake.tasks import spread
 
 _REPORT_SCHEMA = "column_name string, base_auc double, shuffled_auc double, importance double, importance_rank int"
@@ -42,4 +43,4 @@ def rank_inputs(model: PipelineModel, stays: DataFrame, inputs: Sequence[str], s
     losses = {name: None if base is None else base - aucs[name] for name in inputs}
     ranked = sorted(inputs, key=lambda name: (-(losses[name] or 0), name))
     report = [(name, base, aucs.get(name), losses[name], rank) for rank, name in enumerate(ranked, start=1)]
-    return stays.sparkSession.createDataFrame(report, _REPORT_SCHEMA)
+    return local_table(stays.sparkSession, report, _REPORT_SCHEMA)

@@ -1,15 +1,17 @@
 """An explainable baseline: how each count column moves the odds of readmission."""
 
 import math
-from itertools import combinations_with_replacement
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.stays import log_count
 from wardlake.operators.stays import labelled_stays
 from wardlake.schemas import COUNT_COLUMNS
+from wardlake.sources.local import local_table
 from wardlake.workspace import materialize
 
 # Newton's method squares its error at each step, so after a step this small it is exact to about 1e-12.
@@ -30,7 +32,7 @@ def odds_ratios(encounters: DataFrame, penalty: float = 0.001) -> DataFrame:
     if count and 0 < rate < 1:
         ratios = np.exp(_minimise(stays.withColumn("intercept", F.lit(1.0)), terms, rate, penalty)).tolist()
     report = [(term, ratio, count) for term, ratio in zip(terms, ratios, strict=True)]
-    return encounters.sparkSession.createDataFrame(report, "term string, odds_ratio double, stays bigint")
+    return local_table(encounters.sparkSession, report, "term string, odds_ratio double, stays bigint")
 
 
 def _minimise(stays: DataFrame, terms: list[str], rate: float, penalty: float) -> np.ndarray:
@@ -57,13 +59,18 @@ def _minimise(stays: DataFrame, terms: list[str], rate: float, penalty: float) -
 
 def _derivatives(stays: DataFrame, terms: list[str], weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
     """The mean log loss at ``weights``, with its gradient and its matrix of second derivatives."""
-    margin = " + ".join(f"{weight!r}D * {term}" for term, weight in zip(terms, weights.tolist(), strict=True))
-    fitted = stays.selectExpr("*", f"{margin} AS margin", "1 / (1 + exp(-margin)) AS p")
-    loss, *means = fitted.selectExpr(
-        "avg(log1p(exp(margin)) - label * margin)",
-        *[f"avg((p - label) * {term})" for term in terms],
-        *[f"avg(p * (1 - p) * {a} * {b})" for a, b in combinations_with_replacement(terms, 2)],
-    ).first()
-    upper = np.zeros((len(terms), len(terms)))
-    upper[np.triu_indices(len(terms))] = means[len(terms) :]
-    return loss, np.array(means[: len(terms)]), upper + np.triu(upper, 1).T
+
+    def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            inputs, label = np.column_stack([batch[term].to_numpy() for term in terms]), batch["label"].to_numpy()
+            margin = inputs @ weights
+            risk = (1 + np.tanh(margin / 2)) / 2
+            loss = np.sum(np.logaddexp(0, margin) - label * margin)
+            curvature = (inputs.T * (risk * (1 - risk))) @ inputs
+            sums = np.concatenate([[len(label), loss], inputs.T @ (risk - label), curvature.ravel()])
+            yield pa.record_batch({"place": np.arange(len(sums)), "value": sums})
+
+    sums = stays.select("label", *terms).mapInArrow(sum_up, "place bigint, value double").groupBy("place").sum("value")
+    count, *totals = (total for _, total in sorted(sums.collect()))
+    loss, gradient, curvature = np.split(np.array(totals) / count, [1, 1 + len(terms)])
+    return loss.item(), gradient, curvature.reshape(len(terms), len(terms))

@@ -13,6 +13,7 @@ from wardlake.models.training import fit, score
 from wardlake.operators.evaluation import quality
 from wardlake.operators.predictions import latest_predictions
 from wardlake.operators.stays import labelled_stays
+from wardlake.sources.local import local_table
 from wardlake.workspace import materialize, scratch_scope
 
 _DECISION_SCHEMA = (
@@ -84,4 +85,4 @@ def retrain_and_promote(
     model_id = registry.save(challenger, recipe, new and new.asDict())
     metrics = [result and result[metric] for metric in ("auc", "brier") for result in (new, old)]
     decision = (as_of, model_id, incumbent, new.stays if new else 0, *metrics, policy.approves(new, old))
-    return decisions.append(spark.createDataFrame([decision], _DECISION_SCHEMA).coalesce(1), as_of.toordinal())
+    return decisions.append(local_table(spark, [decision], _DECISION_SCHEMA), as_of.toordinal())

@@ -17,6 +17,7 @@ from wardlake.models.registry import ModelRegistry
 from wardlake.models.training import arrange, drop_training_summary, score
 from wardlake.operators.evaluation import quality
 from wardlake.operators.stays import labelled_stays
+from wardlake.sources.local import local_table
 
 PENALTIES = (0.001, 0.01, 0.1, 1.0)
 FOLDS = 3
@@ -72,7 +73,7 @@ def tune_penalty(
         for candidate, penalty in enumerate(penalties, start=1)
         for fold in range(folds)
     ]
-    return encounters.sparkSession.createDataFrame(report, _REPORT_SCHEMA)
+    return local_table(encounters.sparkSession, report, _REPORT_SCHEMA)
 
 
 def _mean_auc(aucs: dict[tuple[float, int], float | None], penalty: float) -> float:

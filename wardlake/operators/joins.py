@@ -1,11 +1,18 @@
-"""Joins on keys that may be null or hot."""
+"""Joins on keys that may be null or hot.
+
+Adaptive execution splits the hot keys of an ordinary join by itself. These helpers cover the two cases that
+it misses: a join with an aggregate, and a join that multiplies rows.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_SALT = 2_000
+from wardlake.operators.hot_keys import pieces_per_key
+
+# A key with fewer left rows than this is never worth salting.
+MIN_SALTED_ROWS = 1_000
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -15,18 +22,28 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def join_aggregate(rows: DataFrame, aggregate: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows with an aggregate that was grouped by the same ``keys``.
+
+    Spark would join in the aggregate's own partitions, which it can't split. Giving these up costs a shuffle
+    of the small side, and lets it share a hot key's rows among several tasks.
+    """
+    return rows.join(aggregate.hint("rebalance"), list(keys), how)
+
+
 def salted_join(
-    left: DataFrame, right: DataFrame, key: str, spread_by: Sequence[str], rows_per_salt: int = ROWS_PER_SALT
+    left: DataFrame, right: DataFrame, key: str, spread_by: Sequence[str], min_hot_rows: int = MIN_SALTED_ROWS
 ) -> DataFrame:
     """An inner join that multiplies rows, with each hot key of ``left`` shared among several tasks.
 
-    Adaptive execution splits a join by the size of its input, and so misses a key whose few input bytes
-    make most of the output. Here such a key gets a salt for every ``rows_per_salt`` left rows, chosen by the
-    ``spread_by`` columns, and its right rows are repeated for each salt.
+    Spark splits a join by the size of its input, and so misses a key whose few input bytes make most of the
+    output. Here the left rows of such a key get a salt from their ``spread_by`` columns, and its right rows are
+    repeated for each salt.
     """
-    salts = F.ceil(F.count("*") / rows_per_salt).alias("_salts")
-    hot = left.groupBy(key).agg(salts).where("_salts > 1")
-    salt_count = F.coalesce("_salts", F.lit(1))
-    left = left.join(hot, key, "left").withColumn("_salts", F.pmod(F.xxhash64(*spread_by), salt_count))
-    right = right.join(hot, key, "left").withColumn("_salts", F.explode(F.sequence(F.lit(0), salt_count - 1)))
-    return left.join(right, [key, "_salts"]).drop("_salts")
+    salts = pieces_per_key(left, [key], min_hot_rows)
+    if salts is None:
+        return left.join(right, key)
+    left = left.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
+    right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    # A broadcast of the left side would leave all salts of a key in the task that read its right rows.
+    return left.join(right.hint("merge"), [key, "_salt"]).drop("_salt")

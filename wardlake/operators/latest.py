@@ -1,19 +1,23 @@
-"""Keeping one row per key."""
+"""Keeping one row per key: the greatest in the ``newest`` columns, where null is least.
+
+Both operators shuffle at most one row per key and task, however many rows a key has.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_per_key(
-    rows: DataFrame, keys: Sequence[str], newest: Sequence[str], **aggregates: Column
-) -> DataFrame:
-    """Each key's row that is greatest in the ``newest`` columns, where null is least, with any ``aggregates``.
+def latest_per_key(rows: DataFrame, keys: Sequence[str], newest: Sequence[str]) -> DataFrame:
+    """Each key's latest row. Spark applies the limit on the rank within each task first, before the shuffle."""
+    order = ", ".join(f"{name} DESC" for name in newest)
+    ranked = rows.selectExpr("*", f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order}) AS _recency")
+    return ranked.where("_recency = 1").drop("_recency")
+
 
-    As an aggregation, it shuffles at most one row per key and task, however many rows a key has.
-    """
+def latest_with_count(rows: DataFrame, keys: Sequence[str], newest: Sequence[str], count_name: str) -> DataFrame:
+    """Each key's latest row, and how many rows the key has."""
     others = [name for name in rows.columns if name not in keys]
-    winner = F.max_by(F.struct(*others), F.struct(*newest)).alias("_winner")
-    grouped = rows.groupBy(*keys).agg(winner, *[value.alias(name) for name, value in aggregates.items()])
-    return grouped.select(*keys, "_winner.*", *aggregates)
+    latest = F.expr(f"max_by(struct({', '.join(others)}), struct({', '.join(newest)})) AS _latest")
+    return rows.groupBy(*keys).agg(latest, F.count("*").alias(count_name)).select(*keys, "_latest.*", count_name)

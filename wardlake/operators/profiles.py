@@ -7,8 +7,8 @@ from itertools import combinations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlake.functions.stays import LABEL, category, is_before, known_count, literals, month_of, tidy_text
-from wardlake.operators.stays import current_stays
+from wardlake.functions.stays import LABEL, is_before, known_count, literals, month_of
+from wardlake.operators.stays import count_categories, current_stays
 from wardlake.schemas import CODE_COLUMNS, COUNT_COLUMNS, TEXT_COLUMNS
 
 DRIFT_COLUMNS = ("age", "race", "gender", "payer_code", "medical_specialty", "a1c_result", "insulin", *CODE_COLUMNS)
@@ -19,19 +19,21 @@ SKETCH_BITS = 14
 
 def profile_text_columns(encounters: DataFrame) -> DataFrame:
     """Per text column: its missing and distinct values, its commonest value and its greatest length."""
-    stays = current_stays(encounters, **{name: tidy_text(name) for name in TEXT_COLUMNS})
-    counts = stays.unpivot([], list(TEXT_COLUMNS), "column_name", "value").groupBy("column_name", "value").count()
+    counts = count_categories(current_stays(encounters, *TEXT_COLUMNS), TEXT_COLUMNS)
     every_column = encounters.sparkSession.sql(f"SELECT explode(array({literals(TEXT_COLUMNS)})), NULL, 0")
-    profiles = counts.union(every_column).groupBy("column_name").agg(
-        F.expr("sum(count) AS stays"),
-        F.expr("sum(count) FILTER (WHERE value IS NULL) AS missing"),
-        F.expr("count(value) AS distinct_values"),
-        F.expr("min_by(value, struct(-count, value)) FILTER (WHERE value IS NOT NULL) AS top_value"),
-        F.expr("max(count) FILTER (WHERE value IS NOT NULL) AS top_count"),
-        F.expr("max(length(value)) AS max_length"),
-    )
-    return profiles.select(
-        *profiles.columns[:3], F.try_divide("missing", "stays").alias("missing_share"), *profiles.columns[3:]
+    missing = "sum(stays) FILTER (WHERE category IS NULL)"
+    return (
+        counts.union(every_column)
+        .groupBy("column_name")
+        .agg(
+            F.expr("sum(stays) AS stays"),
+            F.expr(f"{missing} AS missing"),
+            F.expr(f"try_divide({missing}, sum(stays)) AS missing_share"),
+            F.expr("count(category) AS distinct_values"),
+            F.expr("min_by(category, struct(-stays, category)) FILTER (WHERE category IS NOT NULL) AS top_value"),
+            F.expr("max(stays) FILTER (WHERE category IS NOT NULL) AS top_count"),
+            F.expr("max(length(category)) AS max_length"),
+        )
     )
 
 
@@ -111,20 +113,19 @@ def input_drift(encounters: DataFrame, baseline_before: date, columns: Sequence[
     """
     stays = current_stays(
         encounters,
-        **{name: category(name) for name in columns},
+        *columns,
         dated="admitted_at IS NOT NULL",
         admission_month=f"IF({is_before('admitted_at', baseline_before)}, NULL, {month_of('admitted_at')})",
     )
-    values = stays.where("dated").unpivot("admission_month", list(columns), "column_name", "value")
-    counts = values.groupBy("admission_month", "column_name", "value").count()
+    counts = count_categories(stays.where("dated"), columns, per=["admission_month"])
 
     def of_baseline(name: str, *group: str) -> str:
         own = f"IF(admission_month IS NULL, {name}, 0)"
         return f"sum({own}) OVER (PARTITION BY {', '.join(group)})"
 
-    smoothed = counts.selectExpr("*", "count + 1 AS m", f"{of_baseline('count', 'column_name', 'value')} + 1 AS b")
+    smoothed = counts.selectExpr("*", "stays + 1 AS m", f"{of_baseline('stays', 'column_name', 'category')} + 1 AS b")
     sums = smoothed.groupBy("admission_month", "column_name").agg(
-        F.expr("sum(count) AS stays"),
+        F.expr("sum(stays) AS stays"),
         F.expr("count(*) AS all_values"),
         F.expr("count_if(b = 1) AS new_values"),
         F.expr("sum(m * ln(m / b) + ln(b)) AS m_terms"),

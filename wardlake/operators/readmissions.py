@@ -3,13 +3,14 @@
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.functions.stays import LABEL, MAX_COUNT, category, diagnosis_stem, drug_flag, tidy_text
+from wardlake.functions.stays import LABEL, MAX_COUNT, diagnosis_stem, drug_flag, tidy_text
 from wardlake.operators.joins import null_safe_join
-from wardlake.operators.stays import current_stays, labelled_stays
+from wardlake.operators.stays import count_categories, current_stays, labelled_stays
 from wardlake.schemas import CODE_COLUMNS, DIAGNOSIS_COLUMNS, DRUG_COLUMNS
+from wardlake.workspace import materialize
 
 CATEGORY_COLUMNS = (
     *DRUG_COLUMNS,
@@ -27,13 +28,15 @@ DEMOGRAPHIC_COLUMNS = ("race", "gender", "age")
 
 def by_category(encounters: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
     """The rate for each value of each column, null included, and its ``lift`` over the overall rate."""
-    stays = labelled_stays(encounters, **{name: category(name) for name in columns})
-    values = stays.unpivot("label", list(columns), "column_name", "category")
-    rates = values.groupBy("column_name", "category").agg(*_rate())
-    # One row per examined column, so the broadcast can't grow with the data.
-    overall = rates.groupBy("column_name").agg(F.expr("sum(readmissions) / sum(stays) AS overall"))
-    compared = rates.join(F.broadcast(overall), "column_name")
-    return compared.withColumn("lift", F.try_divide("rate", "overall")).drop("overall")
+    counts = count_categories(labelled_stays(encounters, *columns), columns, per=["label"])
+    rates = materialize(
+        counts.groupBy("column_name", "category").agg(
+            F.expr("sum(stays) AS stays"), F.expr("sum(stays * label) AS readmissions")
+        )
+    )
+    rate = F.expr("readmissions / stays")
+    overall_rate = rates.selectExpr("sum(readmissions) / sum(stays)").scalar()
+    return rates.withColumns({"rate": rate, "lift": F.try_divide(rate, overall_rate)})
 
 
 def by_demographics(encounters: DataFrame) -> DataFrame:
@@ -89,12 +92,12 @@ def frequent_drug_sets(encounters: DataFrame, one_in: int = 1000) -> DataFrame:
     exact = current_stays(encounters, taken=taken, label=LABEL).groupBy("taken").agg(
         F.count("*").alias("stays"), F.count("label").alias("labelled"), F.sum("label").alias("readmissions")
     )
+    exact = materialize(exact)
     subsets = F.expr("explode(filter(sequence(0, taken), part -> (part & taken) = part))")
     sets = exact.withColumn("drug_set", subsets).groupBy("drug_set").agg(
         F.sum("stays").alias("stays"), F.expr("try_divide(sum(readmissions), sum(labelled)) AS rate")
     )
-    # Every stay takes the empty set, so the greatest count is that of all stays.
-    sets = sets.withColumn("all_stays", F.max("stays").over(Window.partitionBy()))
+    sets = sets.withColumn("all_stays", exact.agg(F.sum("stays")).scalar())
     names = ", ".join(f"IF((drug_set & {bit}) > 0, '{drug}', NULL)" for drug, bit in bits.items())
     return sets.where(f"drug_set > 0 AND stays * {one_in} >= all_stays").selectExpr(
         f"concat_ws('+', {names}) AS drugs",

@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardlake.operators.hot_keys import pieces_per_key
 from wardlake.operators.joins import null_safe_join
 from wardlake.tasks import task_count
 from wardlake.workspace import materialize
@@ -18,9 +19,6 @@ from wardlake.workspace import materialize
 # Fewer rows than this are never worth slicing.
 MIN_HOT_ROWS = 100_000
 
-# Groups are counted in this many hash buckets per task, which bounds the counts that are collected.
-BUCKETS_PER_TASK = 16
-
 
 class Running(NamedTuple):
     """A running aggregate of ``value``, and how to combine it with that of earlier rows, which may be null."""
@@ -59,16 +57,11 @@ def with_running(
     """
     if not keys:
         return with_running(rows.withColumn("_all", F.lit(0)), ["_all"], order, **columns).drop("_all")
-    tasks = task_count(rows.sparkSession)
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(tasks * BUCKETS_PER_TASK))
-    sizes = dict(rows.groupBy(bucket).count().collect())
-    fair_share = max(MIN_HOT_ROWS, sum(sizes.values()) / tasks)
-    hot_buckets = [number for number, size in sizes.items() if size > fair_share]
-    if not hot_buckets:
+    pieces = pieces_per_key(rows, keys, MIN_HOT_ROWS)
+    if pieces is None:
         return _windowed(rows, keys, order, columns)
-    is_hot = bucket.isin(hot_buckets)
-    ordinary = _windowed(rows.where(~is_hot), keys, order, columns)
-    return ordinary.unionByName(_sliced(rows.where(is_hot), keys, order, columns, tasks))
+    ordinary = _windowed(rows.where(pieces == 1), keys, order, columns)
+    return ordinary.unionByName(_sliced(rows.where(pieces > 1), keys, order, columns))
 
 
 def _windowed(
@@ -79,8 +72,9 @@ def _windowed(
 
 
 def _sliced(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], columns: dict[str, Running], tasks: int
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], columns: dict[str, Running]
 ) -> DataFrame:
+    tasks = task_count(rows.sparkSession)
     # Range bounds come from a sample, so the slices are written down before they are used twice.
     slices = materialize(rows.repartitionByRange(tasks, *keys, *order).withColumn("_slice", F.spark_partition_id()))
     slice_key = [*keys, "_slice"]

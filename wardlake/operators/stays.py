@@ -4,8 +4,11 @@
 replaces all earlier ones whole.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType
 
 from wardlake.functions.stays import (
     AGE_FROM,
@@ -31,6 +34,8 @@ PROBLEMS = {
     "bad_label": f"{known_text('readmitted')} IS NOT NULL AND {LABEL} IS NULL",
 }
 
+_FIXED_WIDTH_TYPES = (NumericType, BooleanType, DateType, TimestampNTZType)
+
 
 def current_stays(encounters: DataFrame, *columns: str, **derived: str) -> DataFrame:
     """Each stay's current version: its ``encounter_id``, the given ``columns``, and ``derived`` SQL expressions.
@@ -41,6 +46,11 @@ def current_stays(encounters: DataFrame, *columns: str, **derived: str) -> DataF
     versions = encounters.selectExpr(
         *kept, *[f"{expression} AS {name}" for name, expression in derived.items()], "updated_at AS _issued"
     )
+    values = versions.schema.fields[1:-1]
+    if values and all(isinstance(value.dataType, _FIXED_WIDTH_TYPES) for value in values):
+        # Spark can aggregate such columns in a hash table, which saves sorting on both sides of the shuffle.
+        latest = [F.expr(f"max_by({value.name}, _issued) AS {value.name}") for value in values]
+        return versions.groupBy("encounter_id").agg(*latest)
     return latest_per_key(versions, ["encounter_id"], ["_issued"]).drop("_issued")
 
 
@@ -49,6 +59,18 @@ def labelled_stays(encounters: DataFrame, *columns: str, **derived: str) -> Data
     return current_stays(encounters, *columns, **derived, label=LABEL).where("label IS NOT NULL")
 
 
+def count_categories(stays: DataFrame, columns: Sequence[str], per: Sequence[str] = ()) -> DataFrame:
+    """``column_name, category, stays`` for each value of each of the raw ``columns``, within the ``per`` groups.
+
+    A category is tidy text, a code in decimal digits, or null. The raw values are counted first, so that each
+    spelling is tidied once and not once per stay.
+    """
+    texts = stays.selectExpr(*per, *[f"string({name}) AS {name}" for name in columns])
+    spellings = texts.unpivot(list(per), None, "column_name", "raw").groupBy(*per, "column_name", "raw").count()
+    category = F.expr(f"{tidy_text('raw')} AS category")
+    return spellings.groupBy(*per, "column_name", category).agg(F.expr("sum(count) AS stays"))
+
+
 def validate_stays(encounters: DataFrame) -> DataFrame:
     """Each current stay as delivered, with the list of its ``problems`` and whether it is ``valid``."""
     found = ", ".join(f"IF({condition}, '{problem}', NULL)" for problem, condition in PROBLEMS.items())

@@ -1,21 +1,46 @@
-"""The Spark session that the command line and the tests run on."""
+"""The Spark session, and the settings that the jobs are tuned for."""
+
+from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.app.name": "wardlake",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Split a skewed join even where that costs the next step a shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a call site for every column expression takes longer than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# These affect speed only, and can be changed in a running session.
+JOB_SETTINGS = {
+    # Split a skewed join even where that costs the next step a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM only interprets longer methods, which a stage that touches all columns of a stay would generate.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # With ICU, the first lower() in every executor spends seconds on building a table of title cases.
+    "spark.sql.icu.caseMappings.enabled": "false",
+    # Write accepted and quarantined rows side by side, instead of sorting them apart first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+}
+
+
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session, or join the running one; ``settings`` take precedence over the library's own."""
+    spark = SparkSession.builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    fill_in_settings(spark)
+    return spark
+
+
+def fill_in_settings(spark: SparkSession, settings: Mapping[str, str] = JOB_SETTINGS) -> list[str]:
+    """Apply those of the settings that the session leaves open, and return their names."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset
+
 
-def build_session(settings: dict[str, str] | None = None) -> SparkSession:
-    """Start a session, or join the running one; ``settings`` take precedence over the defaults."""
-    conf = SparkConf().setAll(list((DEFAULT_SETTINGS | (settings or {})).items()))
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of Spark runs on this machine."""
+    return spark.sparkContext.master.startswith("local")

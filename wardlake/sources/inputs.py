@@ -3,14 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.schemas import TABLE_SCHEMAS
+from wardlake.session import fill_in_settings
 from wardlake.sources.objects import restore_store
 from wardlake.sources.origins import RecordedOrigin
 from wardlake.sources.store import ObjectStore
+from wardlake.tasks import widen
 from wardlake.workspace import fresh_dir
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema."""
+    """Read an input table with its declared schema.
+
+    Every job starts here, so this is also where a session gets the settings that the jobs are tuned for.
+    """
+    fill_in_settings(spark)
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{tables_dir}/{name}.parquet")
 
 
@@ -22,4 +28,5 @@ def recorded_origin(spark: SparkSession, tables_dir: str) -> RecordedOrigin:
 def snapshot_store(spark: SparkSession, tables_dir: str, empty_containers: bool = False) -> ObjectStore:
     """A fresh store that holds ``stored_objects`` and, if asked, all of ``store_containers`` too."""
     containers = read_table(spark, tables_dir, "store_containers") if empty_containers else None
-    return restore_store(read_table(spark, tables_dir, "stored_objects"), containers, fresh_dir(spark, "store"))
+    objects = widen(read_table(spark, tables_dir, "stored_objects"))
+    return restore_store(objects, containers, fresh_dir(spark, "store"))

@@ -17,7 +17,7 @@ from requests.adapters import BaseAdapter, HTTPAdapter, Retry
 
 from wardlake.operators.redirects import MAX_REDIRECTS, resolve_redirects
 from wardlake.sources.store import ObjectStore
-from wardlake.tasks import flat_map, spread
+from wardlake.tasks import flat_map, spread, widen
 from wardlake.workspace import materialize
 
 SPOOL_CONTAINER = "downloads"
@@ -64,7 +64,7 @@ class RecordedOrigin:
 
 def served_bodies(responses: DataFrame) -> DataFrame:
     """``url, content`` of the recorded answers with status 200. A null body counts as empty."""
-    return responses.where("status_code = 200").selectExpr("url", "coalesce(body, X'') AS content")
+    return widen(responses).where("status_code = 200").selectExpr("url", "coalesce(body, X'') AS content")
 
 
 def retrying_adapter() -> BaseAdapter:

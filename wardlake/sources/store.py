@@ -8,26 +8,27 @@ import io
 import os
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import suppress
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import chain
-from typing import BinaryIO
+from posixpath import dirname, join
+from typing import BinaryIO, TypeVar
 
 import pyarrow as pa
 from pyarrow import fs
 
-READ_BYTES = 1 << 20
+from wardlake.sources.key_names import CONTINUED, FILE, FOLDER, UNFINISHED, marked_name, read_name, usual_name
+
+READ_BYTES = 4 << 20
 
 # What a file system raises when it refuses a name or fails.
 STORE_FAILURES = (OSError, pa.ArrowInvalid)
 
-# Blob services show an upload only once it is complete; other file systems need a rename for that.
+# Blob services show an upload only once it is closed; other file systems need a rename for that.
 _BLOB_SERVICES = ("abfs", "gcs", "s3")
 
-# A path can't hold the key segments "", "." and "..", so they are stored with a "%" in front. Segments that
-# already look like the result get one as well, which keeps the mapping reversible.
-_UNSTORABLE_SEGMENT = re.compile(r"%*\.{0,2}")
+_Result = TypeVar("_Result")
 
 
 class StoreError(Exception):
@@ -40,6 +41,7 @@ class ObjectStore:
 
     filesystem: fs.FileSystem
     root: str
+    _created: set[str] = field(default_factory=set, repr=False, compare=False)
 
     @classmethod
     def at(cls, location: "ObjectStore | str | None") -> "ObjectStore":
@@ -60,70 +62,111 @@ class ObjectStore:
 
     def create_container(self, container: str) -> None:
         """Create a container unless it exists."""
-        self.filesystem.create_dir(self._path(container))
+        if container not in self._created:
+            self.filesystem.create_dir(self._path(container, [], FOLDER))
+            self._created.add(container)
 
     def put(self, container: str, key: str, chunks: Iterable[bytes]) -> None:
-        """Write an object, replacing any other at its key. Readers see the old bytes or all new ones."""
-        target = self._path(container, key)
+        """Write an object, creating its container and replacing what its key held in a single step."""
+        self.create_container(container)
+        segments = key.split("/")
         if self.filesystem.type_name in _BLOB_SERVICES:
-            self._upload(target, chunks)
+            self._upload(self._path(container, segments, FILE), chunks)
             return
-        # A plain file beside the containers is in no listing, even if its writer dies.
-        partial = self._path(f".upload-{uuid.uuid4().hex}")
-        self.filesystem.create_dir(target.rpartition("/")[0])
+        target = self._with_path(self._make_room, container, segments)
+        unfinished = join(dirname(target), UNFINISHED + uuid.uuid4().hex)
         try:
-            self._upload(partial, chunks)
-            self.filesystem.move(partial, target)
+            self._upload(unfinished, chunks)
+            try:
+                self.filesystem.move(unfinished, target)
+            except IsADirectoryError:
+                # Another task has made a folder of that name in the meantime.
+                self.filesystem.move(unfinished, self._with_path(self._make_room, container, segments))
         except BaseException:
             with suppress(OSError):
-                self.filesystem.delete_file(partial)
+                self.filesystem.delete_file(unfinished)
             raise
 
     def open(self, container: str, key: str) -> BinaryIO:
-        """An object as a seekable, buffered stream whose reads fail with ``StoreError``."""
-        file = self.filesystem.open_input_file(self._path(container, key))
-        return io.BufferedReader(_RangeReader(file), max(1, min(READ_BYTES, file.size())))
+        """An object as a seekable stream. A large one is read by range, and such reads fail with ``StoreError``."""
+        file = self._with_path(self.filesystem.open_input_file, container, key.split("/"))
+        if file.size() > READ_BYTES:
+            return io.BufferedReader(_RangeReader(file), READ_BYTES)
+        with file:
+            return io.BytesIO(file.read())
 
     def chunks(self, container: str, key: str) -> Iterator[bytes]:
         """An object's bytes, piece by piece."""
-        with self.filesystem.open_input_file(self._path(container, key)) as file:
-            size = file.size()
-            for offset in range(0, size, 8 * READ_BYTES):
-                yield file.read_at(min(8 * READ_BYTES, size - offset), offset)
+        with self.open(container, key) as stream:
+            while chunk := stream.read(READ_BYTES):
+                yield chunk
 
     def size(self, container: str, key: str) -> int | None:
         """An object's length, or None if there is no such object."""
-        info = self.filesystem.get_file_info(self._path(container, key))
+        info = self.filesystem.get_file_info(self._path(container, key.split("/"), FILE))
+        if not info.is_file:
+            info = self.filesystem.get_file_info(self._path(container, key.split("/"), FILE, look=True))
         return info.size if info.is_file else None
 
     def containers(self) -> list[str]:
         """The names of all containers."""
-        children = self.filesystem.get_file_info(fs.FileSelector(self.root))
-        return [_unescape(child.base_name) for child in children if child.type == fs.FileType.Directory]
+        return [name for name, size in self._list(self.root) if size is None]
 
-    def children(self, container: str, folder: str) -> Iterator[tuple[str, int | None]]:
+    def children(self, container: str, folder: str) -> list[tuple[str, int | None]]:
         """What lies directly in a folder: objects as ``(key, size)`` and subfolders as ``(folder, None)``.
 
         A folder is empty text or ends in ``/``. A missing folder is empty; a missing container is an error.
         """
-        path = self._path(container, folder[:-1]) if folder else self._path(container)
         try:
-            children = self.filesystem.get_file_info(fs.FileSelector(path))
+            found = self._with_path(self._list, container, folder.split("/")[:-1], FOLDER)
         except STORE_FAILURES as error:
-            absent = isinstance(error, (FileNotFoundError, NotADirectoryError))
-            if absent and self.filesystem.get_file_info(self._path(container)).type == fs.FileType.Directory:
-                return
+            top = self.filesystem.get_file_info(self._path(container, [], FOLDER))
+            if isinstance(error, (FileNotFoundError, NotADirectoryError)) and top.type == fs.FileType.Directory:
+                return []
             raise StoreError(f"cannot list container {container!r}: {error}") from error
-        for child in children:
-            key = folder + _unescape(child.base_name)
-            if child.type == fs.FileType.Directory:
-                yield key + "/", None
-            elif child.is_file:
-                yield key, child.size
-
-    def _path(self, *parts: str) -> str:
-        relative = "/".join(_escape(segment) for segment in "/".join(parts).split("/"))
-        return f"{self.root}/{relative}" if self.root else relative
+        return [(f"{folder}{segment}/" if size is None else folder + segment, size) for segment, size in found]
+
+    def _path(self, container: str, segments: list[str], last: str, look: bool = False) -> str:
+        """The path of a ``FILE`` or a ``FOLDER``. With ``look``, it avoids names that the other kind has taken."""
+        path = join(self.root, usual_name(container, FOLDER))
+        for place, segment in enumerate(segments, start=1):
+            mark = last if place == len(segments) else FOLDER
+            usual = f"{path}/{usual_name(segment, mark)}"
+            other_kind = fs.FileType.Directory if mark == FILE else fs.FileType.File
+            taken = look and self.filesystem.get_file_info(usual).type == other_kind
+            path = f"{path}/{marked_name(segment, mark)}" if taken else usual
+        return path
+
+    def _with_path(
+        self, act: Callable[[str], _Result], container: str, segments: list[str], last: str = FILE
+    ) -> _Result:
+        """Act on the usual path, and only if that fails, look whether one of its names is taken."""
+        path = self._path(container, segments, last)
+        while True:
+            try:
+                return act(path)
+            except OSError:
+                failed, path = path, self._path(container, segments, last, look=True)
+                if path == failed:
+                    raise
+
+    def _make_room(self, path: str) -> str:
+        if self.filesystem.get_file_info(path).type == fs.FileType.Directory:
+            raise IsADirectoryError(path)
+        self.filesystem.create_dir(dirname(path))
+        return path
+
+    def _list(self, path: str) -> list[tuple[str, int | None]]:
+        found = []
+        for child in self.filesystem.get_file_info(fs.FileSelector(path)):
+            mark, text = read_name(child.base_name)
+            if mark == CONTINUED:
+                found += [(text + rest, size) for rest, size in self._list(child.path)]
+            elif child.type == fs.FileType.Directory:
+                found.append((text, None))
+            elif child.is_file and mark != UNFINISHED:
+                found.append((text, child.size))
+        return found
 
     def _upload(self, path: str, chunks: Iterable[bytes]) -> None:
         # Take the first piece early, so that a source that can't be read at all touches nothing.
@@ -166,11 +209,3 @@ class _RangeReader(io.RawIOBase):
     def close(self) -> None:
         self._file.close()
         super().close()
-
-
-def _escape(segment: str) -> str:
-    return "%" + segment if _UNSTORABLE_SEGMENT.fullmatch(segment) else segment
-
-
-def _unescape(segment: str) -> str:
-    return segment[1:] if _UNSTORABLE_SEGMENT.fullmatch(segment) else segment

@@ -1,13 +1,13 @@
 """What all streaming jobs share: a checkpoint beside their tables, and batches that are safe to repeat."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from wardlake.session import fill_in_settings
 from wardlake.sources.tables import Output
+from wardlake.tasks import task_count
 from wardlake.workspace import materialize, scratch_scope
 
 # No row is ever too late for these jobs, so their state has no watermark and must be able to outgrow memory.
@@ -53,18 +53,11 @@ class StreamJob(ABC):
 
         writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(apply_in_scope)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        with _defaults(self.spark, STATE_SETTINGS):
+        # A stream copies the session's settings when it starts, so they need to be in force only until then.
+        state_partitions = {"spark.sql.shuffle.partitions": str(task_count(self.spark))}
+        borrowed = fill_in_settings(self.spark, STATE_SETTINGS | state_partitions)
+        try:
             return writer.start(checkpointLocation=f"{self.output.path}/checkpoints/{type(self).__name__}")
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those settings that the session leaves open."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+        finally:
+            for name in borrowed:
+                self.spark.conf.unset(name)

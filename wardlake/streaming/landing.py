@@ -9,7 +9,7 @@ from wardlake.functions.sizes import mebibytes
 from wardlake.operators.encounter_files import LINE_KEY, split_records
 from wardlake.operators.ingest import plan_downloads
 from wardlake.operators.inventory import count_and_bytes
-from wardlake.operators.latest import latest_per_key
+from wardlake.operators.latest import latest_with_count
 from wardlake.operators.uploads import with_digest
 from wardlake.schemas import ENCOUNTER_TYPES, LISTING_KEY, OBJECT_KEY, UPLOAD_ORDER
 from wardlake.sources.lines import read_blocks
@@ -95,7 +95,7 @@ class ContainerTotals(StreamJob):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         touched = self.listings.lookup(self.listings.append(rows, batch).select("container"))
-        latest = latest_per_key(touched, ["container"], ["listed_at"], listings=F.count("*"))
+        latest = latest_with_count(touched, ["container"], ["listed_at"], "listings")
         totals = latest.select("container", "listings", "listed_at", "file_count", "total_bytes")
         self.containers.append(totals.withColumn("total_mib", mebibytes("total_bytes")), batch)
 

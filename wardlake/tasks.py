@@ -5,26 +5,39 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from wardlake.session import is_local
+
 # A task hands its output to Spark as soon as it holds this many rows or payload bytes.
 BATCH_ROWS = 10_000
 BATCH_BYTES = 16 << 20
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks to spread work over: one per core, or the shuffle partitions if set to more."""
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None) or ""
-    return max(spark.sparkContext.defaultParallelism, int(configured) if configured.isdigit() else 1)
+    """How many tasks to spread work over: the shuffle partitions, but at least one per core.
+
+    Spark's own default of 200 partitions is meant for a cluster, so it doesn't count on a single machine.
+    """
+    partitions = spark.conf.get("spark.sql.shuffle.partitions", "1" if is_local(spark) else "200")
+    return max(spark.sparkContext.defaultParallelism, int(partitions))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Spread rows that are small but stand for much work, such as URLs and object keys, over all tasks.
 
-    Adaptive execution sizes partitions by their bytes, and would leave such rows to a few tasks.
+    Adaptive execution sizes partitions by their bytes, and would leave such rows to a few tasks. Partitioning
+    by the bare keys isn't enough: after a grouping or join on the same keys, Spark drops it as redundant.
     """
-    return rows.repartition(task_count(rows.sparkSession), *keys)
+    return rows.repartition(task_count(rows.sparkSession), F.xxhash64(*keys))
+
+
+def widen(scan: DataFrame) -> DataFrame:
+    """Share a scan that has fewer splits than there are cores among them all. A large scan is left alone."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
 
 
 def flat_map(

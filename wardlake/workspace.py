@@ -9,6 +9,8 @@ from contextvars import ContextVar
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlake.session import is_local
+
 _scratch_dir: ContextVar[str | None] = ContextVar("scratch_dir", default=None)
 
 
@@ -32,7 +34,7 @@ def shared_dir(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="wardlake-"))
         folder = context.getCheckpointDir()
