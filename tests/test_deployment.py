@@ -1,6 +1,7 @@
 """The deployed ingest and the command line. A stand-in transport answers, so no socket is opened."""
 
 import io
+from datetime import datetime
 from urllib.parse import urlparse
 
 import pytest
@@ -8,10 +9,12 @@ import requests
 from requests.adapters import HTTPAdapter
 from urllib3 import HTTPResponse
 
-from tests.support.tables import assert_rows, files_in
+from tests.support.tables import assert_matches_sql, assert_rows, files_in, write_tables
 from tests.support.zips import make_zip
 from wardlake import cli
 from wardlake.deployment import ingest_from_environment, store_from_environment
+from wardlake.plans import streams_sql
+from wardlake.sources.inputs import read_table
 from wardlake.sources.origins import HttpOrigin
 
 
@@ -68,7 +71,7 @@ def test_a_connection_string_names_a_blob_account():
         store_from_environment({"AZURE_STORAGE_CONNECTION_STRING": "nonsense"})
 
 
-@pytest.mark.parametrize("command", ["ingest", "report"])
+@pytest.mark.parametrize("command", ["ingest", "report", "load"])
 def test_commands_refuse_to_start_without_a_store(monkeypatch, capsys, command):
     for name in ("WARDLAKE_STORE", "AZURE_STORAGE_CONNECTION_STRING"):
         monkeypatch.delenv(name, raising=False)
@@ -100,3 +103,36 @@ def test_running_a_job_again_replaces_its_tables(spark, awkward_dir, output):
     assert stays.where("valid != (status = 'accepted')").isEmpty()
     problems = dict(output.table("stay_problems").read().collect())
     assert problems["missing_hospital"] == stays.where("hospital_id IS NULL").count()
+
+
+def test_loaded_files_are_input_to_the_jobs(spark, store, output, monkeypatch):
+    # The stays are made up for the test.
+    header = b"encounter_id,updated_at,hospital_id,readmitted\n"
+    store.put("a", "raw-data/diabetic_data.csv", [header, b"1,,7,NO\n2,,7,NO\nbad\n"])
+    store.put("b", "raw-data/diabetic_data.csv", [header, b"1,2024-01-01 00:00:00,7,<30\n"])
+    store.put("b", "raw-data/IDS_mapping.csv", [b"admission_type_id,description\n1,Urgent\n"])
+    monkeypatch.setenv("WARDLAKE_STORE", store.root)
+    assert cli.main(["load", "--output", output.path]) == 0
+    assert cli.main(["run", "readmission_by_hospital", "--tables", output.path, "--output", output.path]) == 0
+    assert_rows(output.table("readmission_by_hospital").read(), [(7, 2, 1, 0.5, 1.0, 1.0)])
+    assert_rows(output.table("code_lists").read().select("code", "description"), [(1, "Urgent")])
+
+
+def test_a_stream_goes_on_from_where_its_last_run_stopped(spark, awkward_dir, output, tmp_path):
+    encounters = read_table(spark, awkward_dir, "encounters")
+    for arrived in ("updated_at >= '2024-01-01'", "updated_at <= '2024-01-01'"):
+        encounters.where(arrived).write.parquet(f"{tmp_path}/encounters.parquet", mode="append")
+        assert cli.main(["stream", "readmissions", "--tables", str(tmp_path), "--output", output.path]) == 0
+    months = output.table("monthly_readmissions", key=["hospital_id", "discharge_month"]).read()
+    assert_matches_sql(months.where("stays > 0"), awkward_dir, streams_sql.MONTHLY_READMISSIONS)
+
+
+def test_files_that_listings_announce_are_loaded_from_the_store_once(spark, store, output, tmp_path, monkeypatch):
+    key, content = "raw-data/diabetic_data.csv", b"encounter_id\n1\n1\nx\n"
+    store.put("a", key, [content])
+    monkeypatch.setenv("WARDLAKE_STORE", store.root)
+    listed = write_tables(tmp_path / "listed", store_listings=[("a", key, datetime(2024, 1, 1), len(content))])
+    for _ in range(2):
+        read_table(spark, listed, "store_listings").write.parquet(f"{tmp_path}/store_listings.parquet", mode="append")
+        assert cli.main(["stream", "files", "--tables", str(tmp_path), "--output", output.path]) == 0
+    assert_rows(output.table("loaded_files").read(), [("a", key, 2, 1, 1)])

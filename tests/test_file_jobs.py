@@ -5,7 +5,7 @@ from collections import defaultdict
 from datetime import datetime
 
 from tests.support import sequential
-from tests.support.tables import assert_rows
+from tests.support.tables import assert_rows, read_rows
 from wardlake.plans import files, streams
 from wardlake.schemas import ENCOUNTER_TYPES
 
@@ -36,9 +36,9 @@ def test_check_file_headers(spark, tables_dir):
     assert_rows(files.check_file_headers(spark, tables_dir), expected)
 
 
-def test_load_id_mappings(spark, tables_dir):
+def code_lists(mapping_files):
     codes = {}
-    for key, lines in sequential.landed(sequential.stored(tables_dir), "ids_mapping.csv").items():
+    for key, lines in mapping_files.items():
         section = None
         for fields, closed in map(sequential.split, lines):
             if closed and len(fields) == 2:
@@ -46,7 +46,28 @@ def test_load_id_mappings(spark, tables_dir):
                     section = fields[0].lower()
                 elif section is not None and re.fullmatch("[0-9]{1,9}", fields[0]):
                     codes.setdefault((*key, section, int(fields[0])), None if fields[1] in ("", "NULL") else fields[1])
-    assert_rows(files.load_id_mappings(spark, tables_dir), [(*key, text) for key, text in codes.items()])
+    return codes
+
+
+def landed_code_lists(tables_dir):
+    return code_lists(sequential.landed(sequential.stored(tables_dir), "ids_mapping.csv"))
+
+
+def test_load_id_mappings(spark, tables_dir):
+    expected = [(*key, text) for key, text in landed_code_lists(tables_dir).items()]
+    assert_rows(files.load_id_mappings(spark, tables_dir), expected)
+
+
+def test_compare_code_lists(spark, tables_dir):
+    lines = sorted(read_rows(tables_dir, "mapping_lines"), key=lambda row: row["line_no"])
+    network, containers = code_lists({(): [row["line_text"] for row in lines]}), defaultdict(list)
+    for (container, _, *code), text in landed_code_lists(tables_dir).items():
+        containers[tuple(code), text].append(container)
+    expected = []
+    for (code, text), found in containers.items():
+        status = "unknown" if code not in network else "same" if network[code] == text else "reworded"
+        expected.append((*code, text, len(found), len(set(found)), network.get(code), status))
+    assert_rows(files.compare_code_lists(spark, tables_dir), expected)
 
 
 def test_archives_to_encounter_table(spark, tables_dir, output):

@@ -66,13 +66,14 @@ def test_a_salted_join_spreads_a_hot_key_and_loses_nothing(spark, as_on_large_da
     [
         stays.patient_history_features,
         stays.audit_readmission_labels,
+        stays.care_episodes,
         stays.decode_encounter_ids,
         modelling.encode_model_inputs,
         monitoring.compare_model_versions,
         monitoring.score_calibration,
     ],
 )
-def test_jobs_give_the_same_rows_when_groups_are_sliced(spark, awkward_dir, small_groups_are_hot, as_on_large_data, job):
+def test_slicing_the_groups_changes_no_result(spark, awkward_dir, small_groups_are_hot, as_on_large_data, job):
     assert_matches_sql(job(spark, awkward_dir), awkward_dir, STATEMENTS[job])
 
 

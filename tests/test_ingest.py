@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from tests.support.awkward import TOO_LONG_NAME
 from tests.support.tables import assert_rows, files_in
 from tests.support.zips import make_zip
+from wardlake.functions.sql import register_functions
 from wardlake.functions.zips import BadMember, file_entries, inflate, open_zip
 from wardlake.operators.archives import extract_members
 from wardlake.operators.fetch import fetch_archives
@@ -120,6 +121,14 @@ def test_fetching_keeps_each_body_once_and_unchanged(spark, store):
     assert files_in(store) == {row.archive: body for row in fetched.collect()}
 
 
+def test_entries_can_be_listed_from_sql(spark):
+    register_functions(spark)
+    bodies = [("sound", make_zip(("d/", b""), ("d/a", b"1"))), ("html", b"<html>"), ("absent", None)]
+    archives = spark.createDataFrame(bodies, "url string, content binary")
+    listed = spark.sql("SELECT url, entry_index, name FROM {archives}, LATERAL zip_entries(content)", archives=archives)
+    assert_rows(listed, [("sound", 0, "d/"), ("sound", 1, "d/a")])
+
+
 @settings(max_examples=8, deadline=None)
 @given(
     members=st.dictionaries(st.text("abé_ :", min_size=1), st.binary(), max_size=8),

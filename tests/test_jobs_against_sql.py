@@ -28,6 +28,7 @@ STATEMENTS = {
     ingest.validate_requests: ingest_sql.REQUEST_VERDICTS,
     ingest.fetch_archives: ingest_sql.DOWNLOADS,
     ingest.filter_fetched: ingest_sql.SUCCESSFUL_DOWNLOADS,
+    ingest.retry_manifest: ingest_sql.RETRIES,
     archives.resolve_redirects: archives_sql.REDIRECT_ENDS,
     store.write_objects: store_sql.WRITE_RECEIPTS,
     store.upsert_objects: store_sql.MERGED_OBJECTS,
@@ -46,6 +47,8 @@ STATEMENTS = {
     stays.merge_encounter_updates: stays_sql.MERGED_STAYS,
     stays.decode_encounter_ids: stays_sql.DECODED_STAYS,
     stays.audit_readmission_labels: stays_sql.LABEL_AUDIT,
+    stays.label_delays: stays_sql.LABEL_DELAYS,
+    stays.care_episodes: stays_sql.CARE_EPISODES,
     stays.encounter_features: stays_sql.STAY_FEATURES,
     stays.patient_history_features: stays_sql.HISTORY_FEATURES,
     exploration.profile_text_columns: exploration_sql.TEXT_PROFILES,
@@ -57,11 +60,14 @@ STATEMENTS = {
     exploration.readmission_by_diagnosis: exploration_sql.RATES_BY_DIAGNOSIS,
     exploration.readmission_by_hospital: exploration_sql.RATES_BY_HOSPITAL,
     exploration.frequent_drug_sets: exploration_sql.FREQUENT_DRUG_SETS,
+    exploration.a1c_testing_effect: exploration_sql.A1C_ODDS_RATIOS,
+    exploration.time_to_readmission: exploration_sql.READMISSION_CURVES,
     modelling.encode_model_inputs: modelling_sql.ENCODED_INPUTS,
     monitoring.compare_model_versions: monitoring_sql.VERSION_QUALITY,
     monitoring.threshold_metrics: monitoring_sql.THRESHOLD_METRICS,
     monitoring.score_calibration: monitoring_sql.CALIBRATION,
     monitoring.model_quality_by_group: monitoring_sql.GROUP_QUALITY,
+    monitoring.model_quality_by_month: monitoring_sql.MONTHLY_QUALITY,
     monitoring.high_risk_worklist: monitoring_sql.WORKLIST,
     streams.stream_upsert_objects: store_sql.OBJECTS_WITH_UPLOAD_COUNTS,
     streams.stream_container_totals: listings_sql.LATEST_LISTING_TOTALS,

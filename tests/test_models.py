@@ -15,9 +15,11 @@ from tests.support.tables import assert_rows, read_rows, write_tables
 from wardlake.models.encoding import ENCODED_COLUMNS, InputEncoding
 from wardlake.models.importance import with_donors
 from wardlake.models.promotion import PromotionPolicy, model_in_use
+from wardlake.models.reasons import usual_values
+from wardlake.models.recipes import LogisticRecipe
 from wardlake.models.registry import ModelRegistry
-from wardlake.models.training import score
-from wardlake.operators.stays import current_stays
+from wardlake.models.training import fit, score
+from wardlake.operators.stays import current_stays, labelled_stays
 from wardlake.plans import modelling, streams
 from wardlake.schemas import COUNT_COLUMNS, ENCOUNTER_TYPES
 from wardlake.sources.inputs import read_table
@@ -162,6 +164,36 @@ def test_pending_stays_are_ranked_within_their_hospital(spark, sample_dir, outpu
     assert output.table("pending_risks").read().count() == len(pending)
 
 
+def test_reasons_are_the_inputs_whose_usual_value_would_lower_the_risk_most(spark, sample_dir, stays):
+    reasons = modelling.explain_pending_risks(spark, sample_dir)
+
+    recipe = LogisticRecipe()
+    known = labelled_stays(read_table(spark, sample_dir, "encounters"), *recipe.inputs)
+    usual = usual_values(known, recipe.inputs)
+    assert (usual["number_inpatient"], usual["a1c_result"]) == ("0", "none")
+    usual = {name: text if ENCOUNTER_TYPES[name] == "string" else int(text) for name, text in usual.items()}
+    pending = [stay for stay in stays.values() if stay["label"] is None]
+    trials = [
+        (stay["encounter_id"], changed, *[usual[name] if name == changed else stay[name] for name in usual])
+        for stay in pending
+        for changed in ("", *usual)
+    ]
+    columns = ", ".join(f"{name} {ENCOUNTER_TYPES[name]}" for name in usual)
+    trials = spark.createDataFrame(trials, f"stay bigint, changed string, {columns}")
+    risks = {row[:2]: row.risk for row in score(fit(recipe, known), trials, ["stay", "changed"]).collect()}
+
+    expected = []
+    for stay in pending:
+        key = stay["encounter_id"]
+        changes = sorted((risks[key, name] - risks[key, ""], name) for name in usual)
+        expected += [
+            (key, risks[key, ""], rank, name, None if stay[name] is None else str(stay[name]), -change)
+            for rank, (change, name) in enumerate(changes[:3], start=1)
+            if change < 0
+        ]
+    assert_rows(reasons, expected)
+
+
 def test_a_saved_encoding_encodes_as_the_learned_one(spark, awkward_dir, output):
     learned = modelling.encode_model_inputs(spark, awkward_dir, output.path).collect()
     raw = current_stays(read_table(spark, awkward_dir, "encounters"), *ENCODED_COLUMNS)

@@ -46,7 +46,7 @@ def test_any_keys_come_back_exactly_and_stay_in_their_container(tmp_path_factory
     for content in (b"old", b""):
         for key in keys:
             store.put(container, key, [content, key.encode()])
-    assert store.containers() == [container]
+    assert list(store.containers()) == [container]
     assert sorted(listed(store, container)) == sorted((key, len(key.encode())) for key in keys)
     assert all(b"".join(store.chunks(container, key)) == key.encode() for key in keys)
     assert all(store.size(container, key) == len(key.encode()) for key in keys)

@@ -1,4 +1,4 @@
-"""The command line: ``ingest`` archives, ``report`` on a store, list the ``jobs`` or ``run`` one."""
+"""The command line. ``ingest``, ``report``, ``load`` and ``stream`` work on the store that the environment names."""
 
 import argparse
 import inspect
@@ -6,11 +6,14 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from wardlake.deployment import ingest_from_environment, store_from_environment
+from wardlake import deployment
+from wardlake.operators.encounter_files import load_store
 from wardlake.operators.inventory import store_report
 from wardlake.plans import archives, exploration, files, ingest, listings, modelling, monitoring, stays, store, streams
 from wardlake.session import build_session
+from wardlake.sources.local import local_table
 from wardlake.sources.objects import list_containers, list_objects
+from wardlake.sources.store import NoStoreError
 from wardlake.sources.tables import Output
 from wardlake.workspace import materialize, scratch_scope
 
@@ -31,31 +34,32 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run a command and return its exit status."""
     parser = _parser()
     options = parser.parse_args(argv)
-    if options.command in (_ingest, _report):
-        try:
-            store_from_environment()
-        except ValueError as error:
-            parser.error(str(error))
-    return options.command(options)
+    try:
+        return options.command(options)
+    except NoStoreError as error:
+        parser.error(str(error))
 
 
 def _ingest(options: argparse.Namespace) -> int:
+    """Download archives into the store, and report on their containers."""
+    deployment.store_from_environment()
     spark = build_session()
     output = Output(spark, options.output)
     manifest = spark.read.parquet(options.manifest) if options.manifest else None
     with scratch_scope(spark):
-        report = ingest_from_environment(spark, manifest, output_dir=output.path)
+        report = deployment.ingest_from_environment(spark, manifest, output_dir=output.path)
     failures = report.outcomes.where("NOT success")
     _show(options, output, Objects=report.inventory, Totals=report.totals, Failures=failures)
     return 0 if failures.isEmpty() else 1
 
 
 def _report(options: argparse.Namespace) -> int:
-    spark, location = build_session(), store_from_environment()
+    """List and total the store."""
+    location, spark = deployment.store_from_environment(), build_session()
     output = Output(spark, options.output)
     with scratch_scope(spark):
         if options.containers:
-            containers = spark.createDataFrame(zip(set(options.containers)), "container string")
+            containers = local_table(spark, [[name] for name in set(options.containers)], "container string")
         else:
             containers = materialize(list_containers(spark, location))
         report = output.write("store_report", store_report(list_objects(containers, location), containers))
@@ -64,13 +68,32 @@ def _report(options: argparse.Namespace) -> int:
     return 0
 
 
+def _load(options: argparse.Namespace) -> int:
+    """Load the store's CSV files into a table of encounters that the jobs can read."""
+    location, output = deployment.store_from_environment(), Output(build_session(), options.output)
+    lines = load_store(location, output)
+    _show(options, output, Lines=lines.groupBy("status", "error").count())
+    return 0
+
+
+def _stream(options: argparse.Namespace) -> int:
+    """Keep tables current as input files arrive, going on from where the last run stopped."""
+    output = Output(build_session(), options.output)
+    job, query = deployment.start_stream(options.stream, options.tables, output, options.interval)
+    query.awaitTermination()
+    _show(options, output, Result=job.result())
+    return 0
+
+
 def _jobs(_: argparse.Namespace) -> int:
+    """List the ready-made jobs."""
     for name, job in jobs().items():
         print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
     return 0
 
 
 def _run(options: argparse.Namespace) -> int:
+    """Run a ready-made job on a folder of input tables."""
     spark, job = build_session(), jobs()[options.job]
     output = Output(spark, options.output)
     extra = {"output_dir": output.path} if "output_dir" in inspect.signature(job).parameters else {}
@@ -88,25 +111,25 @@ def _show(options: argparse.Namespace, output: Output, **sections: DataFrame) ->
 
 
 def _parser() -> argparse.ArgumentParser:
-    results = argparse.ArgumentParser(add_help=False)
-    results.add_argument("--output", help="folder for the result tables (default: a fresh one in shared storage)")
-    results.add_argument("--rows", type=int, default=20, help="rows of each result to print (default: 20)")
-
     parser = argparse.ArgumentParser(prog="wardlake")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    command = commands.add_parser("ingest", parents=[results], help="download archives into the configured store")
-    command.add_argument("--manifest", help="Parquet table of requests (default: the one in DATA_SOURCE_URL)")
-    command.set_defaults(command=_ingest)
-
-    command = commands.add_parser("report", parents=[results], help="list and total the configured store")
-    command.add_argument("containers", nargs="*", help="containers to list (default: all)")
-    command.set_defaults(command=_report)
-
-    commands.add_parser("jobs", help="list the ready-made jobs").set_defaults(command=_jobs)
-
-    command = commands.add_parser("run", parents=[results], help="run a ready-made job")
-    command.add_argument("job", choices=jobs(), metavar="job")
-    command.add_argument("--tables", required=True, help="folder of input tables")
-    command.set_defaults(command=_run)
+    def add_command(name: str, command: Callable[[argparse.Namespace], int]) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        added.set_defaults(command=command)
+        if command is not _jobs:
+            added.add_argument("--output", required=command is _stream, help="folder for the result tables")
+            added.add_argument("--rows", type=int, default=20, help="rows of each result to print (default: 20)")
+        if command in (_run, _stream):
+            added.add_argument("--tables", required=True, help="folder of input tables")
+        return added
+
+    add_command("ingest", _ingest).add_argument("--manifest", help="Parquet requests (default: DATA_SOURCE_URL)")
+    add_command("report", _report).add_argument("containers", nargs="*", help="containers to list (default: all)")
+    add_command("load", _load)
+    stream = add_command("stream", _stream)
+    stream.add_argument("stream", choices=deployment.STREAM_INPUTS)
+    stream.add_argument("--interval", help="time between batches, such as '1 minute' (default: catch up and stop)")
+    add_command("jobs", _jobs)
+    add_command("run", _run).add_argument("job", choices=jobs(), metavar="job")
     return parser

@@ -1,4 +1,4 @@
-"""The ingest as deployed: real HTTP, and a store whose location and credentials come from the environment.
+"""The jobs as deployed: real HTTP, and a store whose location and credentials come from the environment.
 
 ===================================  ==================================================================
 ``WARDLAKE_STORE``                   path or URI of the store, such as ``s3://bucket/lake``
@@ -12,12 +12,32 @@ import os
 from collections.abc import Mapping
 
 from pyarrow import fs
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
+from wardlake.models.promotion import model_in_use
+from wardlake.models.registry import ModelRegistry
 from wardlake.operators.ingest import IngestReport, ingest_and_report
+from wardlake.sources.inputs import follow_table, read_table
 from wardlake.sources.local import local_table
 from wardlake.sources.origins import HttpOrigin, Origin
-from wardlake.sources.store import ObjectStore
+from wardlake.sources.store import NoStoreError, ObjectStore
+from wardlake.sources.tables import Output
+from wardlake.streaming.job import StreamJob
+from wardlake.streaming.landing import ArchiveIngest, ContainerTotals, EncounterFileLoader, ObjectUpserts
+from wardlake.streaming.outcomes import CurrentRisks, MonthlyReadmissions, PredictionOutcomes
+
+# Each stream, with the input tables that it follows.
+STREAM_INPUTS = {
+    "ingest": ["ingest_requests"],
+    "uploads": ["pending_uploads"],
+    "totals": ["store_listings"],
+    "files": ["store_listings"],
+    "readmissions": ["encounters"],
+    "risks": ["encounters"],
+    "outcomes": ["prediction_log", "encounters"],
+}
 
 
 def ingest_from_environment(
@@ -35,20 +55,48 @@ def ingest_from_environment(
     return ingest_and_report(manifest, origin, store, output_dir)
 
 
+def start_stream(
+    name: str, tables_dir: str, output: Output, interval: str | None = None, environ: Mapping[str, str] = os.environ
+) -> tuple[StreamJob, StreamingQuery]:
+    """Start one of ``STREAM_INPUTS``, from its checkpoint in ``output`` if it has run before.
+
+    ``risks`` scores with the model that was last promoted in ``output``.
+    """
+    build = {
+        "ingest": lambda: ArchiveIngest(output, HttpOrigin(), store_from_environment(environ)),
+        "uploads": lambda: ObjectUpserts(output, read_table(output.spark, tables_dir, "stored_objects")),
+        "totals": lambda: ContainerTotals(output),
+        "files": lambda: EncounterFileLoader(output, store_from_environment(environ)),
+        "readmissions": lambda: MonthlyReadmissions(output),
+        "risks": lambda: CurrentRisks(output, _promoted_model(ModelRegistry(output))),
+        "outcomes": lambda: PredictionOutcomes(output),
+    }
+    job = build[name]()
+    inputs = [follow_table(output.spark, tables_dir, table) for table in STREAM_INPUTS[name]]
+    return job, job.start(*inputs, interval=interval)
+
+
 def store_from_environment(environ: Mapping[str, str] = os.environ) -> ObjectStore:
-    """The configured store. Raises ``ValueError`` if there is none."""
+    """The configured store. Raises ``NoStoreError`` if there is none."""
     if environ.get("WARDLAKE_STORE"):
         return ObjectStore.at(environ["WARDLAKE_STORE"])
     if environ.get("AZURE_STORAGE_CONNECTION_STRING"):
         return _blob_account_store(environ["AZURE_STORAGE_CONNECTION_STRING"])
-    raise ValueError("a store location is required: set WARDLAKE_STORE or AZURE_STORAGE_CONNECTION_STRING")
+    raise NoStoreError("a store location is required: set WARDLAKE_STORE or AZURE_STORAGE_CONNECTION_STRING")
+
+
+def _promoted_model(registry: ModelRegistry) -> PipelineModel:
+    model_id = model_in_use(registry)
+    if model_id is None:
+        raise LookupError(f"no model has been promoted in {registry.output.path}")
+    return registry.load(model_id)
 
 
 def _blob_account_store(connection_string: str) -> ObjectStore:
     """The storage account that a connection string names, reached with its key or shared access signature."""
     fields = dict(field.strip().partition("=")[::2] for field in connection_string.split(";"))
     if not fields.get("AccountName"):
-        raise ValueError("the connection string has no AccountName")
+        raise NoStoreError("the connection string has no AccountName")
     suffix = fields.get("EndpointSuffix", "core.windows.net")
     filesystem = fs.AzureFileSystem(
         fields["AccountName"],

@@ -105,5 +105,7 @@ LABEL = "CASE lower(trim(readmitted)) WHEN '<30' THEN 1 WHEN '>30' THEN 0 WHEN '
 # The lower bound of the age band; null for anything but the ten bands.
 AGE_FROM = f"int(nullif(array_position(array({literals(AGE_BANDS)}), trim(age)), 0) - 1) * 10"
 
+DIED = f"(discharge_disposition_id IN {DEATH_DISPOSITIONS}) IS TRUE"
+A1C_TESTED = f"coalesce({tidy_text('a1c_result')} != 'none', false)"
 DRUGS_TAKEN = " + ".join(drug_flag(drug) for drug in DRUG_COLUMNS)
 DOSE_CHANGES = " + ".join(drug_flag(drug, DOSE_CHANGED) for drug in DRUG_COLUMNS)

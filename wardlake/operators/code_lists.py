@@ -32,12 +32,25 @@ def parse_code_lists(lines: DataFrame, file_key: Sequence[str] = ()) -> DataFram
     )
 
 
+def compare_code_lists(landed: DataFrame, network: DataFrame) -> DataFrame:
+    """Each wording of each code in the landed files, with its ``status``: ``same``, ``reworded`` or ``unknown``."""
+    wordings = landed.groupBy("id_column", "code", "description").agg(
+        F.expr("count(*) AS files"), F.expr("count(DISTINCT container) AS containers")
+    )
+    defined = network.selectExpr("id_column", "code", "description AS network_description", "true AS defined")
+    status = """CASE WHEN defined IS NULL THEN 'unknown'
+                     WHEN description <=> network_description THEN 'same'
+                     ELSE 'reworded' END"""
+    return wordings.join(defined, ["id_column", "code"], "left").withColumn("status", F.expr(status)).drop("defined")
+
+
 def decode_stays(encounters: DataFrame, code_lists: DataFrame) -> DataFrame:
     """Each current stay's three codes as descriptions, and how many of them are ``unknown_codes``."""
     stays, code_lists = current_stays(encounters, *CODE_COLUMNS), materialize(code_lists)
     for column in CODE_COLUMNS:
         codes = code_lists.where(F.col("id_column") == column)
-        stays = stays.join(codes.selectExpr(f"code AS {column}", f"struct(description) AS {column}_entry"), column, "left")
+        entries = codes.selectExpr(f"code AS {column}", f"struct(description) AS {column}_entry")
+        stays = stays.join(entries, column, "left")
     unknown = " + ".join(f"int({column} IS NOT NULL AND {column}_entry IS NULL)" for column in CODE_COLUMNS)
     return stays.selectExpr(
         "encounter_id",

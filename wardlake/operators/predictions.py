@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlake.functions.stays import DEATH_DISPOSITIONS, category, month_of
+from wardlake.functions.stays import DIED, month_of
 from wardlake.operators.latest import latest_per_key
 from wardlake.operators.running import position, with_running
 from wardlake.operators.stays import current_stays, labelled_stays
@@ -20,23 +20,18 @@ def latest_predictions(log: DataFrame, per: Sequence[str]) -> DataFrame:
     return latest_per_key(valid.select(*per, *order, "score"), per, order).drop(*order)
 
 
-def judged_predictions(log: DataFrame, encounters: DataFrame, categories: Sequence[str] = ()) -> DataFrame:
-    """Each model version's last prediction for each labelled stay, with the stay's label and ``categories``."""
-    stays = labelled_stays(encounters, **{name: category(name) for name in categories})
+def judged_predictions(log: DataFrame, encounters: DataFrame, **derived: str) -> DataFrame:
+    """Each model version's last prediction for each labelled stay, with the label and ``derived`` SQL expressions."""
+    stays = labelled_stays(encounters, **derived)
     return latest_predictions(log, ["model_version", "encounter_id"]).join(stays, "encounter_id")
 
 
 def high_risk_worklist(log: DataFrame, encounters: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` highest-risk people that each hospital discharged alive in each month, each person once."""
-    stays = current_stays(
-        encounters,
-        "hospital_id",
-        "patient_nbr",
-        discharge_month=month_of("discharged_at"),
-        died=f"discharge_disposition_id IN {DEATH_DISPOSITIONS}",
-    )
+    month = month_of("discharged_at")
+    stays = current_stays(encounters, "hospital_id", "patient_nbr", discharge_month=month, died=DIED)
     person = ["hospital_id", "discharge_month", "patient_nbr"]
-    stays = stays.dropna(subset=person).where("died IS NOT TRUE")
+    stays = stays.dropna(subset=person).where("NOT died")
     scored = latest_predictions(log, ["encounter_id"]).join(stays, "encounter_id")
 
     def place_within(*group: str) -> Column:

@@ -6,7 +6,15 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.functions.stays import LABEL, MAX_COUNT, diagnosis_stem, drug_flag, tidy_text
+from wardlake.functions.stays import (
+    A1C_TESTED,
+    LABEL,
+    MAX_COUNT,
+    diagnosis_group,
+    diagnosis_stem,
+    drug_flag,
+    tidy_text,
+)
 from wardlake.operators.joins import null_safe_join
 from wardlake.operators.stays import count_categories, current_stays, labelled_stays
 from wardlake.schemas import CODE_COLUMNS, DIAGNOSIS_COLUMNS, DRUG_COLUMNS
@@ -25,6 +33,16 @@ CATEGORY_COLUMNS = (
 )
 DEMOGRAPHIC_COLUMNS = ("race", "gender", "age")
 
+# Stays are alike if they agree in age, admission type, and in having had no, one or more inpatient visits.
+STRATUM = {
+    "age": tidy_text("age"),
+    "admission_type_id": "admission_type_id",
+    "visits": f"IF(number_inpatient BETWEEN 0 AND {MAX_COUNT}, least(number_inpatient, 2), NULL)",
+}
+
+# A 95% interval reaches this many standard errors to each side.
+INTERVAL_WIDTH = 1.96
+
 
 def by_category(encounters: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
     """The rate for each value of each column, null included, and its ``lift`` over the overall rate."""
@@ -62,17 +80,12 @@ def by_diagnosis(encounters: DataFrame) -> DataFrame:
 
 
 def by_hospital(encounters: DataFrame) -> DataFrame:
-    """Each hospital's readmissions, the number ``expected`` from its mix of stays, and the ``ratio`` of the two.
-
-    Stays are alike if they agree in age, admission type, and in having had no, one or more inpatient visits.
-    """
-    visits = f"IF(number_inpatient BETWEEN 0 AND {MAX_COUNT}, least(number_inpatient, 2), NULL)"
-    stays = labelled_stays(encounters, "hospital_id", "admission_type_id", age=tidy_text("age"), visits=visits)
-    stratum = ("age", "admission_type_id", "visits")
-    cells = stays.dropna(subset="hospital_id").groupBy("hospital_id", *stratum).agg(*_rate())
+    """Each hospital's readmissions, the number ``expected`` from its mix of stays, and their ``ratio``."""
+    stays = labelled_stays(encounters, "hospital_id", **STRATUM)
+    cells = stays.dropna(subset="hospital_id").groupBy("hospital_id", *STRATUM).agg(*_rate())
     rate = F.sum("readmissions") / F.sum("stays")
-    network = cells.groupBy(*stratum).agg(rate.alias("network_rate"))
-    hospitals = null_safe_join(cells, network, stratum).groupBy("hospital_id").agg(
+    network = cells.groupBy(*STRATUM).agg(rate.alias("network_rate"))
+    hospitals = null_safe_join(cells, network, list(STRATUM)).groupBy("hospital_id").agg(
         F.sum("stays").alias("stays"),
         F.sum("readmissions").alias("readmissions"),
         rate.alias("rate"),
@@ -81,6 +94,33 @@ def by_hospital(encounters: DataFrame) -> DataFrame:
     return hospitals.withColumn("ratio", F.try_divide("readmissions", "expected"))
 
 
+def a1c_testing_effect(encounters: DataFrame) -> DataFrame:
+    """Per diagnosis group, the odds of readmission after an HbA1c test against none, with a 95% interval.
+
+    Only alike stays are compared, and the strata are pooled into a Mantel-Haenszel ``odds_ratio`` with the
+    variance of Robins, Breslow and Greenland. It shows an association, which need not be a cause.
+    """
+    stays = labelled_stays(encounters, diagnosis_group=diagnosis_group("diag_1"), tested=A1C_TESTED, **STRATUM)
+    strata = stays.groupBy("diagnosis_group", *STRATUM).agg(
+        F.expr("count(*) AS stays"),
+        F.expr("count_if(tested) AS tested_stays"),
+        F.expr("count_if(tested AND label = 1) / count(*) * count_if(NOT tested AND label = 0) AS higher"),
+        F.expr("count_if(tested AND label = 0) / count(*) * count_if(NOT tested AND label = 1) AS lower"),
+        F.expr("count_if(int(tested) = label) / count(*) AS concordant"),
+    )
+    variance = """try_divide(sum(concordant * higher), sum(higher) * sum(higher))
+                + try_divide(sum(concordant * lower + (1 - concordant) * higher), sum(higher) * sum(lower))
+                + try_divide(sum((1 - concordant) * lower), sum(lower) * sum(lower))"""
+    odds_ratio, margin = "try_divide(sum(higher), sum(lower))", f"exp({INTERVAL_WIDTH} * sqrt(({variance}) / 2))"
+    return strata.groupBy("diagnosis_group").agg(
+        F.expr("sum(stays) AS stays"),
+        F.expr("sum(tested_stays) AS tested_stays"),
+        F.expr(f"{odds_ratio} AS odds_ratio"),
+        F.expr(f"{odds_ratio} / {margin} AS odds_ratio_low"),
+        F.expr(f"{odds_ratio} * {margin} AS odds_ratio_high"),
+    )
+
+
 def frequent_drug_sets(encounters: DataFrame, one_in: int = 1000) -> DataFrame:
     """Every set of drugs that at least ``one_in`` so many stays take, with its support and readmission rate.
 

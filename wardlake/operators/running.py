@@ -26,6 +26,7 @@ class Running(NamedTuple):
     value: Column | str
     aggregate: Callable[[Column | str], Column]
     combine: Callable[[Column, Column], Column]
+    last_row: int = Window.currentRow
 
 
 def total(value: Column | str) -> Running:
@@ -38,6 +39,11 @@ def highest(value: Column | str) -> Running:
     return Running(value, F.max, F.greatest)
 
 
+def highest_before(value: Column | str) -> Running:
+    """The greatest non-null value of the earlier rows, leaving out the row itself."""
+    return Running(value, F.max, F.greatest, last_row=-1)
+
+
 def lowest(value: Column | str) -> Running:
     """The least non-null value so far."""
     return Running(value, F.min, F.least)
@@ -51,7 +57,7 @@ def position() -> Running:
 def with_running(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **columns: Running
 ) -> DataFrame:
-    """Add running aggregates over each group's rows in ``order``, up to and including the row itself.
+    """Add running aggregates over each group's rows in ``order``.
 
     ``rows`` is read once to find the hot groups and again for the result, so materialize it if it is costly.
     """
@@ -67,25 +73,33 @@ def with_running(
 def _windowed(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], columns: dict[str, Running]
 ) -> DataFrame:
-    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return rows.withColumns({name: c.aggregate(c.value).over(so_far) for name, c in columns.items()})
+    group = Window.partitionBy(*keys).orderBy(*order)
+    return rows.withColumns(
+        {
+            name: running.aggregate(running.value).over(group.rowsBetween(Window.unboundedPreceding, running.last_row))
+            for name, running in columns.items()
+        }
+    )
 
 
 def _sliced(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], columns: dict[str, Running]
 ) -> DataFrame:
     tasks = task_count(rows.sparkSession)
+    slices = rows.repartitionByRange(tasks, *keys, *order).withColumn("_slice", F.spark_partition_id())
     # Range bounds come from a sample, so the slices are written down before they are used twice.
-    slices = materialize(rows.repartitionByRange(tasks, *keys, *order).withColumn("_slice", F.spark_partition_id()))
-    slice_key = [*keys, "_slice"]
+    slices, slice_key = materialize(slices), [*keys, "_slice"]
 
+    of_slice = [running.aggregate(running.value).alias(name) for name, running in columns.items()]
     before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    gathered = slices.groupBy(*slice_key).agg(*[c.aggregate(c.value).alias(name) for name, c in columns.items()])
-    earlier = F.struct(*[c.aggregate(name).over(before).alias(name) for name, c in columns.items()])
-    carried = gathered.select(*slice_key, earlier.alias("_earlier"), F.count("*").over(before).alias("_before"))
+    earlier = F.struct(*[running.aggregate(name).over(before).alias(name) for name, running in columns.items()])
+    carried = (
+        slices.groupBy(*slice_key)
+        .agg(*of_slice)
+        .select(*slice_key, earlier.alias("_earlier"), F.count("*").over(before).alias("_slices_before"))
+        .where("_slices_before > 0")
+    )
     # Only one group can cross each boundary between slices, so fewer than `tasks` rows are broadcast.
-    carried = F.broadcast(carried.where("_before > 0").drop("_before"))
-
-    joined = null_safe_join(_windowed(slices, slice_key, order, columns), carried, slice_key, "left")
-    combined = {name: c.combine(F.col(name), F.col(f"_earlier.{name}")) for name, c in columns.items()}
-    return joined.withColumns(combined).drop("_slice", "_earlier")
+    joined = null_safe_join(_windowed(slices, slice_key, order, columns), F.broadcast(carried), slice_key, "left")
+    combined = {name: running.combine(F.col(name), F.col(f"_earlier.{name}")) for name, running in columns.items()}
+    return joined.withColumns(combined).drop("_slice", "_earlier", "_slices_before")

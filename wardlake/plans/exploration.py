@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlake.operators import profiles, readmissions
+from wardlake.operators import follow_up, profiles, readmissions
 from wardlake.plans import CUTOFF
 from wardlake.sources.inputs import read_table
 
@@ -57,3 +57,13 @@ def readmission_by_hospital(spark: SparkSession, tables_dir: str) -> DataFrame:
 def frequent_drug_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find the drugs that are often given together, and their readmission rates."""
     return readmissions.frequent_drug_sets(read_table(spark, tables_dir, "encounters"))
+
+
+def a1c_testing_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compare readmissions after stays with and without an HbA1c test, among stays that are otherwise alike."""
+    return readmissions.a1c_testing_effect(read_table(spark, tables_dir, "encounters"))
+
+
+def time_to_readmission(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Show how soon after discharge each diagnosis group comes back, which says when to follow up."""
+    return follow_up.time_to_readmission(read_table(spark, tables_dir, "encounters"))

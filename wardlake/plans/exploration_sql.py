@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from wardlake.plans.stays_sql import STAYS
+from wardlake.plans.stays_sql import LABEL_AUDIT, STAY_FEATURES, STAYS
 from wardlake.schemas import CODE_COLUMNS, COUNT_COLUMNS, DRUG_COLUMNS, TEXT_COLUMNS
 
 _RATE = "count(*) AS stays, sum(label)::BIGINT AS readmissions, avg(label) AS rate"
@@ -118,3 +118,34 @@ SELECT hospital_id, year(admitted_at)::INT AS admission_year, count(*) AS stays,
        count(DISTINCT patient_nbr) AS patients
 FROM latest WHERE hospital_id IS NOT NULL AND admitted_at IS NOT NULL
 GROUP BY CUBE (hospital_id, admission_year)"""
+
+A1C_ODDS_RATIOS = f"""
+WITH {STAYS},
+cells AS (
+    SELECT diagnosis_group, count(*) AS n,
+           count(*) FILTER (a1c_tested AND s.label = 1) AS a, count(*) FILTER (a1c_tested AND s.label = 0) AS b,
+           count(*) FILTER (NOT a1c_tested AND s.label = 1) AS c, n - a - b - c AS d
+    FROM stays s JOIN ({STAY_FEATURES}) USING (encounter_id) WHERE s.label IS NOT NULL
+    GROUP BY diagnosis_group, age, admission_type_id, IF(number_inpatient > 2, 2, number_inpatient)),
+pooled AS (
+    SELECT diagnosis_group, sum(n)::BIGINT AS stays, sum(a + b)::BIGINT AS tested_stays,
+           sum(a * d / n) AS r, nullif(sum(b * c / n), 0) AS s,
+           sum((a + d) * a * d / n ^ 2) / (2 * nullif(r, 0) ^ 2) + sum((b + c) * b * c / n ^ 2) / (2 * s ^ 2)
+           + sum(((a + d) * b * c + (b + c) * a * d) / n ^ 2) / (2 * nullif(r, 0) * s) AS variance
+    FROM cells GROUP BY diagnosis_group)
+SELECT diagnosis_group, stays, tested_stays, r / s AS odds_ratio,
+       r / s * exp(-1.96 * sqrt(variance)) AS odds_ratio_low, r / s * exp(1.96 * sqrt(variance)) AS odds_ratio_high
+FROM pooled"""
+
+READMISSION_CURVES = f"""
+WITH {STAYS},
+audited AS (
+    SELECT diagnosis_group, discharge_disposition_id, gap_days,
+           coalesce(gap_days, max(admitted_at::DATE) OVER () - discharged_at::DATE) AS days_followed
+    FROM stays JOIN ({LABEL_AUDIT}) USING (encounter_id) JOIN ({STAY_FEATURES}) USING (encounter_id)),
+days AS (
+    SELECT diagnosis_group, day::INT AS day, count(*) AS at_risk, count(*) FILTER (gap_days = day) AS readmissions
+    FROM audited JOIN range(91) r(day) ON day <= days_followed
+    WHERE coalesce(discharge_disposition_id, 0) NOT IN (11, 12) GROUP BY diagnosis_group, day)
+SELECT *, 1 - product(1 - readmissions / at_risk) OVER (PARTITION BY diagnosis_group ORDER BY day) AS readmitted_share
+FROM days WHERE readmissions > 0"""

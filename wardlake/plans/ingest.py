@@ -31,6 +31,14 @@ def filter_fetched(spark: SparkSession, tables_dir: str, output_dir: str | None
     return fetched.select("source_id", "url", "container", "size_bytes", "md5")
 
 
+def retry_manifest(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write a manifest of the downloads that are worth another try: no answer, or a busy or failing server."""
+    manifest, origin = _manifest(spark, tables_dir), recorded_origin(spark, tables_dir)
+    with scratch_scope(spark):
+        outcomes = fetch.with_answers(manifest, origin.answers(fetch.requested_urls(manifest)))
+        return Output(spark, output_dir).write("retries", fetch.retry_manifest(outcomes))
+
+
 def ingest_archives(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Unpack every requested archive into the store, and say for each request whether and why it failed."""
     store = snapshot_store(spark, tables_dir, empty_containers=True)

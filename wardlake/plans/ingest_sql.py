@@ -31,3 +31,11 @@ SELECT source_id, container,
        IF(verdict = 'superseded', last_run, NULL) AS superseded_by,
        verdict = 'ok' AND container NOT IN (SELECT container FROM store_containers) AS new_container
 FROM runs"""
+
+RETRIES = f"""
+WITH {_FETCHED}
+SELECT source_id, url, container, status_code, error, count(*) OVER (PARTITION BY url, container) AS requests
+FROM fetched
+WHERE (prefix(lower(url), 'http://') OR prefix(lower(url), 'https://')) AND NOT {INVALID_CONTAINER}
+  AND (status_code IS NULL OR status_code IN (408, 429, 500, 502, 503, 504))
+QUALIFY source_id = max(source_id) OVER (PARTITION BY url, container)"""

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlake.functions.stays import category, month_of
 from wardlake.operators import evaluation, predictions
 from wardlake.sources.inputs import read_table
 
@@ -11,7 +12,7 @@ FAIRNESS_COLUMNS = ("race", "gender", "age", "hospital_id")
 def compare_model_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measure each model version's predictions against the outcomes."""
     measured = evaluation.quality(_judged(spark, tables_dir), ["model_version"])
-    return measured.drop("mean_score", "observed_rate")
+    return measured.select("model_version", "stays", "readmissions", "auc", "average_precision", "brier", "log_loss")
 
 
 def threshold_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -26,16 +27,24 @@ def score_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def model_quality_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Check whether each model version works equally well across races, genders, ages and hospitals."""
-    measured = evaluation.quality_by_group(_judged(spark, tables_dir, *FAIRNESS_COLUMNS), FAIRNESS_COLUMNS)
+    judged = _judged(spark, tables_dir, **{name: category(name) for name in FAIRNESS_COLUMNS})
+    measured = evaluation.quality_by_group(judged, FAIRNESS_COLUMNS)
     return measured.select("model_version", "column_name", "category", "stays", "mean_score", "observed_rate", "auc")
 
 
+def model_quality_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Track each model version's AUC by month of discharge, with a standard error to tell decay from chance."""
+    group = ["model_version", "discharge_month"]
+    measured = evaluation.quality(_judged(spark, tables_dir, discharge_month=month_of("discharged_at")), group)
+    return measured.select(*group, "stays", "mean_score", "observed_rate", "auc", "auc_stderr")
+
+
 def high_risk_worklist(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Give each hospital its ten highest-risk discharged people of each month, for follow-up care."""
     log = read_table(spark, tables_dir, "prediction_log")
     return predictions.high_risk_worklist(log, read_table(spark, tables_dir, "encounters"))
 
 
-def _judged(spark: SparkSession, tables_dir: str, *categories: str) -> DataFrame:
+def _judged(spark: SparkSession, tables_dir: str, **derived: str) -> DataFrame:
     log = read_table(spark, tables_dir, "prediction_log")
-    return predictions.judged_predictions(log, read_table(spark, tables_dir, "encounters"), categories)
+    return predictions.judged_predictions(log, read_table(spark, tables_dir, "encounters"), **derived)

@@ -39,6 +39,20 @@ SELECT model_version, column_name, v AS category, count(*) AS stays, avg(score)
        avg(label) AS observed_rate, {_AUC}
 FROM ranked GROUP BY model_version, column_name, v"""
 
+MONTHLY_QUALITY = f"""
+WITH {_JUDGED},
+dated AS (SELECT *, date_trunc('month', discharged_at)::DATE AS discharge_month FROM judged),
+placed AS (
+    SELECT *, (SELECT avg((sign(s.score - o.score) * (s.label - o.label) + 1) / 2) FROM dated o
+               WHERE o.model_version = s.model_version AND o.discharge_month IS NOT DISTINCT FROM s.discharge_month
+                 AND o.label <> s.label) AS well_ordered
+    FROM dated s)
+SELECT model_version, discharge_month, count(*) AS stays, avg(score) AS mean_score, avg(label) AS observed_rate,
+       avg(well_ordered) AS auc,
+       sqrt(var_samp(well_ordered) FILTER (label = 1) / sum(label)
+            + var_samp(well_ordered) FILTER (label = 0) / sum(1 - label)) AS auc_stderr
+FROM placed GROUP BY model_version, discharge_month"""
+
 THRESHOLD_METRICS = f"""
 WITH {_JUDGED},
 flags AS (SELECT model_version, pct, label, score >= pct::DOUBLE / 100 AS flagged FROM judged, range(101) r(pct))

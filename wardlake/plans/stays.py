@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.stays import is_before
-from wardlake.operators import code_lists, features, stays
+from wardlake.operators import code_lists, features, follow_up, stays
 from wardlake.plans import CUTOFF
 from wardlake.schemas import ENCOUNTER_TYPES
 from wardlake.sources.inputs import read_table
@@ -53,7 +53,17 @@ def decode_encounter_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def audit_readmission_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Check each stay's reported label against the same person's next admission."""
-    return features.audit_labels(read_table(spark, tables_dir, "encounters"))
+    return follow_up.audit_labels(read_table(spark, tables_dir, "encounters"))
+
+
+def label_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measure how long each hospital takes to report outcomes, and how often it reverses them."""
+    return follow_up.label_delays(read_table(spark, tables_dir, "encounters"))
+
+
+def care_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Join each person's overlapping stays and same-day transfers into episodes of care."""
+    return follow_up.care_episodes(read_table(spark, tables_dir, "encounters"))
 
 
 def encounter_features(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

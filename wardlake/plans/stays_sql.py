@@ -113,3 +113,29 @@ features AS (
            coalesce(sum(time_in_hospital) FILTER (distance <= 365), 0)::BIGINT AS bed_days_365d
     FROM pairs GROUP BY encounter_id)
 SELECT encounter_id, features.* EXCLUDE (encounter_id) FROM latest LEFT JOIN features USING (encounter_id)"""
+
+LABEL_DELAYS = f"""
+WITH {STAYS},
+reported AS (
+    SELECT encounter_id, min(updated_at) AS first_at, count(DISTINCT trim(readmitted, ' ') = '<30') AS answers
+    FROM encounters WHERE lower(trim(readmitted, ' ')) IN ('<30', '>30', 'no') GROUP BY encounter_id),
+hospitals AS (
+    SELECT hospital_id, count(*) AS stays, count(*) - count(label) AS pending,
+           count(*) FILTER (answers = 2) AS reversed,
+           list_sort(list(first_at::DATE - discharged_at::DATE), 'ASC', 'NULLS LAST') AS days, list_count(days) AS n
+    FROM stays LEFT JOIN reported USING (encounter_id) GROUP BY hospital_id)
+SELECT * EXCLUDE (days, n), days[(n + 1) // 2]::INT AS median_days, days[(9 * n + 9) // 10]::INT AS p90_days
+FROM hospitals"""
+
+CARE_EPISODES = f"""
+WITH {STAYS},
+timed AS (SELECT * FROM stays WHERE patient_nbr IS NOT NULL AND admitted_at <= discharged_at),
+openings AS (
+    SELECT * FROM timed s WHERE NOT EXISTS (
+        SELECT 1 FROM timed e
+        WHERE e.patient_nbr = s.patient_nbr AND (e.admitted_at, e.encounter_id) < (s.admitted_at, s.encounter_id)
+          AND e.discharged_at::DATE >= s.admitted_at::DATE))
+SELECT s.patient_nbr, o.encounter_id AS first_encounter_id, min(s.admitted_at) AS started_at,
+       max(s.discharged_at) AS ended_at, count(*) AS stays, count(DISTINCT s.hospital_id) AS hospitals
+FROM timed s ASOF JOIN openings o ON s.patient_nbr = o.patient_nbr AND s.admitted_at >= o.admitted_at
+GROUP BY s.patient_nbr, o.encounter_id"""

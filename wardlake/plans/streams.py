@@ -7,14 +7,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlake.functions.sizes import byte_length
 from wardlake.functions.stays import is_before
 from wardlake.models.recipes import LogisticRecipe
 from wardlake.models.registry import ModelRegistry
 from wardlake.models.training import fit
 from wardlake.operators.stays import labelled_stays
 from wardlake.plans import CUTOFF
-from wardlake.schemas import OBJECT_KEY
 from wardlake.sources.inputs import read_table, recorded_origin, snapshot_store
 from wardlake.sources.tables import Output
 from wardlake.streaming.landing import ArchiveIngest, ContainerTotals, EncounterFileLoader, ObjectUpserts
@@ -43,10 +41,9 @@ def stream_container_totals(spark: SparkSession, tables_dir: str, output_dir: st
 
 
 def stream_encounter_files(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load each encounter file once, as notice of it arrives, and count its accepted and rejected lines."""
-    job = EncounterFileLoader(_fresh_output(spark, output_dir), snapshot_store(spark, tables_dir))
-    objects = read_table(spark, tables_dir, "stored_objects")
-    return replay(job, objects.select(*OBJECT_KEY, byte_length("content").alias("size_bytes")))
+    """Load each encounter file once, as it arrives, and count its accepted and rejected lines."""
+    job = EncounterFileLoader(_fresh_output(spark, output_dir))
+    return replay(job, read_table(spark, tables_dir, "stored_objects"))
 
 
 def stream_monthly_readmissions(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# These affect speed only, and can be changed in a running session.
+# These are for speed, and can be changed in a running session.
 JOB_SETTINGS = {
     # Split a skewed join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -21,6 +21,8 @@ JOB_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # With ICU, the first lower() in every executor spends seconds on building a table of title cases.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # Answer "is there any such row?" in one job, and not in several of growing size.
+    "spark.sql.limit.initialNumPartitions": "64",
     # Write accepted and quarantined rows side by side, instead of sorting them apart first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
 }

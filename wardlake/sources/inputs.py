@@ -1,15 +1,24 @@
-"""The input tables: one Parquet file or folder per table, side by side."""
+"""The input tables, which lie side by side in one folder.
+
+Each is a Parquet file or folder called ``<name>.parquet``, or a table called ``<name>`` that another job of
+this library has written there.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from wardlake.schemas import TABLE_SCHEMAS
 from wardlake.session import fill_in_settings
 from wardlake.sources.objects import restore_store
 from wardlake.sources.origins import RecordedOrigin
 from wardlake.sources.store import ObjectStore
-from wardlake.tasks import widen
+from wardlake.sources.tables import Table
+from wardlake.tasks import task_count, widen
 from wardlake.workspace import fresh_dir
 
+# A stream that is far behind catches up in batches of this many input bytes per task.
+BATCH_BYTES_PER_TASK = 128 << 20
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema.
@@ -17,9 +26,24 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     Every job starts here, so this is also where a session gets the settings that the jobs are tuned for.
     """
     fill_in_settings(spark)
+    written = Table(spark, f"{tables_dir}/{name}")
+    if written.exists():
+        return written.read().to(StructType.fromDDL(TABLE_SCHEMAS[name]))
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{tables_dir}/{name}.parquet")
 
 
+def follow_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Stream the files of the folder ``<name>.parquet``, present and future, with the table's declared schema."""
+    return follow_files(spark, f"{tables_dir}/{name}.parquet", TABLE_SCHEMAS[name])
+
+
+def follow_files(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Stream Parquet files as they appear, in batches of bounded size."""
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", task_count(spark) * BATCH_BYTES_PER_TASK)
+    # By default, Spark would skip a file whose time stamp is a week older than the newest one's.
+    return reader.option("maxFileAge", "36500d").parquet(path)
+
+
 def recorded_origin(spark: SparkSession, tables_dir: str) -> RecordedOrigin:
     """An origin that answers from ``origin_responses``."""
     return RecordedOrigin(read_table(spark, tables_dir, "origin_responses"))

@@ -35,9 +35,9 @@ def marked_name(segment: str, mark: str) -> str:
     return "/".join([*(CONTINUED + piece for piece in first), mark + last])
 
 
-def read_name(name: str) -> tuple[str | None, str]:
-    """A name's mark, if it has one, and the text that it stands for."""
-    for mark in (FILE, FOLDER, CONTINUED, UNFINISHED):
+def text_of(name: str) -> str:
+    """The segment, or the piece of one, that a name stands for."""
+    for mark in (FILE, FOLDER, CONTINUED):
         if name.startswith(mark):
-            return mark, unquote(name.removeprefix(mark))
-    return None, name
+            return unquote(name.removeprefix(mark))
+    return name

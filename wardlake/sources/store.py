@@ -18,7 +18,7 @@ from typing import BinaryIO, TypeVar
 import pyarrow as pa
 from pyarrow import fs
 
-from wardlake.sources.key_names import CONTINUED, FILE, FOLDER, UNFINISHED, marked_name, read_name, usual_name
+from wardlake.sources.key_names import CONTINUED, FILE, FOLDER, UNFINISHED, marked_name, text_of, usual_name
 
 READ_BYTES = 4 << 20
 
@@ -31,6 +31,10 @@ _BLOB_SERVICES = ("abfs", "gcs", "s3")
 _Result = TypeVar("_Result")
 
 
+class NoStoreError(ValueError):
+    """No usable store location was given."""
+
+
 class StoreError(Exception):
     """The store could not be read. This fails the task, so that it is retried and never taken for bad data."""
 
@@ -49,7 +53,7 @@ class ObjectStore:
         if isinstance(location, cls):
             return location
         if not location or not location.strip():
-            raise ValueError("a store location is required")
+            raise NoStoreError("a store location is required")
         if location.startswith("file:") or not re.match(r"[\w+.-]+:/", location):
             return cls(fs.LocalFileSystem(), os.path.abspath(re.sub("^file:/*", "/", location)))
         filesystem, root = fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", location))
@@ -108,11 +112,11 @@ class ObjectStore:
             info = self.filesystem.get_file_info(self._path(container, key.split("/"), FILE, look=True))
         return info.size if info.is_file else None
 
-    def containers(self) -> list[str]:
+    def containers(self) -> Iterator[str]:
         """The names of all containers."""
-        return [name for name, size in self._list(self.root) if size is None]
+        return (name for name, size in self._list(self.root) if size is None)
 
-    def children(self, container: str, folder: str) -> list[tuple[str, int | None]]:
+    def children(self, container: str, folder: str) -> Iterable[tuple[str, int | None]]:
         """What lies directly in a folder: objects as ``(key, size)`` and subfolders as ``(folder, None)``.
 
         A folder is empty text or ends in ``/``. A missing folder is empty; a missing container is an error.
@@ -124,7 +128,7 @@ class ObjectStore:
             if isinstance(error, (FileNotFoundError, NotADirectoryError)) and top.type == fs.FileType.Directory:
                 return []
             raise StoreError(f"cannot list container {container!r}: {error}") from error
-        return [(f"{folder}{segment}/" if size is None else folder + segment, size) for segment, size in found]
+        return ((f"{folder}{segment}/" if size is None else folder + segment, size) for segment, size in found)
 
     def _path(self, container: str, segments: list[str], last: str, look: bool = False) -> str:
         """The path of a ``FILE`` or a ``FOLDER``. With ``look``, it avoids names that the other kind has taken."""
@@ -156,17 +160,23 @@ class ObjectStore:
         self.filesystem.create_dir(dirname(path))
         return path
 
-    def _list(self, path: str) -> list[tuple[str, int | None]]:
-        found = []
-        for child in self.filesystem.get_file_info(fs.FileSelector(path)):
-            mark, text = read_name(child.base_name)
-            if mark == CONTINUED:
-                found += [(text + rest, size) for rest, size in self._list(child.path)]
-            elif child.type == fs.FileType.Directory:
-                found.append((text, None))
-            elif child.is_file and mark != UNFINISHED:
-                found.append((text, child.size))
-        return found
+    def _list(self, path: str) -> Iterator[tuple[str, int | None]]:
+        """The segments that a folder's entries stand for, each with its size, or None for a subfolder."""
+        if self.filesystem.type_name == "local":
+            # This streams a folder of any size, where pyarrow reads it whole.
+            finished = (entry for entry in os.scandir(path) if not entry.name.startswith(UNFINISHED))
+            entries = ((entry.name, None if entry.is_dir() else entry.stat().st_size) for entry in finished)
+        else:
+            children = self.filesystem.get_file_info(fs.FileSelector(path))
+            finished = (child for child in children if not child.base_name.startswith(UNFINISHED))
+            entries = ((child.base_name, child.size if child.is_file else None) for child in finished)
+        return chain.from_iterable(self._segments(path, name, size) for name, size in entries)
+
+    def _segments(self, path: str, name: str, size: int | None) -> Iterable[tuple[str, int | None]]:
+        text = text_of(name)
+        if name.startswith(CONTINUED):
+            return ((text + rest, inner_size) for rest, inner_size in self._list(join(path, name)))
+        return [(text, size)]
 
     def _upload(self, path: str, chunks: Iterable[bytes]) -> None:
         # Take the first piece early, so that a source that can't be read at all touches nothing.

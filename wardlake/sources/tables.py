@@ -112,6 +112,11 @@ class Table:
         done = [v for v in self._versions() if v.kind == f"batch{batch}" and self._is_finished(v)]
         return self._scan(done).drop("_version") if done else None
 
+    def superseded_paths(self) -> list[str]:
+        """The folders of versions that a later whole version has made unnecessary, for a retention job."""
+        wholes = [version for version in self._current_versions() if version.kind == "whole"]
+        return [version.path for version in self._versions() if wholes and version < wholes[0]]
+
     def _write(self, rows: DataFrame, kind: str, partition_by: Sequence[str] = ()) -> DataFrame:
         number = max((version.number for version in self._versions()), default=0) + 1
         version = _Version(number, kind, f"{self.path}/{number:012d}-{kind}-{uuid.uuid4().hex}")

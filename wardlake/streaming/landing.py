@@ -12,7 +12,7 @@ from wardlake.operators.inventory import count_and_bytes
 from wardlake.operators.latest import latest_with_count
 from wardlake.operators.uploads import with_digest
 from wardlake.schemas import ENCOUNTER_TYPES, LISTING_KEY, OBJECT_KEY, UPLOAD_ORDER
-from wardlake.sources.lines import read_blocks
+from wardlake.sources.lines import content_blocks, read_blocks
 from wardlake.sources.objects import digest_objects
 from wardlake.sources.origins import Origin
 from wardlake.sources.store import ObjectStore
@@ -105,26 +105,28 @@ class ContainerTotals(StreamJob):
 
 
 class EncounterFileLoader(StreamJob):
-    """Loads data files as they land, from a stream of their ``container, object_key, size_bytes``.
+    """Loads data files as they land, from a stream of their ``container`` and ``object_key``.
 
+    Given a ``store``, the stream only announces files with their ``size_bytes``; else it has their ``content``.
     Each file is read once. Its well-formed lines with a numeric ``encounter_id`` go, as text fields, to
     ``raw_encounters``, and its other lines to ``rejected_lines``.
     """
 
-    def __init__(self, output: Output, store: ObjectStore | str) -> None:
+    def __init__(self, output: Output, store: ObjectStore | None = None) -> None:
         super().__init__(output)
-        self.store = ObjectStore.at(store)
+        self.store = store
         self.accepted = output.table("raw_encounters")
         self.rejected = output.table("rejected_lines")
         self.files = output.table("loaded_files")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        landed = stream.where(is_landed_file("object_key", DATA_FILE)).select(*OBJECT_KEY, "size_bytes")
-        return landed.dropDuplicates(list(OBJECT_KEY))
+        landed = stream.where(is_landed_file("object_key", DATA_FILE))
+        return landed.select(*OBJECT_KEY, "size_bytes" if self.store else "content").dropDuplicates(list(OBJECT_KEY))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         stay = F.expr(f"IF(well_formed, {csv.typed('encounter_id', 'bigint')}, NULL)")
-        lines = split_records(read_blocks(rows, self.store)).withColumn("stay", stay)
+        blocks = read_blocks(rows, self.store) if self.store else content_blocks(rows)
+        lines = split_records(blocks).withColumn("stay", stay)
         lines = materialize(lines.withColumn("line_text", F.expr("IF(stay IS NULL, line_text, NULL)")))
         self.accepted.append(lines.where("stay IS NOT NULL").select(*LINE_KEY, *ENCOUNTER_TYPES), batch)
         self.rejected.append(lines.where("stay IS NULL").select(*LINE_KEY, "line_text"), batch)

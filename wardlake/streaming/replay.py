@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.sources.inputs import follow_files
 from wardlake.streaming.job import StreamJob
 from wardlake.workspace import fresh_dir, hadoop_path
 
@@ -34,4 +35,4 @@ def _deliver(table: DataFrame, folder: str, delivery: int) -> DataFrame:
         table.limit(0).write.parquet(arrived)
     elif not (filesystem.mkdirs(target.getParent()) and filesystem.rename(source, target)):
         raise OSError(f"cannot move a delivery to {arrived}")
-    return spark.readStream.schema(table.schema).parquet(f"{folder}/inbox/*")
+    return follow_files(spark, f"{folder}/inbox/*", table.schema)
