@@ -5,6 +5,7 @@ import os
 import pytest
 
 from tests.support.awkward import write_awkward_tables
+from tests.support.planted import write_planted_tables
 from tests.support.tables import write_tables
 from wardlake.session import build_session
 from wardlake.sources.store import ObjectStore
@@ -15,7 +16,8 @@ from wardlake.sources.tables import Output
 def spark():
     session = build_session(
         {
-            "spark.master": "local[*]",
+            # As on a cluster, a task that fails is tried again.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             # The tables are so small that optimizing the JVM's code would take longer than running it.
@@ -37,6 +39,11 @@ def awkward_dir(tmp_path_factory):
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def planted_dir(tmp_path_factory):
+    return write_planted_tables(tmp_path_factory.mktemp("planted"))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))

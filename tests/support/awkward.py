@@ -43,6 +43,25 @@ MAPPING_LINES = [
     *("1,Reopened too late", "8,description", "9,In a section named 8", ",description", "1,In a nameless one"),
 ]
 
+# What each column of a stay may hold.
+ODD_VALUES = {
+    **dict.fromkeys(TEXT_COLUMNS, [None, "", " ", "?", " ? ", "None", "NONE ", "a b", "É", "é", "📋", "Ａ", "\tx"]),
+    **dict.fromkeys(COUNT_COLUMNS, [None, -1, 0, 0, 1, 2, 3, 7, 998, 999, 2**31 - 1]),
+    **dict.fromkeys(CODE_COLUMNS, [None, -1, 1, 2, 3, 4, 7, 11, 12, 99]),
+    **dict.fromkeys(DRUG_COLUMNS, [None, "No", "No", "no", " Steady", "UP", "Down ", "maybe"]),
+    **dict.fromkeys(
+        DIAGNOSIS_COLUMNS,
+        [None, "?", ".5", "?.1", "038", "38", "139", "140", "250.41", " 250 ", "250 .1", "250.411", "2500"]
+        + ["428.", "459", "460", "999", "V57", "v57.1", "E884", "e88", "٢٥٠", "428\n"],
+    ),
+    "hospital_id": [None, 1, 1, 2, 2**40],
+    "patient_nbr": [None, *[7] * 20, *range(100, 140)],
+    "age": [None, "[0-10)", " [60-70) ", "[90-100)", "[100-110)", "[10-30)", "65"],
+    "weight": [None, "?"],
+    "num_procedures": [None, 4],
+    "readmitted": [None, "<30", " <30", ">30", "NO", "no ", "maybe", "?"],
+}
+
 
 def write_awkward_tables(folder, seed=0):
     rng = random.Random(seed)
@@ -76,15 +95,15 @@ def write_awkward_tables(folder, seed=0):
         origin_responses=responses,
         store_containers=[(name,) for name in ("a", "patient-data", "idle", "zeros", "never-listed")],
         stored_objects=objects,
-        pending_uploads=_with_repeats(rng, uploads),
-        store_listings=_with_repeats(rng, _listings(rng)),
-        encounters=_with_repeats(rng, encounters),
+        pending_uploads=with_repeats(rng, uploads),
+        store_listings=with_repeats(rng, _listings(rng)),
+        encounters=with_repeats(rng, encounters),
         mapping_lines=list(enumerate(MAPPING_LINES, start=1))[::-1],
-        prediction_log=_with_repeats(rng, _predictions(rng)),
+        prediction_log=with_repeats(rng, _predictions(rng)),
     )
 
 
-def _with_repeats(rng, rows):
+def with_repeats(rng, rows):
     rows = rows + rng.choices(rows, k=len(rows) // 4)
     return rng.sample(rows, len(rows))
 
@@ -145,24 +164,6 @@ def _listings(rng):
 
 def _encounters(rng):
     """Many versions of few stays. One patient has a third of them, and times fall on few, telling instants."""
-    texts = [None, "", " ", "?", " ? ", "None", "NONE ", "a b", "É", "é", "📋", "Ａ", "\tx"]
-    choices = {
-        **dict.fromkeys(TEXT_COLUMNS, texts),
-        **dict.fromkeys(COUNT_COLUMNS, [None, -1, 0, 0, 1, 2, 3, 7, 998, 999, 2**31 - 1]),
-        **dict.fromkeys(CODE_COLUMNS, [None, -1, 1, 2, 3, 4, 7, 11, 12, 99]),
-        **dict.fromkeys(DRUG_COLUMNS, [None, "No", "No", "no", " Steady", "UP", "Down ", "maybe"]),
-        **dict.fromkeys(
-            DIAGNOSIS_COLUMNS,
-            [None, "?", ".5", "?.1", "038", "38", "139", "140", "250.41", " 250 ", "250 .1", "250.411", "2500"]
-            + ["428.", "459", "460", "999", "V57", "v57.1", "E884", "e88", "٢٥٠", "428\n"],
-        ),
-        "hospital_id": [None, 1, 1, 2, 2**40],
-        "patient_nbr": [None, *[7] * 20, *range(100, 140)],
-        "age": [None, "[0-10)", " [60-70) ", "[90-100)", "[100-110)", "[10-30)", "65"],
-        "weight": [None, "?"],
-        "num_procedures": [None, 4],
-        "readmitted": [None, "<30", " <30", ">30", "NO", "no ", "maybe", "?"],
-    }
     days = [-800, -367, -366, -365, -364, -31, -30, -1, 0, 0, 30, 31, 60]
     rows = []
     for encounter_id in range(-5, 600):
@@ -170,7 +171,7 @@ def _encounters(rng):
             admitted_at = datetime(2024, 1, 1) + timedelta(days=rng.choice(days), hours=rng.choice([0, 0, 23]))
             discharged_at = admitted_at + timedelta(hours=rng.choice([-1, 0, 0, 1, 24]))
             rows.append(
-                {name: rng.choice(values) for name, values in choices.items()}
+                {name: rng.choice(values) for name, values in ODD_VALUES.items()}
                 | {
                     "encounter_id": encounter_id,
                     "updated_at": datetime(2024, 1, 1) + timedelta(days=updated_day),

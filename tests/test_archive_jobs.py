@@ -38,7 +38,7 @@ def test_extract_members(spark, tables_dir):
         for index, name, content, error in sequential.members(body)
     ]
     assert_rows(archives.extract_members(spark, tables_dir), expected)
-    keyed = [(url, index, f"raw-data/{name}", size, md5) for url, index, name, size, md5, error in expected if not error]
+    keyed = [(url, index, f"raw-data/{name}", *details) for url, index, name, *details, error in expected if not error]
     assert_rows(archives.with_object_key(spark, tables_dir), keyed)
 
 
@@ -87,7 +87,8 @@ def test_ingest_and_report(spark, tables_dir, output):
     for (container, key), content in run.after.items():
         sizes.get(container, {})[key] = len(content)
 
-    totals = [(name, len(held), sum(held.values()), round(sum(held.values()) / 2**20, 1)) for name, held in sizes.items()]
+    totals = [(name, len(held), sum(held.values())) for name, held in sizes.items()]
+    totals = [(name, count, size, round(size / 2**20, 1)) for name, count, size in totals]
     assert_rows(ingest.ingest_and_report(spark, tables_dir, output.path), totals)
     objects = [(name, key, size, round(size / 2**20, 1)) for name, held in sizes.items() for key, size in held.items()]
     assert_rows(output.table("inventory").read(), objects)

@@ -45,7 +45,7 @@ def test_http_answers_become_outcomes(spark, store):
     paths = {"200": None, "hop/30": None, "hop/31": "transport", "cut": "transport", "refused": "transport"}
     errors = {f"https://files.example/{path}": error for path, error in paths.items()}
     errors |= {f"http://files.example/{status}": "http_status" for status in (204, 206, 404, 500)}
-    errors |= {None: "missing_url", "": "missing_url", " ": "transport", "ftp://x": "transport", "http://[": "transport"}
+    errors |= dict.fromkeys([None, ""], "missing_url") | dict.fromkeys([" ", "ftp://x", "http://["], "transport")
     rows = [(number, url, f"c{number}") for number, url in enumerate(errors)]
     manifest = spark.createDataFrame(rows, "source_id bigint, url string, container string")
 

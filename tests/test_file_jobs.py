@@ -21,7 +21,7 @@ def test_load_encounter_files(spark, tables_dir, output):
     assert_rows(loaded, [(*place, *values.values()) for *place, values in lines])
 
     texts = data_files(tables_dir)
-    bad = [(container, key, no, error, texts[container, key][no - 1]) for container, key, no, error, _ in lines if error]
+    bad = [(*key, line_no, error, texts[tuple(key)][line_no - 1]) for *key, line_no, error, _ in lines if error]
     quarantined = output.table("encounter_lines").read().where("status = 'quarantined'")
     assert_rows(quarantined.select("container", "object_key", "line_no", "error", "line_text"), bad)
 

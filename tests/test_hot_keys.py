@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from tests.support.tables import assert_matches_sql, assert_rows
 from tests.test_jobs_against_sql import STATEMENTS
 from wardlake.operators import running
-from wardlake.operators.joins import salted_join
+from wardlake.operators.joins import join_aggregate, salted_join
+from wardlake.operators.latest import latest_per_key
 from wardlake.operators.running import highest, lowest, position, total, with_running
 from wardlake.plans import listings, modelling, monitoring, stays
+from wardlake.tasks import spread, task_count
 
 
 @pytest.fixture
@@ -21,8 +23,13 @@ def small_groups_are_hot(monkeypatch):
 
 @pytest.fixture
 def as_on_large_data(spark):
-    """Nothing is small enough to broadcast or to coalesce."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    """Nothing is small enough to broadcast, to coalesce, or to leave skewed."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
     for name, value in settings.items():
         spark.conf.set(name, value)
     yield
@@ -81,3 +88,22 @@ def test_slicing_the_groups_changes_no_result(spark, awkward_dir, small_groups_a
 def test_top_ten_reports_drop_the_other_rows_before_their_shuffle(spark, awkward_dir, capsys, job):
     job(spark, awkward_dir).explain()
     assert "10, Partial" in capsys.readouterr().out
+
+
+def test_older_versions_are_dropped_before_the_shuffle(spark, capsys):
+    versions = spark.range(9, numPartitions=2).selectExpr("id DIV 5 AS k", "id AS issued", "string(id) AS text")
+    latest_per_key(versions, ["k"], ["issued"]).explain()
+    assert "1, Partial" in capsys.readouterr().out
+
+
+def test_a_join_with_an_aggregate_can_split_its_hot_key(spark, as_on_large_data, capsys):
+    rows = spark.range(50_000, numPartitions=8).selectExpr("IF(id < 40000, -1, id) AS k", "id")
+    joined = join_aggregate(rows, rows.groupBy("k").count(), ["k"])
+    assert len(joined.collect()) == 50_000
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
+def test_few_distinct_urls_are_still_spread_over_all_tasks(spark):
+    urls = spark.range(2000).selectExpr("string(id DIV 2) AS url").distinct()
+    assert tasks_holding(spread(urls, "url")) == task_count(spark)

@@ -9,6 +9,7 @@ from urllib.parse import urlparse
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
 from tests.support.awkward import TOO_LONG_NAME
 from tests.support.tables import assert_rows, files_in
@@ -21,6 +22,7 @@ from wardlake.operators.ingest import IngestPlan, ingest_and_report, ingest_arch
 from wardlake.operators.unpack import inspect_members
 from wardlake.schemas import TABLE_SCHEMAS
 from wardlake.sources.origins import RecordedOrigin
+from wardlake.sources.store import ObjectStore
 from wardlake.workspace import shared_dir
 
 CODECS = [zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA]
@@ -115,6 +117,23 @@ def test_a_resumed_ingest_downloads_nothing_again_and_writes_only_what_is_missin
         assert files_in(store) == {"c/raw-data/a": b"1", "c/raw-data/b": b"2", "c/raw-data/c": b"2"}
 
 
+def test_tasks_that_die_while_writing_are_retried_and_leave_no_trace(spark, store):
+    class DyingStore(ObjectStore):
+        def put(self, container, key, chunks):
+            def dying():
+                yield from chunks
+                if key.endswith("last") and TaskContext.get().attemptNumber() == 0:
+                    raise RuntimeError("planned loss of a task")
+
+            super().put(container, key, dying())
+
+    origin = serving(spark, url=make_zip(("first", b"1"), ("last", b"2")))
+    requests = manifest(spark, *[("url", f"c{number}") for number in range(20)])
+    outcomes, receipts = ingest_archives(requests, origin, DyingStore(store.filesystem, store.root))
+    assert outcomes.where("success").count() == 20 and receipts.count() == 40
+    assert files_in(store) == {f"c{n}/raw-data/{k}": v for n in range(20) for k, v in [("first", b"1"), ("last", b"2")]}
+
+
 def test_fetching_keeps_each_body_once_and_unchanged(spark, store):
     body = bytes(range(256))
     fetched = fetch_archives(manifest(spark, ("url", "a"), ("url", "b")), serving(spark, url=body, other=b"x"), store)

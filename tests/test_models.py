@@ -51,9 +51,15 @@ def saved_risks(spark, tables_dir, output):
     return run, dict(score(registry.load(run.model_id), raw, ["encounter_id"]).collect())
 
 
+@pytest.fixture(scope="module", params=["sample", "planted"])
+def stays_dir(request):
+    """The sample tables, and then small ones with odd rows and a known cause of readmission."""
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
 @pytest.fixture(scope="module")
-def stays(sample_dir):
-    return latest(read_rows(sample_dir, "encounters"))
+def stays(stays_dir):
+    return latest(read_rows(stays_dir, "encounters"))
 
 
 @pytest.fixture(scope="module")
@@ -67,10 +73,11 @@ def held_out(labelled):
 
 
 @pytest.mark.parametrize("job", [modelling.train_linear_model, modelling.train_boosted_trees])
-def test_trained_models_beat_the_baseline_and_are_saved_whole(spark, sample_dir, output, labelled, held_out, job):
-    result = job(spark, sample_dir, output.path)
-    run, risks = saved_risks(spark, sample_dir, output)
-    assert_rows(result, [(s["encounter_id"], s["label"], not is_training(s), risks[s["encounter_id"]]) for s in labelled])
+def test_trained_models_beat_the_baseline_and_are_saved_whole(spark, stays_dir, output, labelled, held_out, job):
+    result = job(spark, stays_dir, output.path)
+    run, risks = saved_risks(spark, stays_dir, output)
+    expected = [(s["encounter_id"], s["label"], not is_training(s), risks[s["encounter_id"]]) for s in labelled]
+    assert_rows(result, expected)
 
     labels, scores = [stay["label"] for stay in held_out], [risks[stay["encounter_id"]] for stay in held_out]
     assert auc(labels, scores) > baseline_auc(held_out) + 0.1
@@ -114,8 +121,8 @@ def test_odds_ratios_need_both_labels(spark, tmp_path):
     assert_rows(modelling.fit_odds_ratios(spark, tables_dir).drop("term"), [(None, 1)] * 9)
 
 
-def test_tuning_keeps_patients_together_and_chooses_the_best_penalty(spark, sample_dir, output, labelled):
-    report = modelling.tune_model(spark, sample_dir, output.path).collect()
+def test_tuning_keeps_patients_together_and_chooses_the_best_penalty(spark, stays_dir, output, labelled):
+    report = modelling.tune_model(spark, stays_dir, output.path).collect()
     folds = output.table("folds").read()
     sizes = dict(folds.groupBy("fold").count().collect())
     assert sum(sizes.values()) == len(labelled) and all(0.28 < size / len(labelled) < 0.39 for size in sizes.values())
@@ -127,7 +134,7 @@ def test_tuning_keeps_patients_together_and_chooses_the_best_penalty(spark, samp
     mean_auc, penalty = max((fmean(row.auc for row in report[n : n + 3]), report[n].penalty) for n in (0, 3, 6, 9))
     assert all(row.chosen == (row.penalty == penalty) for row in report)
     assert mean_auc > baseline_auc(labelled) + 0.1
-    run, risks = saved_risks(spark, sample_dir, output)
+    run, risks = saved_risks(spark, stays_dir, output)
     assert json.loads(run.settings)["penalty"] == penalty
     assert auc([s["label"] for s in labelled], [risks[s["encounter_id"]] for s in labelled]) > mean_auc
 
@@ -139,8 +146,8 @@ def test_shuffling_is_a_permutation_across_all_partitions(spark):
     assert sum(own // 100 != other // 100 for own, other in donors.items()) > 250
 
 
-def test_inputs_are_ranked_by_the_auc_that_shuffling_costs(spark, sample_dir, held_out):
-    ranked = sorted(modelling.rank_model_inputs(spark, sample_dir).collect(), key=lambda row: -row.importance)
+def test_inputs_are_ranked_by_the_auc_that_shuffling_costs(spark, stays_dir, held_out):
+    ranked = sorted(modelling.rank_model_inputs(spark, stays_dir).collect(), key=lambda row: -row.importance)
     assert [row.importance_rank for row in ranked] == list(range(1, 19))
     assert all(row.importance == ranked[0].base_auc - row.shuffled_auc for row in ranked)
     assert ranked[0].base_auc > baseline_auc(held_out) + 0.1
@@ -148,9 +155,9 @@ def test_inputs_are_ranked_by_the_auc_that_shuffling_costs(spark, sample_dir, he
     assert importance["discharge_disposition_id"] > 0.05 > 0.005 > abs(importance["gender"])
 
 
-def test_pending_stays_are_ranked_within_their_hospital(spark, sample_dir, output, stays, labelled):
-    result = modelling.score_pending_encounters(spark, sample_dir, output.path)
-    _, risks = saved_risks(spark, sample_dir, output)
+def test_pending_stays_are_ranked_within_their_hospital(spark, stays_dir, output, stays, labelled):
+    result = modelling.score_pending_encounters(spark, stays_dir, output.path)
+    _, risks = saved_risks(spark, stays_dir, output)
     pending = sorted((key for key, stay in stays.items() if stay["label"] is None), key=lambda key: (-risks[key], key))
     places, expected = defaultdict(int), []
     for key in pending:
@@ -160,15 +167,15 @@ def test_pending_stays_are_ranked_within_their_hospital(spark, sample_dir, outpu
     assert_rows(result, expected)
     assert fmean(map(risks.get, pending)) == pytest.approx(fmean(stay["label"] for stay in labelled), abs=0.02)
 
-    modelling.score_pending_encounters(spark, sample_dir, output.path)
+    modelling.score_pending_encounters(spark, stays_dir, output.path)
     assert output.table("pending_risks").read().count() == len(pending)
 
 
-def test_reasons_are_the_inputs_whose_usual_value_would_lower_the_risk_most(spark, sample_dir, stays):
-    reasons = modelling.explain_pending_risks(spark, sample_dir)
+def test_reasons_are_the_inputs_whose_usual_value_would_lower_the_risk_most(spark, stays_dir, stays):
+    reasons = modelling.explain_pending_risks(spark, stays_dir)
 
     recipe = LogisticRecipe()
-    known = labelled_stays(read_table(spark, sample_dir, "encounters"), *recipe.inputs)
+    known = labelled_stays(read_table(spark, stays_dir, "encounters"), *recipe.inputs)
     usual = usual_values(known, recipe.inputs)
     assert (usual["number_inpatient"], usual["a1c_result"]) == ("0", "none")
     usual = {name: text if ENCOUNTER_TYPES[name] == "string" else int(text) for name, text in usual.items()}
@@ -200,23 +207,30 @@ def test_a_saved_encoding_encodes_as_the_learned_one(spark, awkward_dir, output)
     assert_rows(InputEncoding.load(output).encode(raw), map(tuple, learned))
 
 
-def test_streamed_risks_equal_batch_risks(spark, sample_dir, tmp_path, stays, labelled):
-    result = streams.stream_score_encounters(spark, sample_dir, str(tmp_path))
-    _, risks = saved_risks(spark, sample_dir, Output(spark, str(next(tmp_path.iterdir()))))
+def test_streamed_risks_equal_batch_risks(spark, stays_dir, tmp_path, stays, labelled):
+    result = streams.stream_score_encounters(spark, stays_dir, str(tmp_path))
+    _, risks = saved_risks(spark, stays_dir, Output(spark, str(next(tmp_path.iterdir()))))
     assert_rows(result, [(key, stay["updated_at"], risks[key]) for key, stay in stays.items()])
 
-    known = latest(row for row in read_rows(sample_dir, "encounters") if row["updated_at"] < CUTOFF)
+    known = latest(row for row in read_rows(stays_dir, "encounters") if row["updated_at"] < CUTOFF)
     unseen = [stay for stay in labelled if known.get(stay["encounter_id"], {}).get("label") is None]
     assert auc([s["label"] for s in unseen], [risks[s["encounter_id"]] for s in unseen]) > baseline_auc(unseen) + 0.1
 
 
-def test_a_challenger_is_promoted_only_if_it_is_better(spark, sample_dir, output):
+def test_a_challenger_is_promoted_only_if_it_is_better(spark, stays_dir, output):
     days = [date(2024, 10, 1), date(2024, 10, 2)]
-    first, second = sorted(modelling.retrain_and_promote(spark, sample_dir, output.path, days).collect())
+    first, second = sorted(modelling.retrain_and_promote(spark, stays_dir, output.path, days).collect())
     assert first.incumbent == "prediction_log" and first.promoted and first.challenger_auc > first.incumbent_auc
     assert second.incumbent == first.challenger and not second.promoted
     assert model_in_use(ModelRegistry(output)) == first.challenger
-    assert sorted(modelling.retrain_and_promote(spark, sample_dir, output.path, days).collect()) == [first, second]
+    assert sorted(modelling.retrain_and_promote(spark, stays_dir, output.path, days).collect()) == [first, second]
+
+
+def test_without_any_incumbent_a_challenger_only_has_to_beat_chance(spark, planted_dir, tmp_path):
+    tables_dir = write_tables(tmp_path, encounters=read_rows(planted_dir, "encounters"))
+    first, second = sorted(modelling.retrain_and_promote(spark, tables_dir).collect())
+    assert (first.incumbent, first.incumbent_auc, first.promoted) == (None, None, True)
+    assert (second.incumbent, (second.as_of - first.as_of).days) == (first.challenger, 182)
 
 
 @pytest.mark.parametrize(
@@ -228,10 +242,10 @@ def test_promotion_needs_a_margin_no_worse_errors_and_enough_stays(stay_count, a
     assert PromotionPolicy().approves(Row(stays=stay_count, auc=area, brier=brier), incumbent) is approved
 
 
-def test_every_landed_stay_gets_a_useful_risk(spark, sample_dir):
-    lines = sequential.loaded_lines(sequential.Ingest(sample_dir).after)
+def test_every_landed_stay_gets_a_useful_risk(spark, stays_dir):
+    lines = sequential.loaded_lines(sequential.Ingest(stays_dir).after)
     landed = {values["encounter_id"] for *_, error, values in lines if not error}
-    risks = modelling.archives_to_risk_scores(spark, sample_dir).collect()
+    risks = modelling.archives_to_risk_scores(spark, stays_dir).collect()
     assert sorted(row.encounter_id for row in risks) == sorted(landed)
     assert all(0 <= row.risk <= 1 for row in risks)
     tested = [row for row in risks if row.held_out and row.label is not None]

@@ -1,13 +1,19 @@
 """A stream that fails between any two table writes ends, once restarted, as if it had never failed."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import sequential
 from tests.support.tables import assert_matches_sql, assert_rows
 from wardlake.plans import listings_sql, store_sql, streams, streams_sql
+from wardlake.schemas import TABLE_SCHEMAS
+from wardlake.sources.inputs import follow_table
+from wardlake.sources.local import local_table
 from wardlake.sources.tables import Output, Table
 from wardlake.streaming.job import StreamJob
+from wardlake.streaming.landing import ContainerTotals
 
 
 @pytest.fixture
@@ -67,3 +73,12 @@ def test_each_line_of_each_file_is_appended_exactly_once(spark, awkward_dir, tmp
     expected = [(*key, line_no) for key, lines in files.items() for line_no, _ in sequential.records(lines)]
     assert_rows(accepted.union(rejected), expected)
     assert len(crashes) == 3
+
+
+def test_with_a_lateness_limit_only_rows_beyond_it_are_ignored(spark, output, tmp_path):
+    job, schema = ContainerTotals(output, max_lateness="10 days"), TABLE_SCHEMAS["store_listings"]
+    for arrived in ([("x", 20)], [("x", 20), ("y", 20), ("x", 15), ("x", 1)]):
+        rows = local_table(spark, [("c", key, datetime(2024, 1, day), 5, None) for key, day in arrived], schema)
+        rows.write.parquet(f"{tmp_path}/store_listings.parquet", mode="append")
+        job.start(follow_table(spark, str(tmp_path), "store_listings")).awaitTermination()
+    assert_rows(job.result(), [("c", 2, datetime(2024, 1, 20), 2, 10, 0.0)])

@@ -69,20 +69,26 @@ def retrain_and_promote(
         is_old = is_before("admitted_at", as_of - timedelta(days=policy.trial_days))
         known = encounters.where(is_before("updated_at", as_of))
         stays = materialize(labelled_stays(known, *recipe.inputs, on_trial=f"({is_old}) IS FALSE"))
-        challenger, trial = fit(recipe, stays.where("NOT on_trial")), stays.where("on_trial")
-
-        incumbent = model_in_use(registry)
-        if incumbent:
-            paired = score(registry.load(incumbent), trial, trial.columns, "incumbent")
-        else:
-            logged = latest_predictions(log.where(is_before("scored_at", as_of)), ["encounter_id"])
-            paired = materialize(trial.join(logged.withColumnRenamed("score", "incumbent"), "encounter_id"))
-            paired, incumbent = (trial, None) if paired.isEmpty() else (paired, "prediction_log")
-        scores = score(challenger, paired, ["label", "incumbent"] if incumbent else ["label"], "challenger")
-        results = {row.role: row for row in quality(scores.unpivot("label", None, "role", "score"), ["role"]).collect()}
+        challenger = fit(recipe, stays.where("NOT on_trial"))
+
+        logged = log.where(is_before("scored_at", as_of))
+        incumbent, trial = _with_incumbent_scores(stays.where("on_trial"), registry, logged)
+        scores = score(challenger, trial, ["label", "incumbent"], "challenger").unpivot("label", None, "role", "score")
+        results = {row.role: row for row in quality(scores.where("score IS NOT NULL"), ["role"]).collect()}
 
     new, old = results.get("challenger"), results.get("incumbent")
-    model_id = registry.save(challenger, recipe, new and new.asDict())
-    metrics = [result and result[metric] for metric in ("auc", "brier") for result in (new, old)]
+    model_id = registry.save(challenger, recipe, new.asDict() if new else None)
+    metrics = [result[metric] if result else None for metric in ("auc", "brier") for result in (new, old)]
     decision = (as_of, model_id, incumbent, new.stays if new else 0, *metrics, policy.approves(new, old))
     return decisions.append(local_table(spark, [decision], _DECISION_SCHEMA), as_of.toordinal())
+
+
+def _with_incumbent_scores(trial: DataFrame, registry: ModelRegistry, log: DataFrame) -> tuple[str | None, DataFrame]:
+    """The incumbent's name, and the stays to try both models on with its score as ``incumbent``."""
+    if model_id := model_in_use(registry):
+        return model_id, score(registry.load(model_id), trial, trial.columns, "incumbent")
+    logged = latest_predictions(log, ["encounter_id"]).withColumnRenamed("score", "incumbent")
+    scored = materialize(trial.join(logged, "encounter_id"))
+    if scored.isEmpty():
+        return None, trial.withColumn("incumbent", F.lit(None).cast("double"))
+    return "prediction_log", scored

@@ -4,11 +4,11 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from functools import reduce
-from itertools import product
 from statistics import fmean
 
 from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +27,9 @@ PARALLEL_FITS = 6
 
 _REPORT_SCHEMA = "candidate int, fold int, penalty double, stays bigint, auc double, chosen boolean"
 
+# The AUC of each penalty and fold.
+_Aucs = dict[tuple[float, int], float | None]
+
 
 def tune_penalty(
     encounters: DataFrame,
@@ -48,19 +51,8 @@ def tune_penalty(
     *preparation, classifier = recipe.pipeline().getStages()
     prepared = PipelineModel(preparation).transform(arrange(stays)).select("fold", "label", "features").persist()
 
-    def try_out(penalty: float, fold: int) -> DataFrame:
-        model = classifier.fit(prepared.where(F.col("fold") != fold), {classifier.regParam: penalty})
-        drop_training_summary(model, encounters.sparkSession)
-        scores = score(model, prepared.where(F.col("fold") == fold), ["fold", "label"], "score")
-        return scores.withColumn("penalty", F.lit(penalty))
-
     try:
-        aucs = {}
-        if len(sizes) > 1:
-            in_thread = inheritable_thread_target(encounters.sparkSession)(try_out)
-            with ThreadPoolExecutor(PARALLEL_FITS) as pool:
-                scores = reduce(DataFrame.union, pool.map(in_thread, *zip(*product(penalties, sizes))))
-            aucs = {(row.penalty, row.fold): row.auc for row in quality(scores, ["penalty", "fold"]).collect()}
+        aucs = _cross_validate(classifier, prepared, penalties, list(sizes)) if len(sizes) > 1 else {}
         best = max(penalties, key=lambda penalty: (_mean_auc(aucs, penalty), penalty))
         refitted = classifier.fit(prepared, {classifier.regParam: best})
     finally:
@@ -76,5 +68,23 @@ def tune_penalty(
     return local_table(encounters.sparkSession, report, _REPORT_SCHEMA)
 
 
-def _mean_auc(aucs: dict[tuple[float, int], float | None], penalty: float) -> float:
+def _cross_validate(
+    classifier: LogisticRegression, prepared: DataFrame, penalties: Sequence[float], folds: Sequence[int]
+) -> _Aucs:
+    """Fit with each penalty on all folds but one, and measure all those models on their left-out folds at once."""
+
+    @inheritable_thread_target(prepared.sparkSession)
+    def try_out(penalty: float, fold: int) -> DataFrame:
+        model = classifier.fit(prepared.where(f"fold != {fold}"), {classifier.regParam: penalty})
+        drop_training_summary(model, prepared.sparkSession)
+        scores = score(model, prepared.where(f"fold = {fold}"), ["fold", "label"], "score")
+        return scores.withColumn("penalty", F.lit(penalty))
+
+    with ThreadPoolExecutor(PARALLEL_FITS) as pool:
+        trials = [pool.submit(try_out, penalty, fold) for penalty in penalties for fold in folds]
+    scores = reduce(DataFrame.union, [trial.result() for trial in trials])
+    return {(row.penalty, row.fold): row.auc for row in quality(scores, ["penalty", "fold"]).collect()}
+
+
+def _mean_auc(aucs: _Aucs, penalty: float) -> float:
     return fmean([auc for (tried, _), auc in aucs.items() if tried == penalty and auc is not None] or [0])

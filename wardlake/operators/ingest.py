@@ -20,10 +20,10 @@ from wardlake.operators.unpack import inspect_members, unpack_members
 from wardlake.operators.uploads import with_object_key
 from wardlake.schemas import OBJECT_KEY
 from wardlake.sources.objects import list_containers, list_objects
-from wardlake.sources.origins import Origin, RecordedOrigin
+from wardlake.sources.origins import Origin, RecordedOrigin, temporary_spool
 from wardlake.sources.store import ObjectStore
 from wardlake.sources.tables import Output
-from wardlake.workspace import materialize, qualified, temporary_dir
+from wardlake.workspace import materialize, qualified
 
 
 class IngestResult(NamedTuple):
@@ -125,8 +125,7 @@ def ingest_archives(
     even if the archive is empty or corrupt.
     """
     store = ObjectStore.at(store)
-    with temporary_dir(manifest.sparkSession, "spool") as spool_dir:
-        spool = ObjectStore.at(spool_dir)
+    with temporary_spool(manifest.sparkSession) as spool:
         return plan_downloads(manifest, origin, spool, max_member_bytes).apply(spool, store)
 
 

@@ -74,10 +74,16 @@ def correlate_count_columns(encounters: DataFrame) -> DataFrame:
     variables = {name: known_count(name) for name in COUNT_COLUMNS} | {"label": LABEL}
     pairs = list(combinations(sorted(variables), 2))
     stacked = ", ".join(f"{number}, {a}, {b}" for number, (a, b) in enumerate(pairs))
-    values = current_stays(encounters, **variables).selectExpr(f"stack({len(pairs)}, {stacked}) AS (pair, x, y)")
+    # One stay without any value adds to no sum, but gives every pair its row even if there are no stays.
+    blank = encounters.sparkSession.sql("SELECT NULL AS encounter_id")
+    stays = current_stays(encounters, **variables).unionByName(blank, allowMissingColumns=True)
+    values = stays.selectExpr(f"stack({len(pairs)}, {stacked}) AS (pair, x, y)")
     terms = {"n": "1", "sx": "x", "sy": "y", "sxx": "x * x", "syy": "y * y", "sxy": "x * y"}
     sums = values.groupBy("pair").agg(
-        *[F.expr(f"sum(IF(x + y IS NULL, 0, {term}))").cast("decimal(18, 0)").alias(name) for name, term in terms.items()]
+        *[
+            F.expr(f"sum(IF(x + y IS NULL, 0, {term}))").cast("decimal(18, 0)").alias(name)
+            for name, term in terms.items()
+        ]
     )
     spreads = "sqrt(double(n * sxx - sx * sx) * double(n * syy - sy * sy))"
     return sums.withColumn("r", F.expr(f"try_divide(double(n * sxy - sx * sy), {spreads})")).selectExpr(

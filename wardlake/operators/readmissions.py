@@ -58,13 +58,29 @@ def by_category(encounters: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS
 
 
 def by_demographics(encounters: DataFrame) -> DataFrame:
-    """Stays, distinct patients and rate for every subset of race, gender and age, named in ``grouped_by``."""
+    """Stays, distinct patients and rate for every subset of race, gender and age, named in ``grouped_by``.
+
+    A cube repeats its input for each of the eight subsets. Most patients have the same values in all their
+    stays and can't be counted twice, so they are added up beforehand; only the others enter the cube one by one.
+    """
     stays = labelled_stays(encounters, "patient_nbr", **{name: tidy_text(name) for name in DEMOGRAPHIC_COLUMNS})
+    sums = [F.sum(name).alias(name) for name in ("stays", "readmissions")]
     grouped_by = F.concat_ws(",", *[F.when(F.grouping(name) == 0, name) for name in DEMOGRAPHIC_COLUMNS])
-    rates = stays.cube(*DEMOGRAPHIC_COLUMNS).agg(
-        grouped_by.alias("grouped_by"), F.count_distinct("patient_nbr").alias("patients"), *_rate()
+    return (
+        stays.groupBy("patient_nbr", *DEMOGRAPHIC_COLUMNS)
+        .agg(*_rate())
+        .withColumn("varying_patient", F.expr("IF(count(*) OVER (PARTITION BY patient_nbr) > 1, patient_nbr, NULL)"))
+        .groupBy("varying_patient", *DEMOGRAPHIC_COLUMNS)
+        .agg(*sums, F.expr("count(patient_nbr) - count(varying_patient) AS constant_patients"))
+        .cube(*DEMOGRAPHIC_COLUMNS)
+        .agg(
+            *sums,
+            grouped_by.alias("grouped_by"),
+            F.expr("sum(constant_patients) + count(DISTINCT varying_patient) AS patients"),
+        )
+        .withColumn("rate", F.expr("readmissions / stays"))
+        .select("grouped_by", *DEMOGRAPHIC_COLUMNS, "stays", "patients", "readmissions", "rate")
     )
-    return rates.select("grouped_by", *DEMOGRAPHIC_COLUMNS, "stays", "patients", "readmissions", "rate")
 
 
 def by_diagnosis(encounters: DataFrame) -> DataFrame:

@@ -73,9 +73,12 @@ def count_categories(stays: DataFrame, columns: Sequence[str], per: Sequence[str
 
 def validate_stays(encounters: DataFrame) -> DataFrame:
     """Each current stay as delivered, with the list of its ``problems`` and whether it is ``valid``."""
-    found = ", ".join(f"IF({condition}, '{problem}', NULL)" for problem, condition in PROBLEMS.items())
-    checked = current_stays(encounters, *ENCOUNTER_TYPES).withColumn("problems", F.expr(f"array_compact(array({found}))"))
-    return checked.withColumn("valid", F.array_size("problems") == 0)
+    found = ", ".join(f"IF({condition}, '{problem}', '')" for problem, condition in PROBLEMS.items())
+    return (
+        current_stays(encounters, *ENCOUNTER_TYPES)
+        .withColumn("problems", F.expr(f"array_remove(array({found}), '')"))
+        .withColumn("valid", F.expr("array_size(problems) = 0"))
+    )
 
 
 def count_problems(validated: DataFrame) -> DataFrame:

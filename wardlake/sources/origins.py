@@ -7,20 +7,22 @@ around instead of its bytes, so archives may be of any size and are never shuffl
 import hashlib
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
 
 import requests
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from requests.adapters import BaseAdapter, HTTPAdapter, Retry
 
 from wardlake.operators.redirects import MAX_REDIRECTS, resolve_redirects
 from wardlake.sources.store import ObjectStore
-from wardlake.tasks import flat_map, spread, widen
-from wardlake.workspace import materialize
+from wardlake.tasks import flat_map, for_each, spread, widen
+from wardlake.workspace import materialize, temporary_dir
 
 SPOOL_CONTAINER = "downloads"
+SPOOL_SHARDS = 256
 DOWNLOAD_CHUNK_BYTES = 1 << 20
 
 _BODY_COLUMNS = "archive string, size_bytes bigint, md5 string"
@@ -62,6 +64,19 @@ class RecordedOrigin:
         return answers.join(materialize(kept), "final_url", "left").drop("final_url")
 
 
+@contextmanager
+def temporary_spool(spark: SparkSession) -> Iterator[ObjectStore]:
+    """A fresh spool in shared storage. When the block ends, tasks empty its shards in parallel and it is removed."""
+    with temporary_dir(spark, "spool") as folder:
+        spool = ObjectStore.at(folder)
+        yield spool
+
+        def empty(shard: int) -> None:
+            spool.filesystem.delete_dir_contents(f"{spool.root}/{SPOOL_CONTAINER}/{shard}", missing_dir_ok=True)
+
+        for_each(spark.range(SPOOL_SHARDS), empty, spool.threads)
+
+
 def served_bodies(responses: DataFrame) -> DataFrame:
     """``url, content`` of the recorded answers with status 200. A null body counts as empty."""
     return widen(responses).where("status_code = 200").selectExpr("url", "coalesce(body, X'') AS content")
@@ -105,7 +120,8 @@ def _get(url: str, spool: ObjectStore, adapter: Callable[[], BaseAdapter], timeo
 
 def _spool_body(spool: ObjectStore, chunks: Iterable[bytes]) -> tuple[str, int, str]:
     """Store a body under a key of its own, which a second attempt of the same task can't overwrite."""
-    key, size, digest = uuid.uuid4().hex, 0, hashlib.md5(usedforsecurity=False)
+    name = uuid.uuid4()
+    key, size, digest = f"{name.int % SPOOL_SHARDS}/{name.hex}", 0, hashlib.md5(usedforsecurity=False)
 
     def measured() -> Iterator[bytes]:
         nonlocal size
@@ -114,5 +130,5 @@ def _spool_body(spool: ObjectStore, chunks: Iterable[bytes]) -> tuple[str, int,
             digest.update(chunk)
             yield chunk
 
-    spool.put(SPOOL_CONTAINER, f"{key[:2]}/{key}", measured())
-    return f"{SPOOL_CONTAINER}/{key[:2]}/{key}", size, digest.hexdigest()
+    spool.put(SPOOL_CONTAINER, key, measured())
+    return f"{SPOOL_CONTAINER}/{key}", size, digest.hexdigest()

@@ -14,11 +14,11 @@ from wardlake.operators.uploads import with_digest
 from wardlake.schemas import ENCOUNTER_TYPES, LISTING_KEY, OBJECT_KEY, UPLOAD_ORDER
 from wardlake.sources.lines import content_blocks, read_blocks
 from wardlake.sources.objects import digest_objects
-from wardlake.sources.origins import Origin
+from wardlake.sources.origins import Origin, temporary_spool
 from wardlake.sources.store import ObjectStore
 from wardlake.sources.tables import Output
 from wardlake.streaming.job import StreamJob
-from wardlake.workspace import materialize, temporary_dir
+from wardlake.workspace import materialize
 
 
 class ArchiveIngest(StreamJob):
@@ -37,8 +37,7 @@ class ArchiveIngest(StreamJob):
     def apply(self, rows: DataFrame, batch: int) -> None:
         if self.writers.written_by(batch) is not None:
             return
-        with temporary_dir(self.spark, "spool") as spool_dir:
-            spool = ObjectStore.at(spool_dir)
+        with temporary_spool(self.spark) as spool:
             plan = plan_downloads(rows.dropDuplicates(["source_id"]), self.origin, spool)
             writes = plan.winning_writes()
             if self.writers.exists():
@@ -67,11 +66,14 @@ class ObjectUpserts(StreamJob):
             self.objects.replace(with_digest(existing.selectExpr(*OBJECT_KEY, *unowned, "content")))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*OBJECT_KEY, *UPLOAD_ORDER, "content").dropDuplicates(list(UPLOAD_ORDER))
+        # Only the counts need repeats removed, so the contents go around that step and its shuffle.
+        uploads = stream.select(*OBJECT_KEY, *UPLOAD_ORDER, "content")
+        first_deliveries = uploads.drop("content").dropDuplicates(list(UPLOAD_ORDER))
+        return uploads.unionByName(first_deliveries, allowMissingColumns=True)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        self.objects.merge(with_digest(rows), UPLOAD_ORDER, batch)
-        self.counts.increment(rows.selectExpr(*OBJECT_KEY, "1L AS uploads"), batch)
+        self.objects.merge(with_digest(rows.where("content IS NOT NULL")), UPLOAD_ORDER, batch)
+        self.counts.increment(rows.where("content IS NULL").selectExpr(*OBJECT_KEY, "1L AS uploads"), batch)
 
     def result(self) -> DataFrame:
         """Each object with its winning upload, its number of distinct ``uploads`` and its ``md5``."""
@@ -80,18 +82,26 @@ class ObjectUpserts(StreamJob):
 
 
 class ContainerTotals(StreamJob):
-    """Keeps ``container_totals`` at each container's latest listing, from a stream of listing rows."""
+    """Keeps ``container_totals`` at each container's latest listing, from a stream of listing rows.
+
+    Every row is remembered, to recognise its repeats. If rows are known to be at most so late, a ``max_lateness``
+    such as ``"30 days"`` lets the stream forget older listings.
+    """
 
     output_mode = "update"
 
-    def __init__(self, output: Output) -> None:
+    def __init__(self, output: Output, max_lateness: str | None = None) -> None:
         super().__init__(output)
+        self.max_lateness = max_lateness
         self.listings = output.table("listing_totals", key=LISTING_KEY)
         self.containers = output.table("container_totals", key=["container"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        objects = stream.select(*LISTING_KEY, "object_key", "size_bytes").dropDuplicates([*LISTING_KEY, "object_key"])
-        return objects.groupBy(*LISTING_KEY).agg(*count_and_bytes())
+        objects = stream.select(*LISTING_KEY, "object_key", "size_bytes")
+        if self.max_lateness:
+            objects = objects.withColumn("instant", F.to_timestamp_ltz("listed_at"))
+            objects = objects.withWatermark("instant", self.max_lateness)
+        return objects.dropDuplicates().groupBy(*LISTING_KEY).agg(*count_and_bytes())
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         touched = self.listings.lookup(self.listings.append(rows, batch).select("container"))

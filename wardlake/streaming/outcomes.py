@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.stays import LABEL, month_of
 from wardlake.models.training import score
+from wardlake.operators.joins import join_aggregate
 from wardlake.operators.predictions import IS_VALID_SCORE
 from wardlake.sources.tables import Output, Table
 from wardlake.streaming.job import StreamJob
@@ -95,7 +96,7 @@ class PredictionOutcomes(StreamJob):
 
         # New predictions count with their stay's current label; earlier ones only follow its changes.
         earlier = self.predictions.lookup(relabelled.select("encounter_id")).where(F.col("batch") < batch)
-        matched = new.join(self.labels.lookup(new.select("encounter_id")), "encounter_id", "left")
+        matched = join_aggregate(new, self.labels.lookup(new.select("encounter_id")), ["encounter_id"], "left")
         columns = [*self.weeks.key, "score", "label"]
         changes = matched.selectExpr(*columns, "1L AS sign", "1L AS predictions").union(
             earlier.join(relabelled, "encounter_id").selectExpr(*columns, "sign", "0L")

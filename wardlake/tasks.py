@@ -1,7 +1,9 @@
 """Running per-row I/O and ZIP decoding, which Spark has no functions for, inside Spark tasks."""
 
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from itertools import starmap
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -51,23 +53,17 @@ def flat_map(
     """Call ``produce`` with each row's ``inputs``, and give a row for every tuple that it yields.
 
     The result has the ``keep`` columns followed by the ``outputs``, which are given as DDL. With several
-    ``threads``, a task overlaps that many calls; use it for calls that wait on a network and yield little.
+    ``threads``, a task overlaps that many calls, which pays if they wait on a network.
     """
     added = StructType.fromDDL(outputs)
     schema = StructType([rows.schema[name] for name in keep] + added.fields)
     names, types = schema.names, [to_arrow_type(field.dataType) for field in added]
 
-    def results(batch: pa.RecordBatch) -> Iterator[Iterable[tuple]]:
-        columns = [batch.column(name).to_pylist() for name in inputs]
-        if threads == 1:
-            yield from map(produce, *columns)
-        else:
-            with ThreadPoolExecutor(threads) as pool:
-                yield from pool.map(lambda *values: list(produce(*values)), *columns)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for parents, produced in _in_batches(results(batch)):
+            calls = zip(*[batch.column(name).to_pylist() for name in inputs])
+            results = starmap(produce, calls) if threads == 1 else _overlapped(produce, calls, threads)
+            for parents, produced in _in_batches(results):
                 kept = [batch.column(name).take(parents) for name in keep]
                 made = [pa.array(values, kind) for values, kind in zip(zip(*produced), types, strict=True)]
                 yield pa.RecordBatch.from_arrays(kept + made, names)
@@ -86,6 +82,18 @@ def for_each(rows: DataFrame, act: Callable[..., object], threads: int = 1) -> N
     flat_map(rows, produce, rows.columns, "unused int", threads=threads).write.save(format="noop", mode="append")
 
 
+def _overlapped(produce: Callable[..., Iterable[tuple]], calls: Iterable[tuple], threads: int) -> Iterator[list]:
+    """The results of the calls in order. Only a few are worked out ahead, which bounds the memory they take."""
+    with ThreadPoolExecutor(threads) as pool:
+        started = deque()
+        for arguments in calls:
+            started.append(pool.submit(lambda values: list(produce(*values)), arguments))
+            if len(started) > 2 * threads:
+                yield started.popleft().result()
+        while started:
+            yield started.popleft().result()
+
+
 def _in_batches(results: Iterable[Iterable[tuple]]) -> Iterator[tuple[list[int], list[tuple]]]:
     """Group produced rows into batches of bounded size, each row with the position of its input row."""
     parents, produced, size = [], [], 0
