@@ -2,6 +2,9 @@
 
 A listing is all rows of one ``container`` and ``listed_at``, and shows the whole container at that time. Any
 row may have been saved more than once.
+
+Tables with a row per container or listing are materialized before the objects are joined to them. Spark then
+knows their true size and, if they are small enough to broadcast, never shuffles the objects for the join.
 """
 
 from pyspark.sql import DataFrame, Window, WindowSpec
@@ -10,6 +13,7 @@ from pyspark.sql import functions as F
 from wardlake.functions.names import RAW_FOLDER
 from wardlake.operators.inventory import count_and_bytes
 from wardlake.schemas import LISTING_KEY, OBJECT_KEY
+from wardlake.workspace import materialize
 
 SECONDS_PER_DAY = 86_400
 
@@ -21,7 +25,7 @@ def listed_objects(listings: DataFrame) -> DataFrame:
 
 def latest_inventory(listings: DataFrame) -> DataFrame:
     """``container, object_key, size_bytes`` from each container's latest listing."""
-    latest = listings.groupBy("container").agg(F.max("listed_at").alias("listed_at"))
+    latest = materialize(listings.groupBy("container").agg(F.max("listed_at").alias("listed_at")))
     return listings.join(latest, list(LISTING_KEY), "left_semi").select(*OBJECT_KEY, "size_bytes").distinct()
 
 
@@ -43,7 +47,7 @@ def listing_changes(listings: DataFrame) -> DataFrame:
     )
     # Each row is the new side of one comparison and the old side of the next. Grouping the sides by object
     # pairs them up and drops repeated rows, in a single shuffle.
-    sides = listings.join(neighbours, list(LISTING_KEY)).selectExpr(
+    sides = listings.join(materialize(neighbours), list(LISTING_KEY)).selectExpr(
         *OBJECT_KEY,
         """stack(2, before, listed_at, NULL, NULL, size_bytes, modified_at,
                     listed_at, after, size_bytes, modified_at, NULL, NULL)
