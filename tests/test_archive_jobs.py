@@ -91,8 +91,8 @@ def test_ingest_and_report(spark, tables_dir, output):
     totals = [(name, count, size, round(size / 2**20, 1)) for name, count, size in totals]
     assert_rows(ingest.ingest_and_report(spark, tables_dir, output.path), totals)
     objects = [(name, key, size, round(size / 2**20, 1)) for name, held in sizes.items() for key, size in held.items()]
-    assert_rows(output.table("inventory").read(), objects)
-    assert_rows(output.table("ingest_outcomes").read().select("source_id", "url", "container", "error"), run.outcomes)
+    assert_rows(output.read("inventory"), objects)
+    assert_rows(output.read("ingest_outcomes").select("source_id", "url", "container", "error"), run.outcomes)
 
 
 def test_resume_ingest(spark, tables_dir):
@@ -118,7 +118,7 @@ def test_unpack_stored_archives(spark, tables_dir, output):
 
     expected = [(*key, *details, key in objects) for key, details in written.items()]
     assert_rows(ingest.unpack_stored_archives(spark, tables_dir, output.path), expected)
-    assert_rows(output.table("failed_archives").read().select("container", "archive_key", "error"), failures)
+    assert_rows(output.read("failed_archives").select("container", "archive_key", "error"), failures)
 
 
 def test_plan_ingest(spark, tables_dir):

@@ -13,9 +13,9 @@ from tests.support.tables import assert_matches_sql, assert_rows, files_in, writ
 from tests.support.zips import make_zip
 from wardlake import cli
 from wardlake.deployment import ingest_from_environment, store_from_environment
-from wardlake.plans import streams_sql
-from wardlake.sources.inputs import read_table
-from wardlake.sources.origins import HttpOrigin
+from wardlake.plans import ingest, streams_sql
+from wardlake.sources.inputs import read_manifest, read_table
+from wardlake.sources.web import HttpOrigin
 
 
 def stand_in_origin(body):
@@ -38,7 +38,7 @@ def stand_in_origin(body):
                     raise requests.ConnectionError
             return self.build_response(request, HTTPResponse(io.BytesIO(body), headers, status, preload_content=False))
 
-    return HttpOrigin(adapter=Transport)
+    return HttpOrigin(adapter=Transport())
 
 
 def test_http_answers_become_outcomes(spark, store):
@@ -92,16 +92,16 @@ def test_report_lists_the_named_containers(spark, store, output, monkeypatch):
     store.put("b", "y", [b""])
     monkeypatch.setenv("WARDLAKE_STORE", store.root)
     assert cli.main(["report", "a", "--output", output.path]) == 0
-    assert_rows(output.table("store_report").read(), [("a", "x", 1, 3, 0.0), ("a", None, 1, 3, 0.0)])
+    assert_rows(output.read("store_report"), [("a", "x", 1, 3, 0.0), ("a", None, 1, 3, 0.0)])
 
 
 def test_running_a_job_again_replaces_its_tables(spark, awkward_dir, output):
     for _ in range(2):
         assert cli.main(["run", "validate_encounters", "--tables", awkward_dir, "--output", output.path]) == 0
-    stays = output.table("validated_stays").read()
+    stays = output.read("validated_stays")
     assert stays.count() == stays.select("encounter_id").distinct().count() > 0
     assert stays.where("valid != (status = 'accepted')").isEmpty()
-    problems = dict(output.table("stay_problems").read().collect())
+    problems = dict(output.read("stay_problems").collect())
     assert problems["missing_hospital"] == stays.where("hospital_id IS NULL").count()
 
 
@@ -114,8 +114,8 @@ def test_loaded_files_are_input_to_the_jobs(spark, store, output, monkeypatch):
     monkeypatch.setenv("WARDLAKE_STORE", store.root)
     assert cli.main(["load", "--output", output.path]) == 0
     assert cli.main(["run", "readmission_by_hospital", "--tables", output.path, "--output", output.path]) == 0
-    assert_rows(output.table("readmission_by_hospital").read(), [(7, 2, 1, 0.5, 1.0, 1.0)])
-    assert_rows(output.table("code_lists").read().select("code", "description"), [(1, "Urgent")])
+    assert_rows(output.read("readmission_by_hospital"), [(7, 2, 1, 0.5, 1.0, 1.0)])
+    assert_rows(output.read("code_lists").select("code", "description"), [(1, "Urgent")])
 
 
 def test_a_stream_goes_on_from_where_its_last_run_stopped(spark, awkward_dir, output, tmp_path):
@@ -123,7 +123,7 @@ def test_a_stream_goes_on_from_where_its_last_run_stopped(spark, awkward_dir, ou
     for arrived in ("updated_at >= '2024-01-01'", "updated_at <= '2024-01-01'"):
         encounters.where(arrived).write.parquet(f"{tmp_path}/encounters.parquet", mode="append")
         assert cli.main(["stream", "readmissions", "--tables", str(tmp_path), "--output", output.path]) == 0
-    months = output.table("monthly_readmissions", key=["hospital_id", "discharge_month"]).read()
+    months = output.read("monthly_readmissions")
     assert_matches_sql(months.where("stays > 0"), awkward_dir, streams_sql.MONTHLY_READMISSIONS)
 
 
@@ -135,4 +135,10 @@ def test_files_that_listings_announce_are_loaded_from_the_store_once(spark, stor
     for _ in range(2):
         read_table(spark, listed, "store_listings").write.parquet(f"{tmp_path}/store_listings.parquet", mode="append")
         assert cli.main(["stream", "files", "--tables", str(tmp_path), "--output", output.path]) == 0
-    assert_rows(output.table("loaded_files").read(), [("a", key, 2, 1, 1)])
+    assert_rows(output.read("loaded_files"), [("a", key, 2, 1, 1)])
+
+
+def test_a_validated_manifest_is_read_without_the_requests_that_were_set_aside(spark, awkward_dir, output):
+    sound = ingest.validate_requests(spark, awkward_dir, output.path).where("verdict = 'ok'").select("source_id")
+    assert_rows(read_manifest(spark, f"{output.path}/manifest").select("source_id"), map(tuple, sound.collect()))
+    assert read_manifest(spark, f"{awkward_dir}/ingest_requests.parquet").count() > sound.count() > 0

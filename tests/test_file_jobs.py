@@ -22,7 +22,7 @@ def test_load_encounter_files(spark, tables_dir, output):
 
     texts = data_files(tables_dir)
     bad = [(*key, line_no, error, texts[tuple(key)][line_no - 1]) for *key, line_no, error, _ in lines if error]
-    quarantined = output.table("encounter_lines").read().where("status = 'quarantined'")
+    quarantined = output.read("encounter_lines").where("status = 'quarantined'")
     assert_rows(quarantined.select("container", "object_key", "line_no", "error", "line_text"), bad)
 
 
@@ -79,7 +79,7 @@ def test_archives_to_encounter_table(spark, tables_dir, output):
     shown = ("encounter_id", "patient_nbr", "hospital_id", "updated_at", "diag_1", "readmitted")
     expected = [(*map(max(lines)[3].get, shown), *max(lines)[2], len(lines)) for lines in versions.values()]
     assert_rows(files.archives_to_encounter_table(spark, tables_dir, output.path), expected)
-    assert set(output.table("stays").read().columns) >= set(ENCOUNTER_TYPES)
+    assert set(output.read("stays").columns) >= set(ENCOUNTER_TYPES)
 
 
 def test_stream_encounter_files(spark, tables_dir):

@@ -115,6 +115,8 @@ def test_a_resumed_ingest_downloads_nothing_again_and_writes_only_what_is_missin
         receipts = resume_ingest(requests, None, store, journal).receipts
         assert [row.action for row in receipts.orderBy("object_key").collect()] == actions
         assert files_in(store) == {"c/raw-data/a": b"1", "c/raw-data/b": b"2", "c/raw-data/c": b"2"}
+    with pytest.raises(ValueError, match="another manifest"):
+        ingest_and_report(manifest(spark, ("first", "c"), ("second", "d")), origin, store, journal_dir=journal)
 
 
 def test_tasks_that_die_while_writing_are_retried_and_leave_no_trace(spark, store):

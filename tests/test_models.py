@@ -123,7 +123,7 @@ def test_odds_ratios_need_both_labels(spark, tmp_path):
 
 def test_tuning_keeps_patients_together_and_chooses_the_best_penalty(spark, stays_dir, output, labelled):
     report = modelling.tune_model(spark, stays_dir, output.path).collect()
-    folds = output.table("folds").read()
+    folds = output.read("folds")
     sizes = dict(folds.groupBy("fold").count().collect())
     assert sum(sizes.values()) == len(labelled) and all(0.28 < size / len(labelled) < 0.39 for size in sizes.values())
     patients = folds.dropna(subset="patient_nbr").select("patient_nbr", "fold").distinct()
@@ -168,7 +168,7 @@ def test_pending_stays_are_ranked_within_their_hospital(spark, stays_dir, output
     assert fmean(map(risks.get, pending)) == pytest.approx(fmean(stay["label"] for stay in labelled), abs=0.02)
 
     modelling.score_pending_encounters(spark, stays_dir, output.path)
-    assert output.table("pending_risks").read().count() == len(pending)
+    assert output.read("pending_risks").count() == len(pending)
 
 
 def test_reasons_are_the_inputs_whose_usual_value_would_lower_the_risk_most(spark, stays_dir, stays):

@@ -61,14 +61,14 @@ def test_the_ingest_keeps_one_outcome_per_request(spark, awkward_dir, tmp_path,
     run = sequential.Ingest(awkward_dir)
     written = [(*key, max(writers), *sequential.described(run.after[key])) for key, writers in run.writers.items()]
     assert_rows(streams.stream_ingest_archives(spark, awkward_dir, str(tmp_path)), written)
-    outcomes = Output(spark, str(next(tmp_path.iterdir()))).table("ingest_outcomes").read()
+    outcomes = Output(spark, str(next(tmp_path.iterdir()))).read("ingest_outcomes")
     assert_rows(outcomes.select("source_id", "url", "container", "error"), run.outcomes)
 
 
 def test_each_line_of_each_file_is_appended_exactly_once(spark, awkward_dir, tmp_path, crashes):
     streams.stream_encounter_files(spark, awkward_dir, str(tmp_path))
     output, place = Output(spark, str(next(tmp_path.iterdir()))), ["container", "object_key", "line_no"]
-    accepted, rejected = (output.table(name).read().select(place) for name in ("raw_encounters", "rejected_lines"))
+    accepted, rejected = (output.read(name).select(place) for name in ("raw_encounters", "rejected_lines"))
     files = sequential.landed(sequential.stored(awkward_dir), "diabetic_data.csv")
     expected = [(*key, line_no) for key, lines in files.items() for line_no, _ in sequential.records(lines)]
     assert_rows(accepted.union(rejected), expected)

@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 
 import pytest
 
+from wardlake.session import tune
 from wardlake.workspace import materialize, scratch_scope, shared_dir
 
 
@@ -34,3 +35,12 @@ def test_a_cluster_must_name_a_shared_folder():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_dir(cluster)
+
+
+def test_tuning_sizes_a_cluster_but_keeps_what_it_has_set_itself():
+    settings = {"spark.sql.codegen.hugeMethodLimit": "65535"}
+    cluster = Mock(**{"conf.get": settings.get, "conf.set": settings.__setitem__})
+    cluster.sparkContext.master, cluster.sparkContext.defaultParallelism = "yarn", 4000
+    tune(cluster)
+    assert settings["spark.sql.codegen.hugeMethodLimit"] == "65535"
+    assert settings["spark.sql.shuffle.partitions"] == "32000"

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from wardlake.operators.encounter_files import load_store
 from wardlake.operators.inventory import store_report
 from wardlake.plans import archives, exploration, files, ingest, listings, modelling, monitoring, stays, store, streams
 from wardlake.session import build_session
+from wardlake.sources.inputs import read_manifest
 from wardlake.sources.local import local_table
 from wardlake.sources.objects import list_containers, list_objects
 from wardlake.sources.store import NoStoreError
@@ -34,6 +36,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run a command and return its exit status."""
     parser = _parser()
     options = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("wardlake").setLevel(logging.INFO)
     try:
         return options.command(options)
     except NoStoreError as error:
@@ -45,9 +49,11 @@ def _ingest(options: argparse.Namespace) -> int:
     deployment.store_from_environment()
     spark = build_session()
     output = Output(spark, options.output)
-    manifest = spark.read.parquet(options.manifest) if options.manifest else None
+    manifest = read_manifest(spark, options.manifest) if options.manifest else None
     with scratch_scope(spark):
-        report = deployment.ingest_from_environment(spark, manifest, output_dir=output.path)
+        report = deployment.ingest_from_environment(
+            spark, manifest, output_dir=output.path, journal_dir=options.journal
+        )
     failures = report.outcomes.where("NOT success")
     _show(options, output, Objects=report.inventory, Totals=report.totals, Failures=failures)
     return 0 if failures.isEmpty() else 1
@@ -124,12 +130,14 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument("--tables", required=True, help="folder of input tables")
         return added
 
-    add_command("ingest", _ingest).add_argument("--manifest", help="Parquet requests (default: DATA_SOURCE_URL)")
+    ingesting = add_command("ingest", _ingest)
+    ingesting.add_argument("--manifest", help="table of requests (default: the one URL in DATA_SOURCE_URL)")
+    ingesting.add_argument("--journal", help="folder that keeps the downloads, so that a stopped run can be resumed")
     add_command("report", _report).add_argument("containers", nargs="*", help="containers to list (default: all)")
     add_command("load", _load)
-    stream = add_command("stream", _stream)
-    stream.add_argument("stream", choices=deployment.STREAM_INPUTS)
-    stream.add_argument("--interval", help="time between batches, such as '1 minute' (default: catch up and stop)")
+    streaming = add_command("stream", _stream)
+    streaming.add_argument("stream", choices=deployment.STREAM_INPUTS)
+    streaming.add_argument("--interval", help="time between batches, such as '1 minute' (default: catch up and stop)")
     add_command("jobs", _jobs)
     add_command("run", _run).add_argument("job", choices=jobs(), metavar="job")
     return parser

@@ -21,9 +21,10 @@ from wardlake.models.registry import ModelRegistry
 from wardlake.operators.ingest import IngestReport, ingest_and_report
 from wardlake.sources.inputs import follow_table, read_table
 from wardlake.sources.local import local_table
-from wardlake.sources.origins import HttpOrigin, Origin
+from wardlake.sources.origins import Origin
 from wardlake.sources.store import NoStoreError, ObjectStore
 from wardlake.sources.tables import Output
+from wardlake.sources.web import HttpOrigin
 from wardlake.streaming.job import StreamJob
 from wardlake.streaming.landing import ArchiveIngest, ContainerTotals, EncounterFileLoader, ObjectUpserts
 from wardlake.streaming.outcomes import CurrentRisks, MonthlyReadmissions, PredictionOutcomes
@@ -44,15 +45,16 @@ def ingest_from_environment(
     spark: SparkSession,
     manifest: DataFrame | None = None,
     environ: Mapping[str, str] = os.environ,
-    origin: Origin = HttpOrigin(),
+    origin: Origin | None = None,
     output_dir: str | None = None,
+    journal_dir: str | None = None,
 ) -> IngestReport:
     """Ingest a manifest, or else the one configured URL, into the configured store, and report on it."""
     store = store_from_environment(environ)
     if manifest is None:
         request = (1, environ.get("DATA_SOURCE_URL"), environ.get("AZURE_CONTAINER_NAME"))
         manifest = local_table(spark, [request], "source_id bigint, url string, container string")
-    return ingest_and_report(manifest, origin, store, output_dir)
+    return ingest_and_report(manifest, origin or HttpOrigin(), store, output_dir, journal_dir)
 
 
 def start_stream(

@@ -45,7 +45,7 @@ class InputEncoding:
     @classmethod
     def load(cls, output: Output) -> "InputEncoding":
         """The encoding that was last saved in ``output``."""
-        return cls(output.table("input_scales").read(), output.table("input_categories").read())
+        return cls(output.read("input_scales"), output.read("input_categories"))
 
     def encode(self, stays: DataFrame) -> DataFrame:
         """Each stay's counts as z-scores and its categories as numbers. Whatever is unknown or rare becomes 0."""

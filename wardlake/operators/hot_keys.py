@@ -1,5 +1,6 @@
 """Finding the keys that hold more rows than one task should get."""
 
+import logging
 import math
 from collections.abc import Sequence
 
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 
 from wardlake.tasks import task_count
 
+logger = logging.getLogger(__name__)
+
 BUCKETS_PER_TASK = 16
 
 # A hot key is cut into pieces of this share of a task's rows, so it matters little if two of them meet.
@@ -27,5 +30,6 @@ def pieces_per_key(rows: DataFrame, keys: Sequence[str], min_hot_rows: int) -> C
     hot = {number: math.ceil(size / fair_share / PIECE_SHARE) for number, size in sizes.items() if size > fair_share}
     if not hot:
         return None
+    logger.info("sharing out about %d hot values of %s", len(hot), ", ".join(keys))
     entries = ", ".join(f"{number}, {pieces}" for number, pieces in hot.items())
     return F.expr(f"coalesce(try_element_at(map({entries}), {bucket}), 1)")

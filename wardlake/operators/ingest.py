@@ -12,7 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.names import INCOMING_FOLDER, is_valid_container
-from wardlake.operators.fetch import fetch_archives, filter_fetched, requested_urls, with_answers
+from wardlake.operators.fetch import (
+    fetch_archives,
+    filter_fetched,
+    requested_urls,
+    with_answers,
+    with_default_container,
+)
 from wardlake.operators.inventory import summarize_objects, with_size
 from wardlake.operators.joins import salted_join
 from wardlake.operators.latest import latest_per_key
@@ -20,7 +26,8 @@ from wardlake.operators.unpack import inspect_members, unpack_members
 from wardlake.operators.uploads import with_object_key
 from wardlake.schemas import OBJECT_KEY
 from wardlake.sources.objects import list_containers, list_objects
-from wardlake.sources.origins import Origin, RecordedOrigin, temporary_spool
+from wardlake.sources.origins import Origin, RecordedOrigin
+from wardlake.sources.spool import temporary_spool
 from wardlake.sources.store import ObjectStore
 from wardlake.sources.tables import Output
 from wardlake.workspace import materialize, qualified
@@ -130,14 +137,23 @@ def ingest_archives(
 
 
 def ingest_and_report(
-    manifest: DataFrame, origin: Origin, store: ObjectStore | str, output_dir: str | None = None
+    manifest: DataFrame,
+    origin: Origin,
+    store: ObjectStore | str,
+    output_dir: str | None = None,
+    journal_dir: str | None = None,
 ) -> IngestReport:
     """Ingest, then list and total each container whose requests all succeeded.
 
-    The outcomes and the inventory are kept as tables in ``output_dir``.
+    The outcomes and the inventory are kept as tables in ``output_dir``. With a ``journal_dir``, the ingest goes on
+    from where an earlier call stopped; see ``resume_ingest``.
     """
     store, output = ObjectStore.at(store), Output(manifest.sparkSession, output_dir)
-    outcomes = output.write("ingest_outcomes", ingest_archives(manifest, origin, store).outcomes)
+    if journal_dir:
+        ingested = resume_ingest(manifest, origin, store, journal_dir)
+    else:
+        ingested = ingest_archives(manifest, origin, store)
+    outcomes = output.write("ingest_outcomes", ingested.outcomes)
     sound = outcomes.groupBy("container").agg(F.bool_and("success").alias("sound")).where("sound")
     inventory = output.write("inventory", with_size(list_objects(sound, store)))
     return IngestReport(outcomes, inventory, summarize_objects(inventory, sound))
@@ -164,6 +180,8 @@ def resume_ingest(
         plan = plan_downloads(manifest, origin, spool)
         requests.replace(plan.requests)
         members.replace(plan.members)
+    elif not _same_requests(with_default_container(manifest), requests.read()):
+        raise ValueError(f"the journal at {journal_dir} belongs to another manifest")
     plan = IngestPlan(requests.read(), members.read())
     is_due = F.lit(True) if stop_after is None else F.col("source_id") <= stop_after
     outcomes, receipts = plan.apply(spool, store, plan.winning_writes().where(is_due), skip_equal=True)
@@ -182,3 +200,9 @@ def unpack_stored_archives(spark: SparkSession, store: ObjectStore | str) -> Ing
     )
     result = IngestPlan(requests, inspect_members(requests.select("archive"), store)).apply(store, store)
     return IngestResult(*(rows.withColumnRenamed("source_id", "archive_key") for rows in result))
+
+
+def _same_requests(first: DataFrame, second: DataFrame) -> bool:
+    """The hashes of requests that are in both cancel each other out, so no rows are shuffled."""
+    hashes = [requests.selectExpr("xxhash64(source_id, url, container) AS hash") for requests in (first, second)]
+    return not hashes[0].union(hashes[1]).selectExpr("bit_xor(hash)").first()[0]

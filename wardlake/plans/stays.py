@@ -34,7 +34,7 @@ def merge_encounter_updates(
     """Store the stays as they were known before ``cutoff``, merge in all later versions, and show the effect."""
     encounters = read_table(spark, tables_dir, "encounters")
     is_early = F.expr(is_before("updated_at", cutoff))
-    table = Output(spark, output_dir).table("merged_stays", key=["encounter_id"])
+    table = Output(spark, output_dir).keyed_table("merged_stays", key=["encounter_id"])
     table.replace(stays.current_stays(encounters.where(is_early), *ENCOUNTER_TYPES))
     table.merge(encounters.where(~is_early), newest=["updated_at"])
 

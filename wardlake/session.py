@@ -27,15 +27,25 @@ JOB_SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
 
+PARTITIONS_PER_CORE = 8
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one; ``settings`` take precedence over the library's own."""
     spark = SparkSession.builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    fill_in_settings(spark)
+    tune(spark)
     return spark
 
 
-def fill_in_settings(spark: SparkSession, settings: Mapping[str, str] = JOB_SETTINGS) -> list[str]:
+def tune(spark: SparkSession) -> None:
+    """Fill in the ``JOB_SETTINGS`` and, on a cluster, a number of shuffle partitions that suits its size."""
+    fill_in_settings(spark, JOB_SETTINGS)
+    if not is_local(spark):
+        partitions = max(200, PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism)
+        fill_in_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)})
+
+
+def fill_in_settings(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     """Apply those of the settings that the session leaves open, and return their names."""
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:

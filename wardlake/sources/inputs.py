@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wardlake.schemas import TABLE_SCHEMAS
-from wardlake.session import fill_in_settings
+from wardlake.session import tune
 from wardlake.sources.objects import restore_store
 from wardlake.sources.origins import RecordedOrigin
 from wardlake.sources.store import ObjectStore
-from wardlake.sources.tables import Table
+from wardlake.sources.tables import Output, Table
 from wardlake.tasks import task_count, widen
 from wardlake.workspace import fresh_dir
 
@@ -25,13 +25,21 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
     Every job starts here, so this is also where a session gets the settings that the jobs are tuned for.
     """
-    fill_in_settings(spark)
-    written = Table(spark, f"{tables_dir}/{name}")
-    if written.exists():
-        return written.read().to(StructType.fromDDL(TABLE_SCHEMAS[name]))
+    tune(spark)
+    if (folder := Output(spark, tables_dir)).table(name).exists():
+        return folder.read(name).to(StructType.fromDDL(TABLE_SCHEMAS[name]))
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{tables_dir}/{name}.parquet")
 
 
+def read_manifest(spark: SparkSession, path: str) -> DataFrame:
+    """Requests from plain Parquet, or from a manifest that this library wrote, without those that it set aside."""
+    written = Table(spark, path)
+    if not written.exists():
+        return spark.read.parquet(path)
+    requests = written.read()
+    return requests.where("status = 'accepted'") if "status" in requests.columns else requests
+
+
 def follow_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Stream the files of the folder ``<name>.parquet``, present and future, with the table's declared schema."""
     return follow_files(spark, f"{tables_dir}/{name}.parquet", TABLE_SCHEMAS[name])

@@ -1,31 +1,16 @@
-"""Where archives are downloaded from: live HTTP servers, or a table of their recorded answers.
+"""Where archives are downloaded from. Live servers are in ``wardlake.sources.web``."""
 
-Bodies go straight into a spool, an object store of their own. From there on jobs pass an archive's location
-around instead of its bytes, so archives may be of any size and are never shuffled.
-"""
-
-import hashlib
-import uuid
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 from typing import Protocol
 
-import requests
-from pyspark.sql import DataFrame, SparkSession
-from requests.adapters import BaseAdapter, HTTPAdapter, Retry
+from pyspark.sql import DataFrame
 
-from wardlake.operators.redirects import MAX_REDIRECTS, resolve_redirects
+from wardlake.operators.redirects import resolve_redirects
+from wardlake.sources.spool import BODY_COLUMNS, spool_body
 from wardlake.sources.store import ObjectStore
-from wardlake.tasks import flat_map, for_each, spread, widen
-from wardlake.workspace import materialize, temporary_dir
-
-SPOOL_CONTAINER = "downloads"
-SPOOL_SHARDS = 256
-DOWNLOAD_CHUNK_BYTES = 1 << 20
-
-_BODY_COLUMNS = "archive string, size_bytes bigint, md5 string"
+from wardlake.tasks import flat_map, widen
+from wardlake.workspace import materialize
 
 
 class Origin(Protocol):
@@ -57,78 +42,14 @@ class RecordedOrigin:
 
     def download(self, urls: DataFrame, spool: ObjectStore) -> DataFrame:
         def keep(content: bytes) -> Iterator[tuple]:
-            yield _spool_body(spool, [content])
+            yield spool_body(spool, [content])
 
         answers = self.answers(urls)
-        kept = flat_map(self.bodies(answers), keep, ["content"], _BODY_COLUMNS, ["final_url"], spool.threads)
+        bodies = self.bodies(answers)
+        kept = flat_map(bodies, keep, ["content"], BODY_COLUMNS, keep=["final_url"], threads=spool.threads)
         return answers.join(materialize(kept), "final_url", "left").drop("final_url")
 
 
-@contextmanager
-def temporary_spool(spark: SparkSession) -> Iterator[ObjectStore]:
-    """A fresh spool in shared storage. When the block ends, tasks empty its shards in parallel and it is removed."""
-    with temporary_dir(spark, "spool") as folder:
-        spool = ObjectStore.at(folder)
-        yield spool
-
-        def empty(shard: int) -> None:
-            spool.filesystem.delete_dir_contents(f"{spool.root}/{SPOOL_CONTAINER}/{shard}", missing_dir_ok=True)
-
-        for_each(spark.range(SPOOL_SHARDS), empty, spool.threads)
-
-
 def served_bodies(responses: DataFrame) -> DataFrame:
     """``url, content`` of the recorded answers with status 200. A null body counts as empty."""
     return widen(responses).where("status_code = 200").selectExpr("url", "coalesce(body, X'') AS content")
-
-
-def retrying_adapter() -> BaseAdapter:
-    """A transport that tries again, with growing pauses, after a lost connection or a busy server."""
-    retry = Retry(total=3, backoff_factor=1, status_forcelist=(429, 502, 503, 504), raise_on_status=False)
-    return HTTPAdapter(max_retries=retry)
-
-
-@dataclass(frozen=True)
-class HttpOrigin:
-    """Answers from the network. Each task keeps up to ``threads`` downloads going."""
-
-    timeout_seconds: float = 60
-    threads: int = 4
-    adapter: Callable[[], BaseAdapter] = retrying_adapter
-
-    def download(self, urls: DataFrame, spool: ObjectStore) -> DataFrame:
-        get = partial(_get, spool=spool, adapter=self.adapter, timeout_seconds=self.timeout_seconds)
-        outputs = f"status_code int, {_BODY_COLUMNS}"
-        return materialize(flat_map(spread(urls, "url"), get, ["url"], outputs, ["url"], self.threads))
-
-
-def _get(url: str, spool: ObjectStore, adapter: Callable[[], BaseAdapter], timeout_seconds: float) -> list[tuple]:
-    """A URL's status and spooled body, or nothing if no whole answer comes."""
-    with requests.Session() as session:
-        session.max_redirects = MAX_REDIRECTS
-        for scheme in ("http://", "https://"):
-            session.mount(scheme, adapter())
-        try:
-            with session.get(url, stream=True, timeout=timeout_seconds) as response:
-                if response.status_code != 200:
-                    return [(response.status_code, None, None, None)]
-                return [(200, *_spool_body(spool, response.iter_content(DOWNLOAD_CHUNK_BYTES)))]
-        # Some malformed URLs and redirect targets surface as a plain ValueError.
-        except (requests.RequestException, ValueError):
-            return []
-
-
-def _spool_body(spool: ObjectStore, chunks: Iterable[bytes]) -> tuple[str, int, str]:
-    """Store a body under a key of its own, which a second attempt of the same task can't overwrite."""
-    name = uuid.uuid4()
-    key, size, digest = f"{name.int % SPOOL_SHARDS}/{name.hex}", 0, hashlib.md5(usedforsecurity=False)
-
-    def measured() -> Iterator[bytes]:
-        nonlocal size
-        for chunk in chunks:
-            size += len(chunk)
-            digest.update(chunk)
-            yield chunk
-
-    spool.put(SPOOL_CONTAINER, key, measured())
-    return f"{SPOOL_CONTAINER}/{key}", size, digest.hexdigest()

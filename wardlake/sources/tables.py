@@ -1,22 +1,25 @@
-"""Output tables: Parquet folders that can be replaced, appended to and merged into without deleting files.
+"""Output tables: plain Parquet folders that are replaced, appended to and merged into without deleting files.
 
 Each write goes to a new numbered subfolder, and counts once Spark has put its ``_SUCCESS`` marker there. So
 a job that stops leaves the table as it was, and a job can read the table that it is about to update. A
 table has one writer at a time.
 """
 
+import logging
 import re
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardlake.operators.joins import null_safe_join
 from wardlake.operators.latest import latest_per_key
-from wardlake.workspace import fresh_dir, hadoop_path
+from wardlake.workspace import fresh_dir, hadoop_path, materialize
+
+logger = logging.getLogger(__name__)
 
 # A keyed table is rewritten as one version once this many sets of changes lie on top of it.
 COMPACT_AFTER = 32
@@ -31,14 +34,15 @@ class _Version(NamedTuple):
 
 
 class Table:
-    """A table at ``path``. If it has a ``key``, an appended row replaces the earlier row with that key.
+    """The table at ``path``: its last whole version, and the rows appended since.
 
     Writes that name a ``batch`` happen once: repeating one only returns what the first attempt wrote.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()) -> None:
-        self.spark, self.path, self.key = spark, path, list(key)
-        self._schemas: dict[str, StructType] = {}
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark, self.path = spark, path
+        self._finished: set[_Version] = set()
+        self._last_schema: dict[_Version, StructType] = {}
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -46,109 +50,65 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table's current rows."""
-        versions = self._current_versions()
-        if not self.key or len(versions) < 2:
-            return self._scan(versions).drop("_version", "replaced")
-        # The oldest version is by far the largest, and needs no shuffle while the changes are small.
-        changes = self._newest_rows(self._scan(versions[1:]), len(versions) - 1)
-        kept = null_safe_join(self._scan(versions[:1]), self._scan(versions[1:]), self.key, "left_anti")
-        return kept.drop("_version", "replaced").unionByName(changes)
+        return self._scan(self._current_versions())
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that equal a row of ``wanted`` in all its columns, which must never be updated.
+        """The current rows that equal a row of ``wanted`` in all its columns.
 
         The range of the first column is pushed into the scan, which then skips files and row groups.
         """
-        versions, first = self._current_versions(), wanted.columns[0]
-        in_range = F.col(first).between(wanted.agg(F.min(first)).scalar(), wanted.agg(F.max(first)).scalar())
-        nearby = self._scan(versions).where(in_range | F.col(first).isNull())
-        found = null_safe_join(nearby, wanted.distinct(), wanted.columns, "left_semi")
-        return self._newest_rows(found, len(versions))
+        first = F.col(wanted.columns[0])
+        lowest, highest = wanted.agg(F.min(first), F.max(first)).first()
+        nearby = self._scan(self._current_versions()).where(first.between(lowest, highest) | first.isNull())
+        return null_safe_join(nearby, wanted.distinct(), wanted.columns, "left_semi")
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        return self._write(rows, "whole", partition_by)
+        return self._write(rows, self._next_version("whole"), partition_by)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Add ``rows`` to the table, and return them as stored."""
-        if (written := self.written_by(batch)) is not None:
-            return written
-        if self.key and len(self._current_versions()) > COMPACT_AFTER:
-            self.replace(self.read().repartitionByRange(*self.key).sortWithinPartitions(*self.key))
-        return self._write(rows, "changes" if batch is None else f"batch{batch}")
-
-    def merge(
-        self, rows: DataFrame, newest: Sequence[str], batch: int | None = None, capture: Sequence[str] = ()
-    ) -> DataFrame:
-        """Insert new keys, and replace a stored row by one that is greater in the ``newest`` columns.
+        if batch is None:
+            return self._write(rows, self._next_version("changes"))
+        written = self.written_by(batch)
+        return self._write(rows, self._next_version(f"batch{batch}")) if written is None else written
 
-        Late and repeated rows change nothing. Returns the rows that did, each with a struct ``replaced``: the
-        ``newest`` and ``capture`` columns of the row that it replaced, or null for a new key.
-        """
-        return self.append(self.newer_rows(rows, newest, capture), batch)
-
-    def newer_rows(self, rows: DataFrame, newest: Sequence[str], capture: Sequence[str] = ()) -> DataFrame:
-        """What ``merge`` would write."""
-        stored = self.lookup(rows.select(*self.key)) if self.exists() else rows.limit(0)
-        stored = stored.select(*self.key, F.struct(*newest, *capture).alias("replaced"))
-        is_newer = F.struct(*newest) > F.struct(*[f"replaced.{name}" for name in newest])
-        matched = null_safe_join(latest_per_key(rows, self.key, newest), stored, self.key, "left")
-        return matched.where(F.col("replaced").isNull() | is_newer)
-
-    def increment(self, deltas: DataFrame, batch: int | None = None, **derived: Column) -> DataFrame:
-        """Add the other columns of ``deltas`` to the totals under their key, and recompute ``derived`` columns."""
-        sums = [
-            F.sum(field.name).cast(field.dataType).alias(field.name)
-            for field in deltas.schema
-            if field.name not in self.key
-        ]
-        if self.exists():
-            touched = deltas.select(*self.key).distinct()
-            deltas = deltas.union(null_safe_join(self.read(), touched, self.key, "left_semi").select(deltas.columns))
-        return self.append(deltas.groupBy(*self.key).agg(*sums).withColumns(derived), batch)
-
-    def written_by(self, batch: int | None) -> DataFrame | None:
+    def written_by(self, batch: int) -> DataFrame | None:
         """The rows that a batch has written, or None if it hasn't."""
-        done = [v for v in self._versions() if v.kind == f"batch{batch}" and self._is_finished(v)]
-        return self._scan(done).drop("_version") if done else None
+        attempts = [version for version in self._versions() if version.kind == f"batch{batch}"]
+        finished = list(filter(self._is_finished, attempts))
+        return self._scan(finished) if finished else None
 
     def superseded_paths(self) -> list[str]:
         """The folders of versions that a later whole version has made unnecessary, for a retention job."""
         wholes = [version for version in self._current_versions() if version.kind == "whole"]
         return [version.path for version in self._versions() if wholes and version < wholes[0]]
 
-    def _write(self, rows: DataFrame, kind: str, partition_by: Sequence[str] = ()) -> DataFrame:
-        number = max((version.number for version in self._versions()), default=0) + 1
-        version = _Version(number, kind, f"{self.path}/{number:012d}-{kind}-{uuid.uuid4().hex}")
-        if self.key:
-            rows = rows.withColumn("_version", F.lit(number).cast("bigint"))
+    def _write(self, rows: DataFrame, version: _Version, partition_by: str | None = None) -> DataFrame:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(version.path, partitionBy=list(partition_by) or None)
-        self._schemas = {version.path: rows.schema} | dict(list(self._schemas.items())[:COMPACT_AFTER])
-        return self._scan([version]).drop("_version")
+        writer.parquet(version.path, partitionBy=partition_by)
+        logger.info("wrote %s", version.path)
+        self._last_schema = {version: rows.schema}
+        return self._scan([version])
 
     def _scan(self, versions: list[_Version]) -> DataFrame:
         if not versions:
             raise FileNotFoundError(f"no table has been written at {self.path}")
-        return self.spark.read.load(
-            [version.path for version in versions], "parquet", self._schemas.get(versions[-1].path)
-        )
+        paths = [version.path for version in versions]
+        return self.spark.read.load(paths, "parquet", schema=self._last_schema.get(versions[-1]))
 
-    def _newest_rows(self, rows: DataFrame, version_count: int) -> DataFrame:
-        """Of rows from several versions, each key's last. A window lets readers prune columns."""
-        if self.key and version_count > 1:
-            recency = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
-            rows = rows.withColumn("_version", recency).where("_version = 1")
-        return rows.drop("_version", "replaced")
+    def _next_version(self, kind: str) -> _Version:
+        number = max((version.number for version in self._versions()), default=0) + 1
+        return _Version(number, kind, f"{self.path}/{number:012d}-{kind}-{uuid.uuid4().hex}")
 
     def _versions(self) -> list[_Version]:
         filesystem, folder = hadoop_path(self.spark, self.path)
         children = filesystem.listStatus(folder) if filesystem.exists(folder) else []
-        matches = (_VERSION_NAME.fullmatch(child.getPath().getName()) for child in children)
-        return sorted(_Version(int(m[1]), m[2], f"{self.path}/{m[0]}") for m in matches if m)
+        names = filter(None, (_VERSION_NAME.fullmatch(child.getPath().getName()) for child in children))
+        return sorted(_Version(int(name[1]), name[2], f"{self.path}/{name[0]}") for name in names)
 
     def _current_versions(self) -> list[_Version]:
-        """The last whole version and the changes since, oldest first."""
+        """The last whole version and the finished ones since, oldest first."""
         current = []
         for version in filter(self._is_finished, reversed(self._versions())):
             current.append(version)
@@ -157,8 +117,74 @@ class Table:
         return current[::-1]
 
     def _is_finished(self, version: _Version) -> bool:
-        filesystem, marker = hadoop_path(self.spark, f"{version.path}/_SUCCESS")
-        return filesystem.exists(marker)
+        if version not in self._finished:
+            filesystem, marker = hadoop_path(self.spark, f"{version.path}/_SUCCESS")
+            if filesystem.exists(marker):
+                self._finished.add(version)
+        return version in self._finished
+
+
+class KeyedTable(Table):
+    """A table in which an appended row replaces the earlier row with its ``key``. Only changes are written."""
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]) -> None:
+        super().__init__(spark, path)
+        self.key = list(key)
+
+    def read(self) -> DataFrame:
+        versions = self._current_versions()
+        rows = self._scan(versions[:1]).drop("_version", "replaced")
+        if len(versions) == 1:
+            return rows
+        # The oldest version is by far the largest, and needs no shuffle while the changes are small.
+        changes = self._scan(versions[1:])
+        return null_safe_join(rows, changes, self.key, "left_anti").unionByName(self._last(changes, len(versions) - 1))
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The current rows that equal a row of ``wanted``, which has some or all of the key's columns."""
+        return self._last(super().lookup(wanted), len(self._current_versions()))
+
+    def append(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
+        """Insert or replace ``rows``, which have distinct keys, and return them as stored."""
+        if len(self._current_versions()) > COMPACT_AFTER:
+            self.replace(self.read().repartitionByRange(*self.key).sortWithinPartitions(*self.key))
+        return super().append(rows, batch).drop("_version")
+
+    def merge(
+        self, rows: DataFrame, newest: Sequence[str], batch: int | None = None, capture: Sequence[str] = ()
+    ) -> DataFrame:
+        """Insert new keys, and replace a stored row by one that is greater in the ``newest`` columns.
+
+        Late and repeated rows change nothing. Returns the rows that did, each with a struct ``replaced``: the
+        ``newest`` and ``capture`` columns of the row that it replaced, or null for a new key.
+        """
+        return self.append(self.newer_rows(rows, newest, capture), batch)
+
+    def newer_rows(self, rows: DataFrame, newest: Sequence[str], capture: Sequence[str] = ()) -> DataFrame:
+        """What ``merge`` would write."""
+        stored = self.lookup(rows.select(*self.key)) if self.exists() else rows.limit(0)
+        stored = stored.select(*self.key, F.struct(*newest, *capture).alias("replaced"))
+        is_newer = F.struct(*newest) > F.struct(*[f"replaced.{name}" for name in newest])
+        matched = null_safe_join(latest_per_key(rows, self.key, newest), stored, self.key, "left")
+        return matched.where(F.col("replaced").isNull() | is_newer)
+
+    def increment(self, deltas: DataFrame, batch: int | None = None, **derived: Column) -> DataFrame:
+        """Add the other columns of ``deltas`` to the totals under their key, and recompute ``derived`` columns."""
+        sums = [F.sum(name).cast(kind).alias(name) for name, kind in deltas.dtypes if name not in self.key]
+        totals = deltas.groupBy(*self.key).agg(*sums)
+        if self.exists():
+            added = materialize(totals)
+            stored = self.lookup(added.select(*self.key)).select(added.columns)
+            totals = added.union(stored).groupBy(*self.key).agg(*sums)
+        return self.append(totals.withColumns(derived), batch)
+
+    def _write(self, rows: DataFrame, version: _Version, partition_by: str | None = None) -> DataFrame:
+        number = F.lit(version.number).cast("bigint").alias("_version", metadata={"key": self.key})
+        return super()._write(rows.select("*", number), version, partition_by).drop("_version")
+
+    def _last(self, rows: DataFrame, version_count: int) -> DataFrame:
+        last = latest_per_key(rows, self.key, ["_version"]) if version_count > 1 else rows
+        return last.drop("_version", "replaced")
 
 
 class Output:
@@ -167,9 +193,20 @@ class Output:
     def __init__(self, spark: SparkSession, path: str | None = None) -> None:
         self.spark, self.path = spark, path or fresh_dir(spark, "output")
 
-    def table(self, name: str, key: Sequence[str] = ()) -> Table:
+    def table(self, name: str) -> Table:
         """The table of that name in this folder."""
-        return Table(self.spark, f"{self.path}/{name}", key)
+        return Table(self.spark, f"{self.path}/{name}")
+
+    def keyed_table(self, name: str, key: Sequence[str]) -> KeyedTable:
+        """The keyed table of that name in this folder."""
+        return KeyedTable(self.spark, f"{self.path}/{name}", key)
+
+    def read(self, name: str) -> DataFrame:
+        """The current rows of a table of either kind."""
+        rows = self.table(name).read()
+        if "_version" in rows.columns:
+            return self.keyed_table(name, rows.schema["_version"].metadata["key"]).read()
+        return rows
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table by ``rows``, and return them as stored."""
@@ -178,4 +215,4 @@ class Output:
     def write_with_quarantine(self, name: str, rows: DataFrame, accepted: Column) -> DataFrame:
         """Replace a table by two partitions, ``status=accepted`` and ``status=quarantined``, in one pass."""
         status = F.when(accepted, "accepted").otherwise("quarantined")
-        return self.table(name).replace(rows.withColumn("status", status), partition_by=["status"])
+        return self.table(name).replace(rows.withColumn("status", status), partition_by="status")

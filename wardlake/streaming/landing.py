@@ -14,7 +14,8 @@ from wardlake.operators.uploads import with_digest
 from wardlake.schemas import ENCOUNTER_TYPES, LISTING_KEY, OBJECT_KEY, UPLOAD_ORDER
 from wardlake.sources.lines import content_blocks, read_blocks
 from wardlake.sources.objects import digest_objects
-from wardlake.sources.origins import Origin, temporary_spool
+from wardlake.sources.origins import Origin
+from wardlake.sources.spool import temporary_spool
 from wardlake.sources.store import ObjectStore
 from wardlake.sources.tables import Output
 from wardlake.streaming.job import StreamJob
@@ -31,8 +32,8 @@ class ArchiveIngest(StreamJob):
     def __init__(self, output: Output, origin: Origin, store: ObjectStore | str) -> None:
         super().__init__(output)
         self.origin, self.store = origin, ObjectStore.at(store)
-        self.outcomes = output.table("ingest_outcomes", key=["source_id"])
-        self.writers = output.table("object_writers", key=OBJECT_KEY)
+        self.outcomes = output.keyed_table("ingest_outcomes", key=["source_id"])
+        self.writers = output.keyed_table("object_writers", key=OBJECT_KEY)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         if self.writers.written_by(batch) is not None:
@@ -59,8 +60,8 @@ class ObjectUpserts(StreamJob):
 
     def __init__(self, output: Output, existing: DataFrame) -> None:
         super().__init__(output)
-        self.objects = output.table("objects", key=OBJECT_KEY)
-        self.counts = output.table("upload_counts", key=OBJECT_KEY)
+        self.objects = output.keyed_table("objects", key=OBJECT_KEY)
+        self.counts = output.keyed_table("upload_counts", key=OBJECT_KEY)
         if not self.objects.exists():
             unowned = ("bigint(NULL) AS source_id", "int(NULL) AS entry_index")
             self.objects.replace(with_digest(existing.selectExpr(*OBJECT_KEY, *unowned, "content")))
@@ -93,8 +94,8 @@ class ContainerTotals(StreamJob):
     def __init__(self, output: Output, max_lateness: str | None = None) -> None:
         super().__init__(output)
         self.max_lateness = max_lateness
-        self.listings = output.table("listing_totals", key=LISTING_KEY)
-        self.containers = output.table("container_totals", key=["container"])
+        self.listings = output.keyed_table("listing_totals", key=LISTING_KEY)
+        self.containers = output.keyed_table("container_totals", key=["container"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         objects = stream.select(*LISTING_KEY, "object_key", "size_bytes")

@@ -26,7 +26,7 @@ class CurrentRisks(StreamJob):
     def __init__(self, output: Output, model: PipelineModel) -> None:
         super().__init__(output)
         self.model = model
-        self.risks = output.table("current_risks", key=["encounter_id"])
+        self.risks = output.keyed_table("current_risks", key=["encounter_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         versions = score(self.model, stream, ["encounter_id", "updated_at"]).groupBy("encounter_id")
@@ -45,8 +45,8 @@ class MonthlyReadmissions(StreamJob):
 
     def __init__(self, output: Output) -> None:
         super().__init__(output)
-        self.stays = output.table("counted_stays", key=["encounter_id"])
-        self.months = output.table("monthly_readmissions", key=["hospital_id", "discharge_month"])
+        self.stays = output.keyed_table("counted_stays", key=["encounter_id"])
+        self.months = output.keyed_table("monthly_readmissions", key=["hospital_id", "discharge_month"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         month = f"{month_of('discharged_at')} AS discharge_month"
@@ -76,9 +76,9 @@ class PredictionOutcomes(StreamJob):
 
     def __init__(self, output: Output) -> None:
         super().__init__(output)
-        self.labels = output.table("stay_labels", key=["encounter_id"])
+        self.labels = output.keyed_table("stay_labels", key=["encounter_id"])
         self.predictions = output.table("seen_predictions")
-        self.weeks = output.table("weekly_outcomes", key=["model_version", "week_start"])
+        self.weeks = output.keyed_table("weekly_outcomes", key=["model_version", "week_start"])
 
     def prepare(self, log: DataFrame, encounters: DataFrame) -> DataFrame:
         predictions = log.where(IS_VALID_SCORE).dropDuplicates(["prediction_id"])
