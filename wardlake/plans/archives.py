@@ -10,47 +10,75 @@ from wardlake.sources.origins import served_bodies
 
 
 def resolve_redirects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Follow every URL to its end, to find moved datasets, dead links and loops."""
+    """Follow every URL to its end, to find moved datasets, dead links and loops.
+
+    Each recorded URL gets a row. A chain of more than 30 redirects is given up, as an HTTP client would.
+    """
     return redirects.resolve_redirects(read_table(spark, tables_dir, "origin_responses"))
 
 
 def list_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """List each archive's entries in order, with the key that each file would be stored under."""
+    """List each archive's entries in order, with the key that each file would be stored under.
+
+    Only the archive's directory is read, so damaged and unsafe entries are listed like any other. Directories are
+    marked and have no key. An unreadable body has no rows.
+    """
     entries = archives.list_entries(_served(spark, tables_dir)).withColumn("is_directory", is_directory("name"))
     keyed = uploads.with_object_key(entries)
     return keyed.withColumn("object_key", F.when(~F.col("is_directory"), F.col("object_key")))
 
 
 def count_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Count each readable archive's entries, and the files among them."""
+    """Count each readable archive's entries, and the files among them.
+
+    Directories and repeated names count as entries, so there can be more of them than objects written. An empty
+    archive has zeros.
+    """
     return archives.count_entries(_served(spark, tables_dir))
 
 
 def drop_directories(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """List the entries of each archive that are files."""
+    """List the entries of each archive that are files.
+
+    Only a trailing slash makes an entry a directory.
+    """
     return archives.drop_directories(archives.list_entries(_served(spark, tables_dir)))
 
 
 def extract_members(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Inflate each archive up to its first bad member, and give each member's size and digest, or error."""
+    """Inflate each archive up to its first bad member, and give each member's size and digest, or error.
+
+    This is what an ingest would take from each archive. Failures are rows: ``bad_member`` ends an archive's rows,
+    and an unreadable body has a single ``bad_archive``.
+    """
     members = uploads.with_digest(archives.extract_members(_served(spark, tables_dir)))
     return members.select("url", "entry_index", "name", "size_bytes", "md5", "error")
 
 
 def with_object_key(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Give the key, size and digest of every object that each archive unpacks to."""
+    """Give the key, size and digest of every object that each archive unpacks to.
+
+    The key is ``raw-data/`` followed by the member's whole name, so an archive's folders are kept.
+    """
     members = archives.extract_members(_served(spark, tables_dir)).where("error IS NULL")
     objects = uploads.with_digest(uploads.with_object_key(members))
     return objects.select("url", "entry_index", "object_key", "size_bytes", "md5")
 
 
 def audit_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Count each archive's encrypted, corrupt, unsafely named and shadowed files."""
+    """Count each archive's encrypted, corrupt, unsafely named and shadowed files.
+
+    An ingest stops at an archive's first flaw; this tests every file, so the sender can mend them all at once.
+    ``declared_bytes`` against ``body_bytes`` shows how far an archive inflates.
+    """
     return archives.audit_archives(_served(spark, tables_dir))
 
 
 def expand_nested_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Show the files of archives within archives, which an ingest stores unopened."""
+    """Show the files of archives within archives, which an ingest stores unopened.
+
+    Each file at any depth gets a row, with the path of entry positions that leads to it.
+    """
     return archives.expand_nested_archives(_served(spark, tables_dir))
 
 

@@ -1,4 +1,8 @@
-"""Reports that explore the stays in ``encounters`` and their readmission rates."""
+"""Reports that explore the stays in ``encounters`` and their readmission rates.
+
+Only the latest version of a stay counts. Its label is 1 for a return within 30 days, 0 for a later one or none,
+and null while that isn't known.
+"""
 
 from datetime import date
 
@@ -10,60 +14,100 @@ from wardlake.sources.inputs import read_table
 
 
 def profile_text_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Profile each text column: missing and distinct values, the commonest value, the greatest length."""
+    """Profile each text column: missing and distinct values, the commonest value, the greatest length.
+
+    Values are trimmed and lower-cased first, and an empty one or a question mark is missing.
+    """
     return profiles.profile_text_columns(read_table(spark, tables_dir, "encounters"))
 
 
 def summarize_count_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Summarize length of stay, procedures, medications and earlier visits, by outcome."""
+    """Summarize length of stay, procedures, medications and earlier visits, by outcome.
+
+    Each count column gets a row per label, the unknown one included. The quartiles are exact.
+    """
     return profiles.summarize_count_columns(read_table(spark, tables_dir, "encounters"))
 
 
 def correlate_count_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Correlate the count columns with each other and with the label."""
+    """Correlate the count columns with each other and with the label.
+
+    This shows which inputs say the same, and which say anything. Each pair uses all stays that have both values.
+    """
     return profiles.correlate_count_columns(read_table(spark, tables_dir, "encounters"))
 
 
 def distinct_patients_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimate how many different people each hospital and the whole network admitted, by year and in all."""
+    """Estimate how many different people each hospital and the whole network admitted, by year and in all.
+
+    A null hospital or year stands for all of them, and a person counts once in such a total. ``stays`` is exact,
+    and ``patients`` is usually within one or two percent.
+    """
     return profiles.estimate_distinct_patients(read_table(spark, tables_dir, "encounters"))
 
 
 def input_drift(spark: SparkSession, tables_dir: str, cutoff: date = CUTOFF) -> DataFrame:
-    """Measure how far each month's stays have moved from those admitted before ``cutoff``."""
+    """Measure how far each month's stays have moved from those admitted before ``cutoff``.
+
+    It warns of a stale model before any outcome is known. Each later admission month gets a population stability
+    index per column, which is 0 if nothing has moved.
+    """
     return profiles.input_drift(read_table(spark, tables_dir, "encounters"), cutoff)
 
 
 def readmission_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Give the readmission rate for each value of each drug, test, payer, specialty and admission code."""
+    """Give the readmission rate for each value of each drug, test, payer, specialty and admission code.
+
+    Only labelled stays count, and null is a value. ``lift`` compares a rate with that of all those stays.
+    """
     return readmissions.by_category(read_table(spark, tables_dir, "encounters"))
 
 
 def readmission_by_demographics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Give stays, people and readmission rates by race, gender and age, with all subtotals."""
+    """Give stays, people and readmission rates by race, gender and age, with all subtotals.
+
+    Only labelled stays count. ``grouped_by`` names a row's columns, which tells an unknown value from a subtotal.
+    """
     return readmissions.by_demographics(read_table(spark, tables_dir, "encounters"))
 
 
 def readmission_by_diagnosis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Give the readmission rate for each diagnosis, and for each two diagnoses that share a stay."""
+    """Give the readmission rate for each diagnosis, and for each two diagnoses that share a stay.
+
+    Codes are cut at their dot, and it doesn't matter which of a stay's three columns holds one. A single diagnosis
+    has a null ``second_diagnosis``.
+    """
     return readmissions.by_diagnosis(read_table(spark, tables_dir, "encounters"))
 
 
 def readmission_by_hospital(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Compare each hospital's readmissions with the number expected from its mix of stays."""
+    """Compare each hospital's readmissions with the number expected from its mix of stays.
+
+    Raw rates would blame hospitals for having sicker patients. A ``ratio`` above 1 means more returns than the
+    network has after alike stays.
+    """
     return readmissions.by_hospital(read_table(spark, tables_dir, "encounters"))
 
 
 def frequent_drug_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Find the drugs that are often given together, and their readmission rates."""
+    """Find the drugs that are often given together, and their readmission rates.
+
+    A set gets a row if at least one in a thousand stays takes all of it, with or without other drugs.
+    """
     return readmissions.frequent_drug_sets(read_table(spark, tables_dir, "encounters"))
 
 
 def a1c_testing_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Compare readmissions after stays with and without an HbA1c test, among stays that are otherwise alike."""
+    """Compare readmissions after stays with and without an HbA1c test, among stays that are otherwise alike.
+
+    Each diagnosis group gets an odds ratio with its 95% interval. Below 1, tested patients come back less often.
+    """
     return readmissions.a1c_testing_effect(read_table(spark, tables_dir, "encounters"))
 
 
 def time_to_readmission(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Show how soon after discharge each diagnosis group comes back, which says when to follow up."""
+    """Show how soon after discharge each diagnosis group comes back, which says when to follow up.
+
+    The curves cover 90 days, and come from the admissions on record instead of the reported labels.
+    """
     return follow_up.time_to_readmission(read_table(spark, tables_dir, "encounters"))

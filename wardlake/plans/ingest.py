@@ -12,7 +12,11 @@ from wardlake.workspace import fresh_dir, qualified, scratch_scope
 
 
 def validate_requests(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Check the requests before any download; write the sound ones as a manifest and set the rest aside."""
+    """Check the requests before any download; write the sound ones as a manifest and set the rest aside.
+
+    This catches typing errors and needless reruns while they are still cheap. Each request gets a ``verdict``. The
+    table ``manifest`` holds those that are ``ok`` as accepted, and all others as quarantined.
+    """
     containers = read_table(spark, tables_dir, "store_containers")
     judged = fetch.validate_requests(_manifest(spark, tables_dir), containers)
     judged = Output(spark, output_dir).write_with_quarantine("manifest", judged, F.col("verdict") == "ok")
@@ -20,19 +24,30 @@ def validate_requests(spark: SparkSession, tables_dir: str, output_dir: str | No
 
 
 def fetch_archives(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Download every requested URL, keep the bodies, and give each request's status or error."""
+    """Download every requested URL, keep the bodies, and give each request's status or error.
+
+    Redirects are followed, and only a final status of 200 is a success. A URL is downloaded once, however many
+    requests name it. The table ``fetches`` says where under ``downloads/`` each request's body lies.
+    """
     fetched = _fetch(spark, tables_dir, output_dir)
     return fetched.select("source_id", "container", "status_code", "error", "size_bytes", "md5")
 
 
 def filter_fetched(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Download every requested URL, and give the requests that have an archive to go on with."""
+    """Download every requested URL, and give the requests that have an archive to go on with.
+
+    These are the requests that ended in status 200, each with the size and digest of its body.
+    """
     fetched = fetch.filter_fetched(_fetch(spark, tables_dir, output_dir))
     return fetched.select("source_id", "url", "container", "size_bytes", "md5")
 
 
 def retry_manifest(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write a manifest of the downloads that are worth another try: no answer, or a busy or failing server."""
+    """Write a manifest of the downloads that are worth another try: no answer, or a busy or failing server.
+
+    It has one request per URL and container, and is kept as the table ``retries``. Failures that a second try can't
+    cure, such as a 404 or a malformed URL, are left out.
+    """
     manifest, origin = _manifest(spark, tables_dir), recorded_origin(spark, tables_dir)
     with scratch_scope(spark):
         outcomes = fetch.with_answers(manifest, origin.answers(fetch.requested_urls(manifest)))
@@ -40,7 +55,11 @@ def retry_manifest(spark: SparkSession, tables_dir: str, output_dir: str | None
 
 
 def ingest_archives(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Unpack every requested archive into the store, and say for each request whether and why it failed."""
+    """Unpack every requested archive into the store, and say for each request whether and why it failed.
+
+    Members land unchanged under ``raw-data/``, and the request with the highest ``source_id`` wins a key. The
+    outcomes are also kept as the table ``ingest_outcomes``.
+    """
     store = snapshot_store(spark, tables_dir, empty_containers=True)
     with scratch_scope(spark):
         result = ingest.ingest_archives(_manifest(spark, tables_dir), recorded_origin(spark, tables_dir), store)
@@ -49,7 +68,12 @@ def ingest_archives(spark: SparkSession, tables_dir: str, output_dir: str | None
 
 
 def ingest_and_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Ingest all requests, then list and total each container whose requests all succeeded."""
+    """Ingest all requests, then list and total each container whose requests all succeeded.
+
+    This is the main job. A container with a failed request may be incomplete, so it gets no row. The totals cover
+    all that a container then holds, older objects included. The tables ``ingest_outcomes`` and ``inventory`` have
+    each request's outcome and each reported object's size.
+    """
     store = snapshot_store(spark, tables_dir, empty_containers=True)
     manifest, origin = _manifest(spark, tables_dir), recorded_origin(spark, tables_dir)
     with scratch_scope(spark):
@@ -57,7 +81,10 @@ def ingest_and_report(spark: SparkSession, tables_dir: str, output_dir: str | No
 
 
 def resume_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Recovery drill: stop an ingest after half of its requests, restart it, and read the whole store back."""
+    """Recovery drill: stop an ingest after half of its requests, restart it, and read the whole store back.
+
+    Each object gets a row with its size and digest. The rows are those of a run that never stopped.
+    """
     store, journal_dir = snapshot_store(spark, tables_dir), fresh_dir(spark, "journal")
     manifest, origin = _manifest(spark, tables_dir), recorded_origin(spark, tables_dir)
     halfway = manifest.agg(F.percentile_approx("source_id", 0.5)).first()[0]
@@ -68,7 +95,12 @@ def resume_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unpack_stored_archives(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Unpack the archives that lie in each container's incoming folder, and describe the objects written."""
+    """Unpack the archives that lie in each container's incoming folder, and describe the objects written.
+
+    This serves senders who drop their files into the store instead of publishing a URL. Each key written gets a row
+    with the archive that won it, and whether it ``replaced`` an object. Archives that fail are named in the table
+    ``failed_archives``.
+    """
     store = snapshot_store(spark, tables_dir)
     outcomes, receipts = ingest.unpack_stored_archives(spark, store)
     Output(spark, output_dir).write("failed_archives", outcomes.where("NOT success"))
@@ -78,17 +110,28 @@ def unpack_stored_archives(spark: SparkSession, tables_dir: str, output_dir: str
 
 
 def plan_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Dry run: say which objects an ingest would create, change or leave the same."""
+    """Dry run: say which objects an ingest would create, change or leave the same.
+
+    Each key that would be written gets a row with the winning request and the old and new size. Contents are
+    compared by digest, so a change at equal length is noticed. No store is touched.
+    """
     return dry_run.planned_changes(_plan(spark, tables_dir), read_table(spark, tables_dir, "stored_objects"))
 
 
 def overwritten_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Dry run: find the keys that several requests write, and the data that overwriting would lose."""
+    """Dry run: find the keys that several requests write, and the data that overwriting would lose.
+
+    Overwriting raises no error, so two sources that share a container can destroy each other's files unnoticed.
+    ``lost_bytes`` adds up a key's distinct contents other than the one that lasts.
+    """
     return dry_run.overwritten_keys(_plan(spark, tables_dir))
 
 
 def origin_failure_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Dry run: show which hosts make requests fail, and why."""
+    """Dry run: show which hosts make requests fail, and why.
+
+    There is a row per host and outcome, successes included, with its ``share`` of the host's requests.
+    """
     return dry_run.outcomes_by_host(_plan(spark, tables_dir).outcomes())
 
 

@@ -7,44 +7,74 @@ from wardlake.sources.inputs import read_table
 
 
 def with_size(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Give every listed object its size in MiB."""
+    """Give every listed object its size in MiB.
+
+    Each object of each listing gets one row. Sizes have one decimal, and a tie goes to the even digit.
+    """
     return inventory.with_size(listings.listed_objects(read_table(spark, tables_dir, "store_listings")))
 
 
 def summarize_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Give every container's file count and total size."""
+    """Give every container's file count and total size.
+
+    Only a container's latest listing counts, and one that was never listed has zeros. Bytes are added up first and
+    rounded once.
+    """
     containers = read_table(spark, tables_dir, "store_containers")
     return inventory.summarize_objects(_latest(spark, tables_dir), containers)
 
 
 def check_dataset_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Say which containers hold both files of the dataset and are ready for analysis."""
+    """Say which containers hold both files of the dataset and are ready for analysis.
+
+    By its latest listing, each container is ``ready``, ``incomplete`` (a file is missing or empty) or ``absent``.
+    The keys must match exactly.
+    """
     containers = read_table(spark, tables_dir, "store_containers")
     return inventory.check_dataset_files(_latest(spark, tables_dir), containers)
 
 
 def folder_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Give the file count and size of every folder, at every depth."""
+    """Give the file count and size of every folder, at every depth.
+
+    This shows where a container's space goes, by its latest listing. A folder's totals include its subfolders;
+    ``direct_files`` doesn't.
+    """
     return inventory.folder_usage(_latest(spark, tables_dir))
 
 
 def largest_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Give each container's ten largest objects, and their share of its size."""
+    """Give each container's ten largest objects, and their share of its size.
+
+    They come from the latest listing, and equal sizes are ordered by key.
+    """
     return inventory.largest_objects(_latest(spark, tables_dir))
 
 
 def object_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimate the spread of object sizes under each top folder."""
+    """Estimate the spread of object sizes under each top folder.
+
+    This reveals folders of many tiny files. It covers the latest listings of all containers. Counts and maxima are
+    exact; a quantile is a size that occurs, well within a thousandth of the true rank.
+    """
     return inventory.object_size_quantiles(_latest(spark, tables_dir))
 
 
 def listing_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Show the objects that were added, removed or overwritten from one listing to the next."""
+    """Show the objects that were added, removed or overwritten from one listing to the next.
+
+    Each listing is compared with the same container's previous one. An overwritten object is ``resized``, or
+    ``rewritten`` if only its time of modification tells.
+    """
     return listings.listing_changes(read_table(spark, tables_dir, "store_listings"))
 
 
 def container_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Track each container's file count and size from one listing to the next."""
+    """Track each container's file count and size from one listing to the next.
+
+    Each listing gets a row with its totals and, unless it is the container's first, their changes and the growth in
+    ``bytes_per_day``.
+    """
     return listings.container_growth(read_table(spark, tables_dir, "store_listings"))
 
 

@@ -1,4 +1,7 @@
-"""Jobs on ``prediction_log``, the scores that deployed models gave at discharge."""
+"""Jobs on ``prediction_log``, the scores that deployed models gave at discharge.
+
+Scores outside 0 to 1 are ignored. A version is judged by its last score for each stay whose outcome is known.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,37 +13,59 @@ FAIRNESS_COLUMNS = ("race", "gender", "age", "hospital_id")
 
 
 def compare_model_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Measure each model version's predictions against the outcomes."""
+    """Measure each model version's predictions against the outcomes.
+
+    ``auc`` and ``average_precision`` say how well a version ranks the stays, and ``brier`` and ``log_loss`` how
+    close its scores are to what happened.
+    """
     measured = evaluation.quality(_judged(spark, tables_dir), ["model_version"])
     return measured.select("model_version", "stays", "readmissions", "auc", "average_precision", "brier", "log_loss")
 
 
 def threshold_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """For every alert threshold, count the stays that a model flags and the readmissions that it catches."""
+    """For every alert threshold, count the stays that a model flags and the readmissions that it catches.
+
+    This helps to choose a threshold that a care team can keep up with. Each version gets a row for each whole
+    percent from 0 to 100.
+    """
     return evaluation.threshold_metrics(_judged(spark, tables_dir))
 
 
 def score_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Compare predicted and observed readmission rates in each tenth of a model's scores."""
+    """Compare predicted and observed readmission rates in each tenth of a model's scores.
+
+    A model may rank well and still overstate the risk. Decile 1 has the highest scores.
+    """
     return evaluation.calibration(_judged(spark, tables_dir))
 
 
 def model_quality_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Check whether each model version works equally well across races, genders, ages and hospitals."""
+    """Check whether each model version works equally well across races, genders, ages and hospitals.
+
+    A good overall figure can hide a group that is served badly. Each version gets a row per column and value, null
+    included.
+    """
     judged = _judged(spark, tables_dir, **{name: category(name) for name in FAIRNESS_COLUMNS})
     measured = evaluation.quality_by_group(judged, FAIRNESS_COLUMNS)
     return measured.select("model_version", "column_name", "category", "stays", "mean_score", "observed_rate", "auc")
 
 
 def model_quality_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Track each model version's AUC by month of discharge, with a standard error to tell decay from chance."""
+    """Track each model version's AUC by month of discharge, with a standard error to tell decay from chance.
+
+    A change of less than about two standard errors is no evidence of anything.
+    """
     group = ["model_version", "discharge_month"]
     measured = evaluation.quality(_judged(spark, tables_dir, discharge_month=month_of("discharged_at")), group)
     return measured.select(*group, "stays", "mean_score", "observed_rate", "auc", "auc_stderr")
 
 
 def high_risk_worklist(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Give each hospital its ten highest-risk discharged people of each month, for follow-up care."""
+    """Give each hospital its ten highest-risk discharged people of each month, for follow-up care.
+
+    A stay's latest score counts, whichever version gave it. People who died are left out, and nobody is on a list
+    twice. Labels aren't used.
+    """
     log = read_table(spark, tables_dir, "prediction_log")
     return predictions.high_risk_worklist(log, read_table(spark, tables_dir, "encounters"))
 

@@ -14,7 +14,11 @@ from wardlake.sources.tables import Output
 
 
 def validate_encounters(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Check every current stay, quarantine those with problems, and count the stays with each problem."""
+    """Check every current stay, quarantine those with problems, and count the stays with each problem.
+
+    The rules are in ``wardlake.operators.stays.PROBLEMS``, and a stay lists all that it breaks. The whole stays go
+    to the table ``validated_stays``, and the counts to ``stay_problems``.
+    """
     output = Output(spark, output_dir)
     checked = stays.validate_stays(read_table(spark, tables_dir, "encounters"))
     checked = output.write_with_quarantine("validated_stays", checked, F.col("valid"))
@@ -23,7 +27,11 @@ def validate_encounters(spark: SparkSession, tables_dir: str, output_dir: str |
 
 
 def clean_encounters(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the clean stay table: one row per stay, uniform text, real nulls and the 30-day label."""
+    """Write the clean stay table: one row per stay, uniform text, real nulls and the 30-day label.
+
+    No stay is dropped and nothing is guessed: an impossible count or discharge time becomes null. The table is
+    called ``clean_stays``.
+    """
     current = stays.current_stays(read_table(spark, tables_dir, "encounters"), *ENCOUNTER_TYPES)
     return Output(spark, output_dir).write("clean_stays", stays.clean_stays(current))
 
@@ -31,7 +39,12 @@ def clean_encounters(spark: SparkSession, tables_dir: str, output_dir: str | Non
 def merge_encounter_updates(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, cutoff: date = CUTOFF
 ) -> DataFrame:
-    """Store the stays as they were known before ``cutoff``, merge in all later versions, and show the effect."""
+    """Store the stays as they were known before ``cutoff``, merge in all later versions, and show the effect.
+
+    A later version replaces a stay whole, and late or repeated rows change nothing, so a merge can be run again.
+    Each stay of the table ``merged_stays`` gets a row that says whether it was ``kept``, ``inserted`` or
+    ``updated``.
+    """
     encounters = read_table(spark, tables_dir, "encounters")
     is_early = F.expr(is_before("updated_at", cutoff))
     table = Output(spark, output_dir).keyed_table("merged_stays", key=["encounter_id"])
@@ -46,32 +59,53 @@ def merge_encounter_updates(
 
 
 def decode_encounter_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replace each stay's admission and discharge codes by their descriptions in ``mapping_lines``."""
+    """Replace each stay's admission and discharge codes by their descriptions in ``mapping_lines``.
+
+    ``unknown_codes`` counts a stay's codes that the list doesn't define, which shows when the list is out of date.
+    """
     codes = code_lists.parse_code_lists(read_table(spark, tables_dir, "mapping_lines"))
     return code_lists.decode_stays(read_table(spark, tables_dir, "encounters"), codes)
 
 
 def audit_readmission_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Check each stay's reported label against the same person's next admission."""
+    """Check each stay's reported label against the same person's next admission.
+
+    A hospital may not hear of a return to another one, so labels and admissions can disagree. Each stay with a
+    patient and with consistent times gets a row.
+    """
     return follow_up.audit_labels(read_table(spark, tables_dir, "encounters"))
 
 
 def label_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Measure how long each hospital takes to report outcomes, and how often it reverses them."""
+    """Measure how long each hospital takes to report outcomes, and how often it reverses them.
+
+    Each hospital gets a row. Stays younger than its usual delay are mostly unlabelled, and would bias a model's
+    test.
+    """
     return follow_up.label_delays(read_table(spark, tables_dir, "encounters"))
 
 
 def care_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Join each person's overlapping stays and same-day transfers into episodes of care."""
+    """Join each person's overlapping stays and same-day transfers into episodes of care.
+
+    Each episode gets a row with its first stay, its span, and its numbers of stays and hospitals.
+    """
     return follow_up.care_episodes(read_table(spark, tables_dir, "encounters"))
 
 
 def encounter_features(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write each stay's features from its demographics, diagnoses and medications."""
+    """Write each stay's features from its demographics, diagnoses and medications.
+
+    Each current stay gets a row with its label, kept as the table ``stay_features``.
+    """
     built = features.stay_features(read_table(spark, tables_dir, "encounters"))
     return Output(spark, output_dir).write("stay_features", built)
 
 
 def patient_history_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Give each stay features of the person's earlier stays, using nothing that ended after its admission."""
+    """Give each stay features of the person's earlier stays, using nothing that ended after its admission.
+
+    So a model that is trained on them sees only what would have been known at the time. They count earlier stays
+    and hospitals, the days since the last discharge, and the stays and bed days of the past year.
+    """
     return features.history_features(read_table(spark, tables_dir, "encounters"))

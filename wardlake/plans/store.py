@@ -11,13 +11,21 @@ from wardlake.workspace import materialize
 
 
 def write_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the pending uploads to the store under their exact keys, with a receipt per key."""
+    """Write the pending uploads to the store under their exact keys, with a receipt per key.
+
+    Of several uploads to one key, the last of the latest run is written. A receipt's size and digest are read back
+    from the store; an invalid container or an unsafe key gets an ``error`` instead.
+    """
     pending = read_table(spark, tables_dir, "pending_uploads")
     return objects.write_objects(pending, snapshot_store(spark, tables_dir))
 
 
 def upsert_objects(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the pending uploads into the table of objects, and write the merged table with its contents."""
+    """Merge the pending uploads into the table of objects, and write the merged table with its contents.
+
+    This is the table form of overwriting: the last upload to a key wins, and no key is removed. Each key's row says
+    whether it was ``kept``, ``inserted`` or ``replaced``. The table is called ``objects``.
+    """
     merged = uploads.upsert_objects(
         read_table(spark, tables_dir, "pending_uploads"), read_table(spark, tables_dir, "stored_objects")
     )
@@ -26,18 +34,28 @@ def upsert_objects(spark: SparkSession, tables_dir: str, output_dir: str | None
 
 
 def list_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """List the name and size of every object from the store itself, without reading contents."""
+    """List the name and size of every object from the store itself, without reading contents.
+
+    Empty objects, dotfiles and all other odd names are listed under their exact keys.
+    """
     store = snapshot_store(spark, tables_dir, empty_containers=True)
     return objects.list_objects(objects.list_containers(spark, store), store)
 
 
 def report_store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """List the store: every object with its size, and each container's file count and total size."""
+    """List the store: every object with its size, and each container's file count and total size.
+
+    A container's total is the row with a null ``object_key``, and an empty container has only that row. A container
+    that can't be listed fails the job, so that it is never mistaken for an empty one.
+    """
     store = snapshot_store(spark, tables_dir, empty_containers=True)
     containers = materialize(objects.list_containers(spark, store))
     return inventory.store_report(objects.list_objects(containers, store), containers)
 
 
 def redundant_storage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Find contents that reruns and mirrors have stored several times, and the bytes that this wastes."""
+    """Find contents that reruns and mirrors have stored several times, and the bytes that this wastes.
+
+    Each non-empty content with at least two copies gets a row, which also names its first copy.
+    """
     return inventory.redundant_storage(read_table(spark, tables_dir, "stored_objects"))

@@ -22,32 +22,50 @@ from wardlake.workspace import fresh_dir, materialize, scratch_scope
 
 
 def stream_ingest_archives(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Ingest requests as they arrive, and describe every object that they wrote."""
+    """Ingest requests as they arrive, and describe every object that they wrote.
+
+    A late request never overwrites what a higher one wrote, so the store ends up as after a batch ingest.
+    """
     origin, store = recorded_origin(spark, tables_dir), snapshot_store(spark, tables_dir)
     job = ArchiveIngest(_fresh_output(spark, output_dir), origin, store)
     return replay(job, read_table(spark, tables_dir, "ingest_requests"))
 
 
 def stream_upsert_objects(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge uploads into the table of objects as they arrive."""
+    """Merge uploads into the table of objects as they arrive.
+
+    A late or repeated upload never undoes a newer write. Each key's row has its winning upload and its number of
+    distinct ``uploads``.
+    """
     job = ObjectUpserts(_fresh_output(spark, output_dir), read_table(spark, tables_dir, "stored_objects"))
     return replay(job, read_table(spark, tables_dir, "pending_uploads"))
 
 
 def stream_container_totals(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep each container's file count and size current while listing rows arrive."""
+    """Keep each container's file count and size current while listing rows arrive.
+
+    A listing may come in pieces, twice, or after a newer one. The totals are always those of the newest listing
+    seen.
+    """
     job = ContainerTotals(_fresh_output(spark, output_dir))
     return replay(job, read_table(spark, tables_dir, "store_listings").drop("modified_at"))
 
 
 def stream_encounter_files(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load each encounter file once, as it arrives, and count its accepted and rejected lines."""
+    """Load each encounter file once, as it arrives, and count its accepted and rejected lines.
+
+    Accepted lines are appended as text, so that no value is lost before it is typed. Each file gets a row, even an
+    empty one.
+    """
     job = EncounterFileLoader(_fresh_output(spark, output_dir))
     return replay(job, read_table(spark, tables_dir, "stored_objects"))
 
 
 def stream_monthly_readmissions(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep each hospital's monthly readmission rate current while stays, corrections and labels arrive."""
+    """Keep each hospital's monthly readmission rate current while stays, corrections and labels arrive.
+
+    A stay counts once, in the hospital and month of discharge of its latest version.
+    """
     job = MonthlyReadmissions(_fresh_output(spark, output_dir))
     return replay(job, _versions(spark, tables_dir, "hospital_id", "discharged_at", "readmitted"))
 
@@ -55,7 +73,10 @@ def stream_monthly_readmissions(spark: SparkSession, tables_dir: str, output_dir
 def stream_score_encounters(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, cutoff: date = CUTOFF
 ) -> DataFrame:
-    """Train on what was known before ``cutoff``, then score stays with the saved model as they arrive."""
+    """Train on what was known before ``cutoff``, then score stays with the saved model as they arrive.
+
+    Each stay keeps the risk of its latest version, which is the risk that a batch would give it.
+    """
     output, recipe = _fresh_output(spark, output_dir), LogisticRecipe()
     registry = ModelRegistry(output)
     with scratch_scope(spark):
@@ -65,7 +86,11 @@ def stream_score_encounters(
 
 
 def stream_prediction_outcomes(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Match predictions with outcomes as either arrives, and track each model version's error by week."""
+    """Match predictions with outcomes as either arrives, and track each model version's error by week.
+
+    Every prediction with a valid score counts, and is ``resolved`` while its stay has a label. A corrected label
+    replaces the earlier one.
+    """
     job = PredictionOutcomes(_fresh_output(spark, output_dir))
     return replay(job, read_table(spark, tables_dir, "prediction_log"), _versions(spark, tables_dir, "readmitted"))
 
