@@ -106,4 +106,4 @@ def test_a_join_with_an_aggregate_can_split_its_hot_key(spark, as_on_large_data,
 
 def test_few_distinct_urls_are_still_spread_over_all_tasks(spark):
     urls = spark.range(2000).selectExpr("string(id DIV 2) AS url").distinct()
-    assert tasks_holding(spread(urls, "url")) == task_count(spark)
+    assert tasks_holding(spread(urls)) == task_count(spark)

@@ -32,9 +32,7 @@ def rank_inputs(model: PipelineModel, stays: DataFrame, inputs: Sequence[str], s
 
     Every stay is scored once as it is and once per input, all in one pass.
     """
-    trials = spread(with_donors(stays, inputs, seed), "encounter_id").withColumn(
-        "shuffled", F.explode(F.lit(["", *inputs]))
-    )
+    trials = spread(with_donors(stays, inputs, seed)).withColumn("shuffled", F.explode(F.lit(["", *inputs])))
     swapped = [f"IF(shuffled = '{name}', donor.{name}, {name}) AS {name}" for name in inputs]
     scores = score(model, trials.selectExpr("shuffled", "label", *swapped), ["shuffled", "label"], "score")
     aucs = dict(quality(scores, ["shuffled"]).select("shuffled", "auc").collect())

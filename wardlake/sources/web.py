@@ -49,7 +49,7 @@ class HttpOrigin:
                 yield None, None, None, None
 
         outputs = f"status_code int, {BODY_COLUMNS}"
-        return materialize(flat_map(spread(urls, "url"), get, ["url"], outputs, keep=["url"], threads=self.threads))
+        return materialize(flat_map(spread(urls), get, ["url"], outputs, keep=["url"], threads=self.threads))
 
 
 def _retrying_adapter(connections: int) -> BaseAdapter:

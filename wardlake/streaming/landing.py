@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from wardlake.functions import csv
 from wardlake.functions.names import DATA_FILE, is_landed_file
-from wardlake.functions.sizes import mebibytes
+from wardlake.functions.sizes import byte_length, mebibytes
 from wardlake.operators.encounter_files import LINE_KEY, split_records
 from wardlake.operators.ingest import plan_downloads
 from wardlake.operators.inventory import count_and_bytes
 from wardlake.operators.latest import latest_with_count
 from wardlake.operators.uploads import with_digest
 from wardlake.schemas import ENCOUNTER_TYPES, LISTING_KEY, OBJECT_KEY, UPLOAD_ORDER
-from wardlake.sources.lines import content_blocks, read_blocks
+from wardlake.sources.lines import cut_content_blocks, read_blocks
 from wardlake.sources.objects import digest_objects
 from wardlake.sources.origins import Origin
 from wardlake.sources.spool import temporary_spool
@@ -132,11 +132,12 @@ class EncounterFileLoader(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         landed = stream.where(is_landed_file("object_key", DATA_FILE))
-        return landed.select(*OBJECT_KEY, "size_bytes" if self.store else "content").dropDuplicates(list(OBJECT_KEY))
+        details = ["size_bytes"] if self.store else [byte_length("content").alias("size_bytes"), "content"]
+        return landed.select(*OBJECT_KEY, *details).dropDuplicates(list(OBJECT_KEY))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         stay = F.expr(f"IF(well_formed, {csv.typed('encounter_id', 'bigint')}, NULL)")
-        blocks = read_blocks(rows, self.store) if self.store else content_blocks(rows)
+        blocks = read_blocks(rows, self.store) if self.store else cut_content_blocks(rows)
         lines = split_records(blocks).withColumn("stay", stay)
         lines = materialize(lines.withColumn("line_text", F.expr("IF(stay IS NULL, line_text, NULL)")))
         self.accepted.append(lines.where("stay IS NOT NULL").select(*LINE_KEY, *ENCOUNTER_TYPES), batch)

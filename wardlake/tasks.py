@@ -7,7 +7,6 @@ from itertools import starmap
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
@@ -27,13 +26,12 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(partitions))
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Spread rows that are small but stand for much work, such as URLs and object keys, over all tasks.
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows that are small but stand for much work, such as URLs and object keys, evenly to all tasks.
 
-    Adaptive execution sizes partitions by their bytes, and would leave such rows to a few tasks. Partitioning
-    by the bare keys isn't enough: after a grouping or join on the same keys, Spark drops it as redundant.
+    Adaptive execution sizes partitions by their bytes, and would leave such rows to a few tasks.
     """
-    return rows.repartition(task_count(rows.sparkSession), F.xxhash64(*keys))
+    return rows.repartition(task_count(rows.sparkSession))
 
 
 def widen(scan: DataFrame) -> DataFrame:
