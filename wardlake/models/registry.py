@@ -1,7 +1,7 @@
 """Saved models, with a record of how each was trained and how well it did."""
 
 import json
-import uuid
+import re
 from collections.abc import Mapping
 from dataclasses import asdict
 
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wardlake.models.recipes import Recipe
 from wardlake.sources.tables import Output
+from wardlake.workspace import child_names
 
 
 class ModelRegistry:
@@ -22,7 +23,7 @@ class ModelRegistry:
 
     def save(self, model: PipelineModel, recipe: Recipe, metrics: Mapping[str, object] | None = None) -> str:
         """Save a model with its input preparation, record its settings and metrics, and return its id."""
-        model_id = uuid.uuid4().hex
+        model_id = self._next_id()
         model.save(self._path(model_id))
         record = self.output.spark.range(1, numPartitions=1).select(
             F.lit(model_id).alias("model_id"),
@@ -42,5 +43,11 @@ class ModelRegistry:
         """``model_id, saved_at, recipe`` of every saved model, with its ``settings`` and ``metrics`` as JSON."""
         return self._runs.read()
 
+    def _next_id(self) -> str:
+        """Models are numbered by their folders, so a save that stopped halfway doesn't block the next."""
+        names = child_names(self.output.spark, f"{self.output.path}/models")
+        numbers = [int(match[1]) for name in names if (match := re.fullmatch(r"model-(\d+)", name))]
+        return f"model-{max(numbers, default=0) + 1}"
+
     def _path(self, model_id: str) -> str:
         return f"{self.output.path}/models/{model_id}"

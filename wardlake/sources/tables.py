@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from wardlake.operators.joins import null_safe_join
 from wardlake.operators.latest import latest_per_key
-from wardlake.workspace import fresh_dir, hadoop_path, materialize
+from wardlake.workspace import child_names, fresh_dir, hadoop_path, materialize
 
 logger = logging.getLogger(__name__)
 
@@ -102,9 +102,7 @@ class Table:
         return _Version(number, kind, f"{self.path}/{number:012d}-{kind}-{uuid.uuid4().hex}")
 
     def _versions(self) -> list[_Version]:
-        filesystem, folder = hadoop_path(self.spark, self.path)
-        children = filesystem.listStatus(folder) if filesystem.exists(folder) else []
-        names = filter(None, (_VERSION_NAME.fullmatch(child.getPath().getName()) for child in children))
+        names = filter(None, map(_VERSION_NAME.fullmatch, child_names(self.spark, self.path)))
         return sorted(_Version(int(name[1]), name[2], f"{self.path}/{name[0]}") for name in names)
 
     def _current_versions(self) -> list[_Version]:

@@ -20,6 +20,13 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder of a few entries, such as the versions of a table. A missing folder has none."""
+    filesystem, location = hadoop_path(spark, folder)
+    children = filesystem.listStatus(location) if filesystem.exists(location) else []
+    return [child.getPath().getName() for child in children]
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """A location with its scheme, so that it means the same to Spark and to ``pyarrow.fs``."""
     filesystem, location = hadoop_path(spark, path)
