@@ -1,6 +1,7 @@
 """The deployed ingest and the command line. A stand-in transport answers, so no socket is opened."""
 
 import io
+import pickle
 from datetime import datetime
 from urllib.parse import urlparse
 
@@ -66,7 +67,7 @@ def test_a_connection_string_names_a_blob_account():
     connection_string = "DefaultEndpointsProtocol=https;AccountName=madeup;AccountKey=bWFkZSB1cA==;"
     store = store_from_environment({"AZURE_STORAGE_CONNECTION_STRING": connection_string})
     assert (store.filesystem.type_name, store.root) == ("abfs", "")
-    assert "bWFkZSB1cA" not in repr(store)
+    assert "bWFkZSB1cA" not in repr(store) and pickle.loads(pickle.dumps(store)) == store
     with pytest.raises(ValueError, match="AccountName"):
         store_from_environment({"AZURE_STORAGE_CONNECTION_STRING": "nonsense"})
 

@@ -6,19 +6,21 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.tables import assert_matches_sql, assert_rows
+from tests.support.tables import assert_matches_sql, assert_rows, write_tables
+from tests.support.zips import make_zip
 from tests.test_jobs_against_sql import STATEMENTS
-from wardlake.operators import running
+from wardlake.operators import joins, running
 from wardlake.operators.joins import join_aggregate, salted_join
 from wardlake.operators.latest import latest_per_key
 from wardlake.operators.running import highest, lowest, position, total, with_running
-from wardlake.plans import listings, modelling, monitoring, stays
+from wardlake.plans import ingest, listings, modelling, monitoring, stays
 from wardlake.tasks import spread, task_count
 
 
 @pytest.fixture
 def small_groups_are_hot(monkeypatch):
     monkeypatch.setattr(running, "MIN_HOT_ROWS", 0)
+    monkeypatch.setattr(joins, "MIN_SALTED_ROWS", 0)
 
 
 @pytest.fixture
@@ -60,14 +62,27 @@ def test_running_aggregates_cross_the_slices_of_a_hot_group(spark, small_groups_
     assert tasks_holding(result.where("g = 'hot'")) > 1
 
 
-def test_a_salted_join_spreads_a_hot_key_and_loses_nothing(spark, as_on_large_data):
+def test_a_salted_join_spreads_a_hot_key_and_loses_nothing(spark, small_groups_are_hot, as_on_large_data):
     left = spark.range(300).selectExpr("IF(id < 200, -1, id) AS k", "id AS target")
     right = spark.createDataFrame([(-1, "a"), (-1, "b"), (250, "c"), (999, "d")], "k bigint, member string")
-    joined = salted_join(left, right, "k", ["target"], min_hot_rows=10)
+    joined = salted_join(left, right, "k", ["target"])
     assert_rows(joined, map(tuple, left.join(right, "k").collect()))
     assert tasks_holding(joined.where("k = -1")) > 1
 
 
+def test_a_url_that_feeds_most_containers_reaches_them_all(spark, small_groups_are_hot, as_on_large_data, tmp_path):
+    tables_dir = write_tables(
+        tmp_path,
+        ingest_requests=[(number, "popular", f"c{number}") for number in range(60)] + [(99, "rare", "c0")],
+        origin_responses=[
+            ("popular", 200, None, make_zip(("a", b"1"), ("b", b"1"))),
+            ("rare", 200, None, make_zip(("b", b"22"), ("c", b"22"))),
+        ],
+    )
+    expected = [("c0", 3, 5, 0.0), *[(f"c{number}", 2, 2, 0.0) for number in range(1, 60)]]
+    assert_rows(ingest.ingest_and_report(spark, tables_dir), expected)
+
+
 @pytest.mark.parametrize(
     "job",
     [

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyarrow import fs
 
 from tests.support.awkward import ODD_NAMES, TOO_LONG_NAME
 from tests.support.sequential import described
@@ -15,6 +16,8 @@ from wardlake.sources.store import ObjectStore
 
 UPLOADS = "source_id bigint, entry_index int, container string, object_key string, content binary"
 
+LOCAL = fs.LocalFileSystem()
+
 SEGMENTS = ["", ".", "..", "a", "a", "é ", "%", "%00", "\0", ".%file-a", ".%upload-1", "x" * 255, "📋" * 130]
 KEYS = st.lists(st.sampled_from(SEGMENTS), min_size=1, max_size=3).map("/".join) | st.text("%./a é", max_size=12)
 
@@ -39,10 +42,11 @@ def listed(store, container, folder=""):
         yield from listed(store, container, key) if size is None else [(key, size)]
 
 
+@pytest.mark.parametrize("filesystem", [LOCAL, fs.SubTreeFileSystem("/", LOCAL)], ids=["local", "other"])
 @settings(deadline=None)
 @given(container=st.sampled_from(SEGMENTS[3:]), keys=st.lists(KEYS, unique=True, min_size=1, max_size=12))
-def test_any_keys_come_back_exactly_and_stay_in_their_container(tmp_path_factory, container, keys):
-    store = ObjectStore.at(str(tmp_path_factory.mktemp("store")))
+def test_any_keys_come_back_exactly_and_stay_in_their_container(tmp_path_factory, filesystem, container, keys):
+    store = ObjectStore(filesystem, str(tmp_path_factory.mktemp("store")))
     for content in (b"old", b""):
         for key in keys:
             store.put(container, key, [content, key.encode()])

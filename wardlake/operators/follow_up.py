@@ -127,6 +127,7 @@ def label_delays(encounters: DataFrame) -> DataFrame:
             F.expr("min(label) != max(label) AS reversed"),
         )
     )
+    # Spark keeps a count per distinct delay and not the stays, so a large hospital takes no more memory.
     by_delay = "WITHIN GROUP (ORDER BY datediff(labelled_on, discharged_on))"
     return stays.groupBy("hospital_id").agg(
         F.expr("count(*) AS stays"),

@@ -31,16 +31,14 @@ def join_aggregate(rows: DataFrame, aggregate: DataFrame, keys: Sequence[str], h
     return rows.join(aggregate.hint("rebalance"), list(keys), how)
 
 
-def salted_join(
-    left: DataFrame, right: DataFrame, key: str, spread_by: Sequence[str], min_hot_rows: int = MIN_SALTED_ROWS
-) -> DataFrame:
+def salted_join(left: DataFrame, right: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
     """An inner join that multiplies rows, with each hot key of ``left`` shared among several tasks.
 
     Spark splits a join by the size of its input, and so misses a key whose few input bytes make most of the
     output. Here the left rows of such a key get a salt from their ``spread_by`` columns, and its right rows are
     repeated for each salt.
     """
-    salts = pieces_per_key(left, [key], min_hot_rows)
+    salts = pieces_per_key(left, [key], MIN_SALTED_ROWS)
     if salts is None:
         return left.join(right, key)
     left = left.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))

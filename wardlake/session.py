@@ -11,6 +11,8 @@ STARTUP_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a call site for every column expression takes longer than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Keep all the code that one batch of a stream generates, so that the next batch needn't compile it again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 # These are for speed, and can be changed in a running session.

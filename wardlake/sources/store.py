@@ -25,7 +25,7 @@ READ_BYTES = 4 << 20
 # What a file system raises when it refuses a name or fails.
 STORE_FAILURES = (OSError, pa.ArrowInvalid)
 
-# Blob services show an upload only once it is closed; other file systems need a rename for that.
+# These have no cheap rename, so objects are uploaded straight to their keys.
 _BLOB_SERVICES = ("abfs", "gcs", "s3")
 
 _Result = TypeVar("_Result")
@@ -71,7 +71,11 @@ class ObjectStore:
             self._created.add(container)
 
     def put(self, container: str, key: str, chunks: Iterable[bytes]) -> None:
-        """Write an object, creating its container and replacing what its key held in a single step."""
+        """Write an object, creating its container and replacing what its key held.
+
+        On a file system, readers see either the old bytes or all new ones. A blob service may show the start of
+        an interrupted upload until it is repeated.
+        """
         self.create_container(container)
         segments = key.split("/")
         if self.filesystem.type_name in _BLOB_SERVICES:
