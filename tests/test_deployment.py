@@ -2,7 +2,7 @@
 
 import io
 import pickle
-from datetime import datetime
+from datetime import date, datetime
 from urllib.parse import urlparse
 
 import pytest
@@ -14,7 +14,7 @@ from tests.support.tables import assert_matches_sql, assert_rows, files_in, writ
 from tests.support.zips import make_zip
 from wardlake import cli
 from wardlake.deployment import ingest_from_environment, store_from_environment
-from wardlake.plans import ingest, streams_sql
+from wardlake.plans import ingest, modelling, streams_sql
 from wardlake.sources.inputs import read_manifest, read_table
 from wardlake.sources.web import HttpOrigin
 
@@ -143,3 +143,13 @@ def test_a_validated_manifest_is_read_without_the_requests_that_were_set_aside(s
     sound = ingest.validate_requests(spark, awkward_dir, output.path).where("verdict = 'ok'").select("source_id")
     assert_rows(read_manifest(spark, f"{output.path}/manifest").select("source_id"), map(tuple, sound.collect()))
     assert read_manifest(spark, f"{awkward_dir}/ingest_requests.parquet").count() > sound.count() > 0
+
+
+def test_the_risk_stream_waits_for_a_promoted_model_and_then_scores_every_stay(spark, planted_dir, output):
+    command = ["stream", "risks", "--tables", planted_dir, "--output", output.path]
+    with pytest.raises(LookupError, match="no model has been promoted"):
+        cli.main(command)
+    modelling.retrain_and_promote(spark, planted_dir, output.path, [date(2024, 10, 1)])
+    assert cli.main(command) == 0
+    stays = read_table(spark, planted_dir, "encounters").select("encounter_id").distinct()
+    assert output.read("current_risks").where("risk BETWEEN 0 AND 1").count() == stays.count()

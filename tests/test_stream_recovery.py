@@ -12,6 +12,7 @@ from wardlake.schemas import TABLE_SCHEMAS
 from wardlake.sources.inputs import follow_table
 from wardlake.sources.local import local_table
 from wardlake.sources.tables import Output, Table
+from wardlake.streaming.arrivals import first_arrivals
 from wardlake.streaming.job import StreamJob
 from wardlake.streaming.landing import ContainerTotals
 
@@ -82,3 +83,16 @@ def test_with_a_lateness_limit_only_rows_beyond_it_are_ignored(spark, output, tm
         rows.write.parquet(f"{tmp_path}/store_listings.parquet", mode="append")
         job.start(follow_table(spark, str(tmp_path), "store_listings")).awaitTermination()
     assert_rows(job.result(), [("c", 2, datetime(2024, 1, 20), 2, 10, 0.0)])
+
+
+def test_copies_of_a_row_are_combined_before_the_shuffle_and_passed_on_once(spark, tmp_path, capsys):
+    for number in range(3):
+        copies = spark.range(300, numPartitions=1).selectExpr(f"IF(id < 298, NULL, id + {number}) AS value")
+        copies.write.parquet(f"{tmp_path}/inbox", mode="append")
+    stream = spark.readStream.schema("value bigint").option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/inbox")
+    writer = first_arrivals(stream).writeStream.outputMode("update").format("memory").queryName("arrived")
+    query = writer.trigger(availableNow=True).start(checkpointLocation=f"{tmp_path}/checkpoint")
+    query.awaitTermination()
+    assert_rows(spark.table("arrived"), zip([None, 298, 299, 300, 301]))
+    query.explain()
+    assert "partial_min" in capsys.readouterr().out.partition("Exchange")[2]

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.functions.stays import LABEL, is_before, known_count, literals, month_of
+from wardlake.operators.joins import null_safe_join
 from wardlake.operators.stays import count_categories, current_stays
 from wardlake.schemas import CODE_COLUMNS, COUNT_COLUMNS, TEXT_COLUMNS
+from wardlake.workspace import materialize
 
 DRIFT_COLUMNS = ("age", "race", "gender", "payer_code", "medical_specialty", "a1c_result", "insulin", *CODE_COLUMNS)
 
@@ -113,9 +115,9 @@ def input_drift(encounters: DataFrame, baseline_before: date, columns: Sequence[
     """The population stability index of each column in each admission month, against the earlier baseline.
 
     Every value that occurs in the month or the baseline gets one extra stay in both. With these counts m and
-    b, and their totals M and B, the index is sum((m/M - b/B) * ln(m/b)). A value that the month lacks has
-    m = 1, so its terms depend on the baseline alone. They are summed once for all values, and each month
-    corrects the sums for the values that it has. Thus no month is ever paired with all baseline values.
+    b, and their totals M and B, the index is sum((m/M - b/B) * ln(m/b)). These sums are worked out once for
+    an empty month, where every m is 1, and each real month corrects them for the values that it has. Thus no
+    month is ever paired with all baseline values.
     """
     stays = current_stays(
         encounters,
@@ -123,23 +125,28 @@ def input_drift(encounters: DataFrame, baseline_before: date, columns: Sequence[
         dated="admitted_at IS NOT NULL",
         admission_month=f"IF({is_before('admitted_at', baseline_before)}, NULL, {month_of('admitted_at')})",
     )
-    counts = count_categories(stays.where("dated"), columns, per=["admission_month"])
-
-    def of_baseline(name: str, *group: str) -> str:
-        own = f"IF(admission_month IS NULL, {name}, 0)"
-        return f"sum({own}) OVER (PARTITION BY {', '.join(group)})"
-
-    smoothed = counts.selectExpr("*", "stays + 1 AS m", f"{of_baseline('stays', 'column_name', 'category')} + 1 AS b")
-    sums = smoothed.groupBy("admission_month", "column_name").agg(
-        F.expr("sum(stays) AS stays"),
-        F.expr("count(*) AS all_values"),
-        F.expr("count_if(b = 1) AS new_values"),
-        F.expr("sum(m * ln(m / b) + ln(b)) AS m_terms"),
-        F.expr("sum(b * ln(m)) AS b_terms"),
+    counts = materialize(count_categories(stays.where("dated"), columns, per=["admission_month"]))
+    baseline = counts.where("admission_month IS NULL").selectExpr("column_name", "category", "stays + 1 AS b")
+    months = counts.where("admission_month IS NOT NULL").selectExpr("*", "stays + 1 AS m")
+
+    of_empty_month = baseline.groupBy("column_name").agg(
+        F.expr("count(*) AS m_total"),
+        F.expr("sum(b) AS b_total"),
+        F.expr("sum(ln(1 / b)) AS m_terms"),
+        F.expr("sum(b * ln(1 / b)) AS b_terms"),
     )
-    baseline = {name: of_baseline(name, "column_name") for name in ("stays", "all_values", "m_terms", "b_terms")}
-    extra_stays = f"{baseline['all_values']} + new_values"
-    psi = f"""(m_terms - {baseline['m_terms']}) / (stays + {extra_stays})
-            - (b_terms - {baseline['b_terms']}) / ({baseline['stays']} + {extra_stays})"""
-    drift = sums.selectExpr("admission_month", "column_name", "stays", f"greatest({psi}, 0) AS psi")
-    return drift.where("admission_month IS NOT NULL")
+    corrections = (
+        null_safe_join(months, baseline, ["column_name", "category"], "left")
+        .fillna({"b": 1})
+        .groupBy("admission_month", "column_name")
+        .agg(
+            F.expr("sum(stays) AS stays"),
+            F.expr("count_if(b = 1) AS new_values"),
+            F.expr("sum(m * ln(m / b) - ln(1 / b)) AS m_correction"),
+            F.expr("sum(b * ln(m)) AS b_correction"),
+        )
+    )
+    psi = """(m_terms + m_correction) / (m_total + new_values + stays)
+           - (b_terms + b_correction) / (b_total + new_values)"""
+    sums = corrections.join(of_empty_month, "column_name", "left").fillna(0)
+    return sums.selectExpr("admission_month", "column_name", "stays", f"greatest({psi}, 0) AS psi")

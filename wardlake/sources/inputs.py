@@ -41,8 +41,9 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
 
 
 def follow_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Stream the files of the folder ``<name>.parquet``, present and future, with the table's declared schema."""
-    return follow_files(spark, f"{tables_dir}/{name}.parquet", TABLE_SCHEMAS[name])
+    """Stream ``<name>.parquet`` with its declared schema: a single file, or a folder's present and future files."""
+    # The braces make the path a pattern. A plain path would have to be a folder.
+    return follow_files(spark, f"{tables_dir}/{{{name}.parquet}}", TABLE_SCHEMAS[name])
 
 
 def follow_files(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

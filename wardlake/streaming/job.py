@@ -28,13 +28,11 @@ class StreamJob(ABC):
     number and so happens once, which is why a restart loses and doubles nothing.
     """
 
-    output_mode = "append"
-
     def __init__(self, output: Output) -> None:
         self.output, self.spark = output, output.spark
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The transformations, stateful or not, that the stream goes through before ``apply``."""
+        """What the stream goes through before ``apply``. An aggregation passes on the groups that a batch touches."""
         return stream
 
     @abstractmethod
@@ -53,7 +51,7 @@ class StreamJob(ABC):
             with scratch_scope(self.spark):
                 self.apply(materialize(rows, self.spark), batch)
 
-        writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(apply_in_scope)
+        writer = self.prepare(*streams).writeStream.outputMode("update").foreachBatch(apply_in_scope)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         # A stream copies the session's settings when it starts, so they need to be in force only until then.
         state_partitions = {"spark.sql.shuffle.partitions": str(task_count(self.spark))}

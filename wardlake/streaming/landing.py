@@ -8,7 +8,6 @@ from wardlake.functions.names import DATA_FILE, is_landed_file
 from wardlake.functions.sizes import byte_length, mebibytes
 from wardlake.operators.encounter_files import LINE_KEY, split_records
 from wardlake.operators.ingest import plan_downloads
-from wardlake.operators.inventory import count_and_bytes
 from wardlake.operators.latest import latest_with_count
 from wardlake.operators.uploads import with_digest
 from wardlake.schemas import ENCOUNTER_TYPES, LISTING_KEY, OBJECT_KEY, UPLOAD_ORDER
@@ -18,6 +17,7 @@ from wardlake.sources.origins import Origin
 from wardlake.sources.spool import temporary_spool
 from wardlake.sources.store import ObjectStore
 from wardlake.sources.tables import Output
+from wardlake.streaming.arrivals import first_arrivals
 from wardlake.streaming.job import StreamJob
 from wardlake.workspace import materialize
 
@@ -69,8 +69,7 @@ class ObjectUpserts(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         # Only the counts need repeats removed, so the contents go around that step and its shuffle.
         uploads = stream.select(*OBJECT_KEY, *UPLOAD_ORDER, "content")
-        first_deliveries = uploads.drop("content").dropDuplicates(list(UPLOAD_ORDER))
-        return uploads.unionByName(first_deliveries, allowMissingColumns=True)
+        return uploads.unionByName(first_arrivals(uploads.drop("content")), allowMissingColumns=True)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         self.objects.merge(with_digest(rows.where("content IS NOT NULL")), UPLOAD_ORDER, batch)
@@ -89,8 +88,6 @@ class ContainerTotals(StreamJob):
     such as ``"30 days"`` lets the stream forget older listings.
     """
 
-    output_mode = "update"
-
     def __init__(self, output: Output, max_lateness: str | None = None) -> None:
         super().__init__(output)
         self.max_lateness = max_lateness
@@ -102,10 +99,10 @@ class ContainerTotals(StreamJob):
         if self.max_lateness:
             objects = objects.withColumn("instant", F.to_timestamp_ltz("listed_at"))
             objects = objects.withWatermark("instant", self.max_lateness)
-        return objects.dropDuplicates().groupBy(*LISTING_KEY).agg(*count_and_bytes())
+        return first_arrivals(objects).selectExpr(*LISTING_KEY, "1L AS file_count", "size_bytes AS total_bytes")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        touched = self.listings.lookup(self.listings.append(rows, batch).select("container"))
+        touched = self.listings.lookup(self.listings.increment(rows, batch).select("container"))
         latest = latest_with_count(touched, ["container"], ["listed_at"], "listings")
         totals = latest.select("container", "listings", "listed_at", "file_count", "total_bytes")
         self.containers.append(totals.withColumn("total_mib", mebibytes("total_bytes")), batch)

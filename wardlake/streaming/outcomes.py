@@ -15,14 +15,13 @@ from wardlake.models.training import score
 from wardlake.operators.joins import join_aggregate
 from wardlake.operators.predictions import IS_VALID_SCORE
 from wardlake.sources.tables import Output, Table
+from wardlake.streaming.arrivals import first_arrivals
 from wardlake.streaming.job import StreamJob
 
 
 class CurrentRisks(StreamJob):
     """Scores a stream of encounters, and keeps the risk of each stay's latest version in ``current_risks``."""
 
-    output_mode = "update"
-
     def __init__(self, output: Output, model: PipelineModel) -> None:
         super().__init__(output)
         self.model = model
@@ -77,13 +76,12 @@ class PredictionOutcomes(StreamJob):
     def __init__(self, output: Output) -> None:
         super().__init__(output)
         self.labels = output.keyed_table("stay_labels", key=["encounter_id"])
-        self.predictions = output.table("seen_predictions")
+        self.predictions = output.keyed_table("seen_predictions", key=["encounter_id", "prediction_id"])
         self.weeks = output.keyed_table("weekly_outcomes", key=["model_version", "week_start"])
 
     def prepare(self, log: DataFrame, encounters: DataFrame) -> DataFrame:
-        predictions = log.where(IS_VALID_SCORE).dropDuplicates(["prediction_id"])
-        predictions = predictions.selectExpr(
-            "encounter_id", "model_version", "trunc(date(scored_at), 'week') AS week_start", "score"
+        predictions = first_arrivals(log.where(IS_VALID_SCORE)).selectExpr(
+            "encounter_id", "prediction_id", "model_version", "trunc(date(scored_at), 'week') AS week_start", "score"
         )
         labels = encounters.selectExpr("encounter_id", "updated_at", f"{LABEL} AS label")
         return predictions.unionByName(labels, allowMissingColumns=True)
