@@ -19,6 +19,7 @@ def spark():
             # As on a cluster, a task that fails is tried again.
             "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
+            "spark.default.parallelism": "8",
             "spark.sql.shuffle.partitions": "8",
             # The tables are so small that optimizing the JVM's code would take longer than running it.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

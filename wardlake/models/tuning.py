@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wardlake.models.recipes import LogisticRecipe
 from wardlake.models.registry import ModelRegistry
-from wardlake.models.training import arrange, drop_training_summary, score
+from wardlake.models.training import drop_training_summary, require_stays, score
 from wardlake.operators.evaluation import quality
 from wardlake.operators.stays import labelled_stays
 from wardlake.sources.local import local_table
@@ -45,11 +45,12 @@ def tune_penalty(
     """
     fold_of = f"int(pmod(xxhash64(coalesce(patient_nbr, encounter_id)), {folds}))"
     stays = registry.output.write("folds", labelled_stays(encounters, "patient_nbr", *recipe.inputs, fold=fold_of))
+    require_stays(stays)
     sizes = dict(stays.groupBy("fold").count().collect())
 
     # The preparation learns nothing, so all fits can share its result without one fold leaking into another.
     *preparation, classifier = recipe.pipeline().getStages()
-    prepared = PipelineModel(preparation).transform(arrange(stays)).select("fold", "label", "features").persist()
+    prepared = PipelineModel(preparation).transform(stays).select("fold", "label", "features").persist()
 
     try:
         aucs = _cross_validate(classifier, prepared, penalties, list(sizes)) if len(sizes) > 1 else {}

@@ -1,6 +1,7 @@
 """The Spark session, and the settings that the jobs are tuned for."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -40,19 +41,34 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def tune(spark: SparkSession) -> None:
-    """Fill in the ``JOB_SETTINGS`` and, on a cluster, a number of shuffle partitions that suits its size."""
-    fill_in_settings(spark, JOB_SETTINGS)
+    """Apply those ``JOB_SETTINGS`` that the session leaves open, and likewise size a cluster's shuffles."""
+    settings = dict(JOB_SETTINGS)
     if not is_local(spark):
         partitions = max(200, PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism)
-        fill_in_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)})
+        settings["spark.sql.shuffle.partitions"] = str(partitions)
+    for name, value in left_open(spark, settings).items():
+        spark.conf.set(name, value)
 
 
-def fill_in_settings(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
-    """Apply those of the settings that the session leaves open, and return their names."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    return unset
+def left_open(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """Those of the settings for which the session has no value of its own."""
+    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def is_local(spark: SparkSession) -> bool:

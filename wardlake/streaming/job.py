@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from wardlake.session import fill_in_settings
+from wardlake.session import left_open, overridden
 from wardlake.sources.tables import Output
 from wardlake.tasks import task_count
 from wardlake.workspace import materialize, scratch_scope
@@ -55,9 +55,5 @@ class StreamJob(ABC):
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         # A stream copies the session's settings when it starts, so they need to be in force only until then.
         state_partitions = {"spark.sql.shuffle.partitions": str(task_count(self.spark))}
-        borrowed = fill_in_settings(self.spark, STATE_SETTINGS | state_partitions)
-        try:
+        with overridden(self.spark, left_open(self.spark, STATE_SETTINGS) | state_partitions):
             return writer.start(checkpointLocation=f"{self.output.path}/checkpoints/{type(self).__name__}")
-        finally:
-            for name in borrowed:
-                self.spark.conf.unset(name)

@@ -18,12 +18,9 @@ BATCH_BYTES = 16 << 20
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks to spread work over: the shuffle partitions, but at least one per core.
-
-    Spark's own default of 200 partitions is meant for a cluster, so it doesn't count on a single machine.
-    """
-    partitions = spark.conf.get("spark.sql.shuffle.partitions", "1" if is_local(spark) else "200")
-    return max(spark.sparkContext.defaultParallelism, int(partitions))
+    """How many tasks to spread work over: one per core, or on a cluster its shuffle partitions if they are more."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def spread(rows: DataFrame) -> DataFrame:
