@@ -163,6 +163,7 @@ def test_extracting_gives_back_what_was_packed(spark, members, codec):
 @settings(max_examples=1500, deadline=None)
 @given(codec=st.sampled_from(CODECS), damage=st.dictionaries(st.integers(0, 400), st.integers(0, 255), max_size=6))
 def test_damage_anywhere_gives_an_unreadable_archive_or_a_bad_member_and_never_a_crash(codec, damage):
+    # The damage is made up for the test.
     body = bytearray(make_zip(("é", b"text " * 20), ("b", b""), compression=codec))
     for place, value in damage.items():
         body[place % len(body)] = value

@@ -62,7 +62,7 @@ def test_the_ingest_keeps_one_outcome_per_request(spark, awkward_dir, tmp_path,
     run = sequential.Ingest(awkward_dir)
     written = [(*key, max(writers), *sequential.described(run.after[key])) for key, writers in run.writers.items()]
     assert_rows(streams.stream_ingest_archives(spark, awkward_dir, str(tmp_path)), written)
-    outcomes = Output(spark, str(next(tmp_path.iterdir()))).read("ingest_outcomes")
+    outcomes = Output(spark, str(next(tmp_path.iterdir()))).read("request_outcomes")
     assert_rows(outcomes.select("source_id", "url", "container", "error"), run.outcomes)
 
 
@@ -96,3 +96,10 @@ def test_copies_of_a_row_are_combined_before_the_shuffle_and_passed_on_once(spar
     assert_rows(spark.table("arrived"), zip([None, 298, 299, 300, 301]))
     query.explain()
     assert "partial_min" in capsys.readouterr().out.partition("Exchange")[2]
+
+
+def test_a_stream_whose_checkpoint_is_lost_refuses_to_start(spark, awkward_dir, output):
+    job = ContainerTotals(output)
+    job.containers.append(spark.sql("SELECT 'c' AS container"), batch=0)
+    with pytest.raises(FileNotFoundError, match="checkpoint is gone"):
+        job.start(follow_table(spark, awkward_dir, "store_listings"))

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from wardlake.session import left_open, overridden
-from wardlake.sources.tables import Output
+from wardlake.sources.tables import Output, Table
 from wardlake.tasks import task_count
-from wardlake.workspace import materialize, scratch_scope
+from wardlake.workspace import child_names, materialize, scratch_scope
 
 # No row is ever too late for these jobs, so their state has no watermark and must be able to outgrow memory.
 STATE_SETTINGS = {
@@ -51,9 +51,17 @@ class StreamJob(ABC):
             with scratch_scope(self.spark):
                 self.apply(materialize(rows, self.spark), batch)
 
+        checkpoint = f"{self.output.path}/checkpoints/{type(self).__name__}"
+        if not child_names(self.spark, checkpoint) and self._has_written():
+            # Batches would be numbered from 0 again, and be skipped as repeats.
+            raise FileNotFoundError(f"the tables have batches, but their checkpoint is gone: {checkpoint}")
+
         writer = self.prepare(*streams).writeStream.outputMode("update").foreachBatch(apply_in_scope)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         # A stream copies the session's settings when it starts, so they need to be in force only until then.
         state_partitions = {"spark.sql.shuffle.partitions": str(task_count(self.spark))}
         with overridden(self.spark, left_open(self.spark, STATE_SETTINGS) | state_partitions):
-            return writer.start(checkpointLocation=f"{self.output.path}/checkpoints/{type(self).__name__}")
+            return writer.start(checkpointLocation=checkpoint)
+
+    def _has_written(self) -> bool:
+        return any(isinstance(table, Table) and table.written_by(0) is not None for table in vars(self).values())

@@ -26,13 +26,13 @@ class ArchiveIngest(StreamJob):
     """Ingests a stream of requests.
 
     The table ``object_writers`` remembers which request wrote each key, so that a request that arrives late
-    doesn't overwrite a higher one. ``ingest_outcomes`` has one row per request.
+    doesn't overwrite a higher one. ``request_outcomes`` has one row per request.
     """
 
     def __init__(self, output: Output, origin: Origin, store: ObjectStore | str) -> None:
         super().__init__(output)
         self.origin, self.store = origin, ObjectStore.at(store)
-        self.outcomes = output.keyed_table("ingest_outcomes", key=["source_id"])
+        self.outcomes = output.keyed_table("request_outcomes", key=["source_id"])
         self.writers = output.keyed_table("object_writers", key=OBJECT_KEY)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
