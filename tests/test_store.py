@@ -12,7 +12,7 @@ from tests.support.sequential import described
 from tests.support.tables import assert_rows, files_in
 from wardlake.operators.inventory import summarize_objects, with_size
 from wardlake.sources.objects import list_containers, list_objects, read_objects, write_objects
-from wardlake.sources.store import ObjectStore
+from wardlake.sources.store import UNMEASURED, ObjectStore
 
 UPLOADS = "source_id bigint, entry_index int, container string, object_key string, content binary"
 
@@ -109,6 +109,14 @@ def test_listing_finds_every_object_however_the_folders_are_shared_out(spark, st
     assert_rows(read_objects(listing, store), [("c", key, len(key.encode()[:2]), key.encode()[:2]) for key in keys])
 
 
+def test_a_huge_flat_folder_is_measured_in_a_later_pass(spark, store):
+    for size in range(100):
+        store.put("c", f"flat/{size}", [bytes(size)])
+    assert [size for _, size in store.children("c", "flat/", measure=10)].count(UNMEASURED) == 90
+    listing = list_objects(containers(spark, "c"), store, walk_budget=30)
+    assert_rows(listing, [("c", f"flat/{size}", size) for size in range(100)])
+
+
 def test_a_missing_container_is_an_error_but_a_missing_folder_is_empty(spark, store):
     store.create_container("c")
     assert list_objects(containers(spark, "c"), store, "raw-data/").isEmpty()

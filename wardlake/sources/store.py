@@ -5,12 +5,14 @@ files and names that start with ``.`` or ``_``.
 """
 
 import io
+import math
 import os
 import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import suppress
 from dataclasses import dataclass, field
+from functools import partial
 from itertools import chain
 from posixpath import dirname, join
 from typing import BinaryIO, TypeVar
@@ -22,6 +24,9 @@ from wardlake.sources.key_names import CONTINUED, FILE, FOLDER, UNFINISHED, mark
 
 READ_BYTES = 4 << 20
 
+# The size that a listing gives an object that it hasn't looked at.
+UNMEASURED = -1
+
 # What a file system raises when it refuses a name or fails.
 STORE_FAILURES = (OSError, pa.ArrowInvalid)
 
@@ -120,13 +125,14 @@ class ObjectStore:
         """The names of all containers."""
         return (name for name, size in self._list(self.root) if size is None)
 
-    def children(self, container: str, folder: str) -> Iterable[tuple[str, int | None]]:
+    def children(self, container: str, folder: str, measure: float = math.inf) -> Iterable[tuple[str, int | None]]:
         """What lies directly in a folder: objects as ``(key, size)`` and subfolders as ``(folder, None)``.
 
         A folder is empty text or ends in ``/``. A missing folder is empty; a missing container is an error.
+        On a mounted file system each size costs a request, so entries after the first ``measure`` are ``UNMEASURED``.
         """
         try:
-            found = self._with_path(self._list, container, folder.split("/")[:-1], FOLDER)
+            found = self._with_path(partial(self._list, measure=measure), container, folder.split("/")[:-1], FOLDER)
         except STORE_FAILURES as error:
             top = self.filesystem.get_file_info(self._path(container, [], FOLDER))
             if isinstance(error, (FileNotFoundError, NotADirectoryError)) and top.type == fs.FileType.Directory:
@@ -164,12 +170,12 @@ class ObjectStore:
         self.filesystem.create_dir(dirname(path))
         return path
 
-    def _list(self, path: str) -> Iterator[tuple[str, int | None]]:
+    def _list(self, path: str, measure: float = math.inf) -> Iterator[tuple[str, int | None]]:
         """The segments that a folder's entries stand for, each with its size, or None for a subfolder."""
         if self.filesystem.type_name == "local":
             # This streams a folder of any size, where pyarrow reads it whole.
             finished = (entry for entry in os.scandir(path) if not entry.name.startswith(UNFINISHED))
-            entries = ((entry.name, None if entry.is_dir() else entry.stat().st_size) for entry in finished)
+            entries = ((entry.name, _entry_size(entry, place < measure)) for place, entry in enumerate(finished))
         else:
             children = self.filesystem.get_file_info(fs.FileSelector(path))
             finished = (child for child in children if not child.base_name.startswith(UNFINISHED))
@@ -223,3 +229,9 @@ class _RangeReader(io.RawIOBase):
     def close(self) -> None:
         self._file.close()
         super().close()
+
+
+def _entry_size(entry: os.DirEntry, measure: bool) -> int | None:
+    if entry.is_dir():
+        return None
+    return entry.stat().st_size if measure else UNMEASURED
