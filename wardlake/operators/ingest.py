@@ -27,7 +27,7 @@ from wardlake.operators.uploads import with_object_key
 from wardlake.schemas import OBJECT_KEY
 from wardlake.sources.objects import list_containers, list_objects
 from wardlake.sources.origins import Origin, RecordedOrigin
-from wardlake.sources.spool import temporary_spool
+from wardlake.sources.spool import temporary_spool_dir
 from wardlake.sources.store import ObjectStore
 from wardlake.sources.tables import Output
 from wardlake.workspace import materialize, qualified
@@ -132,7 +132,8 @@ def ingest_archives(
     even if the archive is empty or corrupt.
     """
     store = ObjectStore.at(store)
-    with temporary_spool(manifest.sparkSession) as spool:
+    with temporary_spool_dir(manifest.sparkSession) as spool_dir:
+        spool = ObjectStore.at(spool_dir)
         return plan_downloads(manifest, origin, spool, max_member_bytes).apply(spool, store)
 
 
@@ -174,7 +175,7 @@ def resume_ingest(
     """
     spark = manifest.sparkSession
     store, journal = ObjectStore.at(store), Output(spark, journal_dir)
-    spool = ObjectStore.at(qualified(spark, f"{journal_dir}/spool"))
+    spool = ObjectStore.at(qualified(spark, journal_dir))
     requests, members = journal.table("requests"), journal.table("members")
     if not members.exists():
         plan = plan_downloads(manifest, origin, spool)

@@ -7,8 +7,9 @@ from wardlake.operators import dry_run, fetch, ingest
 from wardlake.schemas import OBJECT_KEY
 from wardlake.sources.inputs import read_table, recorded_origin, snapshot_store
 from wardlake.sources.objects import digest_objects, list_containers, list_objects
+from wardlake.sources.spool import temporary_spool_dir
 from wardlake.sources.tables import Output
-from wardlake.workspace import fresh_dir, qualified, scratch_scope
+from wardlake.workspace import qualified, scratch_scope
 
 
 def validate_requests(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -85,10 +86,10 @@ def resume_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Each object gets a row with its size and digest. The rows are those of a run that never stopped.
     """
-    store, journal_dir = snapshot_store(spark, tables_dir), fresh_dir(spark, "journal")
+    store = snapshot_store(spark, tables_dir)
     manifest, origin = _manifest(spark, tables_dir), recorded_origin(spark, tables_dir)
     halfway = manifest.agg(F.percentile_approx("source_id", 0.5)).first()[0]
-    with scratch_scope(spark):
+    with scratch_scope(spark), temporary_spool_dir(spark) as journal_dir:
         ingest.resume_ingest(manifest, origin, store, journal_dir, stop_after=halfway)
         ingest.resume_ingest(manifest, origin, store, journal_dir)
     return digest_objects(list_objects(list_containers(spark, store), store), store)

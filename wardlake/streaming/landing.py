@@ -14,7 +14,7 @@ from wardlake.schemas import ENCOUNTER_TYPES, LISTING_KEY, OBJECT_KEY, UPLOAD_OR
 from wardlake.sources.lines import cut_content_blocks, read_blocks
 from wardlake.sources.objects import digest_objects
 from wardlake.sources.origins import Origin
-from wardlake.sources.spool import temporary_spool
+from wardlake.sources.spool import temporary_spool_dir
 from wardlake.sources.store import ObjectStore
 from wardlake.sources.tables import Output
 from wardlake.streaming.arrivals import first_arrivals
@@ -38,7 +38,8 @@ class ArchiveIngest(StreamJob):
     def apply(self, rows: DataFrame, batch: int) -> None:
         if self.writers.written_by(batch) is not None:
             return
-        with temporary_spool(self.spark) as spool:
+        with temporary_spool_dir(self.spark) as spool_dir:
+            spool = ObjectStore.at(spool_dir)
             plan = plan_downloads(rows.dropDuplicates(["source_id"]), self.origin, spool)
             writes = plan.winning_writes()
             if self.writers.exists():

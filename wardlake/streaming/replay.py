@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardlake.sources.inputs import follow_files
 from wardlake.streaming.job import StreamJob
-from wardlake.workspace import fresh_dir, hadoop_path
+from wardlake.workspace import hadoop_path, temporary_dir
 
 
 def replay(job: StreamJob, *tables: DataFrame, deliveries: int = 2, seed: int = 1) -> DataFrame:
@@ -14,15 +14,14 @@ def replay(job: StreamJob, *tables: DataFrame, deliveries: int = 2, seed: int =
     The rows arrive in random ``deliveries``, so many come late. The job is stopped after each delivery, and
     restarted from its checkpoint for the next.
     """
-    spark = job.spark
-    folders = [fresh_dir(spark, "replay", job.output.path) for _ in tables]
-    for table, folder in zip(tables, folders, strict=True):
-        table.withColumn("delivery", F.floor(F.rand(seed) * deliveries)).write.parquet(
-            f"{folder}/waiting", partitionBy="delivery"
-        )
-    for delivery in range(deliveries):
-        streams = [_deliver(table, folder, delivery) for table, folder in zip(tables, folders, strict=True)]
-        job.start(*streams).awaitTermination()
+    with temporary_dir(job.spark, "replay") as parent:
+        folders = {f"{parent}/{number}": table for number, table in enumerate(tables)}
+        for folder, table in folders.items():
+            dealt = table.withColumn("delivery", F.floor(F.rand(seed) * deliveries))
+            dealt.write.parquet(f"{folder}/waiting", partitionBy="delivery")
+        for delivery in range(deliveries):
+            streams = [_deliver(table, folder, delivery) for folder, table in folders.items()]
+            job.start(*streams).awaitTermination()
     return job.result()
 
 
