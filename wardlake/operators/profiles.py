@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
-from itertools import combinations
+from itertools import combinations, combinations_with_replacement
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -74,25 +74,29 @@ def correlate_count_columns(encounters: DataFrame) -> DataFrame:
     It comes from integer sums, so it doesn't depend on row order and a constant column is recognised exactly.
     """
     variables = {name: known_count(name) for name in COUNT_COLUMNS} | {"label": LABEL}
-    pairs = list(combinations(sorted(variables), 2))
-    stacked = ", ".join(f"{number}, {a}, {b}" for number, (a, b) in enumerate(pairs))
-    # One stay without any value adds to no sum, but gives every pair its row even if there are no stays.
-    blank = encounters.sparkSession.sql("SELECT NULL AS encounter_id")
-    stays = current_stays(encounters, **variables).unionByName(blank, allowMissingColumns=True)
-    values = stays.selectExpr(f"stack({len(pairs)}, {stacked}) AS (pair, x, y)")
-    terms = {"n": "1", "sx": "x", "sy": "y", "sxx": "x * x", "syy": "y * y", "sxy": "x * y"}
-    sums = values.groupBy("pair").agg(
-        *[
-            F.expr(f"sum(IF(x + y IS NULL, 0, {term}))").cast("decimal(18, 0)").alias(name)
-            for name, term in terms.items()
-        ]
+    names = sorted(variables)
+    # Stays that lack the same variables count for the same pairs, so they are added up together first.
+    patterns = (
+        current_stays(encounters, **variables)
+        .groupBy(*[F.expr(f"{name} IS NULL AS lacks_{name}") for name in names])
+        .agg(
+            F.expr("count(*) AS stays"),
+            *[F.expr(f"sum({name}) AS {name}") for name in names],
+            *[F.expr(f"sum({a} * {b}) AS {a}_by_{b}") for a, b in combinations_with_replacement(names, 2)],
+        )
     )
+    # A blank row adds to no sum, but gives every pair its result even if there are no stays.
+    patterns = patterns.unionByName(encounters.sparkSession.sql("SELECT 0L AS stays"), allowMissingColumns=True)
+
+    terms = ("n", "sx", "sy", "sxx", "syy", "sxy")
+    pairs = [f"'{a}', '{b}', stays, {a}, {b}, {a}_by_{a}, {b}_by_{b}, {a}_by_{b}" for a, b in combinations(names, 2)]
     spreads = "sqrt(double(n * sxx - sx * sx) * double(n * syy - sy * sy))"
-    return sums.withColumn("r", F.expr(f"try_divide(double(n * sxy - sx * sy), {spreads})")).selectExpr(
-        f"array({literals(a for a, _ in pairs)})[pair] AS column_a",
-        f"array({literals(b for _, b in pairs)})[pair] AS column_b",
-        "bigint(n) AS n",
-        "IF(abs(r) > 1, sign(r), r) AS correlation",
+    return (
+        patterns.selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (column_a, column_b, {', '.join(terms)})")
+        .groupBy("column_a", "column_b")
+        .agg(*[F.expr(f"CAST(sum(IF(sxy IS NULL, 0, {term})) AS decimal(18, 0)) AS {term}") for term in terms])
+        .withColumn("r", F.expr(f"try_divide(double(n * sxy - sx * sy), {spreads})"))
+        .selectExpr("column_a", "column_b", "bigint(n) AS n", "IF(abs(r) > 1, sign(r), r) AS correlation")
     )
 
 

@@ -55,15 +55,20 @@ def position() -> Running:
 
 
 def with_running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **columns: Running
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    sized_like: DataFrame | None = None,
+    **columns: Running,
 ) -> DataFrame:
     """Add running aggregates over each group's rows in ``order``.
 
-    ``rows`` is read once to find the hot groups and again for the result, so materialize it if it is costly.
+    ``rows`` is read once to find the hot groups and again for the result. If it is costly, materialize it, or give
+    as ``sized_like`` cheaper rows whose groups are in about the same proportion.
     """
     if not keys:
         return with_running(rows.withColumn("_all", F.lit(0)), ["_all"], order, **columns).drop("_all")
-    pieces = pieces_per_key(rows, keys, MIN_HOT_ROWS)
+    pieces = pieces_per_key(rows if sized_like is None else sized_like, keys, MIN_HOT_ROWS)
     if pieces is None:
         return _windowed(rows, keys, order, columns)
     ordinary = _windowed(rows.where(pieces == 1), keys, order, columns)
