@@ -2,14 +2,18 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlake.session import is_local
+from wardlake.session import is_local, left_open, overridden
+
+# Once a table is written, nothing needs the shuffles that led to it. Spark would keep them until a garbage collection.
+DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _scratch_dir: ContextVar[str | None] = ContextVar("scratch_dir", default=None)
 
@@ -36,14 +40,15 @@ def qualified(spark: SparkSession, path: str) -> str:
 def shared_dir(spark: SparkSession) -> str:
     """The folder that every executor can reach, with its scheme.
 
-    Only a local session may leave ``spark.checkpoint.dir`` unset; it then gets a temporary folder.
+    Only a local session may leave ``spark.checkpoint.dir`` unset; it then gets a temporary folder, which goes
+    when the application ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="wardlake-"))
+        context.setCheckpointDir(_removed_at_exit(spark, tempfile.mkdtemp(prefix="wardlake-")))
         folder = context.getCheckpointDir()
     return qualified(spark, folder)
 
@@ -65,12 +70,16 @@ def temporary_dir(spark: SparkSession, purpose: str) -> Iterator[str]:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove, when the block ends, every table that ``materialize`` wrote inside it."""
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove, when the block ends, every table that ``materialize`` wrote inside it.
+
+    The block gets a function that materializes its result, which outlives it.
+    """
+    keep = partial(_write_down, _scratch_dir.get())
     with temporary_dir(spark, "scratch") as folder:
         token = _scratch_dir.set(folder)
         try:
-            yield
+            yield keep
         finally:
             _scratch_dir.reset(token)
 
@@ -80,9 +89,21 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 
     This cuts the lineage, so a lost executor never repeats a finished download or write. Unlike a
     checkpoint, a Parquet table also tells the optimizer its true size before it picks a side to broadcast.
-    ``spark`` is the session to read with, if it isn't that of ``rows``.
+    ``spark`` is the session to read with, if it isn't that of ``rows``. The table lasts until the
+    ``scratch_scope`` around the call ends, or else until the application does.
     """
+    return _write_down(_scratch_dir.get(), rows, spark)
+
+
+def _write_down(scope: str | None, rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     spark = spark or rows.sparkSession
-    path = fresh_dir(spark, "rows", _scratch_dir.get())
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    path = fresh_dir(spark, "rows", scope)
+    with overridden(rows.sparkSession, left_open(rows.sparkSession, DROP_SHUFFLES)):
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path if scope else _removed_at_exit(spark, path))
+
+
+def _removed_at_exit(spark: SparkSession, folder: str) -> str:
+    filesystem, location = hadoop_path(spark, folder)
+    filesystem.deleteOnExit(location)
+    return folder
