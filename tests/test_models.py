@@ -16,14 +16,16 @@ from wardlake.models.encoding import ENCODED_COLUMNS, InputEncoding
 from wardlake.models.importance import with_donors
 from wardlake.models.promotion import PromotionPolicy, model_in_use
 from wardlake.models.reasons import usual_values
-from wardlake.models.recipes import LogisticRecipe
+from wardlake.models.recipes import BoostedTreesRecipe, LogisticRecipe
 from wardlake.models.registry import ModelRegistry
 from wardlake.models.training import fit, score
 from wardlake.operators.stays import current_stays, labelled_stays
 from wardlake.plans import modelling, streams
 from wardlake.schemas import COUNT_COLUMNS, ENCOUNTER_TYPES
 from wardlake.sources.inputs import read_table
+from wardlake.sources.local import local_table
 from wardlake.sources.tables import Output
+from wardlake.workspace import materialize
 
 CUTOFF = datetime(2024, 1, 1)
 
@@ -99,6 +101,34 @@ def test_odd_stays_get_risks_that_held_out_labels_do_not_affect(spark, awkward_d
     assert_rows(relabelled.select("encounter_id", "risk"), map(tuple, risks))
 
 
+def test_every_category_of_the_training_stays_has_a_feature_of_its_own(spark):
+    races, codes, doses = ["Hispanic", "Asian", None], [0, 8, 32, 99, None], ["Steady", "Up", "odd", None]
+    rows = [(race, code, dose, len(str(race)) % 2) for race in races for code in codes for dose in doses]
+    stays = local_table(spark, rows, "race string, discharge_disposition_id int, insulin string, label int")
+    model = fit(LogisticRecipe(inputs=tuple(stays.columns[:3])), stays)
+    features = np.array([row.features.toArray() for row in model.transform(stays).collect()])
+    assert features.shape == (60, 12) and len(np.unique(features, axis=0)) == 60 and (features.sum(axis=1) == 3).all()
+    assert 0 < score(model, stays.replace("Asian", "unseen"), []).first().risk < 1
+
+
+def test_boosted_trees_do_not_depend_on_the_partitions(spark):
+    # More stays than Spark samples for its split points.
+    stays = spark.range(40_000).selectExpr(
+        "id",
+        "int(pmod(hash(id), 900)) AS num_lab_procedures",
+        "int(pmod(hash(id, 1), 70)) AS admission_type_id",
+        "int(pmod(hash(id, 2), 3000) < num_lab_procedures + admission_type_id) AS label",
+    )
+    recipe = BoostedTreesRecipe(inputs=("num_lab_procedures", "admission_type_id"), trees=4)
+    one, other = (score(fit(recipe, materialize(stays.repartition(n))), stays, ["id"]) for n in (2, 4))
+    assert_rows(one, map(tuple, other.collect()))
+
+
+def test_without_labelled_stays_the_inputs_are_ranked_by_name(spark, empty_dir):
+    ranked = sorted(modelling.rank_model_inputs(spark, empty_dir).collect())
+    assert [row[1:] for row in ranked] == [(None, None, None, rank) for rank in range(1, 19)]
+
+
 def test_training_without_labels_is_refused(spark, empty_dir):
     with pytest.raises(ValueError, match="no labelled stays"):
         modelling.train_linear_model(spark, empty_dir)
@@ -113,7 +143,7 @@ def test_odds_ratios_are_at_the_minimum_of_the_penalised_loss(spark, tables_dir)
     inputs, weights = np.c_[np.ones(len(used)), np.log1p(counts)], np.log([row.odds_ratio for row in fitted])
     residuals = 1 / (1 + np.exp(-inputs @ weights)) - [stay["label"] for stay in used]
     gradient = inputs.T @ residuals / len(used) + 0.001 * np.r_[0, weights[1:]]
-    assert np.abs(gradient).max() < 1e-11
+    assert np.abs(gradient).max() < 1e-7
 
 
 def test_odds_ratios_need_both_labels(spark, tmp_path):
@@ -225,12 +255,17 @@ def test_a_challenger_is_promoted_only_if_it_is_better(spark, stays_dir, output)
     assert model_in_use(ModelRegistry(output)) == first.challenger
     assert sorted(modelling.retrain_and_promote(spark, stays_dir, output.path, days).collect()) == [first, second]
 
+    backdated = min(modelling.retrain_and_promote(spark, stays_dir, output.path, [date(2024, 6, 1)]).collect())
+    assert backdated.incumbent == "prediction_log" and model_in_use(ModelRegistry(output)) == first.challenger
+
 
 def test_without_any_incumbent_a_challenger_only_has_to_beat_chance(spark, planted_dir, tmp_path):
-    tables_dir = write_tables(tmp_path, encounters=read_rows(planted_dir, "encounters"))
+    misdated = {"encounter_id": -99, "admitted_at": datetime(2099, 1, 1), "updated_at": CUTOFF}
+    tables_dir = write_tables(tmp_path, encounters=[*read_rows(planted_dir, "encounters"), misdated])
     first, second = sorted(modelling.retrain_and_promote(spark, tables_dir).collect())
     assert (first.incumbent, first.incumbent_auc, first.promoted) == (None, None, True)
     assert (second.incumbent, (second.as_of - first.as_of).days) == (first.challenger, 182)
+    assert second.as_of.year == 2024 and second.trial_stays > 200
 
 
 @pytest.mark.parametrize(

@@ -27,18 +27,22 @@ def with_donors(stays: DataFrame, columns: Sequence[str], seed: int) -> DataFram
     return circle.join(donors, "seat").drop("seat")
 
 
-def rank_inputs(model: PipelineModel, stays: DataFrame, inputs: Sequence[str], seed: int = 1) -> DataFrame:
+def rank_inputs(model: PipelineModel | None, stays: DataFrame, inputs: Sequence[str], seed: int = 1) -> DataFrame:
     """Rank the inputs by how far shuffling each lowers the model's AUC on the labelled, materialized ``stays``.
 
-    Every stay is scored once as it is and once per input, all in one pass.
+    Without a model or without both labels, the figures are null and the inputs are ranked by name.
     """
-    trials = spread(with_donors(stays, inputs, seed)).withColumn("shuffled", F.explode(F.lit(["", *inputs])))
-    swapped = [f"IF(shuffled = '{name}', donor.{name}, {name}) AS {name}" for name in inputs]
-    scores = score(model, trials.selectExpr("shuffled", "label", *swapped), ["shuffled", "label"], "score")
-    aucs = dict(quality(scores, ["shuffled"]).select("shuffled", "auc").collect())
-
+    aucs = _shuffled_aucs(model, stays, inputs, seed) if model else {}
     base = aucs.get("")
     losses = {name: None if base is None else base - aucs[name] for name in inputs}
     ranked = sorted(inputs, key=lambda name: (-(losses[name] or 0), name))
     report = [(name, base, aucs.get(name), losses[name], rank) for rank, name in enumerate(ranked, start=1)]
     return local_table(stays.sparkSession, report, _REPORT_SCHEMA)
+
+
+def _shuffled_aucs(model: PipelineModel, stays: DataFrame, inputs: Sequence[str], seed: int) -> dict[str, float | None]:
+    """Every stay is scored once as it is, under an empty name, and once per input, all in one pass."""
+    trials = spread(with_donors(stays, inputs, seed)).withColumn("shuffled", F.explode(F.lit(["", *inputs])))
+    swapped = [f"IF(shuffled = '{name}', donor.{name}, {name}) AS {name}" for name in inputs]
+    scores = score(model, trials.selectExpr("shuffled", "label", *swapped), ["shuffled", "label"], "score")
+    return dict(quality(scores, ["shuffled"]).select("shuffled", "auc").collect())

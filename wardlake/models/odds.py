@@ -1,28 +1,22 @@
-"""An explainable baseline: how each count column moves the odds of readmission.
-
-The ratios are reported as they are, so the fit must reach the true minimum. With so few terms, Newton's method
-does that in about five passes over the stays, where Spark ML's gradient method stops near it after dozens.
-"""
+"""An explainable baseline: how each count column moves the odds of readmission."""
 
 import math
-from collections.abc import Iterator
 
-import numpy as np
-import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 
-from wardlake.functions.stays import known_count
+from wardlake.functions.stays import log_count
 from wardlake.operators.stays import labelled_stays
 from wardlake.schemas import COUNT_COLUMNS
 from wardlake.sources.local import local_table
-from wardlake.tasks import flat_map
 from wardlake.workspace import materialize
 
 TERMS = ("intercept", *COUNT_COLUMNS)
 
-# Newton's method squares its error at each step, so after a step this small it is exact to about 1e-12.
-LAST_STEP = 1e-6
-MAX_STEPS = 50
+# The ratios are reported as they are, so the fit goes on until the loss no longer changes.
+TOLERANCE = 1e-14
+MAX_STEPS = 500
 
 
 def odds_ratios(encounters: DataFrame, penalty: float = 0.001) -> DataFrame:
@@ -31,59 +25,13 @@ def odds_ratios(encounters: DataFrame, penalty: float = 0.001) -> DataFrame:
     The model minimises the mean log loss plus ``penalty / 2`` times the squared weights, the intercept
     excepted. The ratios are null unless both labels occur.
     """
-    stays = labelled_stays(encounters, **{name: f"coalesce({known_count(name)}, 0)" for name in COUNT_COLUMNS})
-    blocks = materialize(_as_blocks(stays))
-    count, readmissions = blocks.selectExpr("coalesce(sum(stays), 0)", "coalesce(sum(readmissions), 0)").first()
+    stays = materialize(labelled_stays(encounters, **{name: log_count(name) for name in COUNT_COLUMNS}))
+    count, readmissions = stays.selectExpr("count(*)", "count_if(label = 1)").first()
     ratios = [None] * len(TERMS)
     if 0 < readmissions < count:
-        ratios = np.exp(_minimise(blocks, count, readmissions, penalty)).tolist()
+        inputs = VectorAssembler(inputCols=list(COUNT_COLUMNS), outputCol="features").transform(stays)
+        solver = LogisticRegression(regParam=penalty, standardization=False, tol=TOLERANCE, maxIter=MAX_STEPS)
+        model = solver.fit(inputs)
+        ratios = [math.exp(weight) for weight in (model.intercept, *model.coefficients.toArray())]
     report = [(term, ratio, count) for term, ratio in zip(TERMS, ratios, strict=True)]
     return local_table(encounters.sparkSession, report, "term string, odds_ratio double, stays bigint")
-
-
-def _as_blocks(stays: DataFrame) -> DataFrame:
-    """Each batch of stays as one matrix of label and counts, so that no later pass converts single rows."""
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            matrix = np.column_stack(batch.columns).astype(np.int16)
-            block = {"stays": len(matrix), "readmissions": int(matrix[:, 0].sum()), "matrix": matrix.tobytes()}
-            yield pa.RecordBatch.from_pylist([block])
-
-    return stays.select("label", *COUNT_COLUMNS).mapInArrow(pack, "stays bigint, readmissions bigint, matrix binary")
-
-
-def _minimise(blocks: DataFrame, count: int, readmissions: int, penalty: float) -> np.ndarray:
-    """The weights at the minimum. A step that raises the loss is halved."""
-    ridge = count * penalty * np.array([term != "intercept" for term in TERMS])
-    weights, step = np.zeros(len(TERMS)), np.zeros(len(TERMS))
-    weights[0], best_loss = math.log(readmissions / (count - readmissions)), math.inf
-    for _ in range(MAX_STEPS):
-        trial = weights - step
-        loss, gradient, curvature = _derivatives(blocks, trial)
-        loss += ridge @ trial**2 / 2
-        if loss > best_loss and not math.isclose(loss, best_loss):
-            step /= 2
-            continue
-        weights, best_loss = trial, loss
-        step = np.linalg.solve(curvature + np.diag(ridge), gradient + ridge * weights)
-        if np.abs(step).max() < LAST_STEP:
-            return weights - step
-    raise ArithmeticError(f"the odds ratios did not converge in {MAX_STEPS} steps")
-
-
-def _derivatives(blocks: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-    """The log loss of all stays at ``weights``, with its gradient and its matrix of second derivatives."""
-
-    def of_block(packed: bytes) -> Iterator[tuple[int, float]]:
-        matrix = np.frombuffer(packed, np.int16).reshape(-1, len(TERMS)).astype(float)
-        label, inputs = matrix[:, 0], np.column_stack([np.ones(len(matrix)), np.log1p(matrix[:, 1:])])
-        margin = inputs @ weights
-        risk = (1 + np.tanh(margin / 2)) / 2
-        loss = np.sum(np.logaddexp(0, margin) - label * margin)
-        curvature = (inputs.T * (risk * (1 - risk))) @ inputs
-        return enumerate([loss, *(inputs.T @ (risk - label)), *curvature.ravel()])
-
-    sums = flat_map(blocks, of_block, ["matrix"], "place int, value double").groupBy("place").sum("value")
-    loss, gradient, curvature = np.split(np.array([total for _, total in sorted(sums.collect())]), [1, 1 + len(TERMS)])
-    return loss.item(), gradient, curvature.reshape(len(TERMS), len(TERMS))

@@ -39,12 +39,13 @@ class PromotionPolicy:
         return challenger.auc >= incumbent.auc + self.min_auc_gain and challenger.brier <= incumbent.brier
 
 
-def model_in_use(registry: ModelRegistry) -> str | None:
-    """The id of the model that was promoted last, if any."""
+def model_in_use(registry: ModelRegistry, before: date = date.max) -> str | None:
+    """The id of the model that was promoted on the latest day before the one given, if any."""
     decisions = registry.output.table("promotions")
     if not decisions.exists():
         return None
-    return decisions.read().where("promoted").agg(F.max_by("challenger", "as_of")).first()[0]
+    promotions = decisions.read().where(f"promoted AND as_of < DATE '{before}'")
+    return promotions.agg(F.max_by("challenger", "as_of")).first()[0]
 
 
 def retrain_and_promote(
@@ -57,9 +58,9 @@ def retrain_and_promote(
 ) -> DataFrame:
     """Train a challenger on what was known before ``as_of``, try it, and add the decision to ``promotions``.
 
-    The trial is on the most recent admissions, which neither model has learned from. Until a first model is
-    promoted, the incumbent is whatever wrote the prediction ``log``, and the trial is on the stays that it
-    scored. Running a day again returns that day's decision unchanged.
+    The trial is on the most recent admissions, which neither model has learned from. The incumbent is the model
+    that was promoted last before that day. Without one it is whatever wrote the prediction ``log``, and the trial
+    is on the stays that it scored. Running a day again returns that day's decision unchanged.
     """
     spark, decisions = encounters.sparkSession, registry.output.table("promotions")
     if (decided := decisions.written_by(as_of.toordinal())) is not None:
@@ -71,8 +72,7 @@ def retrain_and_promote(
         stays = materialize(labelled_stays(known, *recipe.inputs, on_trial=f"({is_old}) IS FALSE"))
         challenger = fit(recipe, stays.where("NOT on_trial"))
 
-        logged = log.where(is_before("scored_at", as_of))
-        incumbent, trial = _with_incumbent_scores(stays.where("on_trial"), registry, logged)
+        incumbent, trial = _with_incumbent_scores(stays.where("on_trial"), registry, log, as_of)
         scores = score(challenger, trial, ["label", "incumbent"], "challenger").unpivot("label", None, "role", "score")
         results = {row.role: row for row in quality(scores.where("score IS NOT NULL"), ["role"]).collect()}
 
@@ -83,12 +83,14 @@ def retrain_and_promote(
     return decisions.append(local_table(spark, [decision], _DECISION_SCHEMA), as_of.toordinal())
 
 
-def _with_incumbent_scores(trial: DataFrame, registry: ModelRegistry, log: DataFrame) -> tuple[str | None, DataFrame]:
+def _with_incumbent_scores(
+    trial: DataFrame, registry: ModelRegistry, log: DataFrame, as_of: date
+) -> tuple[str | None, DataFrame]:
     """The incumbent's name, and the stays to try both models on with its score as ``incumbent``."""
-    if model_id := model_in_use(registry):
+    if model_id := model_in_use(registry, as_of):
         return model_id, score(registry.load(model_id), trial, trial.columns, "incumbent")
-    logged = latest_predictions(log, ["encounter_id"]).withColumnRenamed("score", "incumbent")
-    scored = materialize(trial.join(logged, "encounter_id"))
+    logged = latest_predictions(log.where(is_before("scored_at", as_of)), ["encounter_id"])
+    scored = materialize(trial.join(logged.withColumnRenamed("score", "incumbent"), "encounter_id"))
     if scored.isEmpty():
         return None, trial.withColumn("incumbent", F.lit(None).cast("double"))
     return "prediction_log", scored

@@ -7,17 +7,17 @@ from functools import reduce
 from statistics import fmean
 
 from pyspark import inheritable_thread_target
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.models.recipes import LogisticRecipe
 from wardlake.models.registry import ModelRegistry
-from wardlake.models.training import drop_training_summary, require_stays, score
+from wardlake.models.training import drop_training_summary, fit, require_stays, score
 from wardlake.operators.evaluation import quality
 from wardlake.operators.stays import labelled_stays
 from wardlake.sources.local import local_table
+from wardlake.workspace import materialize
 
 PENALTIES = (0.001, 0.01, 0.1, 1.0)
 FOLDS = 3
@@ -48,19 +48,10 @@ def tune_penalty(
     require_stays(stays)
     sizes = dict(stays.groupBy("fold").count().collect())
 
-    # The preparation learns nothing, so all fits can share its result without one fold leaking into another.
-    *preparation, classifier = recipe.pipeline().getStages()
-    prepared = PipelineModel(preparation).transform(stays).select("fold", "label", "features").persist()
-
-    try:
-        aucs = _cross_validate(classifier, prepared, penalties, list(sizes)) if len(sizes) > 1 else {}
-        best = max(penalties, key=lambda penalty: (_mean_auc(aucs, penalty), penalty))
-        refitted = classifier.fit(prepared, {classifier.regParam: best})
-    finally:
-        prepared.unpersist()
-
-    metrics = {"mean_auc": _mean_auc(aucs, best)}
-    registry.save(PipelineModel([*preparation, refitted]), replace(recipe, penalty=best), metrics)
+    aucs = _cross_validate(recipe, stays, penalties, list(sizes)) if len(sizes) > 1 else {}
+    best = max(penalties, key=lambda penalty: (_mean_auc(aucs, penalty), penalty))
+    chosen = replace(recipe, penalty=best)
+    registry.save(fit(chosen, stays), chosen, {"mean_auc": _mean_auc(aucs, best)})
     report = [
         (candidate, fold, float(penalty), sizes.get(fold, 0), aucs.get((penalty, fold)), penalty == best)
         for candidate, penalty in enumerate(penalties, start=1)
@@ -69,16 +60,21 @@ def tune_penalty(
     return local_table(encounters.sparkSession, report, _REPORT_SCHEMA)
 
 
-def _cross_validate(
-    classifier: LogisticRegression, prepared: DataFrame, penalties: Sequence[float], folds: Sequence[int]
-) -> _Aucs:
+def _cross_validate(recipe: LogisticRecipe, stays: DataFrame, penalties: Sequence[float], folds: list[int]) -> _Aucs:
     """Fit with each penalty on all folds but one, and measure all those models on their left-out folds at once."""
+    *preparation, classifier = recipe.pipeline(stays).getStages()
+
+    def prepare_without(fold: int) -> DataFrame:
+        fitted = Pipeline(stages=preparation).fit(stays.where(f"fold != {fold}"))
+        return materialize(fitted.transform(stays).select("fold", "label", "features"))
+
+    prepared = {fold: prepare_without(fold) for fold in folds}
 
-    @inheritable_thread_target(prepared.sparkSession)
+    @inheritable_thread_target(stays.sparkSession)
     def try_out(penalty: float, fold: int) -> DataFrame:
-        model = classifier.fit(prepared.where(f"fold != {fold}"), {classifier.regParam: penalty})
-        drop_training_summary(model, prepared.sparkSession)
-        scores = score(model, prepared.where(f"fold = {fold}"), ["fold", "label"], "score")
+        model = classifier.fit(prepared[fold].where(f"fold != {fold}"), {classifier.regParam: penalty})
+        drop_training_summary(model, stays.sparkSession)
+        scores = score(model, prepared[fold].where(f"fold = {fold}"), ["fold", "label"], "score")
         return scores.withColumn("penalty", F.lit(penalty))
 
     with ThreadPoolExecutor(PARALLEL_FITS) as pool:

@@ -4,7 +4,7 @@ Stays of one patient are never joined to each other. They are put in order and r
 which also holds up for a patient number that millions of stays share.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from wardlake.functions.stays import DIED, LABEL, diagnosis_group
@@ -14,6 +14,9 @@ from wardlake.workspace import materialize
 
 READMISSION_DAYS = 30
 
+# The latest one in so many admissions may be misdated.
+ADMISSIONS_PER_STRAY = 1000
+
 
 def timed_stays(encounters: DataFrame, *columns: str, **derived: str) -> DataFrame:
     """Like ``current_stays``, but materialized, and only those with a patient and with both times in order."""
@@ -63,24 +66,36 @@ def audit_labels(encounters: DataFrame) -> DataFrame:
     )
 
 
-def time_to_readmission(encounters: DataFrame, horizon_days: int = 90) -> DataFrame:
+def end_of_record(stays: DataFrame) -> DataFrame:
+    """One row: the ``last_day`` with admissions, leaving out the latest thousandth of them and at least one."""
+    days = stays.where("admitted_at IS NOT NULL").groupBy(F.to_date("admitted_at").alias("day")).count()
+    counted = days.selectExpr("day", "sum(count) OVER (ORDER BY day DESC) AS since", "sum(count) OVER () AS total")
+    return counted.where(f"since > ceil(total / {ADMISSIONS_PER_STRAY})").selectExpr("max(day) AS last_day")
+
+
+def time_to_readmission(encounters: DataFrame) -> DataFrame:
     """Per diagnosis group, the Kaplan-Meier estimate of the ``readmitted_share`` by each ``day`` after discharge.
 
-    People who were discharged alive are followed until they return, until the horizon, or until the last
-    admission on record. So recent stays count for as long as they were seen, and not as never readmitted.
-    There is a row for each day on which someone returned.
+    It counts episodes of care, each under the diagnosis of its first stay, so a transfer is no readmission. People
+    who left alive are followed until they return or the record ends. So recent episodes count for as long as they
+    were seen, and not as never readmitted. There is a row for each day on which someone returned.
     """
     stays = timed_stays(encounters, diagnosis_group=diagnosis_group("diag_1"), died=DIED)
-    last_day = stays.selectExpr("max(date(admitted_at))").scalar()
+    episodes = _by_episode(stays).agg(
+        F.expr("min(admitted_at) AS admitted_at"),
+        F.expr("max(discharged_at) AS discharged_at"),
+        F.expr("min_by(diagnosis_group, struct(admitted_at, encounter_id)) AS diagnosis_group"),
+        F.expr("bool_or(died) AS died"),
+    )
     exits = (
-        with_next_admission(stays)
+        with_next_admission(materialize(episodes.withColumnRenamed("first_encounter_id", "encounter_id")))
         .where("NOT died")
-        .withColumn("days_seen", F.datediff(last_day, F.to_date("discharged_at")))
-        .groupBy("diagnosis_group", F.expr(f"least(gap_days, days_seen, {horizon_days}) AS day"))
-        .agg(F.expr("count(*) AS leaving"), F.expr(f"count_if(gap_days <= {horizon_days}) AS readmissions"))
-        .where("day >= 0")
+        .withColumn("days_seen", F.datediff(end_of_record(stays).scalar(), F.to_date("discharged_at")))
+        .where("days_seen >= 0")
+        .groupBy("diagnosis_group", F.expr("least(gap_days, days_seen) AS day"))
+        .agg(F.expr("count(*) AS leaving"), F.expr("count_if(gap_days <= days_seen) AS readmissions"))
     )
-    # From here on, a group has at most one row per day of the horizon.
+    # From here on, a group has at most one row per day.
     by_day = Window.partitionBy("diagnosis_group").orderBy("day")
     return (
         exits.withColumn("at_risk", F.sum("leaving").over(by_day.rowsBetween(0, Window.unboundedFollowing)))
@@ -95,20 +110,20 @@ def care_episodes(encounters: DataFrame) -> DataFrame:
 
     A timed stay continues the episode if it begins by the day on which the patient's earlier stays end.
     """
+    return _by_episode(timed_stays(encounters, "hospital_id")).agg(
+        F.expr("min(admitted_at) AS started_at"),
+        F.expr("max(discharged_at) AS ended_at"),
+        F.expr("count(*) AS stays"),
+        F.expr("count(DISTINCT hospital_id) AS hospitals"),
+    )
+
+
+def _by_episode(stays: DataFrame) -> GroupedData:
     patient, order = ["patient_nbr"], ["admitted_at", "encounter_id"]
-    stays = timed_stays(encounters, "hospital_id")
     stays = with_running(stays, patient, order, in_care_until=highest_before("discharged_at"))
     opening = F.expr("IF(date(admitted_at) <= date(in_care_until), NULL, struct(admitted_at, encounter_id))")
-    return (
-        with_running(stays, patient, order, opening=highest(opening))
-        .groupBy("patient_nbr", F.expr("opening.encounter_id AS first_encounter_id"))
-        .agg(
-            F.expr("min(admitted_at) AS started_at"),
-            F.expr("max(discharged_at) AS ended_at"),
-            F.expr("count(*) AS stays"),
-            F.expr("count(DISTINCT hospital_id) AS hospitals"),
-        )
-    )
+    stays = with_running(stays, patient, order, opening=highest(opening))
+    return stays.groupBy("patient_nbr", F.expr("opening.encounter_id AS first_encounter_id"))
 
 
 def label_delays(encounters: DataFrame) -> DataFrame:

@@ -108,6 +108,7 @@ def a1c_testing_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
 def time_to_readmission(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Show how soon after discharge each diagnosis group comes back, which says when to follow up.
 
-    The curves cover 90 days, and come from the admissions on record instead of the reported labels.
+    The curves cover the whole record, and come from its admissions instead of the reported labels. A transfer on the
+    day of discharge is no readmission.
     """
     return follow_up.time_to_readmission(read_table(spark, tables_dir, "encounters"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from wardlake.plans.stays_sql import LABEL_AUDIT, STAY_FEATURES, STAYS
+from wardlake.plans.stays_sql import CARE_EPISODES, STAY_FEATURES, STAYS
 from wardlake.schemas import CODE_COLUMNS, COUNT_COLUMNS, DRUG_COLUMNS, TEXT_COLUMNS
 
 _RATE = "count(*) AS stays, sum(label)::BIGINT AS readmissions, avg(label) AS rate"
@@ -139,13 +139,21 @@ FROM pooled"""
 
 READMISSION_CURVES = f"""
 WITH {STAYS},
-audited AS (
-    SELECT diagnosis_group, discharge_disposition_id, gap_days,
-           coalesce(gap_days, max(admitted_at::DATE) OVER () - discharged_at::DATE) AS days_followed
-    FROM stays JOIN ({LABEL_AUDIT}) USING (encounter_id) JOIN ({STAY_FEATURES}) USING (encounter_id)),
+timed AS (SELECT * FROM stays WHERE patient_nbr IS NOT NULL AND admitted_at <= discharged_at),
+record AS (
+    SELECT admitted_at::DATE AS last_day FROM timed
+    QUALIFY row_number() OVER (ORDER BY admitted_at DESC) = ceil(count(*) OVER () / 1000) + 1),
+episodes AS (
+    SELECT *, lead(started_at::DATE) OVER (PARTITION BY patient_nbr ORDER BY started_at) - ended_at::DATE AS gap_days
+    FROM ({CARE_EPISODES})),
+followed AS (
+    SELECT diagnosis_group, gap_days, unnest(range(least(gap_days, last_day - ended_at::DATE) + 1))::INT AS day
+    FROM record, episodes e JOIN ({STAY_FEATURES}) f ON f.encounter_id = first_encounter_id
+    WHERE NOT EXISTS (
+        SELECT 1 FROM timed s WHERE s.patient_nbr = e.patient_nbr AND s.admitted_at BETWEEN started_at AND ended_at
+                                AND s.discharge_disposition_id IN (11, 12))),
 days AS (
-    SELECT diagnosis_group, day::INT AS day, count(*) AS at_risk, count(*) FILTER (gap_days = day) AS readmissions
-    FROM audited JOIN range(91) r(day) ON day <= days_followed
-    WHERE coalesce(discharge_disposition_id, 0) NOT IN (11, 12) GROUP BY diagnosis_group, day)
+    SELECT diagnosis_group, day, count(*) AS at_risk, count(*) FILTER (gap_days = day) AS readmissions
+    FROM followed GROUP BY diagnosis_group, day)
 SELECT *, 1 - product(1 - readmissions / at_risk) OVER (PARTITION BY diagnosis_group ORDER BY day) AS readmitted_share
 FROM days WHERE readmissions > 0"""
