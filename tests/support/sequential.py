@@ -11,6 +11,9 @@ from datetime import datetime
 from tests.support.tables import read_rows
 from wardlake.schemas import ENCOUNTER_TYPES
 
+# The answer to a URL with too many redirects.
+ENDLESS = {"status_code": None}
+
 
 def md5(content):
     return hashlib.md5(content).hexdigest()
@@ -74,16 +77,16 @@ class Ingest:
             error = self._run(request["source_id"], request["url"], container)
             self.outcomes.append((request["source_id"], request["url"], container, error))
 
-    def _answer(self, url, redirects_left=30):
+    def answer(self, url, redirects_left=30):
         response = self.responses.get(url)
         if response and response["status_code"] in (301, 302, 303, 307, 308) and response["redirect_url"]:
-            return self._answer(response["redirect_url"], redirects_left - 1) if redirects_left else None
+            return self.answer(response["redirect_url"], redirects_left - 1) if redirects_left else ENDLESS
         return response
 
     def _run(self, source_id, url, container):
         if not url:
             return "missing_url"
-        answer = self._answer(url)
+        answer = self.answer(url)
         if answer is None or answer["status_code"] is None:
             return "transport"
         if answer["status_code"] != 200:

@@ -150,3 +150,19 @@ def test_origin_failure_report(spark, tables_dir):
         for (host, outcome), seen in urls.items()
     ]
     assert_rows(ingest.origin_failure_report(spark, tables_dir), expected)
+
+
+def test_diagnose_failed_ingests(spark, tables_dir):
+    run, expected = sequential.Ingest(tables_dir), []
+    for source_id, url, container, error in filter(lambda outcome: outcome[3], run.outcomes):
+        answer, cause, progress = url and run.answer(url) or {}, error, (None, None, None)
+        if error == "transport":
+            cause = "too_many_redirects" if answer is sequential.ENDLESS else "no_answer"
+        elif error == "bad_member":
+            archive, (*stored, (_, name, _, _)) = opened(answer["body"]), sequential.members(answer["body"])
+            locked = archive.getinfo(name).flag_bits & 1
+            cause = "unsafe_name" if sequential.is_unsafe(name) else "encrypted" if locked else "corrupt"
+            progress = name, len(stored), sum(not entry.is_dir() for entry in archive.infolist()) - len(stored) - 1
+        expected.append((source_id, container, error, cause, answer.get("status_code"), *progress))
+    diagnosed = ingest.diagnose_failed_ingests(spark, tables_dir)
+    assert_rows(diagnosed.where("message != ''").drop("message"), expected)

@@ -14,8 +14,11 @@ from tests.support.tables import assert_matches_sql, assert_rows, files_in, writ
 from tests.support.zips import make_zip
 from wardlake import cli
 from wardlake.deployment import ingest_from_environment, store_from_environment
+from wardlake.functions.failures import describe_failure
 from wardlake.plans import ingest, modelling, streams_sql
+from wardlake.sources.connection_strings import account_settings
 from wardlake.sources.inputs import read_manifest, read_table
+from wardlake.sources.store import ObjectStore
 from wardlake.sources.web import HttpOrigin
 
 
@@ -54,6 +57,17 @@ def test_http_answers_become_outcomes(spark, store):
     report = ingest_from_environment(spark, manifest, {"WARDLAKE_STORE": store.root}, origin)
     assert_rows(report.outcomes.select("url", "error"), errors.items())
     assert files_in(store) == {"c0/raw-data/a": b"1", "c1/raw-data/a": b"1"}
+    failures = {row.url: row for row in report.outcomes.where("NOT success").collect()}
+    assert all(row.message for row in failures.values())
+    assert failures["https://files.example/hop/31"].cause == "too_many_redirects"
+    refused = failures["https://files.example/refused"]
+    assert refused.cause == "no_answer" and "ConnectionError" in refused.message
+
+
+def test_messages_hold_no_credentials():
+    # The credentials are made up for the test.
+    error = OSError("denied: https://me:s3cret@host/a?sig=s3cret&x=1 (AccountKey=s3cret;AccountName=a)")
+    assert describe_failure(error) == "OSError: denied: https://***@host/a?*** (AccountKey=***;AccountName=a)"
 
 
 def test_without_a_manifest_the_configured_url_is_ingested(spark, store):
@@ -72,6 +86,34 @@ def test_a_connection_string_names_a_blob_account():
         store_from_environment({"AZURE_STORAGE_CONNECTION_STRING": "nonsense"})
 
 
+# The accounts, keys and signatures are made up for the test.
+@pytest.mark.parametrize(
+    "text, expected",
+    [
+        (
+            "BlobEndpoint=https://madeup.blob.example.net/;SharedAccessSignature=sv=1&sig=a%3D",
+            ["madeup", "https", ".blob.example.net", "https", ".dfs.example.net", "?sv=1&sig=a%3D"],
+        ),
+        (
+            "DefaultEndpointsProtocol=http;AccountName=madeup;AccountKey=a2V5;EndpointSuffix=example.cn",
+            ["madeup", "http", ".blob.example.cn", "http", ".dfs.example.cn", "a2V5"],
+        ),
+        (
+            "accountname=madeup;AccountKey=a2V5;BlobEndpoint=http://blobs.example:10000/madeup",
+            ["madeup", "http", "blobs.example:10000", "http", "blobs.example:10000", "a2V5"],
+        ),
+    ],
+)
+def test_endpoints_protocols_and_signatures_are_honoured(text, expected):
+    assert list(account_settings(text).values()) == expected
+    assert ObjectStore.at(text).is_blob_service
+
+
+def test_an_endpoint_that_a_key_cannot_sign_for_is_refused():
+    with pytest.raises(ValueError, match="must hold the AccountName"):
+        ObjectStore.at("AccountName=madeup;AccountKey=a2V5;BlobEndpoint=https://files.example")
+
+
 @pytest.mark.parametrize("command", ["ingest", "report", "load"])
 def test_commands_refuse_to_start_without_a_store(monkeypatch, capsys, command):
     for name in ("WARDLAKE_STORE", "AZURE_STORAGE_CONNECTION_STRING"):
@@ -94,6 +136,9 @@ def test_report_lists_the_named_containers(spark, store, output, monkeypatch):
     monkeypatch.setenv("WARDLAKE_STORE", store.root)
     assert cli.main(["report", "a", "--output", output.path]) == 0
     assert_rows(output.read("store_report"), [("a", "x", 1, 3, 0.0), ("a", None, 1, 3, 0.0)])
+    monkeypatch.setenv("AZURE_CONTAINER_NAME", "b")
+    assert cli.main(["report", "--output", output.path]) == 0
+    assert_rows(output.read("store_report"), [("b", "y", 1, 0, 0.0), ("b", None, 1, 0, 0.0)])
 
 
 def test_running_a_job_again_replaces_its_tables(spark, awkward_dir, output):
@@ -136,7 +181,7 @@ def test_files_that_listings_announce_are_loaded_from_the_store_once(spark, stor
     for _ in range(2):
         read_table(spark, listed, "store_listings").write.parquet(f"{tmp_path}/store_listings.parquet", mode="append")
         assert cli.main(["stream", "files", "--tables", str(tmp_path), "--output", output.path]) == 0
-    assert_rows(output.read("loaded_files"), [("a", key, 2, 1, 1)])
+    assert_rows(output.read("loaded_files").drop("listed_at", "size_bytes", "stamp"), [("a", key, 0, 2, 1, 1)])
 
 
 def test_a_validated_manifest_is_read_without_the_requests_that_were_set_aside(spark, awkward_dir, output):

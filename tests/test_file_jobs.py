@@ -4,10 +4,14 @@ import re
 from collections import defaultdict
 from datetime import datetime
 
+import pytest
+
 from tests.support import sequential
 from tests.support.tables import assert_rows, read_rows
+from wardlake.operators.encounter_table import EncounterTable
 from wardlake.plans import files, streams
 from wardlake.schemas import ENCOUNTER_TYPES
+from wardlake.sources.objects import list_objects
 
 
 def data_files(tables_dir):
@@ -70,12 +74,47 @@ def test_compare_code_lists(spark, tables_dir):
     assert_rows(files.compare_code_lists(spark, tables_dir), expected)
 
 
-def test_archives_to_encounter_table(spark, tables_dir, output):
+def lines_by_stay(objects):
     versions = defaultdict(list)
-    for *place, error, values in sequential.loaded_lines(sequential.Ingest(tables_dir).after):
+    for *place, error, values in sequential.loaded_lines(objects):
         if not error:
             updated_at = values["updated_at"]
             versions[values["encounter_id"]].append((bool(updated_at), updated_at or datetime.min, place, values))
+    return versions
+
+
+def test_refresh_encounter_table(spark, tables_dir, output, store):
+    run, expected = sequential.Ingest(tables_dir), []
+    old, new = ({key: max(lines)[3] for key, lines in lines_by_stay(held).items()} for held in (run.before, run.after))
+    for key in filter(lambda key: old.get(key) != new.get(key), old | new):
+        shown = [side.get(key, {}).get(name) for name in ("updated_at", "readmitted") for side in (old, new)]
+        expected.append((key, "inserted" if key not in old else "deleted" if key not in new else "updated", *shown))
+    assert_rows(files.refresh_encounter_table(spark, tables_dir, output.path), expected)
+    stays = EncounterTable(output, store).stays().select(*ENCOUNTER_TYPES)
+    assert_rows(stays, [tuple(values.values()) for values in new.values()])
+
+
+def test_a_refresh_that_stops_is_finished_by_the_next(spark, output, store, monkeypatch):
+    def land(**contents):
+        for container, lines in contents.items():
+            store.put(container, "raw-data/diabetic_data.csv", [b"encounter_id,readmitted\n", lines])
+        return list_objects(spark.createDataFrame(zip(contents), "container string"), store)
+
+    table = EncounterTable(output, store)
+    table.refresh(land(a=b"1,NO\n2,NO\n", b=b"1,<30\n2,NO\n3,NO\nbad\n"))
+    with monkeypatch.context() as patched, pytest.raises(TypeError):
+        patched.setattr(EncounterTable, "_apply", None)
+        table.refresh(land(b=b"worse\n"))
+    written = land(c=b"4,NO\n")
+    changes = [(1, "updated", "NO"), (3, "deleted", None), (4, "inserted", "NO")]
+    assert_rows(table.refresh(written).select("encounter_id", "change", "new.readmitted"), changes)
+    assert table.refresh(written).isEmpty()
+    assert_rows(table.stays().select("encounter_id", "container"), [(1, "a"), (2, "a"), (4, "c")])
+    assert_rows(table.quarantined().select("line_text"), [("worse",)])
+
+
+def test_archives_to_encounter_table(spark, tables_dir, output):
+    versions = lines_by_stay(sequential.Ingest(tables_dir).after)
     shown = ("encounter_id", "patient_nbr", "hospital_id", "updated_at", "diag_1", "readmitted")
     expected = [(*map(max(lines)[3].get, shown), *max(lines)[2], len(lines)) for lines in versions.values()]
     assert_rows(files.archives_to_encounter_table(spark, tables_dir, output.path), expected)

@@ -6,6 +6,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support.plans import bytes_shuffled
 from tests.support.tables import assert_matches_sql, assert_rows, write_tables
 from tests.support.zips import make_zip
 from tests.test_jobs_against_sql import STATEMENTS
@@ -13,8 +14,11 @@ from wardlake.operators import joins, running
 from wardlake.operators.joins import join_aggregate, salted_join
 from wardlake.operators.latest import latest_per_key
 from wardlake.operators.running import highest, lowest, position, total, with_running
+from wardlake.operators.uploads import upsert_objects
 from wardlake.plans import ingest, listings, modelling, monitoring, stays
+from wardlake.sources.origins import RecordedOrigin
 from wardlake.tasks import spread, task_count
+from wardlake.workspace import materialize
 
 
 @pytest.fixture
@@ -122,3 +126,16 @@ def test_a_join_with_an_aggregate_can_split_its_hot_key(spark, as_on_large_data,
 def test_few_distinct_urls_are_still_spread_over_all_tasks(spark):
     urls = spark.range(2000).selectExpr("string(id DIV 2) AS url").distinct()
     assert tasks_holding(spread(urls)) == task_count(spark)
+
+
+def test_bodies_and_untouched_contents_stay_out_of_the_shuffle(spark, as_on_large_data):
+    payloads = spark.range(1000, numPartitions=8).selectExpr("string(id) AS name", "binary(repeat('x', 10000)) AS body")
+    responses = payloads.selectExpr("name AS url", "200 AS status_code", "string(NULL) AS redirect_url", "body")
+    origin = RecordedOrigin(materialize(responses))
+    bodies = origin.bodies(origin.answers(responses.where("url < '5'").select("url")))
+    assert 445 <= len(bodies.collect()) < 460 and bytes_shuffled(bodies) == 0
+
+    stored = materialize(payloads.selectExpr("'c' AS container", "name AS object_key", "body AS content"))
+    uploads = stored.where("object_key = '7'").selectExpr("*", "1L AS source_id", "0 AS entry_index")
+    merged = upsert_objects(uploads, stored)
+    assert len(merged.collect()) == 1000 and 0 < bytes_shuffled(merged) < 300_000

@@ -15,8 +15,9 @@ from tests.support.awkward import TOO_LONG_NAME
 from tests.support.tables import assert_rows, files_in
 from tests.support.zips import make_zip
 from wardlake.functions.sql import register_functions
-from wardlake.functions.zips import BadMember, file_entries, inflate, open_zip
-from wardlake.operators.archives import extract_members
+from wardlake.functions.zips import CHUNK_BYTES, BadMember, Entry, UnlistedZip, file_entries, inflate, open_zip
+from wardlake.operators import key_filter
+from wardlake.operators.archives import expand_nested_archives, extract_members
 from wardlake.operators.fetch import fetch_archives
 from wardlake.operators.ingest import IngestPlan, ingest_and_report, ingest_archives, resume_ingest
 from wardlake.operators.unpack import inspect_members
@@ -83,23 +84,42 @@ def test_a_failure_of_the_store_fails_every_request_that_it_touches(spark, store
     requests = manifest(spark, ("one", "c"), ("two", "c"), ("sound", "c"), ("empty", "blocked"), ("empty", "c"))
     outcomes = ingest_archives(requests, origin, store).outcomes
     assert_rows(outcomes.select("source_id", "error"), [(1, "write"), (2, "write"), (3, None), (4, "write"), (5, None)])
+    assert "too long" in outcomes.where("source_id = 1").first().message
 
 
-def test_members_over_the_size_limit_are_bad(spark, store):
-    origin = serving(spark, bomb=make_zip(("small", b"1"), ("huge", bytes(10_000))))
-    outcomes = ingest_archives(manifest(spark, ("bomb", "c")), origin, store, max_member_bytes=100).outcomes
-    assert outcomes.first().error == "bad_member"
-    assert files_in(store) == {"c/raw-data/small": b"1"}
+def test_a_large_member_comes_in_chunks_and_a_large_inner_archive_is_opened_in_place(spark):
+    inner = make_zip(("big", bytes(2 * CHUNK_BYTES)), ("small", b"1"), compression=zipfile.ZIP_STORED)
+    archives = spark.createDataFrame([(make_zip(("in.zip", inner), ("bad", inner), corrupt=[1]),)], "content binary")
+    *chunks, failure = extract_members(archives).collect()
+    assert [row.chunk_no for row in chunks] == [0, 1, 2] and b"".join(row.content for row in chunks) == inner
+    assert (failure.name, failure.error, failure.content) == ("bad", "bad_member", None)
+    nested = [("0", len(inner)), ("0/0", 2 * CHUNK_BYTES), ("0/1", 1), ("1", None)]
+    assert_rows(expand_nested_archives(archives).select("entry_path", "size_bytes"), nested)
+
+
+def test_a_member_is_read_by_its_locator_without_the_directory():
+    body = make_zip(("a", b"1"), ("é", b"22"))
+    locator = file_entries(open_zip(io.BytesIO(body)))[1].locator
+    without_directory = UnlistedZip(io.BytesIO(body[: body.index(b"PK\x01\x02")]))
+    assert b"".join(inflate(without_directory, Entry.located("é", locator))) == b"22"
+
+
+def test_an_archive_in_a_table_is_inspected_in_parts_too(spark):
+    body = make_zip(*[(f"m{n % 50}", b"%d" % n) for n in range(60)], encrypted=[41])
+    archives = spark.createDataFrame([("url", body)], "archive string, content binary")
+    members = inspect_members(archives, part_bytes=300_000).select("name", "size_bytes", "cause", "files_after")
+    assert_rows(members, [*((f"m{n}", 2, None, 59 - n) for n in range(41)), ("m41", None, "encrypted", 18)])
 
 
 def test_a_large_archive_is_split_among_tasks_and_still_stops_at_its_first_bad_member(spark, store):
     store.put("shelf", "big.zip", [make_zip(*[(f"m{n}", b"%d" % n) for n in range(60)], corrupt=[41, 55])])
-    requests = spark.sql("SELECT 1L AS source_id, 'c' AS container, 'shelf/big.zip' AS archive, string(NULL) AS error")
+    requests = spark.sql("SELECT 1L AS source_id, 'c' AS container, 'shelf/big.zip' AS archive")
+    requests = requests.selectExpr("*", *(f"string(NULL) AS {name}" for name in ("error", "cause", "message")))
     members = inspect_members(requests.select("archive"), store, part_bytes=300_000)
     assert members.select("part").distinct().count() == 9
 
     outcomes, _ = IngestPlan(requests, members).apply(store, store)
-    assert_rows(outcomes, [(1, "c", False, "bad_member")])
+    assert_rows(outcomes.drop("message"), [(1, "c", False, "bad_member", "corrupt", "m41", 41, 18)])
     written = {path: content for path, content in files_in(store).items() if path.startswith("c/")}
     assert written == {f"c/raw-data/m{n}": b"%d" % n for n in range(41)}
 
@@ -109,8 +129,9 @@ def test_a_resumed_ingest_downloads_nothing_again_and_writes_only_what_is_missin
     requests, journal = manifest(spark, ("first", "c"), ("second", "c")), str(tmp_path / "journal")
     store.put("c", "raw-data/c", [b"0"])
 
-    resume_ingest(requests, origin, store, journal, stop_after=1)
-    assert files_in(store) == {"c/raw-data/a": b"1", "c/raw-data/c": b"0"}
+    paused = resume_ingest(requests, origin, store, journal, stop_after=1)
+    assert_rows(paused.outcomes.select("source_id", "success"), [(1, True)])
+    assert files_in(store) == {"c/raw-data/a": b"1", "c/raw-data/b": b"1", "c/raw-data/c": b"0"}
     for actions in (["skipped", "written", "written"], ["skipped"] * 3):
         receipts = resume_ingest(requests, None, store, journal).receipts
         assert [row.action for row in receipts.orderBy("object_key").collect()] == actions
@@ -125,7 +146,7 @@ def test_tasks_that_die_while_writing_are_retried_and_leave_no_trace(spark, stor
             def dying():
                 yield from chunks
                 if key.endswith("last") and TaskContext.get().attemptNumber() == 0:
-                    raise RuntimeError("planned loss of a task")
+                    os._exit(1)
 
             super().put(container, key, dying())
 
@@ -134,6 +155,7 @@ def test_tasks_that_die_while_writing_are_retried_and_leave_no_trace(spark, stor
     outcomes, receipts = ingest_archives(requests, origin, DyingStore(store.filesystem, store.root))
     assert outcomes.where("success").count() == 20 and receipts.count() == 40
     assert files_in(store) == {f"c{n}/raw-data/{k}": v for n in range(20) for k, v in [("first", b"1"), ("last", b"2")]}
+    assert len(list(Path(store.root).iterdir())) == 20
 
 
 def test_fetching_keeps_each_body_once_and_unchanged(spark, store):
@@ -142,6 +164,13 @@ def test_fetching_keeps_each_body_once_and_unchanged(spark, store):
     assert files_in(store) == {row.archive: body for row in fetched.collect()}
 
 
+def test_bodies_that_slip_through_a_full_filter_are_not_kept(spark, store, monkeypatch):
+    monkeypatch.setattr(key_filter, "MAX_WORDS", 1)
+    origin = serving(spark, **{f"url{n}": b"%d" % n for n in range(200)})
+    fetch_archives(manifest(spark, *[(f"url{n}", "c") for n in range(100)]), origin, store)
+    assert sorted(map(int, files_in(store).values())) == list(range(100))
+
+
 def test_entries_can_be_listed_from_sql(spark):
     register_functions(spark)
     bodies = [("sound", make_zip(("d/", b""), ("d/a", b"1"))), ("html", b"<html>"), ("absent", None)]

@@ -12,7 +12,7 @@ from tests.support.sequential import described
 from tests.support.tables import assert_rows, files_in
 from wardlake.operators.inventory import summarize_objects, with_size
 from wardlake.sources.objects import list_containers, list_objects, read_objects, write_objects
-from wardlake.sources.store import UNMEASURED, ObjectStore
+from wardlake.sources.store import UNMEASURED, ObjectStore, StoreError
 
 UPLOADS = "source_id bigint, entry_index int, container string, object_key string, content binary"
 
@@ -66,15 +66,22 @@ def test_a_folder_that_appears_during_a_write_does_not_fail_it(store):
     assert sorted(listed(store, "c")) == [("a", 5), ("a/b", 5)]
 
 
-def test_an_interrupted_write_leaves_the_old_object_and_nothing_else(store):
+@pytest.mark.parametrize("as_blob_service", [False, True])
+def test_an_interrupted_write_leaves_the_old_object_and_nothing_else(store, monkeypatch, as_blob_service):
     def breaks_off():
         yield b"half"
         raise ConnectionError
 
+    monkeypatch.setattr(ObjectStore, "is_blob_service", as_blob_service)
     store.put("c", "k", [b"old"])
     with pytest.raises(ConnectionError):
         store.put("c", "k", breaks_off())
-    assert files_in(store) == {"c/k": b"old"}
+    assert files_in(store) == {"c/k": b"old"} and len(list(Path(store.root).iterdir())) == 1
+
+
+def test_a_failed_read_is_a_store_error_and_never_bad_data(store):
+    with pytest.raises(StoreError):
+        store.open("c", "absent")
 
 
 def test_writes_are_exact_repeatable_and_leave_other_objects(spark, store):
@@ -86,7 +93,7 @@ def test_writes_are_exact_repeatable_and_leave_other_objects(spark, store):
     receipts = [("c", "d/x.gz", 2, *described(payload), None), ("new", "_empty", 1, *described(b""), None)]
     receipts += [("..", "out", 1, None, None, "container"), ("c", "../out", 1, None, None, "write")]
     for _ in range(2):
-        assert_rows(write_objects(spark.createDataFrame(uploads, UPLOADS), store), receipts)
+        assert_rows(write_objects(spark.createDataFrame(uploads, UPLOADS), store).drop("message"), receipts)
         assert files_in(store) == {"c/kept": b"k", "c/d/x.gz": payload, "new/_empty": b""}
 
 
@@ -96,6 +103,7 @@ def test_a_key_that_the_store_refuses_fails_alone(spark, store):
     uploads = [(1, index, "c", key, b"x") for index, key in enumerate([TOO_LONG_NAME, *accepted])]
     receipts = write_objects(spark.createDataFrame(uploads, UPLOADS), store)
     assert_rows(receipts.select("object_key", "error"), [(TOO_LONG_NAME, "write"), *[(key, None) for key in accepted]])
+    assert "too long" in receipts.where("error = 'write'").first().message
     assert dict(listed(store, "c")) == {"a": 4} | dict.fromkeys(accepted, 1)
 
 

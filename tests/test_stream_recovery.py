@@ -14,7 +14,7 @@ from wardlake.sources.local import local_table
 from wardlake.sources.tables import Output, Table
 from wardlake.streaming.arrivals import first_arrivals
 from wardlake.streaming.job import StreamJob
-from wardlake.streaming.landing import ContainerTotals
+from wardlake.streaming.landing import ContainerTotals, EncounterFileLoader
 
 
 @pytest.fixture
@@ -76,13 +76,43 @@ def test_each_line_of_each_file_is_appended_exactly_once(spark, awkward_dir, tmp
     assert len(crashes) == 3
 
 
-def test_with_a_lateness_limit_only_rows_beyond_it_are_ignored(spark, output, tmp_path):
-    job, schema = ContainerTotals(output, max_lateness="10 days"), TABLE_SCHEMAS["store_listings"]
+def test_no_listing_row_is_too_late(spark, output, tmp_path):
+    job, schema = ContainerTotals(output), TABLE_SCHEMAS["store_listings"]
     for arrived in ([("x", 20)], [("x", 20), ("y", 20), ("x", 15), ("x", 1)]):
         rows = local_table(spark, [("c", key, datetime(2024, 1, day), 5, None) for key, day in arrived], schema)
         rows.write.parquet(f"{tmp_path}/store_listings.parquet", mode="append")
         job.start(follow_table(spark, str(tmp_path), "store_listings")).awaitTermination()
-    assert_rows(job.result(), [("c", 2, datetime(2024, 1, 20), 2, 10, 0.0)])
+    assert_rows(job.result(), [("c", 3, datetime(2024, 1, 20), 2, 10, 0.0)])
+
+
+def test_an_overwritten_file_is_loaded_again_and_a_vanished_one_is_set_aside(spark, store, output, tmp_path):
+    job, key = EncounterFileLoader(output, store), "raw-data/diabetic_data.csv"
+
+    def announce(*listings):
+        rows = [(name, key, datetime(2024, 1, day), size, datetime(2023, 1, at)) for name, day, size, at in listings]
+        listed = local_table(spark, rows, TABLE_SCHEMAS["store_listings"])
+        listed.write.parquet(f"{tmp_path}/store_listings.parquet", mode="append")
+        job.start(follow_table(spark, str(tmp_path), "store_listings")).awaitTermination()
+        return sorted(row.encounter_id for row in job.records().collect())
+
+    store.put("a", key, [b"encounter_id\n1\n2\n"])
+    assert announce(("a", 1, 15, 1), ("a", 2, 17, 2), ("gone", 2, 5, 2)) == ["1", "2"]
+    store.put("a", key, [b"encounter_id\n2\n3\n"])
+    assert announce(("a", 3, 17, 3)) == ["2", "3"]
+    assert announce(("a", 1, 15, 1)) == ["2", "3"] and job.accepted.read().count() == 4
+    assert_rows(job.result(), [("a", key, 2, 0, 2)])
+    assert_rows(job.missing.read().select("container"), [("gone",)])
+
+
+def test_a_file_that_is_delivered_again_is_loaded_only_if_it_has_changed(spark, output, tmp_path):
+    job, key = EncounterFileLoader(output), "raw-data/diabetic_data.csv"
+    for delivered in ([("a", 1), ("a", 1), ("b", 2)], [("a", 1), ("b", 3)]):
+        rows = [(container, key, b"encounter_id\n%d" % stay) for container, stay in delivered]
+        files = local_table(spark, rows, TABLE_SCHEMAS["stored_objects"])
+        files.write.parquet(f"{tmp_path}/stored_objects.parquet", mode="append")
+        job.start(follow_table(spark, str(tmp_path), "stored_objects")).awaitTermination()
+    assert_rows(job.records().select("container", "encounter_id"), [("a", "1"), ("b", "3")])
+    assert job.accepted.read().count() == 3
 
 
 def test_copies_of_a_row_are_combined_before_the_shuffle_and_passed_on_once(spark, tmp_path, capsys):
@@ -95,7 +125,7 @@ def test_copies_of_a_row_are_combined_before_the_shuffle_and_passed_on_once(spar
     query.awaitTermination()
     assert_rows(spark.table("arrived"), zip([None, 298, 299, 300, 301]))
     query.explain()
-    assert "partial_min" in capsys.readouterr().out.partition("Exchange")[2]
+    assert "partial_max" in capsys.readouterr().out.partition("Exchange")[2]
 
 
 def test_a_stream_whose_checkpoint_is_lost_refuses_to_start(spark, awkward_dir, output):

@@ -6,8 +6,9 @@ from urllib.parse import urlparse
 
 import pytest
 
+from wardlake.plans import stays
 from wardlake.session import tune
-from wardlake.workspace import materialize, scratch_scope, shared_dir
+from wardlake.workspace import hadoop_path, materialize, scratch_scope, shared_dir
 
 
 @pytest.fixture
@@ -30,6 +31,21 @@ def test_a_scope_removes_only_its_own_tables(spark, shared):
     assert len(list(shared.iterdir())) == 1 and outside.count() == 3
 
 
+def test_a_result_outlives_its_scope_until_the_application_ends(spark, shared):
+    with scratch_scope(spark) as keep:
+        result = keep(materialize(spark.range(3)))
+    [folder] = shared.iterdir()
+    filesystem, location = hadoop_path(spark, f"file:{folder}")
+    assert result.count() == 3 and filesystem.cancelDeleteOnExit(location)
+
+
+def test_a_job_leaves_the_settings_of_its_session_alone(spark, awkward_dir):
+    session = spark.newSession()
+    before = session.conf.getAll
+    stays.care_episodes(session, awkward_dir).count()
+    assert session.conf.getAll == before
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"

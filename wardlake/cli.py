@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import os
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -63,9 +64,10 @@ def _report(options: argparse.Namespace) -> int:
     """List and total the store."""
     location, spark = deployment.store_from_environment(), build_session()
     output = Output(spark, options.output)
+    named = set(options.containers or filter(None, [os.environ.get("AZURE_CONTAINER_NAME")]))
     with scratch_scope(spark):
-        if options.containers:
-            containers = local_table(spark, [[name] for name in set(options.containers)], "container string")
+        if named:
+            containers = local_table(spark, zip(named), "container string")
         else:
             containers = materialize(list_containers(spark, location))
         report = output.write("store_report", store_report(list_objects(containers, location), containers))
@@ -133,7 +135,8 @@ def _parser() -> argparse.ArgumentParser:
     ingesting = add_command("ingest", _ingest)
     ingesting.add_argument("--manifest", help="table of requests (default: the one URL in DATA_SOURCE_URL)")
     ingesting.add_argument("--journal", help="folder that keeps the downloads, so that a stopped run can be resumed")
-    add_command("report", _report).add_argument("containers", nargs="*", help="containers to list (default: all)")
+    reporting = add_command("report", _report)
+    reporting.add_argument("containers", nargs="*", help="containers to list (default: AZURE_CONTAINER_NAME, or all)")
     add_command("load", _load)
     streaming = add_command("stream", _stream)
     streaming.add_argument("stream", choices=deployment.STREAM_INPUTS)

@@ -4,14 +4,13 @@
 ``WARDLAKE_STORE``                   path or URI of the store, such as ``s3://bucket/lake``
 ``AZURE_STORAGE_CONNECTION_STRING``  else: a blob storage account, whose containers are the store's
 ``DATA_SOURCE_URL``                  the archive to ingest when no manifest is given
-``AZURE_CONTAINER_NAME``             the container for that archive, if not the default one
+``AZURE_CONTAINER_NAME``             the container for that archive, and the one to report on
 ===================================  ==================================================================
 """
 
 import os
 from collections.abc import Mapping
 
-from pyarrow import fs
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -83,7 +82,7 @@ def store_from_environment(environ: Mapping[str, str] = os.environ) -> ObjectSto
     if environ.get("WARDLAKE_STORE"):
         return ObjectStore.at(environ["WARDLAKE_STORE"])
     if environ.get("AZURE_STORAGE_CONNECTION_STRING"):
-        return _blob_account_store(environ["AZURE_STORAGE_CONNECTION_STRING"])
+        return ObjectStore.of_account(environ["AZURE_STORAGE_CONNECTION_STRING"])
     raise NoStoreError("a store location is required: set WARDLAKE_STORE or AZURE_STORAGE_CONNECTION_STRING")
 
 
@@ -92,19 +91,3 @@ def _promoted_model(registry: ModelRegistry) -> PipelineModel:
     if model_id is None:
         raise LookupError(f"no model has been promoted in {registry.output.path}")
     return registry.load(model_id)
-
-
-def _blob_account_store(connection_string: str) -> ObjectStore:
-    """The storage account that a connection string names, reached with its key or shared access signature."""
-    fields = dict(field.strip().partition("=")[::2] for field in connection_string.split(";"))
-    if not fields.get("AccountName"):
-        raise NoStoreError("the connection string has no AccountName")
-    suffix = fields.get("EndpointSuffix", "core.windows.net")
-    filesystem = fs.AzureFileSystem(
-        fields["AccountName"],
-        account_key=fields.get("AccountKey"),
-        sas_token=fields.get("SharedAccessSignature"),
-        blob_storage_authority=f".blob.{suffix}",
-        dfs_storage_authority=f".dfs.{suffix}",
-    )
-    return ObjectStore(filesystem, "")

@@ -22,9 +22,22 @@ _DAMAGE = (
     zlib.error,
 )
 
+MEMBER_FLAWS = {"unsafe_name": "points outside its folder", "encrypted": "is encrypted", "corrupt": "is corrupt"}
+
+# What it takes to read and check an entry without the archive's directory. Older Pythons lack the last field.
+_LOCATOR_FIELDS = tuple(
+    name
+    for name in ("header_offset", "compress_size", "file_size", "CRC", "compress_type", "flag_bits", "_end_offset")
+    if hasattr(ZipInfo, name)
+)
+
 
 class BadMember(Exception):
-    """An archive entry that cannot or must not be unpacked."""
+    """An archive entry that cannot or must not be unpacked. The ``cause`` is a key of ``MEMBER_FLAWS``."""
+
+    def __init__(self, cause: str) -> None:
+        super().__init__(cause)
+        self.cause = cause
 
 
 class Entry(NamedTuple):
@@ -42,6 +55,26 @@ class Entry(NamedTuple):
     def unsafe(self) -> bool:
         return self.name.startswith("/") or ".." in self.name.split("/")
 
+    @property
+    def locator(self) -> str:
+        """The directory record as text, which can be handed to another task."""
+        return ",".join(str(getattr(self.info, name)) for name in _LOCATOR_FIELDS)
+
+    @classmethod
+    def located(cls, name: str, locator: str) -> "Entry":
+        """The entry that a ``locator`` stands for. Its position isn't known."""
+        info = ZipInfo(name)
+        for field, value in zip(_LOCATOR_FIELDS, locator.split(",")):
+            setattr(info, field, int(value))
+        return cls(-1, name, info)
+
+
+class UnlistedZip(ZipFile):
+    """An archive whose directory isn't read, so that reading a few located entries of a huge one is cheap."""
+
+    def _RealGetContents(self) -> None:
+        pass
+
 
 def open_zip(stream: BinaryIO) -> ZipFile | None:
     """The archive in a seekable stream, or None if it isn't a readable ZIP."""
@@ -70,19 +103,17 @@ def entries_by_name(archive: ZipFile) -> dict[str, Entry]:
 def inflate(archive: ZipFile, entry: Entry) -> Iterator[bytes]:
     """An entry's bytes, piece by piece. Raises ``BadMember`` if it is encrypted or corrupt."""
     if entry.encrypted:
-        raise BadMember(f"{entry.name!r} is encrypted")
+        raise BadMember("encrypted")
     try:
         with archive.open(entry.info) as stream:
             while chunk := stream.read(CHUNK_BYTES):
                 yield chunk
     except _DAMAGE as error:
-        raise BadMember(f"{entry.name!r} is corrupt") from error
+        raise BadMember("corrupt") from error
 
 
-def read_member(archive: ZipFile, entry: Entry, max_bytes: int | None = None) -> Iterator[bytes]:
-    """Like ``inflate``, but also refuses an unsafe name, and an entry larger than ``max_bytes``."""
+def read_member(archive: ZipFile, entry: Entry) -> Iterator[bytes]:
+    """Like ``inflate``, but also refuses an unsafe name."""
     if entry.unsafe:
-        raise BadMember(f"{entry.name!r} points outside its folder")
-    if max_bytes is not None and entry.info.file_size > max_bytes:
-        raise BadMember(f"{entry.name!r} is larger than {max_bytes} bytes")
+        raise BadMember("unsafe_name")
     return inflate(archive, entry)

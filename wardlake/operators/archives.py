@@ -4,7 +4,8 @@ Each operator passes all other columns through, to say which archive a row is fr
 """
 
 import io
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from typing import BinaryIO
 from zipfile import ZipFile
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ from wardlake.functions.digests import measure
 from wardlake.functions.names import is_directory
 from wardlake.functions.sizes import byte_length
 from wardlake.functions.zips import (
+    CHUNK_BYTES,
     BadMember,
     Entry,
     entries_by_name,
@@ -25,6 +27,8 @@ from wardlake.functions.zips import (
 )
 from wardlake.tasks import flat_map
 
+_MEMBER_COLUMNS = "entry_index int, name string, size_bytes bigint, md5 string, error string"
+
 
 def list_entries(archives: DataFrame) -> DataFrame:
     """``entry_index`` and ``name`` of every entry of every readable archive, directories included."""
@@ -46,27 +50,28 @@ def drop_directories(entries: DataFrame) -> DataFrame:
     return entries.where(~is_directory("name"))
 
 
-def extract_members(archives: DataFrame, max_member_bytes: int | None = None) -> DataFrame:
-    """``entry_index, name, content, error`` of each archive's files, up to and including the first bad one.
+def describe_members(archives: DataFrame) -> DataFrame:
+    """``entry_index, name, size_bytes, md5, error`` of each archive's files, up to and including the first bad one.
+
+    A member that is encrypted, corrupt or unsafely named has the error ``bad_member``. An unreadable archive gives
+    one row with ``bad_archive``. Every entry of a repeated name is read as that name's last entry. The inflated
+    bytes never leave the task.
+    """
+    return _per_archive(archives, lambda archive: (row for row, _ in _tested_members(archive)), _MEMBER_COLUMNS)
+
+
+def extract_members(archives: DataFrame) -> DataFrame:
+    """The rows of ``describe_members``, once for each chunk of the member, with ``chunk_no`` and ``content``.
 
-    A member that is encrypted, corrupt, unsafely named or over ``max_member_bytes`` has the error
-    ``bad_member``. An unreadable archive gives one row with ``bad_archive``. Every entry of a repeated name
-    is read as that name's last entry.
+    Chunks are numbered from 0 and hold at most ``CHUNK_BYTES``, so a member may be of any size. An empty member has
+    one empty chunk, and a failure one without content.
     """
 
     def extract(archive: ZipFile | None) -> Iterator[tuple]:
-        if archive is None:
-            yield None, None, None, "bad_archive"
-            return
-        read_as = entries_by_name(archive)
-        for position, name, _ in file_entries(archive):
-            try:
-                yield position, name, b"".join(read_member(archive, read_as[name], max_member_bytes)), None
-            except BadMember:
-                yield position, name, None, "bad_member"
-                return
+        for row, chunks in _tested_members(archive):
+            yield from ((*row, number, chunk) for number, chunk in enumerate(chunks))
 
-    return _per_archive(archives, extract, "entry_index int, name string, content binary, error string")
+    return _per_archive(archives, extract, f"{_MEMBER_COLUMNS}, chunk_no int, content binary")
 
 
 def audit_archives(archives: DataFrame) -> DataFrame:
@@ -107,24 +112,49 @@ def expand_nested_archives(archives: DataFrame) -> DataFrame:
     return flat_map(archives, _walk_nested, ["content"], outputs, keep=_identity(archives))
 
 
+def _tested_members(archive: ZipFile | None) -> Iterator[tuple[tuple, Iterable[bytes | None]]]:
+    """Each member's description and its chunks. A member of several is inflated again only if they are asked for."""
+    if archive is None:
+        yield (None, None, None, None, "bad_archive"), [None]
+        return
+    read_as = entries_by_name(archive)
+    for position, name, _ in file_entries(archive):
+        entry = read_as[name]
+        try:
+            held = [b"".join(read_member(archive, entry))] if entry.info.file_size <= CHUNK_BYTES else None
+            size, md5 = measure(held or read_member(archive, entry), "md5")
+        except BadMember:
+            yield (position, name, None, None, "bad_member"), [None]
+            return
+        yield (position, name, size, md5, None), held or (inflate(archive, entry) if size else [b""])
+
+
 def _walk_nested(content: bytes | None) -> Iterator[tuple]:
+    """Depth first, so only the archives around the current entry are open."""
     outermost = open_zip(io.BytesIO(content))
-    unvisited = [] if outermost is None else [(outermost, "", [content])]
-    while unvisited:
-        archive, prefix, enclosing = unvisited.pop()
-        for entry in file_entries(archive):
-            path, inner = f"{prefix}{entry.position}", None
-            try:
-                chunks = inflate(archive, entry)
-                if entry.name.lower().endswith(".zip"):
-                    chunks = [data := b"".join(chunks)]
-                    inner = None if data in enclosing else open_zip(io.BytesIO(data))
-                size, md5 = measure(chunks, "md5")
-            except BadMember:
-                size = md5 = None
-            yield path, len(enclosing) - 1, entry.name, inner is not None, size, md5
-            if inner is not None:
-                unvisited.append((inner, f"{path}/", [*enclosing, data]))
+    around = [] if outermost is None else [(outermost, iter(file_entries(outermost)), "", measure([content], "sha256"))]
+    while around:
+        archive, entries, prefix, _ = around[-1]
+        if (entry := next(entries, None)) is None:
+            around.pop()
+            continue
+        path, inner = f"{prefix}{entry.position}", None
+        try:
+            size, md5 = measure(inflate(archive, entry), "md5")
+            if entry.name.lower().endswith(".zip"):
+                identity = measure(inflate(archive, entry), "sha256")
+                if all(identity != enclosing for *_, enclosing in around):
+                    inner = open_zip(_seekable(archive, entry, size))
+        except BadMember:
+            size = md5 = None
+        yield path, len(around) - 1, entry.name, inner is not None, size, md5
+        if inner is not None:
+            around.append((inner, iter(file_entries(inner)), f"{path}/", identity))
+
+
+def _seekable(archive: ZipFile, entry: Entry, size: int) -> BinaryIO:
+    """A sound entry as a stream. A large one isn't held, but inflated anew whenever the reader goes back."""
+    return archive.open(entry.info) if size > CHUNK_BYTES else io.BytesIO(archive.read(entry.info))
 
 
 def _is_corrupt(archive: ZipFile, entry: Entry) -> bool:

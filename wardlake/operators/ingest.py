@@ -6,12 +6,14 @@ is ever deleted. Writes are repeatable, so Spark may retry any task and a whole
 """
 
 from dataclasses import dataclass
+from itertools import zip_longest
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.names import INCOMING_FOLDER, is_valid_container
+from wardlake.functions.zips import MEMBER_FLAWS
 from wardlake.operators.fetch import (
     fetch_archives,
     filter_fetched,
@@ -32,6 +34,12 @@ from wardlake.sources.store import ObjectStore
 from wardlake.sources.tables import Output
 from wardlake.workspace import materialize, qualified
 
+_DOWNLOAD_FAILURE = ("error", "cause", "message")
+_FAILURE_TYPES = {
+    **dict.fromkeys((*_DOWNLOAD_FAILURE, "member"), "string"),
+    **dict.fromkeys(("members_stored", "members_skipped"), "bigint"),
+}
+
 
 class IngestResult(NamedTuple):
     """``outcomes`` has each request's ``success`` and ``error``; ``receipts`` has a row per key written."""
@@ -52,8 +60,8 @@ class IngestReport(NamedTuple):
 class IngestPlan:
     """What an ingest is going to do, without any payload.
 
-    ``requests`` has ``source_id, container, archive`` and the download's ``error``. ``members`` is the result
-    of ``inspect_members`` for those archives.
+    ``requests`` has ``source_id, container, archive`` and the download's ``error, cause, message``. ``members``
+    is the result of ``inspect_members`` for those archives.
     """
 
     requests: DataFrame
@@ -78,16 +86,27 @@ class IngestPlan:
         return latest_per_key(self.writes().drop("first_source_id", "requests"), OBJECT_KEY, ["source_id"])
 
     def outcomes(self, receipts: DataFrame | None = None) -> DataFrame:
-        """The requests with ``success`` and the first ``error`` that applies; ``receipts`` tell of failed writes."""
-        damage = self.members.where("error IS NOT NULL").selectExpr("archive", "error AS damage")
-        judged = self.requests.join(damage, "archive", "left")
-        errors = [F.col("error"), F.when(~is_valid_container("container"), "container"), F.col("damage")]
+        """The requests with ``success`` and the first ``error`` that applies; ``receipts`` tell of failed writes.
+
+        A failure has its ``cause`` and a ``message``. A ``bad_member`` also has that ``member``'s name, and the
+        numbers of ``members_stored`` before it and of ``members_skipped`` after it.
+        """
+        flaw = F.create_map(*(F.lit(text) for pair in MEMBER_FLAWS.items() for text in pair))[F.col("cause")]
+        message = F.coalesce(F.concat(F.lit("a member "), flaw), F.lit("the body is not a readable ZIP archive"))
+        damage = _failure(F.col("error"), F.col("cause"), message, *map(F.col, ("name", "files_before", "files_after")))
+        damaged = self.members.where("error IS NOT NULL").select("archive", damage.alias("damage"))
+        judged = self.requests.join(damaged, "archive", "left")
+        failures = [
+            F.when(F.col("error").isNotNull(), _failure(*map(F.col, _DOWNLOAD_FAILURE))),
+            F.when(~is_valid_container("container"), _failure("container", "container", "the name is not allowed")),
+            F.col("damage"),
+        ]
         if receipts is not None and not (failed := receipts.where("action = 'failed'")).isEmpty():
             judged = judged.join(self._placements_hit_by(failed), ["archive", "container"], "left")
-            errors.append(F.col("failure"))
-        details = [name for name in self.requests.columns if name not in ("archive", "error")]
-        error = F.coalesce(*errors)
-        return judged.select(*details, error.isNull().alias("success"), error.alias("error"))
+            failures.append(F.col("refusal"))
+        details = [name for name in self.requests.columns if name not in ("archive", *_DOWNLOAD_FAILURE)]
+        judged = judged.select(*details, F.coalesce(*failures).alias("failure"))
+        return judged.select(*details, F.isnull("failure").alias("success"), "failure.*")
 
     def apply(
         self, shelf: ObjectStore, store: ObjectStore, writes: DataFrame | None = None, skip_equal: bool = False
@@ -99,20 +118,25 @@ class IngestPlan:
 
     def _placements_hit_by(self, failed: DataFrame) -> DataFrame:
         """A key that can't be written fails every request that has it, not only the one that would win."""
-        by_key = self.writes().join(failed, list(OBJECT_KEY), "left_semi").select("archive", "container")
-        by_container = self.placements().join(failed.where("object_key IS NULL"), "container", "left_semi")
-        hit = by_key.union(by_container.select("archive", "container")).distinct()
-        return hit.withColumn("failure", F.lit("write"))
+        failed = failed.select(*OBJECT_KEY, "reason")
+        by_key = self.writes().join(failed, list(OBJECT_KEY)).select("archive", "container", "reason")
+        by_container = self.placements().join(failed.where("object_key IS NULL"), "container")
+        hit = by_key.union(by_container.select(by_key.columns)).groupBy("archive", "container")
+        return hit.agg(_failure("write", "write", F.min("reason")).alias("refusal"))
+
 
+def _failure(*values: Column | str) -> Column:
+    """A struct of ``_FAILURE_TYPES`` from its first fields."""
+    fields = zip_longest(_FAILURE_TYPES.items(), values)
+    return F.struct(*(F.lit(value).cast(kind).alias(name) for (name, kind), value in fields))
 
-def plan_downloads(
-    manifest: DataFrame, origin: Origin, spool: ObjectStore, max_member_bytes: int | None = None
-) -> IngestPlan:
+
+def plan_downloads(manifest: DataFrame, origin: Origin, spool: ObjectStore) -> IngestPlan:
     """Download a manifest's archives into ``spool`` and inspect them."""
     fetched = fetch_archives(manifest, origin, spool)
-    requests = materialize(fetched.select("source_id", "url", "container", "status_code", "archive", "error"))
+    requests = materialize(fetched.drop("size_bytes", "md5"))
     archives = filter_fetched(requests).select("archive").distinct()
-    return IngestPlan(requests, inspect_members(archives, spool, max_member_bytes))
+    return IngestPlan(requests, inspect_members(archives, spool))
 
 
 def plan_recorded(manifest: DataFrame, origin: RecordedOrigin) -> IngestPlan:
@@ -122,9 +146,7 @@ def plan_recorded(manifest: DataFrame, origin: RecordedOrigin) -> IngestPlan:
     return IngestPlan(with_answers(manifest, answers.withColumnRenamed("final_url", "archive")), members)
 
 
-def ingest_archives(
-    manifest: DataFrame, origin: Origin, store: ObjectStore | str, max_member_bytes: int | None = None
-) -> IngestResult:
+def ingest_archives(manifest: DataFrame, origin: Origin, store: ObjectStore | str) -> IngestResult:
     """Run a manifest against a store. All writes have finished when this returns.
 
     A request's error is the first of ``missing_url``, ``transport``, ``http_status``, ``container``,
@@ -134,7 +156,7 @@ def ingest_archives(
     store = ObjectStore.at(store)
     with temporary_spool_dir(manifest.sparkSession) as spool_dir:
         spool = ObjectStore.at(spool_dir)
-        return plan_downloads(manifest, origin, spool, max_member_bytes).apply(spool, store)
+        return plan_downloads(manifest, origin, spool).apply(spool, store)
 
 
 def ingest_and_report(
@@ -170,8 +192,8 @@ def resume_ingest(
     """An ingest that can be stopped at any point, and is continued by calling it again with the same journal.
 
     The journal belongs to one manifest. It keeps the downloads and the plan, so a restart requests nothing
-    again, and objects that already hold the right bytes aren't rewritten. ``stop_after`` leaves the writes of
-    later requests to the next call, for instance to fit a maintenance window.
+    again, and objects that already hold the right bytes aren't rewritten. With ``stop_after``, the store is
+    brought to its state after that request, and the later ones wait for the next call.
     """
     spark = manifest.sparkSession
     store, journal = ObjectStore.at(store), Output(spark, journal_dir)
@@ -183,10 +205,8 @@ def resume_ingest(
         members.replace(plan.members)
     elif not _same_requests(with_default_container(manifest), requests.read()):
         raise ValueError(f"the journal at {journal_dir} belongs to another manifest")
-    plan = IngestPlan(requests.read(), members.read())
     is_due = F.lit(True) if stop_after is None else F.col("source_id") <= stop_after
-    outcomes, receipts = plan.apply(spool, store, plan.winning_writes().where(is_due), skip_equal=True)
-    return IngestResult(outcomes.where(is_due), receipts)
+    return IngestPlan(requests.read().where(is_due), members.read()).apply(spool, store, skip_equal=True)
 
 
 def unpack_stored_archives(spark: SparkSession, store: ObjectStore | str) -> IngestResult:
@@ -197,7 +217,10 @@ def unpack_stored_archives(spark: SparkSession, store: ObjectStore | str) -> Ing
     store = ObjectStore.at(store)
     incoming = list_objects(list_containers(spark, store), store, INCOMING_FOLDER)
     requests = incoming.where(F.lower("object_key").endswith(".zip")).selectExpr(
-        "object_key AS source_id", "container", "concat(container, '/', object_key) AS archive", "string(NULL) AS error"
+        "object_key AS source_id",
+        "container",
+        "concat(container, '/', object_key) AS archive",
+        *(f"string(NULL) AS {name}" for name in _DOWNLOAD_FAILURE),
     )
     result = IngestPlan(requests, inspect_members(requests.select("archive"), store)).apply(store, store)
     return IngestResult(*(rows.withColumnRenamed("source_id", "archive_key") for rows in result))

@@ -36,3 +36,9 @@ def might_be_in(keys: DataFrame, names: Sequence[str]) -> Column:
 def selective_join(rows: DataFrame, few: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or semi join that shuffles hardly any of the ``rows`` that lack a partner. ``few`` is read thrice."""
     return rows.where(might_be_in(few, keys)).join(few, list(keys), how)
+
+
+def selective_anti_join(rows: DataFrame, few: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` without a partner, of which hardly any are shuffled. They are scanned twice instead."""
+    in_doubt = might_be_in(few, keys)
+    return rows.where(~in_doubt).unionByName(rows.where(in_doubt).join(few, list(keys), "left_anti"))

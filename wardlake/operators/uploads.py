@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.names import RAW_FOLDER
 from wardlake.functions.sizes import byte_length
+from wardlake.operators.key_filter import selective_anti_join
 from wardlake.operators.latest import latest_per_key
 from wardlake.schemas import OBJECT_KEY, UPLOAD_ORDER
 
@@ -27,12 +28,12 @@ def last_uploads(uploads: DataFrame) -> DataFrame:
 def upsert_objects(uploads: DataFrame, existing: DataFrame) -> DataFrame:
     """Merge uploads into a table of objects: the last upload to a key wins, and all other objects stay.
 
-    ``action`` is ``kept``, ``inserted`` or ``replaced``. Only keys are joined to the existing contents, so
-    these aren't shuffled as long as the uploaded keys are few enough for Spark to broadcast.
+    ``action`` is ``kept``, ``inserted`` or ``replaced``. Objects that no upload touches go from the scan to
+    the result without a shuffle.
     """
     key = list(OBJECT_KEY)
     stored_keys = existing.select(*key, F.lit("replaced").alias("action"))
     written = last_uploads(uploads).join(stored_keys, key, "left").fillna({"action": "inserted"})
-    kept = existing.join(uploads.select(*key).distinct(), key, "left_anti")
+    kept = selective_anti_join(existing, uploads.select(*key).distinct(), key)
     kept = kept.select(*key, "content", F.lit("kept").alias("action"))
     return written.unionByName(kept, allowMissingColumns=True)

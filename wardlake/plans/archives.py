@@ -7,6 +7,7 @@ from wardlake.functions.names import is_directory
 from wardlake.operators import archives, redirects, uploads
 from wardlake.sources.inputs import read_table
 from wardlake.sources.origins import served_bodies
+from wardlake.sources.tables import Output
 
 
 def resolve_redirects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,14 +46,14 @@ def drop_directories(spark: SparkSession, tables_dir: str) -> DataFrame:
     return archives.drop_directories(archives.list_entries(_served(spark, tables_dir)))
 
 
-def extract_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+def extract_members(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Inflate each archive up to its first bad member, and give each member's size and digest, or error.
 
     This is what an ingest would take from each archive. Failures are rows: ``bad_member`` ends an archive's rows,
-    and an unreadable body has a single ``bad_archive``.
+    and an unreadable body has a single ``bad_archive``. The table ``members`` has the bytes, in numbered chunks.
     """
-    members = uploads.with_digest(archives.extract_members(_served(spark, tables_dir)))
-    return members.select("url", "entry_index", "name", "size_bytes", "md5", "error")
+    members = Output(spark, output_dir).write("members", archives.extract_members(_served(spark, tables_dir)))
+    return members.where("chunk_no = 0").select("url", "entry_index", "name", "size_bytes", "md5", "error")
 
 
 def with_object_key(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,9 +61,8 @@ def with_object_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The key is ``raw-data/`` followed by the member's whole name, so an archive's folders are kept.
     """
-    members = archives.extract_members(_served(spark, tables_dir)).where("error IS NULL")
-    objects = uploads.with_digest(uploads.with_object_key(members))
-    return objects.select("url", "entry_index", "object_key", "size_bytes", "md5")
+    members = archives.describe_members(_served(spark, tables_dir)).where("error IS NULL")
+    return uploads.with_object_key(members).select("url", "entry_index", "object_key", "size_bytes", "md5")
 
 
 def audit_archives(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -61,11 +61,18 @@ def ingest_archives(spark: SparkSession, tables_dir: str, output_dir: str | None
     Members land unchanged under ``raw-data/``, and the request with the highest ``source_id`` wins a key. The
     outcomes are also kept as the table ``ingest_outcomes``.
     """
-    store = snapshot_store(spark, tables_dir, empty_containers=True)
-    with scratch_scope(spark):
-        result = ingest.ingest_archives(_manifest(spark, tables_dir), recorded_origin(spark, tables_dir), store)
-        outcomes = Output(spark, output_dir).write("ingest_outcomes", result.outcomes)
-    return outcomes.select("source_id", "container", "success", "error")
+    return _ingest(spark, tables_dir, output_dir).select("source_id", "container", "success", "error")
+
+
+def diagnose_failed_ingests(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Ingest all requests, and say of each failed one why it failed, at which member, and how far it came.
+
+    The ``cause`` tells whom to ask: a redirect loop from a dead host, or a locked member from a damaged one. If the
+    store refused a write, the ``message`` has its own words. The table ``ingest_outcomes`` keeps all of this.
+    """
+    failed = _ingest(spark, tables_dir, output_dir).where("NOT success")
+    progress = ("member", "members_stored", "members_skipped")
+    return failed.select("source_id", "container", "error", "cause", "status_code", *progress, "message")
 
 
 def ingest_and_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -140,6 +147,13 @@ def _manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "ingest_requests")
 
 
+def _ingest(spark: SparkSession, tables_dir: str, output_dir: str | None) -> DataFrame:
+    store = snapshot_store(spark, tables_dir, empty_containers=True)
+    with scratch_scope(spark):
+        result = ingest.ingest_archives(_manifest(spark, tables_dir), recorded_origin(spark, tables_dir), store)
+        return Output(spark, output_dir).write("ingest_outcomes", result.outcomes)
+
+
 def _plan(spark: SparkSession, tables_dir: str) -> ingest.IngestPlan:
     return ingest.plan_recorded(_manifest(spark, tables_dir), recorded_origin(spark, tables_dir))
 

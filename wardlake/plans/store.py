@@ -17,7 +17,7 @@ def write_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     from the store; an invalid container or an unsafe key gets an ``error`` instead.
     """
     pending = read_table(spark, tables_dir, "pending_uploads")
-    return objects.write_objects(pending, snapshot_store(spark, tables_dir))
+    return objects.write_objects(pending, snapshot_store(spark, tables_dir)).drop("message")
 
 
 def upsert_objects(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

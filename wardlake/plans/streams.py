@@ -26,7 +26,7 @@ def stream_ingest_archives(spark: SparkSession, tables_dir: str, output_dir: str
 
     A late request never overwrites what a higher one wrote, so the store ends up as after a batch ingest.
     """
-    origin, store = recorded_origin(spark, tables_dir), snapshot_store(spark, tables_dir)
+    origin, store = recorded_origin(spark, tables_dir).resolved(), snapshot_store(spark, tables_dir)
     job = ArchiveIngest(_fresh_output(spark, output_dir), origin, store)
     return replay(job, read_table(spark, tables_dir, "ingest_requests"))
 

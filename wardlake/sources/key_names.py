@@ -12,7 +12,6 @@ _MARK = ".%"
 FILE = f"{_MARK}file-"
 FOLDER = f"{_MARK}folder-"
 CONTINUED = f"{_MARK}more-"
-UNFINISHED = f"{_MARK}upload-"
 
 _MAX_NAME_BYTES = 255
 

@@ -1,13 +1,14 @@
 """Where archives are downloaded from. Live servers are in ``wardlake.sources.web``."""
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 
+from wardlake.operators.key_filter import might_be_in
 from wardlake.operators.redirects import resolve_redirects
-from wardlake.sources.spool import BODY_COLUMNS, spool_body
+from wardlake.sources.spool import BODY_COLUMNS, discard_bodies, spool_body
 from wardlake.sources.store import ObjectStore
 from wardlake.tasks import flat_map, widen
 from wardlake.workspace import materialize
@@ -19,8 +20,9 @@ class Origin(Protocol):
     def download(self, urls: DataFrame, spool: ObjectStore) -> DataFrame:
         """Request each distinct ``url`` now, and keep the bodies of status 200 in the spool.
 
-        Gives ``url, status_code, archive, size_bytes, md5``, where ``archive`` is the body's
-        ``<container>/<key>`` in the spool. A URL that gets no answer has a null status, or no row.
+        Gives ``url, status_code, archive, size_bytes, md5, cause, message``, where ``archive`` is the body's
+        ``<container>/<key>`` in the spool. A URL that gets no answer has no row, or a null status. The ``cause`` is
+        then ``too_many_redirects`` or null, and the ``message`` may say more.
         """
 
 
@@ -29,16 +31,25 @@ class RecordedOrigin:
     """Answers from a table of ``url, status_code, redirect_url, body``, for rehearsals and backfills."""
 
     responses: DataFrame
+    ends: DataFrame | None = None
+
+    def resolved(self) -> "RecordedOrigin":
+        """The same origin with its redirects followed once and for all, for a job that downloads many times."""
+        return replace(self, ends=materialize(resolve_redirects(self.responses)))
 
     def answers(self, urls: DataFrame) -> DataFrame:
-        """``url, status_code, final_url`` of those of the URLs that were recorded."""
-        answers = resolve_redirects(self.responses).join(urls, "url", "left_semi")
-        return materialize(answers.select("url", "status_code", "final_url"))
+        """``url, status_code, final_url, cause, message`` of those of the URLs that were recorded."""
+        ends = resolve_redirects(self.responses) if self.ends is None else self.ends
+        failure = ["IF(outcome = 'too_many', 'too_many_redirects', NULL) AS cause", "string(NULL) AS message"]
+        return materialize(ends.join(urls, "url", "left_semi").selectExpr("url", "status_code", "final_url", *failure))
 
     def bodies(self, answers: DataFrame) -> DataFrame:
-        """``final_url, content`` of the answers with status 200, once however many URLs lead there."""
+        """``final_url, content`` of the answers with status 200, once each, and of a few other URLs.
+
+        Leaving those out would take a join, which would shuffle all the bodies.
+        """
         served = served_bodies(self.responses).withColumnRenamed("url", "final_url")
-        return served.join(answers.select("final_url").distinct(), "final_url", "left_semi")
+        return served.where(might_be_in(answers.where("status_code = 200"), ["final_url"]))
 
     def download(self, urls: DataFrame, spool: ObjectStore) -> DataFrame:
         def keep(content: bytes) -> Iterator[tuple]:
@@ -46,8 +57,9 @@ class RecordedOrigin:
 
         answers = self.answers(urls)
         bodies = self.bodies(answers)
-        kept = flat_map(bodies, keep, ["content"], BODY_COLUMNS, keep=["final_url"], threads=spool.threads)
-        return answers.join(materialize(kept), "final_url", "left").drop("final_url")
+        kept = materialize(flat_map(bodies, keep, ["content"], BODY_COLUMNS, keep=["final_url"], threads=spool.threads))
+        discard_bodies(kept.join(answers, "final_url", "left_anti").select("archive"), spool)
+        return answers.join(kept, "final_url", "left").drop("final_url")
 
 
 def served_bodies(responses: DataFrame) -> DataFrame:

@@ -10,8 +10,8 @@ import os
 import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import suppress
-from dataclasses import dataclass, field
+from contextlib import contextmanager, suppress
+from dataclasses import dataclass, field, replace
 from functools import partial
 from itertools import chain
 from posixpath import dirname, join
@@ -20,7 +20,8 @@ from typing import BinaryIO, TypeVar
 import pyarrow as pa
 from pyarrow import fs
 
-from wardlake.sources.key_names import CONTINUED, FILE, FOLDER, UNFINISHED, marked_name, text_of, usual_name
+from wardlake.sources.connection_strings import account_filesystem, is_connection_string
+from wardlake.sources.key_names import CONTINUED, FILE, FOLDER, marked_name, text_of, usual_name
 
 READ_BYTES = 4 << 20
 
@@ -30,9 +31,13 @@ UNMEASURED = -1
 # What a file system raises when it refuses a name or fails.
 STORE_FAILURES = (OSError, pa.ArrowInvalid)
 
-# These have no cheap rename, so objects are uploaded straight to their keys.
+# These can't rename an object, but copy it by themselves.
 _BLOB_SERVICES = ("abfs", "gcs", "s3")
 
+# A staging folder lies beside the containers, under a name that every blob service allows there.
+_STAGING = "wardlake-staging-"
+_STAGING_NAME = re.compile(_STAGING + "[0-9a-f]{32}")
+
 _Result = TypeVar("_Result")
 
 
@@ -50,24 +55,40 @@ class ObjectStore:
 
     filesystem: fs.FileSystem
     root: str
+    _staging: str | None = field(default=None, repr=False, compare=False)
     _created: set[str] = field(default_factory=set, repr=False, compare=False)
 
     @classmethod
     def at(cls, location: "ObjectStore | str | None") -> "ObjectStore":
-        """The store at a path or URI. There is no default: a job without a location must not start."""
+        """The store at a path, URI or connection string. There is no default: a job without one must not start."""
         if isinstance(location, cls):
             return location
         if not location or not location.strip():
             raise NoStoreError("a store location is required")
+        if is_connection_string(location):
+            return cls.of_account(location)
         if location.startswith("file:") or not re.match(r"[\w+.-]+:/", location):
             return cls(fs.LocalFileSystem(), os.path.abspath(re.sub("^file:/*", "/", location)))
         filesystem, root = fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", location))
         return cls(filesystem, root.rstrip("/"))
 
+    @classmethod
+    def of_account(cls, connection_string: str) -> "ObjectStore":
+        """The store whose containers are those of a blob storage account."""
+        try:
+            return cls(account_filesystem(connection_string), "")
+        except ValueError as error:
+            raise NoStoreError(str(error)) from error
+
+    @property
+    def is_blob_service(self) -> bool:
+        """Whether the store is a cloud service, and not a file system."""
+        return self.filesystem.type_name in _BLOB_SERVICES
+
     @property
     def threads(self) -> int:
         """How many requests a task should keep in flight to hide the store's latency."""
-        return 16 if self.filesystem.type_name in _BLOB_SERVICES else 1
+        return 16 if self.is_blob_service else 1
 
     def create_container(self, container: str) -> None:
         """Create a container unless it exists."""
@@ -75,38 +96,54 @@ class ObjectStore:
             self.filesystem.create_dir(self._path(container, [], FOLDER))
             self._created.add(container)
 
+    @contextmanager
+    def staged(self) -> Iterator["ObjectStore"]:
+        """The store with a fresh staging folder, which the tasks of one job share.
+
+        The folder goes when the block ends, with whatever writers that died have left in it.
+        """
+        folder = join(self.root, _STAGING + uuid.uuid4().hex)
+        try:
+            yield replace(self, _staging=folder, _created=set())
+        finally:
+            # The first write makes the folder, so it is missing if there was none or the store refused it.
+            with suppress(*STORE_FAILURES):
+                self.filesystem.delete_dir(folder)
+
     def put(self, container: str, key: str, chunks: Iterable[bytes]) -> None:
         """Write an object, creating its container and replacing what its key held.
 
-        On a file system, readers see either the old bytes or all new ones. A blob service may show the start of
-        an interrupted upload until it is repeated.
+        The bytes go to a staging folder first, so the key holds either the old ones or all new ones.
         """
+        if self._staging is None:
+            with self.staged() as store:
+                return store.put(container, key, chunks)
         self.create_container(container)
-        segments = key.split("/")
-        if self.filesystem.type_name in _BLOB_SERVICES:
-            self._upload(self._path(container, segments, FILE), chunks)
-            return
-        target = self._with_path(self._make_room, container, segments)
-        unfinished = join(dirname(target), UNFINISHED + uuid.uuid4().hex)
-        try:
-            self._upload(unfinished, chunks)
-            try:
-                self.filesystem.move(unfinished, target)
-            except IsADirectoryError:
-                # Another task has made a folder of that name in the meantime.
-                self.filesystem.move(unfinished, self._with_path(self._make_room, container, segments))
-        except BaseException:
-            with suppress(OSError):
-                self.filesystem.delete_file(unfinished)
-            raise
+        if self._staging not in self._created:
+            self.filesystem.create_dir(self._staging)
+            self._created.add(self._staging)
+        staged = join(self._staging, uuid.uuid4().hex)
+        self._upload(staged, chunks)
+        self._publish(staged, container, key.split("/"))
+
+    def add(self, container: str, folder: str, chunks: Iterable[bytes]) -> str:
+        """Write an object under a fresh key in a folder, and return the key. No reader knows it, so it isn't staged."""
+        name = uuid.uuid4().hex
+        path = self._path(container, [folder, name], FILE)
+        self.filesystem.create_dir(dirname(path))
+        self._upload(path, chunks)
+        return f"{folder}/{name}"
 
     def open(self, container: str, key: str) -> BinaryIO:
-        """An object as a seekable stream. A large one is read by range, and such reads fail with ``StoreError``."""
-        file = self._with_path(self.filesystem.open_input_file, container, key.split("/"))
-        if file.size() > READ_BYTES:
-            return io.BufferedReader(_RangeReader(file), READ_BYTES)
-        with file:
-            return io.BytesIO(file.read())
+        """An object as a seekable stream; a large one is read by range. Every failure is a ``StoreError``."""
+        try:
+            file = self._with_path(self.filesystem.open_input_file, container, key.split("/"))
+            if file.size() > READ_BYTES:
+                return io.BufferedReader(_RangeReader(file), READ_BYTES)
+            with file:
+                return io.BytesIO(file.read())
+        except STORE_FAILURES as error:
+            raise StoreError(str(error)) from error
 
     def chunks(self, container: str, key: str) -> Iterator[bytes]:
         """An object's bytes, piece by piece."""
@@ -123,7 +160,7 @@ class ObjectStore:
 
     def containers(self) -> Iterator[str]:
         """The names of all containers."""
-        return (name for name, size in self._list(self.root) if size is None)
+        return (name for name, size in self._list(self.root) if size is None and not _STAGING_NAME.fullmatch(name))
 
     def children(self, container: str, folder: str, measure: float = math.inf) -> Iterable[tuple[str, int | None]]:
         """What lies directly in a folder: objects as ``(key, size)`` and subfolders as ``(folder, None)``.
@@ -174,12 +211,11 @@ class ObjectStore:
         """The segments that a folder's entries stand for, each with its size, or None for a subfolder."""
         if self.filesystem.type_name == "local":
             # This streams a folder of any size, where pyarrow reads it whole.
-            finished = (entry for entry in os.scandir(path) if not entry.name.startswith(UNFINISHED))
-            entries = ((entry.name, _entry_size(entry, place < measure)) for place, entry in enumerate(finished))
+            found = enumerate(os.scandir(path))
+            entries = ((entry.name, _entry_size(entry, place < measure)) for place, entry in found)
         else:
             children = self.filesystem.get_file_info(fs.FileSelector(path))
-            finished = (child for child in children if not child.base_name.startswith(UNFINISHED))
-            entries = ((child.base_name, child.size if child.is_file else None) for child in finished)
+            entries = ((child.base_name, child.size if child.is_file else None) for child in children)
         return chain.from_iterable(self._segments(path, name, size) for name, size in entries)
 
     def _segments(self, path: str, name: str, size: int | None) -> Iterable[tuple[str, int | None]]:
@@ -189,12 +225,28 @@ class ObjectStore:
         return [(text, size)]
 
     def _upload(self, path: str, chunks: Iterable[bytes]) -> None:
-        # Take the first piece early, so that a source that can't be read at all touches nothing.
-        chunks = iter(chunks)
-        first = next(chunks, b"")
-        with self.filesystem.open_output_stream(path, compression=None) as stream:
-            for chunk in chain([first], chunks):
-                stream.write(chunk)
+        """Write a new file whole, or leave none."""
+        try:
+            with self.filesystem.open_output_stream(path, compression=None) as stream:
+                size = sum(map(stream.write, chunks))
+            if self.is_blob_service and self.filesystem.get_file_info(path).size != size:
+                raise OSError(f"the store did not take all {size} bytes")
+        except BaseException:
+            with suppress(*STORE_FAILURES):
+                self.filesystem.delete_file(path)
+            raise
+
+    def _publish(self, staged: str, container: str, segments: list[str]) -> None:
+        if self.is_blob_service:
+            self.filesystem.copy_file(staged, self._path(container, segments, FILE))
+            with suppress(*STORE_FAILURES):
+                self.filesystem.delete_file(staged)
+            return
+        try:
+            self.filesystem.move(staged, self._with_path(self._make_room, container, segments))
+        except IsADirectoryError:
+            # Another task has made a folder of that name in the meantime.
+            self.filesystem.move(staged, self._with_path(self._make_room, container, segments))
 
 
 class _RangeReader(io.RawIOBase):

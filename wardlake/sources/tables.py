@@ -9,11 +9,13 @@ import logging
 import re
 import uuid
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
 from wardlake.operators.joins import null_safe_join
 from wardlake.operators.latest import latest_per_key
@@ -24,6 +26,8 @@ logger = logging.getLogger(__name__)
 # A keyed table is rewritten as one version once this many sets of changes lie on top of it.
 COMPACT_AFTER = 32
 
+LOOKUP_RANGES = 32
+
 _VERSION_NAME = re.compile(r"(\d{12})-(whole|changes|batch\d+)-[0-9a-f]{32}")
 
 
@@ -55,11 +59,10 @@ class Table:
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows that equal a row of ``wanted`` in all its columns.
 
-        The range of the first column is pushed into the scan, which then skips files and row groups.
+        The ranges that the first column's values lie in are pushed into the scan, which then skips files, row
+        groups and pages. So one late key costs a little more reading, and doesn't stretch a range over the table.
         """
-        first = F.col(wanted.columns[0])
-        lowest, highest = wanted.agg(F.min(first), F.max(first)).first()
-        nearby = self._scan(self._current_versions()).where(first.between(lowest, highest) | first.isNull())
+        nearby = self._scan(self._current_versions()).where(_covering_ranges(wanted))
         return null_safe_join(nearby, wanted.distinct(), wanted.columns, "left_semi")
 
     def replace(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
@@ -145,7 +148,7 @@ class KeyedTable(Table):
     def append(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Insert or replace ``rows``, which have distinct keys, and return them as stored."""
         if len(self._current_versions()) > COMPACT_AFTER:
-            self.replace(self.read().repartitionByRange(*self.key).sortWithinPartitions(*self.key))
+            self.replace(self.read().repartitionByRange(*self.key))
         return super().append(rows, batch).drop("_version")
 
     def merge(
@@ -178,7 +181,8 @@ class KeyedTable(Table):
 
     def _write(self, rows: DataFrame, version: _Version, partition_by: str | None = None) -> DataFrame:
         number = F.lit(version.number).cast("bigint").alias("_version", metadata={"key": self.key})
-        return super()._write(rows.select("*", number), version, partition_by).drop("_version")
+        in_order = rows.select("*", number).sortWithinPartitions(self.key[0])
+        return super()._write(in_order, version, partition_by).drop("_version")
 
     def _last(self, rows: DataFrame, version_count: int) -> DataFrame:
         last = latest_per_key(rows, self.key, ["_version"]) if version_count > 1 else rows
@@ -214,3 +218,15 @@ class Output:
         """Replace a table by two partitions, ``status=accepted`` and ``status=quarantined``, in one pass."""
         status = F.when(accepted, "accepted").otherwise("quarantined")
         return self.table(name).replace(rows.withColumn("status", status), partition_by="status")
+
+
+def _covering_ranges(wanted: DataFrame) -> Column:
+    """A condition of at most ``LOOKUP_RANGES`` ranges that holds for every value of the first column."""
+    key = F.col(wanted.columns[0])
+    if isinstance(wanted.schema[0].dataType, NumericType):
+        lowest, highest = wanted.agg(F.min(key), F.max(key)).first()
+        cell = F.width_bucket(key, F.lit(lowest), F.lit(highest), LOOKUP_RANGES - 1)
+    else:
+        cell = F.pmod(F.hash(key), LOOKUP_RANGES)
+    ranges = wanted.where(key.isNotNull()).groupBy(cell).agg(F.min(key), F.max(key)).collect()
+    return reduce(or_, (key.between(low, high) for _, low, high in ranges), key.isNull())

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
+from wardlake.functions.failures import describe_failure
 from wardlake.operators.redirects import MAX_REDIRECTS
 from wardlake.sources.spool import BODY_COLUMNS, spool_body
 from wardlake.sources.store import ObjectStore
@@ -19,6 +20,7 @@ except ImportError:
     requests = None
 
 CHUNK_BYTES = 1 << 20
+NO_BODY = (None, None, None)
 
 
 class HttpOrigin:
@@ -41,14 +43,15 @@ class HttpOrigin:
             try:
                 with _session(adapter).get(url, stream=True, timeout=timeout_seconds) as response:
                     if response.status_code == 200:
-                        yield 200, *spool_body(spool, response.iter_content(CHUNK_BYTES))
+                        yield 200, *spool_body(spool, response.iter_content(CHUNK_BYTES)), None, None
                     else:
-                        yield response.status_code, None, None, None
+                        yield response.status_code, *NO_BODY, None, None
             # No whole answer came. Some malformed URLs and redirect targets surface as a plain ValueError.
-            except (requests.RequestException, ValueError):
-                yield None, None, None, None
+            except (requests.RequestException, ValueError) as error:
+                cause = "too_many_redirects" if isinstance(error, requests.TooManyRedirects) else None
+                yield None, *NO_BODY, cause, describe_failure(error)
 
-        outputs = f"status_code int, {BODY_COLUMNS}"
+        outputs = f"status_code int, {BODY_COLUMNS}, cause string, message string"
         return materialize(flat_map(spread(urls), get, ["url"], outputs, keep=["url"], threads=self.threads))
 
 

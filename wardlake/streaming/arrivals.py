@@ -1,19 +1,33 @@
 """Telling a stream's new rows from its repeats."""
 
+from collections.abc import Sequence
+
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
+def first_arrivals(stream: DataFrame, newest: Sequence[str] = ()) -> DataFrame:
     """Each distinct row once, in the batch that first brings it. The stream must run in update mode.
 
+    With ``newest`` columns, a row is passed on only if it is greater in them than all rows so far that equal it in
+    the others. Then only one row is remembered for all of these.
+
     ``dropDuplicates`` would send all copies of a row to one task, where an aggregation combines them before the
-    shuffle. It reports a row in every batch that has a copy, and the row is new if no other batch has had one.
+    shuffle. It reports a row in every batch that has a copy, and the row is new if no earlier batch has had one.
     """
+    keys = [name for name in stream.columns if name not in newest]
+    arrival = F.struct(*newest, (-F.col("_batch")).alias("_earliness"))
     return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg(F.expr("min(_batch_time) = max(_batch_time) AS _is_new"))
-        .where("_is_new")
-        .drop("_is_new")
+        stream.withColumn("_batch", F.arrow_udf(_batch_number, "bigint").asNondeterministic()(F.lit(True)))
+        .groupBy(*keys)
+        .agg(F.max(arrival).alias("_first"), F.max("_batch").alias("_batch"))
+        .where("_first._earliness = -_batch")
+        .select(*(f"_first.{name}" if name in newest else name for name in stream.columns))
     )
+
+
+def _batch_number(rows: pa.Array) -> pa.Array:
+    """Spark tells its tasks the number of their batch, but has no SQL function for it."""
+    return pa.repeat(int(TaskContext.get().getLocalProperty("streaming.sql.batchId")), len(rows))

@@ -8,11 +8,12 @@ from wardlake.functions.names import DATA_FILE, is_landed_file
 from wardlake.functions.sizes import byte_length, mebibytes
 from wardlake.operators.encounter_files import LINE_KEY, split_records
 from wardlake.operators.ingest import plan_downloads
-from wardlake.operators.latest import latest_with_count
+from wardlake.operators.key_filter import selective_anti_join
+from wardlake.operators.latest import latest_per_key, latest_with_count
 from wardlake.operators.uploads import with_digest
 from wardlake.schemas import ENCOUNTER_TYPES, LISTING_KEY, OBJECT_KEY, UPLOAD_ORDER
-from wardlake.sources.lines import cut_content_blocks, read_blocks
-from wardlake.sources.objects import digest_objects
+from wardlake.sources.lines import content_blocks, read_blocks
+from wardlake.sources.objects import digest_objects, measure_objects
 from wardlake.sources.origins import Origin
 from wardlake.sources.spool import temporary_spool_dir
 from wardlake.sources.store import ObjectStore
@@ -46,7 +47,7 @@ class ArchiveIngest(StreamJob):
                 writes = self.writers.newer_rows(materialize(writes), newest=["source_id"])
             outcomes, receipts = plan.apply(spool, self.store, writes)
         self.outcomes.append(outcomes, batch)
-        self.writers.append(receipts.where("action = 'written'").drop("action"), batch)
+        self.writers.append(receipts.where("action = 'written'").select(*OBJECT_KEY, "source_id"), batch)
 
     def result(self) -> DataFrame:
         """Each key written so far with its ``source_id``, and ``size_bytes`` and ``md5`` from the store."""
@@ -85,22 +86,19 @@ class ObjectUpserts(StreamJob):
 class ContainerTotals(StreamJob):
     """Keeps ``container_totals`` at each container's latest listing, from a stream of listing rows.
 
-    Every row is remembered, to recognise its repeats. If rows are known to be at most so late, a ``max_lateness``
-    such as ``"30 days"`` lets the stream forget older listings.
+    No row is too late. Only each object's newest listing is remembered, so the state doesn't grow with the number of
+    listings. The table ``seen_listings`` has them all, but its sums are complete only for the latest.
     """
 
-    def __init__(self, output: Output, max_lateness: str | None = None) -> None:
+    def __init__(self, output: Output) -> None:
         super().__init__(output)
-        self.max_lateness = max_lateness
-        self.listings = output.keyed_table("listing_totals", key=LISTING_KEY)
+        self.listings = output.keyed_table("seen_listings", key=LISTING_KEY)
         self.containers = output.keyed_table("container_totals", key=["container"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        objects = stream.select(*LISTING_KEY, "object_key", "size_bytes")
-        if self.max_lateness:
-            objects = objects.withColumn("instant", F.to_timestamp_ltz("listed_at"))
-            objects = objects.withWatermark("instant", self.max_lateness)
-        return first_arrivals(objects).selectExpr(*LISTING_KEY, "1L AS file_count", "size_bytes AS total_bytes")
+        objects = first_arrivals(stream.select(*OBJECT_KEY, "listed_at", "size_bytes"), ["listed_at", "size_bytes"])
+        counted = objects.selectExpr(*LISTING_KEY, "1L AS file_count", "size_bytes AS total_bytes")
+        return counted.union(stream.selectExpr(*LISTING_KEY, "0L", "0L"))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         touched = self.listings.lookup(self.listings.increment(rows, batch).select("container"))
@@ -116,9 +114,10 @@ class ContainerTotals(StreamJob):
 class EncounterFileLoader(StreamJob):
     """Loads data files as they land, from a stream of their ``container`` and ``object_key``.
 
-    Given a ``store``, the stream only announces files with their ``size_bytes``; else it has their ``content``.
-    Each file is read once. Its well-formed lines with a numeric ``encounter_id`` go, as text fields, to
-    ``raw_encounters``, and its other lines to ``rejected_lines``.
+    Given a ``store``, the stream is one of listing rows; else it has the files' ``content``. A file is read when it
+    is new or has changed, and then replaces its earlier lines. Well-formed lines with a numeric ``encounter_id`` are
+    appended, as text fields, to ``raw_encounters``, and the others to ``rejected_lines``. Those of the ``batch``
+    that ``loaded_files`` names are current. A listed file that is gone is noted in ``missing_files``.
     """
 
     def __init__(self, output: Output, store: ObjectStore | None = None) -> None:
@@ -126,27 +125,62 @@ class EncounterFileLoader(StreamJob):
         self.store = store
         self.accepted = output.table("raw_encounters")
         self.rejected = output.table("rejected_lines")
-        self.files = output.table("loaded_files")
+        self.missing = output.table("missing_files")
+        self.files = output.keyed_table("loaded_files", key=OBJECT_KEY)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         landed = stream.where(is_landed_file("object_key", DATA_FILE))
-        details = ["size_bytes"] if self.store else [byte_length("content").alias("size_bytes"), "content"]
-        return landed.select(*OBJECT_KEY, *details).dropDuplicates(list(OBJECT_KEY))
+        if self.store:
+            return landed.selectExpr(*OBJECT_KEY, "listed_at", "size_bytes", "string(modified_at) AS stamp")
+        described = [byte_length("content").alias("size_bytes"), F.md5("content").alias("stamp")]
+        undated = F.lit(None).cast("timestamp_ntz").alias("listed_at")
+        return landed.select(*OBJECT_KEY, undated, *described, "content", F.expr("uuid() AS delivery"))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
+        if self.files.written_by(batch) is not None:
+            return
+        files = self._changed(rows.drop("content"))
+        if self.store:
+            measured = materialize(measure_objects(files, self.store))
+            self.missing.append(measured.where("stored_bytes IS NULL").select(*OBJECT_KEY, "listed_at"), batch)
+            files = measured.where("stored_bytes IS NOT NULL")
+            blocks = read_blocks(files.selectExpr(*OBJECT_KEY, "stored_bytes AS size_bytes"), self.store)
+        else:
+            files = materialize(files)
+            repeats = materialize(rows.select("delivery").join(files, "delivery", "left_anti"))
+            blocks = content_blocks(selective_anti_join(rows, repeats, ["delivery"]))
+        self._load(files, blocks, batch)
+
+    def records(self) -> DataFrame:
+        """The accepted lines of the files as they were last loaded."""
+        return self.accepted.read().join(self.files.read(), [*OBJECT_KEY, "batch"], "left_semi").drop("batch")
+
+    def result(self) -> DataFrame:
+        """Each data file's ``accepted`` and ``rejected`` lines, and its number of distinct ``stays``."""
+        return self.files.read().select(*OBJECT_KEY, "accepted", "rejected", "stays")
+
+    def _changed(self, announced: DataFrame) -> DataFrame:
+        """Each key's newest version in a batch, unless that or a newer one is loaded already."""
+        newest = latest_per_key(announced, OBJECT_KEY, ["listed_at", "stamp"])
+        if not self.files.exists():
+            return newest
+        loaded = self.files.lookup(announced.select(*OBJECT_KEY))
+        loaded = loaded.select(*OBJECT_KEY, F.struct("listed_at", "size_bytes", "stamp").alias("loaded"))
+        differs = "size_bytes != loaded.size_bytes OR stamp IS NOT NULL AND NOT stamp <=> loaded.stamp"
+        is_due = f"loaded IS NULL OR (listed_at < loaded.listed_at) IS NOT TRUE AND ({differs})"
+        return newest.join(loaded, list(OBJECT_KEY), "left").where(is_due).drop("loaded")
+
+    def _load(self, files: DataFrame, blocks: DataFrame, batch: int) -> None:
         stay = F.expr(f"IF(well_formed, {csv.typed('encounter_id', 'bigint')}, NULL)")
-        blocks = read_blocks(rows, self.store) if self.store else cut_content_blocks(rows)
         lines = split_records(blocks).withColumn("stay", stay)
         lines = materialize(lines.withColumn("line_text", F.expr("IF(stay IS NULL, line_text, NULL)")))
-        self.accepted.append(lines.where("stay IS NOT NULL").select(*LINE_KEY, *ENCOUNTER_TYPES), batch)
-        self.rejected.append(lines.where("stay IS NULL").select(*LINE_KEY, "line_text"), batch)
+        number = F.lit(batch).cast("bigint").alias("batch")
+        self.accepted.append(lines.where("stay IS NOT NULL").select(*LINE_KEY, *ENCOUNTER_TYPES, number), batch)
+        self.rejected.append(lines.where("stay IS NULL").select(*LINE_KEY, "line_text", number), batch)
         counts = lines.groupBy(*OBJECT_KEY).agg(
             F.count("stay").alias("accepted"),
             F.count_if(F.isnull("stay")).alias("rejected"),
             F.count_distinct("stay").alias("stays"),
         )
-        self.files.append(rows.select(*OBJECT_KEY).join(counts, list(OBJECT_KEY), "left").fillna(0), batch)
-
-    def result(self) -> DataFrame:
-        """Each data file's ``accepted`` and ``rejected`` lines, and its number of distinct ``stays``."""
-        return self.files.read()
+        versions = files.select(*OBJECT_KEY, "listed_at", "size_bytes", "stamp", number)
+        self.files.append(versions.join(counts, list(OBJECT_KEY), "left").fillna(0), batch)

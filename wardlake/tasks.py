@@ -3,7 +3,7 @@
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from itertools import starmap
+from itertools import chain, islice, starmap
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -77,12 +77,17 @@ def for_each(rows: DataFrame, act: Callable[..., object], threads: int = 1) -> N
     flat_map(rows, produce, rows.columns, "unused int", threads=threads).write.save(format="noop", mode="append")
 
 
-def _overlapped(produce: Callable[..., Iterable[tuple]], calls: Iterable[tuple], threads: int) -> Iterator[list]:
-    """The results of the calls in order. Only a few are worked out ahead, which bounds the memory they take."""
+def _overlapped(produce: Callable[..., Iterable[tuple]], calls: Iterable[tuple], threads: int) -> Iterator[Iterable]:
+    """The results of the calls in order. Only the starts of a few are worked out ahead, which bounds their memory."""
+
+    def begin(arguments: tuple) -> Iterable[tuple]:
+        rows = iter(produce(*arguments))
+        return chain(list(islice(rows, BATCH_ROWS)), rows)
+
     with ThreadPoolExecutor(threads) as pool:
         started = deque()
         for arguments in calls:
-            started.append(pool.submit(lambda values: list(produce(*values)), arguments))
+            started.append(pool.submit(begin, arguments))
             if len(started) > 2 * threads:
                 yield started.popleft().result()
         while started:

@@ -95,6 +95,15 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return _write_down(_scratch_dir.get(), rows, spark)
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder in shared storage for tasks to write to, which lasts as long as a materialized table would."""
+    scope = _scratch_dir.get()
+    folder = fresh_dir(spark, purpose, scope)
+    filesystem, location = hadoop_path(spark, folder)
+    filesystem.mkdirs(location)
+    return folder if scope else _removed_at_exit(spark, folder)
+
+
 def _write_down(scope: str | None, rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     spark = spark or rows.sparkSession
     path = fresh_dir(spark, "rows", scope)
