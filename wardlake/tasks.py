@@ -16,6 +16,9 @@ from wardlake.session import is_local
 BATCH_ROWS = 10_000
 BATCH_BYTES = 16 << 20
 
+# By default, Spark cuts no file into smaller splits than this.
+SMALLEST_SPLIT_BYTES = 4 << 20
+
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks to spread work over: one per core, or on a cluster its shuffle partitions if they are more."""
@@ -32,9 +35,10 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 def widen(scan: DataFrame) -> DataFrame:
-    """Share a scan that has fewer splits than there are cores among them all. A large scan is left alone."""
+    """Share a scan that is too small to give every core a split among them all. A large scan is left alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+    size = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return scan if size >= cores * SMALLEST_SPLIT_BYTES else scan.repartition(cores)
 
 
 def flat_map(
