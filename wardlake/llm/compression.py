@@ -1,8 +1,8 @@
 """How much better windows of text compress with one zstandard dictionary than with another.
 
-On plain text the difference is swamped by chance matches in the middle of unrelated words. So each byte is first
-spelled as a hash of its word up to there. The compressor can then match only words that begin alike, and saves the
-more the longer they agree.
+On plain text the difference is swamped by chance matches in the middle of unrelated words. So each character is
+first spelled as a hash of its word up to there. The compressor can then match only words that begin alike, and saves
+the more the longer they agree.
 """
 
 from collections.abc import Sequence
@@ -15,24 +15,31 @@ import zstandard
 from wardlake.llm.batches import Words, mix, offsets_of, ranges, raw_bytes
 
 WORD_END = " "
+# Words that agree in fewer first characters than this have nothing in common.
+MIN_STEM_CHARS = 3
 
 # A random number for each byte value at each of the first 32 places of a word. Later places use them again.
 _PLACES = 32
-_BYTE_CODES = mix(np.arange(1, _PLACES * 256 + 1, dtype=np.uint64)).astype(np.uint32)
+_BYTE_CODES = mix(np.arange(1, _PLACES * 256 + 1, dtype=np.uint64))
 
 # So many zero codes open each window. They always compress, so zstandard never gives up and stores a window as it is.
-_LEAD_IN = 10
+_LEAD_IN = 5
 
-_SETTINGS = {"strategy": zstandard.STRATEGY_GREEDY, "search_log": 5, "min_match": 6, "hash_log": 14, "chain_log": 14}
+# With a target length, the fast strategy doesn't try to entropy-code the unmatched bytes, which are random.
+_SETTINGS = {"strategy": zstandard.STRATEGY_FAST, "target_length": 1, "min_match": 7, "hash_log": 16}
 
 
-def spell(words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
-    """A 32-bit code for each byte of the words, and the offsets of the words among the codes."""
+def spell(words: pa.StringArray, from_char: int = MIN_STEM_CHARS) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit code for each character of the words from the given one on, and the words' offsets among the codes."""
     data, offsets = raw_bytes(words)
     lengths = np.diff(offsets)
     places = ranges(np.zeros_like(lengths), lengths) & _PLACES - 1
-    sums = np.cumsum(np.insert(_BYTE_CODES[places << 8 | data], 0, 0), dtype=np.uint32)
-    return sums[1:] - np.repeat(sums[offsets[:-1]], lengths), offsets
+    sums = np.cumsum(np.insert(_BYTE_CODES[places << 8 | data], 0, 0))
+    char_ends = np.flatnonzero(np.roll(data & 0xC0 != 0x80, -1)) + 1
+    chars = offsets_of(pc.utf8_length(words))
+    counts = np.maximum(np.diff(chars) - from_char + 1, 0)
+    spelled_ends = char_ends[ranges(chars[1:] - counts, chars[1:])]
+    return sums[spelled_ends] - np.repeat(sums[offsets[:-1]], counts), offsets_of(counts)
 
 
 def dictionary_of(stems: Sequence[str]) -> bytes:
@@ -58,5 +65,6 @@ def window_gains(split: Words, window_words: int, dictionary: bytes, rival: byte
 def _compressed_sizes(windows: "zstandard.BufferWithSegments", content: bytes) -> np.ndarray:
     dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
     settings = zstandard.ZstdCompressionParameters(**_SETTINGS)
-    frames = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings).multi_compress_to_buffer(windows)
+    compressor = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
+    frames = compressor.multi_compress_to_buffer(windows)
     return np.fromiter(map(len, frames), np.int64, len(frames))

@@ -21,18 +21,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.llm.batches import PIECE_BYTES, pieces, split_words, text_function
-from wardlake.llm.compression import WORD_END, dictionary_of, spell, window_gains
+from wardlake.llm.compression import MIN_STEM_CHARS, WORD_END, dictionary_of, spell, window_gains
 from wardlake.llm.documents import shuffle_tasks
 from wardlake.workspace import materialize, scratch_scope
 
 WINDOW_WORDS = 8
 PASSAGE_WINDOWS = 32
-MARGINS = (2, 3, 4, 6, 8, 12)
+MARGINS = (2, 3, 4, 5, 6, 8, 12)
 FOLDS = 4
 # However many examples are toxic, a text without hits scores no higher than this.
 NO_HIT_LOGIT = -1.0
 
-STEM_CHARS = range(3, 17)
+STEM_CHARS = range(MIN_STEM_CHARS, 17)
 MIN_RATE_RATIO = 20
 MAX_STEMS = 20_000
 
@@ -51,7 +51,8 @@ class ToxicityModel:
 
         def chances(texts: pa.Array) -> pa.Array:
             gains, offsets = window_gains(split_words(texts), WINDOW_WORDS, self.toxic, self.ordinary)
-            return pa.array(_logistic(_features(_peaks(gains >= self.margin, offsets), np.diff(offsets)) @ self.weights))
+            features = _features(_peaks(gains >= self.margin, offsets), np.diff(offsets))
+            return pa.array(_logistic(features @ self.weights))
 
         return text_function(chances, "double", PIECE_BYTES // 4)(text)
 
@@ -123,8 +124,8 @@ def _word_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for piece in pieces(pc.binary_length(batch["text"]), PIECE_BYTES):
             words, bounds = split_words(batch["text"][piece])
-            codes, offsets = spell(words)
-            hashes = codes[offsets[1:] - 1].astype(np.int64)
+            codes, offsets = spell(words, from_char=1)
+            hashes = (codes[offsets[1:] - 1] >> 32).astype(np.int64)
             before, after = np.append(0, hashes), np.append(hashes, 0)
             before[bounds] = after[bounds] = 0
             cells = np.repeat(batch["cell"][piece], np.diff(bounds))
@@ -142,7 +143,10 @@ def _train_dictionaries(counts: dict[str, np.ndarray], without: int | None = Non
 
 
 def _typical_stems(stems: list[str], own: np.ndarray, other: np.ndarray) -> set[str]:
-    """The stems that a class uses far more often, beyond chance. None of them begins another. The first is the empty one."""
+    """The stems that a class uses far more often, beyond chance, such that none of them begins another.
+
+    The first of the given stems is the empty one, whose uses are the totals.
+    """
     if not (own[0] and other[0]):
         return set()
     share, both = own[0] / (own[0] + other[0]), np.maximum(own + other, 1)
