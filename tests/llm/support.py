@@ -4,9 +4,10 @@ import random
 import re
 from itertools import combinations
 
-import pyarrow as pa
 from pyspark.sql import functions as F
 
+from wardlake.sources.local import local_table
+
 ODD_TEXTS = [None, "", " ", "\n\n", "...", "É K İ ß 😀 \x00   \xa0x", "one", "x" * 70_000, "a b " * 20_000]
 
 # Names that the operators use for their own working columns, and one that needs quoting.
@@ -16,9 +17,8 @@ CLASHING = ["key", "Key_", "node", "row", "piece", "fields", "earlier", "removed
 def documents(spark, rows, partitions=3):
     """A table of texts, numbered from 0, or of pairs of id and text. It has extra columns with awkward names."""
     rows = [row if isinstance(row, tuple) else (number, row) for number, row in enumerate(rows)]
-    columns = {"doc_id": pa.array([r[0] for r in rows], pa.int64()), "text": pa.array([r[1] for r in rows], pa.string())}
-    table = spark.createDataFrame(pa.table(columns)).withColumns({name: F.lit(name) for name in CLASHING})
-    return table.coalesce(partitions)
+    table = local_table(spark, rows, "doc_id long, text string")
+    return table.withColumns({name: F.lit(name) for name in CLASHING}).coalesce(partitions)
 
 
 def assert_extras_untouched(rows):

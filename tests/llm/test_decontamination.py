@@ -69,4 +69,5 @@ def test_a_twentieth_of_the_words_is_enough_to_go_and_nothing_is_shuffled(spark)
 
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, [(1, "a")])).collect() == []
-    assert find_contamination(documents(spark, ["a"]), benchmark(spark, [])).select("n_words", "n_hit").first() == (1, 0)
+    row = find_contamination(documents(spark, ["a"]), benchmark(spark, [])).first()
+    assert (row.n_words, row.n_hit) == (1, 0)

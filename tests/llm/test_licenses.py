@@ -41,7 +41,8 @@ def test_the_filters_lose_no_match(spark, threshold):
 def test_own_templates_and_rows_with_odd_ids(spark):
     rows = [(None, "Frei für ALLE"), (None, "nothing"), (1, "frei für alle"), (1, "frei für alle")]
     found = scan_licenses(documents(spark, rows), [Template("it's free", "frei für alle", verbatim=True)]).collect()
-    assert sorted((row.doc_id or 0, row.labels) for row in found) == [(0, []), (0, ["it's free"]), *[(1, ["it's free"])] * 2]
+    free = ["it's free"]
+    assert sorted((row.doc_id or 0, row.labels) for row in found) == [(0, []), (0, free), (1, free), (1, free)]
 
 
 def test_an_empty_table_and_empty_templates(spark):

@@ -30,6 +30,11 @@ def test_shards_are_even_although_a_third_of_the_texts_are_equal(spark, shards):
     assert_extras_untouched(rows)
 
 
+def test_small_groups_of_equal_texts_are_not_cut(spark):
+    rows = assign_shards(documents(spark, ["x" * 200, *(str(n // 5) for n in range(1000))]), 40).collect()
+    assert len({(row.text, row.shard) for row in rows}) == 201
+
+
 def test_rows_follow_the_given_order_however_they_are_partitioned(spark):
     rows = [(doc_id, prose(n, 5)) for n, doc_id in enumerate([None, -(2**62), 2**63 - 1, *range(-150, 150)])]
     results = [assign_shards(documents(spark, rows, n), 4, [F.col("doc_id")]).collect() for n in (1, 5)]

@@ -47,7 +47,8 @@ def test_a_crowd_of_fingerprints_is_grouped_exactly_in_small_slices(spark):
 def test_groups_equal_those_of_all_pairs(spark):
     base = prose(0, 600).split()
     edited = [" ".join([*base[:place], "EDIT", *base[place + 3 :]]) for place in range(0, 600, 15)]
-    texts = [*ODD_TEXTS, *edited, *(prose(seed, 40) for seed in range(20)), "Two\tWORDS", "two\x0bwords", "two\x1cwords"]
+    texts = [*ODD_TEXTS, *edited, *(prose(seed, 40) for seed in range(20))]
+    texts += ["Two\tWORDS", "two\x0bwords", "two\x1cwords"]
     prints = list(map(plain_fingerprint, texts))
     found = {row.doc_id: row for row in simhash_groups(documents(spark, texts)).collect()}
     assert [found[n].fingerprint % 2**64 for n in range(len(texts))] == prints

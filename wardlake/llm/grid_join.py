@@ -167,7 +167,7 @@ def _close_blocks(blocks: DataFrame, epsilon: float) -> DataFrame:
 
 def _with_vectors(pairs: DataFrame, blocks: DataFrame) -> DataFrame:
     for side in ("left", "right"):
-        contents = blocks.select(F.col("block").alias(side), F.struct("nodes", "copies", "units").alias(f"{side}_block"))
+        contents = blocks.selectExpr(f"block AS {side}", f"struct(nodes, copies, units) AS {side}_block")
         # A pair is a few bytes but much work, so adaptive execution must not gather the pairs in a few tasks.
         pairs = pairs.repartition(shuffle_tasks(pairs), side).join(contents.hint("merge"), side)
     return pairs.selectExpr("left = right AS same", "left_block", "right_block")

@@ -21,14 +21,18 @@ ROW_OVERHEAD = 16
 PROBES_PER_CUT = 32
 HEX_DIGITS = 16
 
+# Rows that are equal in the first key stay together if they fill at most this share of a shard.
+GROUP_SHARE = 0.02
+
 
 class _Range(NamedTuple):
-    """The rows between two neighbouring probes: their least and greatest key, their number and their bytes."""
+    """The rows between two neighbouring probes: their least and greatest key, their number, and their sizes."""
 
     least: str
     greatest: str
     rows: int
     size: int
+    largest: int
 
 
 def assign_shards(
@@ -38,12 +42,13 @@ def assign_shards(
 
     A row's size is the UTF-8 length of its text, which is 0 if null, plus ``ROW_OVERHEAD``. Rows are sorted by
     ``order``, a list of longs with nulls first. The default is a hash of the text and then the id, which mixes
-    the sources and puts equal texts side by side. Cuts fall between values of the first key where that is exact
-    enough. Rows that tie in all keys, such as repeated rows, share a shard.
+    the sources and puts equal texts side by side. A group of rows that are equal in the first key is cut only if
+    it is larger than both the largest row and ``GROUP_SHARE`` of a shard. Rows that tie in all keys, such as
+    repeated rows, always share a shard.
 
-    Each cut misses its place by at most ``tolerance`` times the mean shard, or else by at most half the row that
-    lies across it. So shards can be empty if there are few rows. The three columns replace any of the same names.
-    Each partition of the result is a sorted piece of one shard.
+    Each cut misses its place by at most ``tolerance`` times the mean shard, or else by at most half the row or
+    uncut group that lies across it. So shards can be empty if there are few rows. The three columns replace any of
+    the same names. Each partition of the result is a sorted piece of one shard.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -64,7 +69,8 @@ def assign_shards(
 
 def write_shards(docs: DataFrame, path: str, shards: int, **options: object) -> None:
     """Write ``assign_shards`` to a new Parquet folder with one subfolder per shard, whose files sort in slot order."""
-    assign_shards(docs, shards, **options).sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    placed = assign_shards(docs, shards, **options)
+    placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
 def _sort_key(order: Sequence[Column]) -> Column:
@@ -85,12 +91,18 @@ def _histogram(sizes: DataFrame, shards: int, tolerance: float, first_probes: in
         targets = [below[-1] * cut / shards for cut in range(1, shards)]
         missed = (t for t in targets if abs(below[_nearest(below, t)] - t) > tolerance * below[-1] / shards)
         across = {ranges[bisect_left(below, target) - 1] for target in missed}
+        small_group = max(GROUP_SHARE * below[-1] / shards, *(span.largest for span in ranges))
         # A range that many rows crowd into is divided as well, since it would be one task's work.
         crowded = {span for span in ranges if span.size > below[-1] * PROBES_PER_CUT / 4 / first_probes}
-        coarse, probes_each = [span for span in across | crowded if span.least != span.greatest], PROBES_PER_CUT
+        coarse, probes_each = [span for span in across | crowded if _may_divide(span, small_group)], PROBES_PER_CUT
     return ranges
 
 
+def _may_divide(span: _Range, small_group: float) -> bool:
+    digits = HEX_DIGITS if span.size <= small_group else None
+    return span.least[:digits] != span.greatest[:digits]
+
+
 def _count(sizes: DataFrame, probes: Sequence[str]) -> list[_Range]:
     """One pass over all keys. Each task adds up its own rows, and at most one row per probe is collected."""
     counted = sizes.groupBy(_range_number(F.col("key"), probes).alias("number"))
@@ -112,7 +124,7 @@ def _nearest(below: Sequence[int], target: float) -> int:
 
 
 def _pieces(ranges: Sequence[_Range], shards: int, pieces_per_shard: int) -> list[tuple[str, int, int]]:
-    """The least key, the shard and the first slot of each piece. The counts give the slots, so no task numbers a shard."""
+    """The least key, the shard and the first slot of each piece, so that no task has to number a whole shard."""
     below = list(accumulate((span.size for span in ranges), initial=0))
     rows_below = list(accumulate((span.rows for span in ranges), initial=0))
     cuts = [_nearest(below, below[-1] * shard / shards) for shard in range(shards)]
@@ -127,9 +139,9 @@ def _pieces(ranges: Sequence[_Range], shards: int, pieces_per_shard: int) -> lis
 
 def _range_number(key: Column, starts: Sequence[str]) -> Column:
     """Binary search for the last of the sorted ``starts`` that isn't above the key."""
-    array = _array(starts, "string")
+    keys = _array(starts, "string")
     steps = _array([1 << power for power in reversed(range(len(starts).bit_length()))], "int")
-    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(array, at + step) <= key, at + step).otherwise(at))
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(keys, at + step) <= key, at + step).otherwise(at))
 
 
 def _array(values: Sequence, kind: str) -> Column:

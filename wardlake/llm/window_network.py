@@ -131,7 +131,7 @@ class _Batch:
 
 
 def _softmax(logits: np.ndarray, bias: np.ndarray) -> np.ndarray:
-    """In place. The biases are log-probabilities, so clipping keeps the powers finite without a pass for the maximum."""
+    """In place. The biases are log-probabilities, so clipping can stand in for subtracting the maximum."""
     logits += bias
     np.exp(np.clip(logits, -40, 40, out=logits), out=logits)
     logits /= (logits @ np.ones(logits.shape[1], np.float32))[:, None]
