@@ -106,7 +106,7 @@ def _may_divide(span: _Range, small_group: float) -> bool:
 def _count(sizes: DataFrame, probes: Sequence[str]) -> list[_Range]:
     """One pass over all keys. Each task adds up its own rows, and at most one row per probe is collected."""
     counted = sizes.groupBy(_range_number(F.col("key"), probes).alias("number"))
-    counted = counted.agg(F.min("key"), F.max("key"), F.count("*"), F.sum("size")).drop("number")
+    counted = counted.agg(F.min("key"), F.max("key"), F.count("*"), F.sum("size"), F.max("size")).drop("number")
     return sorted(map(_Range._make, counted.collect()))
 
 
