@@ -3,8 +3,6 @@
 import re
 from urllib.parse import urlsplit
 
-from pyarrow import fs
-
 DEFAULT_PROTOCOL = "https"
 DEFAULT_SUFFIX = "core.windows.net"
 
@@ -47,8 +45,3 @@ def account_settings(connection_string: str) -> dict[str, str]:
     elif signature := fields.get("sharedaccesssignature"):
         settings["sas_token"] = "?" + signature.removeprefix("?")
     return settings
-
-
-def account_filesystem(connection_string: str) -> fs.FileSystem:
-    """The account as a file system, whose top folders are its containers."""
-    return fs.AzureFileSystem(**account_settings(connection_string))

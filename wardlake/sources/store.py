@@ -20,7 +20,8 @@ from typing import BinaryIO, TypeVar
 import pyarrow as pa
 from pyarrow import fs
 
-from wardlake.sources.connection_strings import account_filesystem, is_connection_string
+from wardlake.sources.blob_listing import BlobLister
+from wardlake.sources.connection_strings import account_settings, is_connection_string
 from wardlake.sources.key_names import CONTINUED, FILE, FOLDER, marked_name, text_of, usual_name
 
 READ_BYTES = 4 << 20
@@ -55,6 +56,7 @@ class ObjectStore:
 
     filesystem: fs.FileSystem
     root: str
+    lister: BlobLister | None = None
     _staging: str | None = field(default=None, repr=False, compare=False)
     _created: set[str] = field(default_factory=set, repr=False, compare=False)
 
@@ -76,9 +78,11 @@ class ObjectStore:
     def of_account(cls, connection_string: str) -> "ObjectStore":
         """The store whose containers are those of a blob storage account."""
         try:
-            return cls(account_filesystem(connection_string), "")
+            settings = account_settings(connection_string)
         except ValueError as error:
             raise NoStoreError(str(error)) from error
+        can_sign = "account_key" in settings or "sas_token" in settings
+        return cls(fs.AzureFileSystem(**settings), "", BlobLister(settings) if can_sign else None)
 
     @property
     def is_blob_service(self) -> bool:
@@ -209,7 +213,9 @@ class ObjectStore:
 
     def _list(self, path: str, measure: float = math.inf) -> Iterator[tuple[str, int | None]]:
         """The segments that a folder's entries stand for, each with its size, or None for a subfolder."""
-        if self.filesystem.type_name == "local":
+        if self.lister:
+            entries = self.lister.entries(path)
+        elif self.filesystem.type_name == "local":
             # This streams a folder of any size, where pyarrow reads it whole.
             found = enumerate(os.scandir(path))
             entries = ((entry.name, _entry_size(entry, place < measure)) for place, entry in found)
