@@ -121,7 +121,8 @@ EXAMPLES = [
     ),
     example(
         stays.clean_encounters,
-        *[(1, "female", 2, "428", 1), (2, "female", 4, "428", 0), (3, "male", 6, "V57", 0), (4, None, None, "42", None)],
+        *[(1, "female", 2, "428", 1), (2, "female", 4, "428", 0)],
+        *[(3, "male", 6, "V57", 0), (4, None, None, "42", None)],
         columns="encounter_id gender time_in_hospital diag_1 label",
     ),
     example(
