@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardlake.llm.decontamination import drop_contaminated
 from wardlake.llm.line_dedup import drop_repeated_lines
-from wardlake.llm.piece_tokens import decode, encode_documents, load_model
+from wardlake.llm.piece_tokens import encode_documents, load_model
 from wardlake.llm.queries import PIECE_MODEL, read_corpus_table, toxicity_model
 from wardlake.llm.simhash import drop_near_duplicates
 from wardlake.llm.toxicity import drop_toxic
@@ -40,10 +40,8 @@ def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ids, their number, and a digest of the text that they decode to. A null text counts as empty."""
-    model = load_model(spark, PIECE_MODEL)
-    return encode_documents(widen(docs), model).withColumns(
-        {"n_tokens": F.size("ids").cast("long"), "decoded_sha256": F.sha2(decode("ids", model), 256)}
-    )
+    encoded = encode_documents(widen(docs), load_model(spark, PIECE_MODEL), round_trip=True)
+    return encoded.selectExpr("doc_id", "ids", "bigint(size(ids)) AS n_tokens", "sha2(decoded, 256) AS decoded_sha256")
 
 
 STAGES = [

@@ -1,6 +1,7 @@
 """Encoding through the table of distinct words against the library's encoding of whole texts."""
 
 import random
+import struct
 from collections import Counter
 
 import pytest
@@ -18,7 +19,8 @@ def model(spark):
 
 @pytest.mark.parametrize("block_bytes", [1, 1 << 25])
 def test_ids_and_decoded_texts_are_those_of_the_library(spark, model, block_bytes):
-    chance, parts = random.Random(0), [" ", " ", "  ", " " * 17, "▁", "\n", "\r", "\t", "the", "é", "😀", "<s>", "�", "7"]
+    chance = random.Random(0)
+    parts = [" ", " ", "  ", " " * 17, "▁", "\n", "\r", "\t", "the", "é", "😀", "<s>", "�", "7"]
     texts = [*ODD_TEXTS, *("".join(chance.choices(parts, k=chance.randint(1, 12))) for _ in range(1500))]
     rows = [*enumerate([*texts, prose(0, 500) * 400, prose(1, 300)]), (None, "no id"), (3, "twice"), (3, "twice")]
     library = SentencePieceProcessor(model_proto=model.value)
@@ -31,6 +33,13 @@ def test_ids_and_decoded_texts_are_those_of_the_library(spark, model, block_byte
     )
 
 
+def test_packed_ids_and_the_round_trip(spark, model):
+    library = SentencePieceProcessor(model_proto=model.value)
+    found = encode_documents(documents(spark, ODD_TEXTS), model, packed=True, round_trip=True).collect()
+    ids = [library.encode(text or "", add_bos=True, add_eos=True) for text in ODD_TEXTS]
+    assert sorted(found) == [(n, struct.pack(f"<{len(i)}I", *i), library.decode(i)) for n, i in enumerate(ids)]
+
+
 def test_texts_without_words_and_empty_tables(spark, model):
     bare = encode_documents(documents(spark, [None, ""]), model, add_bos=False, add_eos=False)
     assert sorted(bare.collect()) == [(0, []), (1, [])]

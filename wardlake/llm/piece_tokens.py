@@ -4,6 +4,7 @@ If no piece of a model runs from one word into the white-space marker of the nex
 marked words, one after the other. So the costly segmentation is needed only once for each distinct word:
 
 1. Each task turns a block of documents into its distinct words and a *layout*, which says where each word stands.
+   The layout waits in shared storage, and is never shuffled.
 2. The words are shuffled by their hash, so equal ones meet, and are segmented once.
 3. Their ids are shuffled back to the blocks, where the layouts put them in place.
 
@@ -30,7 +31,8 @@ from sentencepiece import SentencePieceProcessor
 
 from wardlake.llm.batches import PIECE_BYTES, offsets_of, pieces, raw_bytes
 from wardlake.llm.documents import shuffle_tasks
-from wardlake.workspace import materialize
+from wardlake.sources.store import ObjectStore
+from wardlake.workspace import materialize, scratch_folder
 
 MARKER = "▁"
 BLOCK_BYTES = 32 << 20
@@ -44,7 +46,9 @@ ITEMS_AT_ONCE = 100_000
 _WITHOUT_NORMALIZER = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 
 _MESSAGES = "block long, bucket int, payload binary"
+# In place of a bucket, this marks the message that holds the key of a block's layout.
 _LAYOUT = -1
+_LAYOUTS = "layouts"
 
 
 def load_model(spark: SparkSession, name: str, folder: str | None = None) -> Broadcast:
@@ -54,10 +58,19 @@ def load_model(spark: SparkSession, name: str, folder: str | None = None) -> Bro
 
 
 def encode_documents(
-    docs: DataFrame, model: Broadcast, add_bos: bool = True, add_eos: bool = True, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    model: Broadcast,
+    add_bos: bool = True,
+    add_eos: bool = True,
+    packed: bool = False,
+    round_trip: bool = False,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """``doc_id`` and ``ids`` for every row, exactly as the model encodes the whole text.
 
+    The ids are an array or, if ``packed``, little-endian 32-bit numbers in a binary, as token files hold them.
+    ``round_trip`` adds the text that they are ``decoded`` to, at less cost than a separate ``decode``.
+
     A null or empty text gets only the begin and end ids. Null and repeated ids are passed through. A model with a
     piece that spans two words is refused.
     """
@@ -69,29 +82,50 @@ def encode_documents(
     if -1 in before + after:
         raise ValueError("the model has no begin or end id")
 
-    tasks = shuffle_tasks(docs)
+    tasks, shelf = shuffle_tasks(docs), ObjectStore.at(scratch_folder(docs.sparkSession, "blocks"))
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    blocks = materialize(texts.mapInArrow(partial(_cut_blocks, model, tasks, block_bytes), _MESSAGES))
+    blocks = materialize(texts.mapInArrow(partial(_cut_blocks, model, shelf, tasks, block_bytes), _MESSAGES))
     requests = blocks.where(F.col("bucket") != _LAYOUT).repartitionById(tasks, "bucket")
     replies = requests.mapInArrow(partial(_segment_words, model), _MESSAGES)
     messages = blocks.where(F.col("bucket") == _LAYOUT).unionByName(replies)
     messages = messages.repartition(tasks, "block").sortWithinPartitions("block", "bucket")
-    return messages.mapInArrow(partial(_assemble, before, after), "doc_id long, ids array<int>")
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decoder = None
+        for doc_ids, ids in _assemble(shelf, before, after, batches):
+            columns = {"doc_id": doc_ids, "ids": _as_binary(ids) if packed else ids}
+            if round_trip:
+                decoder = decoder or SentencePieceProcessor(model_proto=model.value)
+                columns["decoded"] = _decoded(decoder, ids)
+            yield pa.record_batch(columns)
+
+    schema = f"doc_id long, ids {'binary' if packed else 'array<int>'}{', decoded string' if round_trip else ''}"
+    return messages.mapInArrow(finish, schema)
 
 
 def decode(ids: Column | str, model: Broadcast) -> Column:
     """The text that the model decodes an array of ids to. A null array gives an empty text."""
 
     def decoded(lists: pa.Array) -> pa.Array:
-        processor = SentencePieceProcessor(model_proto=model.value)
-        texts = (processor.decode(row.values.to_numpy().tolist()) if row.is_valid else "" for row in lists)
-        return pa.array(texts, pa.string(), size=len(lists))
+        return _decoded(SentencePieceProcessor(model_proto=model.value), lists)
 
     return F.arrow_udf(decoded, "string")(ids)
 
 
+def _decoded(processor: SentencePieceProcessor, lists: pa.ListArray) -> pa.StringArray:
+    # The library wants Python numbers. Picking them from a table is faster than making one for every id.
+    ids = np.arange(processor.vocab_size()).astype(object)
+    rows = (ids[row.values.to_numpy()].tolist() if row.is_valid else [] for row in lists)
+    return pa.array([processor.decode(row) for row in rows], pa.string())
+
+
+def _as_binary(lists: pa.ListArray) -> pa.BinaryArray:
+    offsets, ids = lists.offsets.to_numpy() * 4, lists.values.to_numpy().astype("<u4")
+    return pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
+
+
 def _cut_blocks(
-    model: Broadcast, buckets: int, block_bytes: int, batches: Iterator[pa.RecordBatch]
+    model: Broadcast, shelf: ObjectStore, buckets: int, block_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """For each block of documents, its layout and one request to each bucket that it has words for."""
     processor = SentencePieceProcessor(model_proto=model.value)
@@ -110,8 +144,9 @@ def _cut_blocks(
         by_home = words.dictionary.take(np.argsort(homes, kind="stable"))
         used, sizes = np.unique(homes, return_counts=True)
         requests = [_pack_strings(by_home[start : start + size]) for start, size in zip(offsets_of(sizes), sizes)]
-        block_id = TaskContext.get().partitionId() << 32 | number
-        yield _messages([block_id] * (len(used) + 1), [_LAYOUT, *used], [layout, *requests])
+        task = TaskContext.get().partitionId()
+        key = shelf.add(_LAYOUTS, str(task % buckets), [layout])
+        yield _messages([task << 32 | number] * (len(used) + 1), [_LAYOUT, *used], [key.encode(), *requests])
 
 
 def _marked_words(processor: SentencePieceProcessor, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -146,10 +181,13 @@ def _segment_words(model: Broadcast, batches: Iterator[pa.RecordBatch]) -> Itera
         yield _messages(blocks, buckets, replies)
 
 
-def _assemble(before: list[int], after: list[int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the ids of each block's words to the positions in its layout."""
+def _assemble(
+    shelf: ObjectStore, before: list[int], after: list[int], batches: Iterator[pa.RecordBatch]
+) -> Iterator[tuple[pa.Array, pa.ListArray]]:
+    """Join the ids of each block's words to the positions in its layout, and give them for a few texts at a time."""
     for _, messages in groupby(_rows(batches), itemgetter(0)):
-        layout, *replies = (_unpack(payload) for _, _, payload in messages)
+        key, *payloads = (payload for _, _, payload in messages)
+        layout, replies = _unpack(b"".join(shelf.chunks(_LAYOUTS, key.decode()))), list(map(_unpack, payloads))
         # The ids before and after a text are the last two entries of the block's table.
         sizes = np.concatenate([*(_from_planes(reply["sizes"]) for reply in replies), [len(before), len(after)]])
         ids = np.concatenate([*(_from_planes(reply["ids"]) for reply in replies), np.array(before + after, np.int32)])
@@ -163,8 +201,7 @@ def _assemble(before: list[int], after: list[int], batches: Iterator[pa.RecordBa
             used = np.insert(entries[slots[starts[part.start] : starts[part.stop]]], np.repeat(bounds, 2)[1:-1], frame)
             joined = table.take(used)
             offsets = joined.offsets.take(offsets_of(counts[part] + 2))
-            lists = pa.ListArray.from_arrays(offsets, joined.values)
-            yield pa.record_batch([layout["doc_ids"][part], lists], ["doc_id", "ids"])
+            yield layout["doc_ids"][part], pa.ListArray.from_arrays(offsets, joined.values)
 
 
 def _gathered(items: Iterable, size: Callable, limit: int) -> Iterator[list]:

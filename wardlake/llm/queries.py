@@ -3,9 +3,6 @@
 Where an operator's output is bulky, such as token ids, a report gives its digest, by which two runs can be compared.
 """
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +12,7 @@ from wardlake.llm.license_templates import BASE_PHRASES
 from wardlake.llm.licenses import scan_licenses
 from wardlake.llm.line_dedup import dedup_lines
 from wardlake.llm.personal_data import find_personal_data
-from wardlake.llm.piece_tokens import decode, encode_documents, load_model
+from wardlake.llm.piece_tokens import encode_documents, load_model
 from wardlake.llm.pseudo_likelihood import score_pseudo_likelihood, train_masked_model
 from wardlake.llm.sharding import assign_shards
 from wardlake.llm.simhash import simhash_groups
@@ -131,14 +128,10 @@ def contamination_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's number of SentencePiece ids, and digests of the ids and of the text that they decode to."""
-
-    def digests(lists: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(row.values.to_numpy().astype("<u4")).hexdigest() for row in lists], pa.string())
-
-    model = load_model(spark, PIECE_MODEL)
-    return encode_documents(read_corpus_table(spark, tables_dir, "documents"), model).select(
+    docs, model = read_corpus_table(spark, tables_dir, "documents"), load_model(spark, PIECE_MODEL)
+    return encode_documents(docs, model, packed=True, round_trip=True).selectExpr(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(digests, "string")("ids").alias("ids_sha256"),
-        F.sha2(decode("ids", model), 256).alias("decoded_sha256"),
+        "octet_length(ids) DIV 4 AS n_tokens",
+        "sha2(ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
