@@ -20,8 +20,10 @@ def table(spark, rows):
 @pytest.mark.parametrize("dimensions, block_size", [(3, 8), (24, 1024)])
 def test_links_and_groups_equal_those_of_all_pairs(spark, dimensions, block_size):
     chance = np.random.default_rng(dimensions)
-    centres = chance.normal(size=(40, dimensions))
-    vectors = centres[np.minimum(chance.integers(0, 60, 700), 39)] + chance.normal(0, 0.15, (700, dimensions))
+    centres, picks = chance.normal(size=(40, dimensions)), np.minimum(chance.integers(0, 120, 700), 39)
+    # Most vectors crowd around one centre, and nearly all of those tightly.
+    spread = np.where((picks == 39) & (chance.random(700) < 0.85), 0.005, 0.15)
+    vectors = centres[picks] + chance.normal(0, spread[:, None], (700, dimensions))
     vectors[:60], labels = vectors[0], chance.integers(0, 8, 700) // 7
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     linked = (units @ units.T >= 0.98) & (labels[:, None] == labels)
@@ -32,11 +34,21 @@ def test_links_and_groups_equal_those_of_all_pairs(spark, dimensions, block_size
     assert found == [(n, linked[n].sum() - 1, groups[n], groups[n] == n) for n in range(700)]
 
 
+def joined_blocks(spark, step, radius):
+    """The pairs to compare and the pairs that are all linked, among 300 blocks that lie along one axis."""
+    bounds = [(n, 0, [n * step, 0.0], [n * step + 0.05, 0.1], [n * step, 0.0], radius, 1, n) for n in range(300)]
+    blocks = local_table(spark, bounds, f"block long, group long, {grid_join._BOUNDS}")
+    return [pairs.collect() for pairs in grid_join._join_levels(grid_join._interval_levels(blocks), 0.2)]
+
+
 def test_distant_blocks_are_never_paired(spark):
-    boxes = [(0, n, [n * 0.15, 0.0], [n * 0.15 + 0.05, 0.1]) for n in range(300)]
-    blocks = local_table(spark, boxes, "group long, block long, low array<double>, high array<double>")
-    pairs = grid_join._close_blocks(blocks, 0.2).collect()
-    assert sorted(pairs) == [(n, other) for n in range(300) for other in (n, n + 1) if other < 300]
+    close, enclosed = joined_blocks(spark, step=0.15, radius=0.5)
+    assert sorted(close) == [(n, other) for n in range(300) for other in (n, n + 1) if other < 300] and not enclosed
+
+
+def test_a_tight_crowd_is_counted_without_pairing_its_blocks(spark):
+    close, [whole] = joined_blocks(spark, step=0.00001, radius=0.05)
+    assert not close and whole.left.rows == whole.right.rows == 300
 
 
 def test_odd_vectors_link_with_nothing(spark):

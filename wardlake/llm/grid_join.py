@@ -5,11 +5,14 @@ on any orthonormal axes. The vectors are projected on their leading principal ax
 grid of that width. Any interval of this sequence then has a bounding box. Joining two intervals means skipping them if
 their boxes are over ``epsilon`` apart, and else joining their parts. Spark does this from whole groups down to
 blocks of bounded size, and tasks go on from pairs of blocks down to a matrix product.
+
+An interval also has a bounding ball in the whole space. If two balls fit within ``epsilon``, all pairs across them are
+linked and are only counted. So a crowd of near copies costs no more than its size.
 """
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import groupby, islice
 from operator import itemgetter
 
@@ -21,6 +24,7 @@ from pyspark.sql import functions as F
 from wardlake.llm.batches import ranges
 from wardlake.llm.components import connected_components, least_in_component, unite
 from wardlake.llm.documents import shuffle_tasks
+from wardlake.operators.joins import join_aggregate
 from wardlake.operators.running import position, with_running
 from wardlake.workspace import materialize, scratch_scope
 
@@ -32,7 +36,9 @@ LEAF_VECTORS = 256
 # Boxes must be this much further apart than epsilon, so that rounding can't cost a link.
 SLACK = 1e-6
 
-_BLOCKS = "group long, low array<double>, high array<double>, nodes array<long>, copies array<long>, units binary"
+# What is known of any interval: its box, its ball, its rows, and one of its nodes.
+_BOUNDS = "low array<double>, high array<double>, centre array<double>, radius double, rows long, node long"
+_BLOCKS = f"group long, {_BOUNDS}, nodes array<long>, copies array<long>, units binary"
 
 
 def embedding_groups(
@@ -49,7 +55,7 @@ def embedding_groups(
     """
     if not -1 <= threshold <= 1:
         raise ValueError("a cosine lies between -1 and 1")
-    epsilon = math.sqrt(2 - 2 * threshold) + SLACK
+    epsilon = math.sqrt(2 - 2 * threshold)
     label = vectors[within] if within else F.lit(0)
     rows = vectors.select("vec_id", label.alias("label"), F.col("embedding").cast("array<double>").alias("vector"))
     finite = "forall(vector, x -> coalesce(abs(x) < double('infinity'), false))"
@@ -61,13 +67,17 @@ def embedding_groups(
         nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
         axes = _principal_axes(nodes)
         blocks = _blocks(nodes, axes, epsilon, block_size)
-        met = _with_vectors(_close_blocks(blocks, epsilon), blocks)
-        found = materialize(met.mapInArrow(partial(_join_blocks, axes, threshold), "node long, root long, links long"))
+        levels = _interval_levels(blocks)
+        close, enclosed = _join_levels(levels, epsilon)
+        compare = partial(_join_blocks, axes, threshold)
+        compared = _with_vectors(close, blocks).mapInArrow(compare, "node long, root long, links long")
+        found = materialize(compared.unionByName(_count_enclosed(enclosed, levels, blocks)))
 
         components = connected_components(found.select("node", "root").distinct())
         links = found.groupBy("node").agg(F.sum("links").alias("links"))
         members = materialize(rows.where(usable).join(nodes, ["label", "vector"]).select("vec_id", "node", "copies"))
-        linked = least_in_component(members.join(links, "node", "left"), components, "vec_id")
+        linked = least_in_component(members, components, "vec_id")
+        linked = join_aggregate(linked, links, ["node"], "left")
         linked = linked.selectExpr("vec_id", "coalesce(links, 0) + copies - 1 AS n_links", "least AS component_id")
         alone = rows.where(~usable).selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
         return keep(linked.unionByName(alone).withColumn("kept", F.expr("vec_id <=> component_id")))
@@ -111,10 +121,10 @@ def _leading(vectors: pa.ListArray, width: int) -> np.ndarray:
 
 
 def _blocks(nodes: DataFrame, axes: np.ndarray, epsilon: float, block_size: int) -> DataFrame:
-    """Each group's vectors in grid order, cut into blocks that have rising ids and know their boxes."""
+    """Each group's vectors in grid order, cut into blocks that have rising ids and know their bounds."""
 
     def cells(vectors: pa.Array) -> pa.Array:
-        grid = np.floor(_leading(vectors, len(axes)) @ axes / epsilon).astype(np.int32)
+        grid = np.floor(_leading(vectors, len(axes)) @ axes / (epsilon + SLACK)).astype(np.int32)
         return pa.FixedSizeListArray.from_arrays(grid.ravel(), axes.shape[1]).cast(pa.list_(pa.int32()))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,9 +135,10 @@ def _blocks(nodes: DataFrame, axes: np.ndarray, epsilon: float, block_size: int)
         for group, rows in groupby((row for batch in batches for row in rows_of(batch)), itemgetter(0)):
             while block := list(islice(rows, block_size)):
                 _, ids, copies, units = map(np.array, zip(*block))
-                points = _project(units, axes)
-                row = [group, points.min(axis=0), points.max(axis=0), ids, copies, units.tobytes()]
-                yield pa.record_batch([[value] for value in row], ["group", "low", "high", "nodes", "copies", "units"])
+                points, centre = _project(units, axes), units.mean(axis=0)
+                bounds = [points.min(axis=0), points.max(axis=0), centre, np.linalg.norm(units - centre, axis=1).max()]
+                row = [group, *bounds, copies.sum(), ids[0], ids, copies, units.tobytes()]
+                yield pa.record_batch([[value] for value in row], [field.split()[0] for field in _BLOCKS.split(",")])
 
     sized = nodes.withColumn("length", F.size("vector"))
     groups = materialize(sized.groupBy("label", "length").agg(F.min("node").alias("group")))
@@ -137,32 +148,72 @@ def _blocks(nodes: DataFrame, axes: np.ndarray, epsilon: float, block_size: int)
     return materialize(ordered.mapInArrow(cut, _BLOCKS).withColumn("block", F.monotonically_increasing_id()))
 
 
-def _close_blocks(blocks: DataFrame, epsilon: float) -> DataFrame:
-    """The pairs of blocks, ``left`` not after ``right``, that no enclosing pair of intervals rules out."""
-    numbered = with_running(blocks.select("group", "block", "low", "high"), ["group"], ["block"], number=position())
+def _distance(one: str, other: str) -> str:
+    return f"sqrt(aggregate(zip_with({one}, {other}, (a, b) -> (a - b) * (a - b)), 0D, (sum, square) -> sum + square))"
+
+
+def _parts(level: DataFrame) -> DataFrame:
+    """Each interval of the next level, by its ``number``, with the intervals of this level that are its ``parts``."""
+    parent = F.expr(f"number DIV {PARTS_PER_INTERVAL} AS number")
+    return level.groupBy("group", parent).agg(F.collect_list(F.struct(*level.columns)).alias("parts"))
+
+
+def _interval_levels(blocks: DataFrame) -> list[DataFrame]:
+    """The bounds of ever longer intervals, from single blocks up to whole groups. Each group numbers its own from 0."""
+    numbered = with_running(blocks.drop("nodes", "copies", "units"), ["group"], ["block"], number=position())
     levels = [materialize(numbered.withColumn("number", F.col("number") - 1))]
-    last, axes = levels[0].agg(F.max("number"), F.max(F.size("low"))).first()
-    parent = F.expr(f"number DIV {PARTS_PER_INTERVAL}")
-    corners = [
-        F.array(*(bound(F.col(name)[axis]) for axis in range(axes or 0))).alias(name)
-        for name, bound in (("low", F.min), ("high", F.max))
-    ]
+    last = levels[0].agg(F.max("number")).first()[0]
     while last:
-        enclosing = levels[-1].groupBy("group", parent.alias("number")).agg(F.min("block").alias("block"), *corners)
+        enclosing = _parts(levels[-1]).selectExpr(
+            "group",
+            "number",
+            "aggregate(parts.low, parts[0].low, (one, other) -> zip_with(one, other, (a, b) -> least(a, b))) low",
+            "aggregate(parts.high, parts[0].high, (one, other) -> zip_with(one, other, (a, b) -> greatest(a, b))) high",
+            "parts[0].centre AS centre",
+            f"array_max(transform(parts, part -> part.radius + {_distance('part.centre', 'parts[0].centre')})) radius",
+            "aggregate(parts.rows, 0L, (sum, rows) -> sum + rows) AS rows",
+            "parts[0].node AS node",
+        )
         levels.append(materialize(enclosing))
         last //= PARTS_PER_INTERVAL
+    return levels
+
 
-    interval = F.struct("number", "block", "low", "high")
+def _join_levels(levels: list[DataFrame], epsilon: float) -> tuple[DataFrame, DataFrame]:
+    """Join each group with itself, level by level, with ``left`` never after ``right``.
+
+    Gives the pairs of blocks that must be compared, and the pairs of intervals of any ``level`` that are all linked.
+    """
     gaps = "transform(left.low, (low, axis) -> greatest(0D, low - right.high[axis], right.low[axis] - left.high[axis]))"
-    close = f"left.number <= right.number AND aggregate({gaps}, 0D, (sum, gap) -> sum + gap * gap) <= {epsilon**2}D"
-    pairs = levels.pop().select("group", interval.alias("left"), interval.alias("right"))
-    for level in reversed(levels):
-        parts = level.groupBy("group", parent.alias("parent")).agg(F.collect_list(interval).alias("parts"))
-        for side in ("left", "right"):
-            pairs = pairs.withColumn("parent", F.col(f"{side}.number")).join(parts, ["group", "parent"])
-            pairs = pairs.withColumn(side, F.explode("parts")).drop("parent", "parts")
-        pairs = materialize(pairs.where(close))
-    return pairs.selectExpr("left.block AS left", "right.block AS right")
+    close = f"aggregate({gaps}, 0D, (sum, gap) -> sum + gap * gap) <= {(epsilon + SLACK) ** 2}D"
+    room = f"{epsilon - SLACK}D - left.radius - right.radius"
+    all_linked = F.expr(f"{room} >= 0 AND {room} >= {_distance('left.centre', 'right.centre')}")
+    without_centres = {side: F.col(side).dropFields("centre") for side in ("left", "right")}
+
+    pairs, enclosed = levels[-1].select("group", F.struct("*").alias("left"), F.struct("*").alias("right")), []
+    for level in reversed(range(len(levels))):
+        pairs = pairs.where(f"left.number <= right.number AND {close}").withColumn("all_linked", all_linked)
+        pairs = materialize(pairs.withColumns(without_centres))
+        sides = (f"struct({side}.number, {side}.rows, {side}.node) AS {side}" for side in ("left", "right"))
+        enclosed.append(pairs.where("all_linked").selectExpr("group", f"{level} AS level", *sides))
+        pairs = pairs.where("NOT all_linked")
+        for side in ("left", "right") if level else ():
+            pairs = pairs.withColumn("number", F.col(side).number).join(_parts(levels[level - 1]), ["group", "number"])
+            pairs = pairs.withColumn(side, F.explode("parts")).drop("number", "parts")
+    return pairs.selectExpr("left.block AS left", "right.block AS right"), reduce(DataFrame.union, enclosed)
+
+
+def _count_enclosed(enclosed: DataFrame, levels: list[DataFrame], blocks: DataFrame) -> DataFrame:
+    """What ``_join_blocks`` would find in pairs of intervals that are all linked, with a row per node and level."""
+    mirrored = enclosed.where("left.number != right.number").select("group", "level", "right", "left")
+    sides = enclosed.union(mirrored).groupBy("group", "level", "left.number", F.col("left.node").alias("root"))
+    gains = sides.agg(F.expr("sum(right.rows) AS reached"), F.expr("bool_or(left.number = right.number) AS itself"))
+    around = [f"struct({n} AS level, number DIV {PARTS_PER_INTERVAL**n} AS number)" for n in range(len(levels))]
+    inside = levels[0].selectExpr("group", "block", f"inline(array({', '.join(around)}))")
+    gaining = join_aggregate(inside, gains, ["group", "level", "number"]).join(blocks, "block")
+    members = gaining.selectExpr("root", "reached", "itself", "inline(arrays_zip(nodes, copies)) AS (node, copies)")
+    counted = members.selectExpr("node", "root", "reached - IF(itself, copies, 0) AS links")
+    return counted.union(enclosed.selectExpr("left.node", "right.node", "0L"))
 
 
 def _with_vectors(pairs: DataFrame, blocks: DataFrame) -> DataFrame:
