@@ -8,39 +8,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.llm.decontamination import drop_contaminated
+from wardlake.llm.documents import on_all_cores
 from wardlake.llm.line_dedup import drop_repeated_lines
 from wardlake.llm.piece_tokens import encode_documents, load_model
 from wardlake.llm.queries import PIECE_MODEL, read_corpus_table, toxicity_model
 from wardlake.llm.simhash import drop_near_duplicates
 from wardlake.llm.toxicity import drop_toxic
-from wardlake.tasks import widen
 from wardlake.workspace import scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the toxicity classifier accepts. Null and empty texts are among them."""
-    return drop_toxic(widen(docs), toxicity_model(spark, sf_dir))
+    return drop_toxic(on_all_cores(docs), toxicity_model(spark, sf_dir))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents without their repeated lines, and with ``n_chars`` counted anew. One that loses all lines goes."""
-    cleaned = drop_repeated_lines(widen(docs))
+    cleaned = drop_repeated_lines(on_all_cores(docs))
     return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the least id in each SimHash group. All texts without words are one group."""
-    return drop_near_duplicates(widen(docs), shingle_words=3, max_distance=3)
+    return drop_near_duplicates(on_all_cores(docs), shingle_words=3, max_distance=3)
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents in which benchmark passages make up less than a twentieth of the words."""
-    return drop_contaminated(widen(docs), read_corpus_table(spark, sf_dir, "benchmark"))
+    return drop_contaminated(on_all_cores(docs), read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ids, their number, and a digest of the text that they decode to. A null text counts as empty."""
-    encoded = encode_documents(widen(docs), load_model(spark, PIECE_MODEL), round_trip=True)
+    encoded = encode_documents(on_all_cores(docs), load_model(spark, PIECE_MODEL), round_trip=True)
     return encoded.selectExpr("doc_id", "ids", "bigint(size(ids)) AS n_tokens", "sha2(decoded, 256) AS decoded_sha256")
 
 

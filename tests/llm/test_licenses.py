@@ -25,7 +25,8 @@ def plain_matches(text, templates, threshold):
 
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
 def test_the_filters_lose_no_match(spark, threshold):
-    chance, texts = random.Random(0), [*ODD_TEXTS, "CC BY-NC cc by nc " * 30, "mit license under the", "APACHE lİcense"]
+    chance = random.Random(0)
+    texts = [*ODD_TEXTS, "CC BY-NC cc by nc " * 30, "mit license under the", "APACHE lİcense"]
     for seed in range(250):
         damaged = [word for word in chance.choice(TEMPLATES + NOTICES).text.split() if chance.random() > 0.15]
         texts.append(f"{prose(seed, chance.randrange(70))} {' '.join(damaged)}\n{prose(-seed, chance.randrange(40))}")

@@ -1,5 +1,6 @@
 """The ready-made reports on the sample tables, against the plain versions of the other tests."""
 
+import os
 import re
 import struct
 import zlib
@@ -23,8 +24,8 @@ PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2
 
 
 @pytest.fixture(scope="module")
-def small_dir(sample_dir):
-    return sample_dir.removesuffix("sf0.01") + "sf0.001"
+def small_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
 @pytest.fixture(scope="module")

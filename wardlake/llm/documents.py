@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 # Stands for a null id, so that such documents come last.
 NO_ID = 2**63 - 1
 
+# By default, Spark cuts no file into smaller splits than this.
+SMALLEST_SPLIT_BYTES = 4 << 20
+
 
 def free_name(rows: DataFrame, wish: str) -> str:
     """A name for a working column that clashes with no column of ``rows``."""
@@ -31,3 +34,10 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 def shuffle_tasks(rows: DataFrame) -> int:
     """How many tasks the session gives a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal out a table that has too few bytes to give every core a split. A larger one is left alone."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    size = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return scan if size >= cores * SMALLEST_SPLIT_BYTES else scan.repartition(cores)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.llm.decontamination import find_contamination
+from wardlake.llm.documents import on_all_cores
 from wardlake.llm.grid_join import embedding_groups
 from wardlake.llm.license_templates import BASE_PHRASES
 from wardlake.llm.licenses import scan_licenses
@@ -17,7 +18,6 @@ from wardlake.llm.pseudo_likelihood import score_pseudo_likelihood, train_masked
 from wardlake.llm.sharding import assign_shards
 from wardlake.llm.simhash import simhash_groups
 from wardlake.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
-from wardlake.tasks import widen
 
 PIECE_MODEL = "piece_bpe_32k.model"
 SHARDS = 40
@@ -30,7 +30,7 @@ HELD_OUT = "crc32(CAST(doc_id AS string)) % 5 = 0"
 def read_corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One of ``documents``, ``embeddings``, ``labels`` and ``benchmark``."""
     table = spark.read.parquet(f"{tables_dir}/{name}.parquet")
-    return widen(table) if name == "documents" else table
+    return on_all_cores(table) if name == "documents" else table
 
 
 def toxicity_model(spark: SparkSession, tables_dir: str) -> ToxicityModel:
@@ -79,7 +79,8 @@ def shard_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     docs = read_corpus_table(spark, tables_dir, "documents")
     placed = assign_shards(docs.withColumn("text_crc32", F.crc32(F.coalesce("text", F.lit("")))), SHARDS)
-    return placed.selectExpr("doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard")
+    columns = ("doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard")
+    return placed.selectExpr(*columns)
 
 
 def simhash_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
