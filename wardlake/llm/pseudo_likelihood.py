@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from wardlake.llm import window_network as network
 from wardlake.llm.batches import PIECE_BYTES, offsets_of, pieces, split_words, sums_between, text_function
-from wardlake.llm.documents import with_fields
+from wardlake.llm.documents import shuffle_tasks, with_fields
 from wardlake.workspace import materialize, scratch_scope
 
 SHARED_TOKENS = network.TOKENS // 4
@@ -30,8 +30,9 @@ LEARNING_RATE = 0.1
 # Looking words up builds a hash table of the vocabulary, which pays only for large pieces.
 LOOKUP_BYTES = 4 * PIECE_BYTES
 
-# Updates are added up as multiples of this, so the sum doesn't depend on the order in which they arrive.
-_STEP = 2.0**-20
+# Updates are added up as multiples of this, so the sum doesn't depend on the order in which they arrive. It is
+# coarse enough for the updates of trillions of tokens to fit 64 bits.
+_STEP = 2.0**-16
 _UPDATES_PER_SUM = 32
 _UPDATES = "part long, tokens long, update binary"
 
@@ -83,7 +84,7 @@ def train_masked_model(
         for step in range(epochs * syncs):
             share = encoded.where(F.pmod("key", syncs) == step % syncs)
             share = share.withColumn("part", F.pmod(F.hash("key", F.lit(step)), parts))
-            share = share.repartitionById(parts, "part").sortWithinPartitions("part", "key")
+            share = share.repartitionById(min(parts, shuffle_tasks(docs)), "part").sortWithinPartitions("part", "key")
             training = partial(_train_parts, vector, LEARNING_RATE / math.sqrt(1 + step), seed + step)
             vector = vector + _mean_update(share.mapInArrow(training, _UPDATES), parts)
         return MaskedModel(vocabulary, vector)
