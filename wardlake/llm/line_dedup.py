@@ -6,7 +6,7 @@ links, and each is checked on the lines themselves. Of all lines that links conn
 the document with the least id, and there the topmost.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,10 +21,13 @@ from wardlake.llm.batches import PIECE_BYTES, pieces
 from wardlake.llm.buckets import components_in_buckets
 from wardlake.llm.components import least_in_component
 from wardlake.llm.documents import document_key, free_name
-from wardlake.llm.minhash import MinHash
+from wardlake.llm.minhash import MinHash, ShingleSets
 from wardlake.operators.key_filter import selective_join
 from wardlake.workspace import materialize, scratch_scope
 
+# The shingles of pairs of so many bytes are numbered together.
+PAIR_BYTES = 1 << 15
+
 _LINES = "key struct<id: long, text_hash: long>, line_no int, high long, low long, bands array<long>"
 
 
@@ -77,7 +80,9 @@ def _repeated_lines(docs: DataFrame, threshold: float, minhash: MinHash, slice_c
         nodes = lines.groupBy("high", "low").agg(
             F.min("place").alias("place"), F.count("*").alias("copies"), F.first("bands").alias("bands")
         )
-        nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
+        # A line with many copies is likely the original of its variants, so it gets a low number and becomes the pivot.
+        number = F.expr("monotonically_increasing_id() - shiftleft(bigint(log2(copies)), 56)")
+        nodes = materialize(nodes.withColumn("node", number))
         members = nodes.select("node", F.explode("bands").alias("bucket"))
         components = components_in_buckets(members, _SimilarLines(docs, nodes, threshold, minhash, slice_chars))
 
@@ -131,24 +136,22 @@ class _SimilarLines:
         return lines.withColumn("weight", F.length("item") / self.slice_chars)
 
     def accepts(self, left: Column, right: Column) -> Column:
-        shingles, threshold = self.minhash.shingles, self.threshold
+        compare = self.comparer()
 
         def similar(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-            pairs = ((shingles(one.as_py()), shingles(other.as_py())) for one, other in zip(lefts, rights))
-            return pa.array([_jaccard(*pair) >= threshold for pair in pairs], pa.bool_())
+            verdicts = []
+            for piece in pieces(pc.add(pc.binary_length(lefts), pc.binary_length(rights)), PAIR_BYTES):
+                matches, pairs = compare(pa.concat_arrays([lefts[piece], rights[piece]])), piece.stop - piece.start
+                verdicts += [matches(one, np.array([pairs + one])).item() for one in range(pairs)]
+            return pa.array(verdicts, pa.bool_())
 
         return F.arrow_udf(similar, "boolean")(left, right)
 
     def comparer(self) -> Callable:
-        shingles, threshold = self.minhash.shingles, self.threshold
+        width, threshold = self.minhash.shingle_chars, self.threshold
 
-        def compare(lines: list[str]) -> Callable[[int, np.ndarray], np.ndarray]:
-            sets = list(map(shingles, lines))
-            return lambda one, others: np.array([_jaccard(sets[one], sets[other]) for other in others]) >= threshold
+        def compare(lines: Sequence[str]) -> Callable[[int, np.ndarray], np.ndarray]:
+            sets = ShingleSets(pa.array(lines, pa.string()), width)
+            return lambda one, others: sets.similarities(one, others) >= threshold
 
         return compare
-
-
-def _jaccard(left: set[str], right: set[str]) -> float:
-    shared = len(left & right)
-    return shared / (len(left) + len(right) - shared)

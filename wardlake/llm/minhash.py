@@ -1,4 +1,4 @@
-"""MinHash signatures of character shingles, and their bands."""
+"""MinHash signatures of character shingles, their bands, and the exact similarity that they estimate."""
 
 from dataclasses import dataclass
 
@@ -6,11 +6,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from wardlake.llm.batches import mix, offsets_of, pieces, raw_bytes
+from wardlake.llm.batches import mix, offsets_of, pieces, ranges, raw_bytes
 
 # So many characters are hashed at a time, which keeps the working arrays in the processor's cache.
 CHARS_AT_ONCE = 1 << 16
 
+# Fills up a text that is shorter than a shingle. No line holds this character.
+PADDING = "\n"
+
 
 @dataclass(frozen=True)
 class MinHash:
@@ -24,14 +27,9 @@ class MinHash:
         """The chance that two texts of this Jaccard similarity share a band."""
         return 1 - (1 - similarity**self.rows) ** self.bands
 
-    def shingles(self, text: str) -> set[str]:
-        """The distinct shingles of a text. One that is too short is its own shingle."""
-        width = self.shingle_chars
-        return {text[start : start + width] for start in range(max(1, len(text) - width + 1))}
-
     def band_keys(self, texts: pa.StringArray) -> np.ndarray:
         """A row of ``bands`` 64-bit keys for each text."""
-        texts = pc.utf8_rpad(texts, self.shingle_chars, "\n")
+        texts = pc.utf8_rpad(texts, self.shingle_chars, PADDING)
         lengths = pc.utf8_length(texts).to_numpy()
         signatures = np.empty((self.rows * self.bands, len(texts)), np.uint32)
         for piece in pieces(lengths, CHARS_AT_ONCE):
@@ -43,7 +41,7 @@ class MinHash:
 
     def _signatures(self, texts: pa.StringArray, offsets: np.ndarray) -> np.ndarray:
         width = self.shingle_chars
-        chars = np.frombuffer(str(raw_bytes(texts)[0], "utf-8").encode("utf-32-le"), np.uint32).astype(np.uint64)
+        chars = _code_points(texts).astype(np.uint64)
         hashes = np.zeros(len(chars) - width + 1, np.uint64)
         for start in range(width):
             hashes *= 0x9E3779B97F4A7C15
@@ -56,3 +54,35 @@ class MinHash:
         multipliers = mix(np.arange(1, self.rows * self.bands + 1, dtype=np.uint64)).astype(np.uint32) | 1
         permuted, starts = np.empty_like(hashes), offsets[:-1]
         return np.array([np.minimum.reduceat(np.multiply(hashes, by, out=permuted), starts) for by in multipliers])
+
+
+class ShingleSets:
+    """The distinct shingles of each of some texts, numbered so that only equal shingles share a number."""
+
+    def __init__(self, texts: pa.StringArray, width: int) -> None:
+        texts = pc.utf8_rpad(texts, width, PADDING)
+        offsets = offsets_of(pc.utf8_length(texts).to_numpy())
+        starts = ranges(offsets[:-1], offsets[1:] - width + 1)
+        windows = np.lib.stride_tricks.sliding_window_view(_code_points(texts), width)[starts]
+        shingles = pa.Array.from_buffers(pa.binary(4 * width), len(starts), [None, pa.py_buffer(windows)])
+        numbered = shingles.dictionary_encode()
+
+        floors = np.arange(len(offsets)) << 32
+        keys = np.sort(np.repeat(floors[:-1], np.diff(offsets) - width + 1) | numbered.indices.to_numpy())
+        keys = keys[np.diff(keys, prepend=-1) > 0]
+        self._members, self._bounds = keys & 0xFFFFFFFF, np.searchsorted(keys, floors)
+        self._marks = np.zeros(len(numbered.dictionary), bool)
+
+    def similarities(self, one: int, others: np.ndarray) -> np.ndarray:
+        """The Jaccard similarity of one text with each of some others, all given by their positions."""
+        own = self._members[self._bounds[one] : self._bounds[one + 1]]
+        self._marks[own] = True
+        starts, ends = self._bounds[others], self._bounds[others + 1]
+        in_both = self._marks[self._members[ranges(starts, ends)]]
+        shared = np.add.reduceat(in_both, offsets_of(ends - starts)[:-1], dtype=np.int32)
+        self._marks[own] = False
+        return shared / (len(own) + ends - starts - shared)
+
+
+def _code_points(texts: pa.StringArray) -> np.ndarray:
+    return np.frombuffer(str(raw_bytes(texts)[0], "utf-8").encode("utf-32-le"), np.uint32)
