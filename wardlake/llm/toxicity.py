@@ -91,8 +91,8 @@ def _examples(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
     labels = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").select("doc_id", "toxic")
     toxic, ordinary = (labels.where(f"toxic = {n}").orderBy(F.xxhash64("doc_id")).limit(per_class) for n in (1, 0))
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    examples = texts.join(F.broadcast(toxic.union(ordinary)), "doc_id").repartition(shuffle_tasks(docs), "text")
-    return examples.groupBy("text").agg(F.max("toxic").alias("toxic")).withColumn("fold", F.pmod(F.hash("text"), FOLDS))
+    examples = texts.join(F.broadcast(toxic.union(ordinary)), "doc_id").groupBy("text").agg(F.expr("max(toxic) toxic"))
+    return examples.withColumn("fold", F.pmod(F.hash("text"), FOLDS)).repartition(shuffle_tasks(docs))
 
 
 def _stem_counts(examples: DataFrame) -> dict[str, np.ndarray]:
