@@ -14,7 +14,7 @@ from wardlake.llm import golay
 from wardlake.llm.batches import text_function
 from wardlake.llm.buckets import components_in_buckets
 from wardlake.llm.components import least_in_component
-from wardlake.llm.documents import NO_ID, document_key, free_name
+from wardlake.llm.documents import NO_ID, document_key, free_name, shuffle_tasks
 from wardlake.operators.latest import latest_per_key
 from wardlake.workspace import materialize
 
@@ -75,7 +75,9 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, slice_size:
 
 def fingerprint_components(fingerprints: DataFrame, max_distance: int, slice_size: int) -> DataFrame:
     """``node`` and ``component`` of those fingerprints, given as ``node``, that are near another one."""
-    members = materialize(fingerprints.distinct()).mapInArrow(_keys, "node long, bucket long")
+    # Eight bytes become some 37 rows, which is far too many for a task that reads a whole split.
+    distinct = materialize(fingerprints.distinct()).repartition(shuffle_tasks(fingerprints), "node")
+    members = distinct.mapInArrow(_keys, "node long, bucket long")
     return components_in_buckets(members, _FewBitsApart(max_distance, slice_size))
 
 
