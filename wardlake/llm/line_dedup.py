@@ -22,7 +22,8 @@ from wardlake.llm.buckets import components_in_buckets
 from wardlake.llm.components import least_in_component
 from wardlake.llm.documents import document_key, free_name
 from wardlake.llm.minhash import MinHash, ShingleSets
-from wardlake.operators.key_filter import selective_join
+from wardlake.llm.repeats import repeated_hashes
+from wardlake.operators.key_filter import might_be_in, selective_join
 from wardlake.workspace import materialize, scratch_scope
 
 # The shingles of pairs of so many bytes are numbered together.
@@ -74,16 +75,13 @@ def _without_lines(text: Column, numbers: Column) -> Column:
 def _repeated_lines(docs: DataFrame, threshold: float, minhash: MinHash, slice_chars: int) -> DataFrame:
     """The ``key`` of each document that loses lines, and their numbers."""
     with scratch_scope(docs.sparkSession) as keep:
-        lines = materialize(docs.mapInArrow(partial(_describe_lines, minhash), _LINES))
-        lines = lines.withColumn("place", F.struct("key", "line_no"))
-        # Equal lines, known by a 128-bit digest, are one node of the graph.
-        nodes = lines.groupBy("high", "low").agg(
-            F.min("place").alias("place"), F.count("*").alias("copies"), F.first("bands").alias("bands")
-        )
-        # A line with many copies is likely the original of its variants, so it gets a low number and becomes the pivot.
-        number = F.expr("monotonically_increasing_id() - shiftleft(bigint(log2(copies)), 56)")
-        nodes = materialize(nodes.withColumn("node", number))
+        lines = docs.mapInArrow(partial(_describe_lines, minhash), _LINES)
+        lines = materialize(lines.withColumn("node", F.monotonically_increasing_id()))
+        lines, n_lines = lines.withColumn("place", F.struct("key", "line_no")), lines.count()
+        nodes = _distinct_lines(lines, n_lines)
+        shared = materialize(repeated_hashes(nodes.select("bands"), n_lines * minhash.bands).toDF("bucket"))
         members = nodes.select("node", F.explode("bands").alias("bucket"))
+        members = materialize(members.where(might_be_in(shared, ["bucket"])))
         components = components_in_buckets(members, _SimilarLines(docs, nodes, threshold, minhash, slice_chars))
 
         similar = selective_join(nodes.where("copies = 1"), components, ["node"], "left_semi")
@@ -93,6 +91,25 @@ def _repeated_lines(docs: DataFrame, threshold: float, minhash: MinHash, slice_c
         return keep(later.groupBy("key").agg(F.sort_array(F.collect_set("line_no")).alias("line_numbers")))
 
 
+def _distinct_lines(lines: DataFrame, n_lines: int) -> DataFrame:
+    """The nodes of the graph: one for all ``copies`` of a line, known by its 128-bit digest, at their first ``place``.
+
+    Only the lines that may have a copy are shuffled.
+    """
+    copied = materialize(repeated_hashes(lines.select(F.array("high").alias("highs")), n_lines).toDF("high"))
+    in_doubt = might_be_in(copied, ["high"])
+    by_digest = lines.where(in_doubt).groupBy("high", "low")
+    merged = by_digest.agg(
+        F.min("place").alias("place"),
+        F.count("*").alias("copies"),
+        F.first("bands").alias("bands"),
+        # A line with many copies is likely the original of its variants, so it gets a low number and becomes the pivot.
+        F.expr("min(node) - shiftleft(bigint(log2(count(*))), 56) AS node"),
+    )
+    alone = lines.where(~in_doubt).withColumn("copies", F.lit(1).cast("long"))
+    return materialize(merged).unionByName(alone.select(*merged.columns))
+
+
 def _describe_lines(minhash: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The place, digest and band keys of every line that isn't blank."""
     for batch in batches:
@@ -129,20 +146,20 @@ class _SimilarLines:
     def load(self, nodes: DataFrame) -> DataFrame:
         places = selective_join(self.nodes, materialize(nodes), ["node"]).select("node", "place.*")
         wanted = materialize(places.groupBy("key").agg(F.collect_list(F.struct("node", "line_no")).alias("wanted")))
-        holders = selective_join(self.docs, wanted, ["key"]).dropDuplicates(["key"])
+        holders = selective_join(self.docs, wanted, ["key"])
         pick = "lines -> transform(wanted, one -> struct(one.node AS node, lines[one.line_no] AS item))"
         lines = holders.selectExpr(f"inline(transform(array(split(text, '\\n')), {pick})[0])")
-        lines = lines.withColumn("item", F.btrim("item", F.lit(" \t\v\f\r")))
+        lines = lines.withColumn("item", F.btrim("item", F.lit(" \t\v\f\r"))).distinct()
         return lines.withColumn("weight", F.length("item") / self.slice_chars)
 
     def accepts(self, left: Column, right: Column) -> Column:
-        compare = self.comparer()
+        width, threshold = self.minhash.shingle_chars, self.threshold
 
         def similar(lefts: pa.Array, rights: pa.Array) -> pa.Array:
             verdicts = []
             for piece in pieces(pc.add(pc.binary_length(lefts), pc.binary_length(rights)), PAIR_BYTES):
-                matches, pairs = compare(pa.concat_arrays([lefts[piece], rights[piece]])), piece.stop - piece.start
-                verdicts += [matches(one, np.array([pairs + one])).item() for one in range(pairs)]
+                sets = ShingleSets(pa.concat_arrays([lefts[piece], rights[piece]]).cast(pa.string()), width)
+                verdicts += (sets.paired_similarities() >= threshold).tolist()
             return pa.array(verdicts, pa.bool_())
 
         return F.arrow_udf(similar, "boolean")(left, right)

@@ -83,6 +83,14 @@ class ShingleSets:
         self._marks[own] = False
         return shared / (len(own) + ends - starts - shared)
 
+    def paired_similarities(self) -> np.ndarray:
+        """The Jaccard similarity of each text of the first half with the one at the same place in the second."""
+        sizes = np.diff(self._bounds)
+        pairs = len(sizes) // 2
+        keys = np.sort(np.repeat(np.arange(len(sizes)) % pairs << 32, sizes) | self._members, kind="stable")
+        shared = np.bincount(keys[1:][keys[1:] == keys[:-1]] >> 32, minlength=pairs)
+        return shared / (sizes[:pairs] + sizes[pairs:] - shared)
+
 
 def _code_points(texts: pa.StringArray) -> np.ndarray:
     return np.frombuffer(str(raw_bytes(texts)[0], "utf-8").encode("utf-32-le"), np.uint32)
