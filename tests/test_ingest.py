@@ -4,7 +4,6 @@ import io
 import os
 import zipfile
 from pathlib import Path
-from urllib.parse import urlparse
 
 import pytest
 from hypothesis import given, settings
@@ -24,7 +23,6 @@ from wardlake.operators.unpack import inspect_members
 from wardlake.schemas import TABLE_SCHEMAS
 from wardlake.sources.origins import RecordedOrigin
 from wardlake.sources.store import ObjectStore
-from wardlake.workspace import shared_dir
 
 CODECS = [zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA]
 
@@ -54,12 +52,13 @@ def test_nothing_starts_without_a_store(spark, job):
         job(manifest(spark, ("url", "c")), None, None)
 
 
-def test_containers_are_created_after_a_download_and_failures_get_no_report(spark, store):
+def test_containers_are_created_after_a_download_and_failures_get_no_report(spark, store, tmp_path, monkeypatch):
     partial = make_zip(("a", b"1"), ("b", b"2"), ("c", b"3"), corrupt=[1])
     origin = serving(spark, empty=make_zip(), html=b"<html>", gone=None, partial=partial)
     requests = manifest(spark, *[(name, name) for name in ("empty", "html", "gone", "partial")])
-    shared = Path(urlparse(shared_dir(spark)).path)
-    spools_before = set(shared.glob("spool-*"))
+    # Other applications may be spooling into the session's own shared folder.
+    shared = tmp_path / "shared"
+    monkeypatch.setattr("wardlake.workspace.shared_dir", lambda _: f"file:{shared}")
 
     report = ingest_and_report(requests, origin, store)
     errors = [("empty", None), ("html", "bad_archive"), ("gone", "http_status"), ("partial", "bad_member")]
@@ -67,7 +66,7 @@ def test_containers_are_created_after_a_download_and_failures_get_no_report(spar
     assert_rows(report.totals, [("empty", 0, 0, 0.0)])
     assert sorted(store.containers()) == ["empty", "html", "partial"]
     assert files_in(store) == {"partial/raw-data/a": b"1"}
-    assert set(shared.glob("spool-*")) == spools_before
+    assert shared.is_dir() and not any(shared.glob("spool-*"))
 
 
 def test_a_later_ingest_overwrites_and_deletes_nothing(spark, store):
