@@ -9,6 +9,11 @@ def bytes_shuffled(frame):
     return _total(frame, "Exchange", "dataSize")
 
 
+def broadcast_columns(frame):
+    nodes = _nodes(frame._jdf.queryExecution().executedPlan())
+    return {name for node in nodes if node.nodeName() == "BroadcastExchange" for name in node.schema().fieldNames()}
+
+
 def _total(frame, kind, metric):
     nodes = _nodes(frame._jdf.queryExecution().executedPlan())
     return sum(node.metrics().apply(metric).value() for node in nodes if node.nodeName().startswith(kind))

@@ -23,7 +23,7 @@ def latest_predictions(log: DataFrame, per: Sequence[str]) -> DataFrame:
 def judged_predictions(log: DataFrame, encounters: DataFrame, **derived: str) -> DataFrame:
     """Each model version's last prediction for each labelled stay, with the label and ``derived`` SQL expressions."""
     stays = labelled_stays(encounters, **derived)
-    return latest_predictions(log, ["model_version", "encounter_id"]).join(stays, "encounter_id")
+    return _with_stays(latest_predictions(log, ["model_version", "encounter_id"]), stays)
 
 
 def high_risk_worklist(log: DataFrame, encounters: DataFrame, top: int = 10) -> DataFrame:
@@ -32,7 +32,7 @@ def high_risk_worklist(log: DataFrame, encounters: DataFrame, top: int = 10) ->
     stays = current_stays(encounters, "hospital_id", "patient_nbr", discharge_month=month, died=DIED)
     person = ["hospital_id", "discharge_month", "patient_nbr"]
     stays = stays.dropna(subset=person).where("NOT died")
-    scored = latest_predictions(log, ["encounter_id"]).join(stays, "encounter_id")
+    scored = _with_stays(latest_predictions(log, ["encounter_id"]), stays)
 
     def place_within(*group: str) -> Column:
         return F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("score"), "encounter_id"))
@@ -48,3 +48,12 @@ def high_risk_worklist(log: DataFrame, encounters: DataFrame, top: int = 10) ->
 def rank_within_hospitals(risks: DataFrame) -> DataFrame:
     """Add ``risk_rank``, which numbers each hospital's stays by falling ``risk``."""
     return with_running(risks, ["hospital_id"], [F.desc("risk"), "encounter_id"], risk_rank=position())
+
+
+def _with_stays(predictions: DataFrame, stays: DataFrame) -> DataFrame:
+    """Both sides grow with the stays, so neither may be broadcast.
+
+    Spark takes a few columns of a wide, well compressed table for a tiny share of its files, and would gather
+    millions of stays in one process.
+    """
+    return predictions.join(stays.hint("merge"), "encounter_id")
