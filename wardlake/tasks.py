@@ -3,6 +3,7 @@
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager
 from itertools import chain, islice, starmap
 
 import pyarrow as pa
@@ -10,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from wardlake.session import is_local
+from wardlake.session import is_local, left_open, overridden
 
-# A task hands its output to Spark as soon as it holds this many rows or payload bytes.
+# A task hands its output to Spark as soon as it holds this many rows or payload bytes. A worker has several copies
+# of a batch at a time, and doesn't give that memory back.
 BATCH_ROWS = 10_000
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 2 << 20
 
 
 def task_count(spark: SparkSession) -> int:
@@ -67,6 +69,15 @@ def flat_map(
     return rows.select(*dict.fromkeys([*keep, *inputs])).mapInArrow(run, schema)
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block for running a ``flat_map`` over file contents, which then reach Python a few at a time.
+
+    Spark's usual batches suit short rows. Filled with files, they cost each worker hundreds of megabytes. A row
+    that is larger than a batch still arrives whole.
+    """
+    return overridden(spark, left_open(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)}))
+
+
 def for_each(rows: DataFrame, act: Callable[..., object], threads: int = 1) -> None:
     """Call ``act`` with the values of every row, now. Tasks may be retried, so it must be repeatable."""
 
@@ -74,7 +85,8 @@ def for_each(rows: DataFrame, act: Callable[..., object], threads: int = 1) -> N
         act(*values)
         return ()
 
-    flat_map(rows, produce, rows.columns, "unused int", threads=threads).write.save(format="noop", mode="append")
+    with small_batches(rows.sparkSession):
+        flat_map(rows, produce, rows.columns, "unused int", threads=threads).write.save(format="noop", mode="append")
 
 
 def _overlapped(produce: Callable[..., Iterable[tuple]], calls: Iterable[tuple], threads: int) -> Iterator[Iterable]:
