@@ -1,5 +1,6 @@
 """A Python worker holds only a few files at a time, however many its task handles."""
 
+import tracemalloc
 import uuid
 
 import pytest
@@ -51,3 +52,25 @@ def test_landed_files_are_handed_to_spark_a_few_at_a_time(spark, store, largest_
     blocks = read_blocks(list_objects(list_containers(spark, store), store), store)
     assert blocks.selectExpr("sum(length(text))").first()[0] == FILES * FILE_BYTES
     assert largest_batch() < FEW_FILES_BYTES
+
+
+def test_a_large_batch_is_not_copied_whole(files):
+    def copied_bytes(_content):
+        yield (tracemalloc.get_traced_memory()[0],)
+
+    def traced(run):
+        def run_traced(batches):
+            batches = list(batches)
+            tracemalloc.start()
+            try:
+                return iter(list(run(batches)))
+            finally:
+                tracemalloc.stop()
+
+        return run_traced
+
+    map_in_arrow = type(files).mapInArrow
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(type(files), "mapInArrow", lambda rows, run, schema: map_in_arrow(rows, traced(run), schema))
+        held = [row.held for row in flat_map(files, copied_bytes, ["content"], "held bigint").collect()]
+    assert len(held) == FILES and FILE_BYTES <= held[0] < FEW_FILES_BYTES

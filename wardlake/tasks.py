@@ -58,7 +58,8 @@ def flat_map(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            calls = zip(*[batch.column(name).to_pylist() for name in inputs])
+            # Values are copied out of the batch only when their turn comes.
+            calls = zip(*[(value.as_py() for value in batch.column(name)) for name in inputs])
             results = starmap(produce, calls) if threads == 1 else _overlapped(produce, calls, threads)
             for parents, produced in _in_batches(results):
                 kept = [batch.column(name).take(parents) for name in keep]
