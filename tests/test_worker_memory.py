@@ -54,6 +54,15 @@ def test_landed_files_are_handed_to_spark_a_few_at_a_time(spark, store, largest_
     assert largest_batch() < FEW_FILES_BYTES
 
 
+def test_recorded_bodies_are_spooled_a_few_at_a_time(files, store, largest_batch, monkeypatch):
+    monkeypatch.setattr(origins, "widen", lambda scan: scan)
+    answer = ("200 AS status_code", "string(NULL) AS redirect_url", "content AS body")
+    responses = files.selectExpr("object_key AS url", *answer)
+    downloads = origins.RecordedOrigin(responses).download(responses.select("url"), store)
+    assert [row.size_bytes for row in downloads.collect()] == [FILE_BYTES] * FILES
+    assert largest_batch() < FEW_FILES_BYTES
+
+
 def test_a_large_batch_is_not_copied_whole(files):
     def copied_bytes(_content):
         yield (tracemalloc.get_traced_memory()[0],)
