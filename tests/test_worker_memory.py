@@ -83,3 +83,9 @@ def test_a_large_batch_is_not_copied_whole(files):
         patched.setattr(type(files), "mapInArrow", lambda rows, run, schema: map_in_arrow(rows, traced(run), schema))
         held = [row.held for row in flat_map(files, copied_bytes, ["content"], "held bigint").collect()]
     assert len(held) == FILES and FILE_BYTES <= held[0] < FEW_FILES_BYTES
+
+
+def test_uploads_are_written_a_few_at_a_time(files, store, largest_batch):
+    receipts = write_objects(files.selectExpr("*", "1L AS source_id", "int(object_key) AS entry_index"), store)
+    assert [row.size_bytes for row in receipts.collect()] == [FILE_BYTES] * FILES
+    assert largest_batch() < FEW_FILES_BYTES
