@@ -6,11 +6,13 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.models.log_odds import input_terms, is_logistic, risk_of
 from wardlake.models.training import score
 from wardlake.operators.evaluation import quality
 from wardlake.operators.running import position, with_running
 from wardlake.sources.local import local_table
 from wardlake.tasks import spread
+from wardlake.workspace import materialize
 
 _REPORT_SCHEMA = "column_name string, base_auc double, shuffled_auc double, importance double, importance_rank int"
 
@@ -42,7 +44,19 @@ def rank_inputs(model: PipelineModel | None, stays: DataFrame, inputs: Sequence[
 
 def _shuffled_aucs(model: PipelineModel, stays: DataFrame, inputs: Sequence[str], seed: int) -> dict[str, float | None]:
     """Every stay is scored once as it is, under an empty name, and once per input, all in one pass."""
-    trials = spread(with_donors(stays, inputs, seed)).withColumn("shuffled", F.explode(F.lit(["", *inputs])))
-    swapped = [f"IF(shuffled = '{name}', donor.{name}, {name}) AS {name}" for name in inputs]
-    scores = score(model, trials.selectExpr("shuffled", "label", *swapped), ["shuffled", "label"], "score")
-    return dict(quality(scores, ["shuffled"]).select("shuffled", "auc").collect())
+    if is_logistic(model):
+        # A term depends on its own input alone, so each stay is prepared once and its terms are shuffled.
+        terms = input_terms(model)
+        weighed = materialize(model.transform(stays).withColumns(terms).select("encounter_id", "label", *inputs))
+        scores = _trials(weighed, inputs, seed).withColumn("score", risk_of(model, map(F.col, terms)))
+    else:
+        scores = score(model, _trials(stays, inputs, seed), ["trial", "label"], "score")
+    names = ["", *inputs]
+    return {names[trial]: auc for trial, auc in quality(scores, ["trial"]).select("trial", "auc").collect()}
+
+
+def _trials(stays: DataFrame, inputs: Sequence[str], seed: int) -> DataFrame:
+    """Each stay as it is in ``trial`` 0, and in trial n with its donor's value of the nth input."""
+    trials = spread(with_donors(stays, inputs, seed)).withColumn("trial", F.explode(F.lit([*range(len(inputs) + 1)])))
+    swapped = [f"IF(trial = {trial}, donor.{name}, {name}) AS {name}" for trial, name in enumerate(inputs, start=1)]
+    return trials.selectExpr("trial", "label", *swapped)
