@@ -1,19 +1,20 @@
 """Choosing the logistic model's penalty by cross-validation that keeps each person's stays together."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from functools import reduce
 from statistics import fmean
 
 from pyspark import inheritable_thread_target
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.models.log_odds import input_terms, risk_of
 from wardlake.models.recipes import LogisticRecipe
 from wardlake.models.registry import ModelRegistry
-from wardlake.models.training import drop_training_summary, fit, require_stays, score
+from wardlake.models.training import drop_training_summary, require_stays
 from wardlake.operators.evaluation import quality
 from wardlake.operators.stays import labelled_stays
 from wardlake.sources.local import local_table
@@ -25,11 +26,17 @@ FOLDS = 3
 # Fits that run side by side fill the gaps between each other's iterations.
 PARALLEL_FITS = 6
 
+# Each fit keeps its own copy of the stays in memory, so together they take on no more than this many per core.
+CACHED_STAYS_PER_CORE = 2_000_000
+
 _REPORT_SCHEMA = "candidate int, fold int, penalty double, stays bigint, auc double, chosen boolean"
 
 # The AUC of each penalty and fold.
 _Aucs = dict[tuple[float, int], float | None]
 
+# Fits a model with a penalty to prepared stays.
+_Fit = Callable[[DataFrame, float], PipelineModel]
+
 
 def tune_penalty(
     encounters: DataFrame,
@@ -48,10 +55,10 @@ def tune_penalty(
     require_stays(stays)
     sizes = dict(stays.groupBy("fold").count().collect())
 
-    aucs = _cross_validate(recipe, stays, penalties, list(sizes)) if len(sizes) > 1 else {}
+    prepared, fit = _prepare(recipe, stays)
+    aucs = _cross_validate(fit, prepared, penalties, sizes) if len(sizes) > 1 else {}
     best = max(penalties, key=lambda penalty: (_mean_auc(aucs, penalty), penalty))
-    chosen = replace(recipe, penalty=best)
-    registry.save(fit(chosen, stays), chosen, {"mean_auc": _mean_auc(aucs, best)})
+    registry.save(fit(prepared, best), replace(recipe, penalty=best), {"mean_auc": _mean_auc(aucs, best)})
     report = [
         (candidate, fold, float(penalty), sizes.get(fold, 0), aucs.get((penalty, fold)), penalty == best)
         for candidate, penalty in enumerate(penalties, start=1)
@@ -60,27 +67,38 @@ def tune_penalty(
     return local_table(encounters.sparkSession, report, _REPORT_SCHEMA)
 
 
-def _cross_validate(recipe: LogisticRecipe, stays: DataFrame, penalties: Sequence[float], folds: list[int]) -> _Aucs:
-    """Fit with each penalty on all folds but one, and measure all those models on their left-out folds at once."""
+def _prepare(recipe: LogisticRecipe, stays: DataFrame) -> tuple[DataFrame, _Fit]:
+    """Encode the stays once for all fits, and give the function that fits the classifier to some of them.
+
+    This tells a model nothing about its left-out fold. The encoding only lists the categories, and one that a
+    model's own stays lack gets a weight of zero, just like an unseen one.
+    """
     *preparation, classifier = recipe.pipeline(stays).getStages()
+    encoding = Pipeline(stages=preparation).fit(stays)
 
-    def prepare_without(fold: int) -> DataFrame:
-        fitted = Pipeline(stages=preparation).fit(stays.where(f"fold != {fold}"))
-        return materialize(fitted.transform(stays).select("fold", "label", "features"))
+    def fit(prepared: DataFrame, penalty: float) -> PipelineModel:
+        fitted = classifier.fit(prepared.select("label", "features"), {classifier.regParam: penalty})
+        drop_training_summary(fitted, stays.sparkSession)
+        return PipelineModel([*encoding.stages, fitted])
 
-    prepared = {fold: prepare_without(fold) for fold in folds}
+    return materialize(encoding.transform(stays).select("fold", "label", "features", *recipe.prepared_columns())), fit
 
-    @inheritable_thread_target(stays.sparkSession)
-    def try_out(penalty: float, fold: int) -> DataFrame:
-        model = classifier.fit(prepared[fold].where(f"fold != {fold}"), {classifier.regParam: penalty})
-        drop_training_summary(model, stays.sparkSession)
-        scores = score(model, prepared[fold].where(f"fold = {fold}"), ["fold", "label"], "score")
-        return scores.withColumn("penalty", F.lit(penalty))
 
-    with ThreadPoolExecutor(PARALLEL_FITS) as pool:
-        trials = [pool.submit(try_out, penalty, fold) for penalty in penalties for fold in folds]
-    scores = reduce(DataFrame.union, [trial.result() for trial in trials])
-    return {(row.penalty, row.fold): row.auc for row in quality(scores, ["penalty", "fold"]).collect()}
+def _cross_validate(fit: _Fit, prepared: DataFrame, penalties: Sequence[float], sizes: dict[int, int]) -> _Aucs:
+    """Fit with each penalty on all folds but one, and measure all those models on their left-out folds at once."""
+    trials = [(penalty, fold) for penalty in penalties for fold in sizes]
+
+    @inheritable_thread_target(prepared.sparkSession)
+    def try_out(trial: int) -> DataFrame:
+        penalty, fold = trials[trial]
+        model = fit(prepared.where(f"fold != {fold}"), penalty)
+        risk = risk_of(model, input_terms(model).values())
+        return prepared.where(f"fold = {fold}").select(F.lit(trial).alias("trial"), "label", risk.alias("score"))
+
+    room = CACHED_STAYS_PER_CORE * prepared.sparkSession.sparkContext.defaultParallelism // sum(sizes.values())
+    with ThreadPoolExecutor(max(1, min(room, PARALLEL_FITS))) as pool:
+        scores = reduce(DataFrame.union, pool.map(try_out, range(len(trials))))
+    return {trials[trial]: auc for trial, auc in quality(scores, ["trial"]).select("trial", "auc").collect()}
 
 
 def _mean_auc(aucs: _Aucs, penalty: float) -> float:
