@@ -5,8 +5,10 @@ from collections import defaultdict
 from datetime import datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import sequential
+from tests.support.plans import broadcast_columns
 from tests.support.tables import assert_rows, read_rows
 from wardlake.operators.encounter_table import EncounterTable
 from wardlake.plans import files, streams
@@ -113,6 +115,25 @@ def test_a_refresh_that_stops_is_finished_by_the_next(spark, output, store, monk
     assert_rows(table.quarantined().select("line_text"), [("worse",)])
 
 
+def test_a_refresh_neither_copies_nor_broadcasts_whole_stays(spark, output, store, monkeypatch):
+    def refresh(lines):
+        store.put("a", "raw-data/diabetic_data.csv", [b"encounter_id,readmitted\n", lines])
+        changes = table.refresh(list_objects(spark.createDataFrame([("a",)], "container string"), store))
+        return changes.select("encounter_id", "change", "old.readmitted", "new.readmitted")
+
+    def noted(writer, *arguments, **options):
+        written.update(writer._df.columns)
+        write(writer, *arguments, **options)
+
+    table, written, write = EncounterTable(output, store), set(), DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    first, second, third = map(refresh, [b"1,NO\n2,NO\n", b"1,<30\n", b"1,<30\n2,>30\n"])
+    assert_rows(first, [(1, "inserted", None, "NO"), (2, "inserted", None, "NO")])
+    assert_rows(second, [(1, "updated", "NO", "<30"), (2, "deleted", "NO", None)])
+    assert_rows(third, [(2, "inserted", None, ">30")])
+    assert not {"old", "new"} & (written | broadcast_columns(second))
+
+
 def test_archives_to_encounter_table(spark, tables_dir, output):
     versions = lines_by_stay(sequential.Ingest(tables_dir).after)
     shown = ("encounter_id", "patient_nbr", "hospital_id", "updated_at", "diag_1", "readmitted")
