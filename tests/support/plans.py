@@ -1,5 +1,7 @@
 """What Spark did to compute a frame that has just been collected."""
 
+import re
+
 
 def rows_scanned(frame):
     return _total(frame, "Scan parquet", "numOutputRows")
@@ -9,6 +11,13 @@ def bytes_shuffled(frame):
     return _total(frame, "Exchange", "dataSize")
 
 
+def rows_shuffled_by(frame, column):
+    """The rows that were dealt to tasks by this column alone."""
+    nodes = _nodes(frame._jdf.queryExecution().executedPlan())
+    dealt = (node for node in nodes if re.match(rf"Exchange hashpartitioning\({column}#\w+, \d+\)", node.toString()))
+    return sum(node.metrics().apply("shuffleRecordsWritten").value() for node in dealt)
+
+
 def broadcast_columns(frame):
     nodes = _nodes(frame._jdf.queryExecution().executedPlan())
     return {name for node in nodes if node.nodeName() == "BroadcastExchange" for name in node.schema().fieldNames()}

@@ -6,11 +6,11 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.plans import bytes_shuffled
+from tests.support.plans import bytes_shuffled, rows_shuffled_by
 from tests.support.tables import assert_matches_sql, assert_rows, write_tables
 from tests.support.zips import make_zip
 from tests.test_jobs_against_sql import STATEMENTS
-from wardlake.operators import joins, running
+from wardlake.operators import evaluation, joins, running
 from wardlake.operators.joins import join_aggregate, salted_join
 from wardlake.operators.latest import latest_per_key
 from wardlake.operators.running import highest, lowest, position, total, with_running
@@ -103,6 +103,13 @@ def test_slicing_the_groups_changes_no_result(spark, awkward_dir, small_groups_a
     assert_matches_sql(job(spark, awkward_dir), awkward_dir, STATEMENTS[job])
 
 
+def test_calibration_never_gathers_a_version_in_one_task(spark, small_groups_are_hot, as_on_large_data):
+    columns = ("'v1' AS model_version", "id AS encounter_id", "1 - id / 5000 AS score", "int(id < 1000) AS label")
+    deciles = evaluation.calibration(spark.range(5000).selectExpr(*columns)).drop("model_version", "mean_score")
+    assert_rows(deciles, [(1, 500, 1.0, 0.5), (2, 500, 1.0, 1.0), *[(tenth, 500, 0.0, 1.0) for tenth in range(3, 11)]])
+    assert 0 < rows_shuffled_by(deciles, "model_version") < 100
+
+
 @pytest.mark.parametrize("job", [listings.largest_objects, monitoring.high_risk_worklist])
 def test_top_ten_reports_drop_the_other_rows_before_their_shuffle(spark, awkward_dir, capsys, job):
     job(spark, awkward_dir).explain()
