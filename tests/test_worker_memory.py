@@ -5,7 +5,11 @@ import uuid
 
 import pytest
 
-from tests.support.tables import files_in
+from tests.support.tables import assert_rows, files_in
+from tests.support.zips import make_zip
+from tests.test_ingest import manifest, serving
+from wardlake.operators import unpack
+from wardlake.operators.ingest import ingest_and_report
 from wardlake.sources import origins
 from wardlake.sources.lines import read_blocks
 from wardlake.sources.objects import list_containers, list_objects, restore_store, write_objects
@@ -89,3 +93,28 @@ def test_uploads_are_written_a_few_at_a_time(files, store, largest_batch):
     receipts = write_objects(files.selectExpr("*", "1L AS source_id", "int(object_key) AS entry_index"), store)
     assert [row.size_bytes for row in receipts.collect()] == [FILE_BYTES] * FILES
     assert largest_batch() < FEW_FILES_BYTES
+
+
+def test_long_member_lists_are_unpacked_a_few_at_a_time(spark, store, largest_batch, monkeypatch):
+    monkeypatch.setattr(unpack, "task_count", lambda _spark: 1)
+    folder, wards = ("x" * 199 + "/") * 5, [f"ward-{number}" for number in range(30)]
+    origin = serving(spark, many=make_zip(*[(f"{folder}{number}", b"ab") for number in range(100)]))
+    report = ingest_and_report(manifest(spark, *[("many", ward) for ward in wards]), origin, store)
+    assert_rows(report.totals, [(ward, 100, 200, 0.0) for ward in wards])
+    assert largest_batch() < FEW_FILES_BYTES
+
+
+def test_long_texts_are_handed_to_spark_a_few_at_a_time(spark, largest_batch):
+    texts = flat_map(spark.range(FILES, numPartitions=1), lambda _: [("x" * FILE_BYTES,)], ["id"], "text string")
+    assert texts.selectExpr("sum(length(text))").first()[0] == FILES * FILE_BYTES
+    assert largest_batch() < FEW_FILES_BYTES
+
+
+def test_a_writer_does_not_remember_every_container(store, monkeypatch):
+    monkeypatch.setattr("wardlake.sources.store.REMEMBERED_CONTAINERS", 10)
+    keys = [(f"ward-{number}", key) for key in "ab" for number in range(50)]
+    with store.staged() as staged:
+        for container, key in keys:
+            staged.put(container, key, [b"1"])
+            assert len(staged._created) <= 10
+    assert files_in(store) == {f"{container}/{key}": b"1" for container, key in keys}
