@@ -2,7 +2,9 @@
 
 import tracemalloc
 import uuid
+import zipfile
 
+import pyarrow as pa
 import pytest
 
 from tests.support.tables import assert_rows, files_in
@@ -43,6 +45,28 @@ def largest_batch(files, monkeypatch, tmp_path_factory):
     return lambda: max(int(note.read_text()) for note in folder.iterdir())
 
 
+@pytest.fixture
+def most_allocated(files, monkeypatch, tmp_path_factory):
+    """Gives the most bytes that any task has had allocated in Python at one time."""
+    folder, map_in_arrow = tmp_path_factory.mktemp("peaks"), type(files).mapInArrow
+
+    def traced(batches):
+        # Arrow imports pandas with a worker's first array, which is not the task's doing.
+        pa.array([0])
+        tracemalloc.start()
+        try:
+            yield from batches
+            (folder / uuid.uuid4().hex).write_text(str(tracemalloc.get_traced_memory()[1]))
+        finally:
+            tracemalloc.stop()
+
+    def watched(rows, run, schema):
+        return map_in_arrow(rows, lambda batches: traced(run(batches)), schema)
+
+    monkeypatch.setattr(type(files), "mapInArrow", watched)
+    return lambda: max(int(note.read_text()) for note in folder.iterdir())
+
+
 def test_a_snapshot_is_restored_a_few_files_at_a_time(spark, files, store, largest_batch):
     restore_store(files, None, store)
     assert files_in(store) == {f"ward/{key}": (b"%d" % key).ljust(FILE_BYTES, b"x") for key in range(FILES)}
@@ -118,3 +142,14 @@ def test_a_writer_does_not_remember_every_container(store, monkeypatch):
             staged.put(container, key, [b"1"])
             assert len(staged._created) <= 10
     assert files_in(store) == {f"{container}/{key}": b"1" for container, key in keys}
+
+
+@pytest.mark.parametrize("codec", [zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA])
+def test_a_large_member_is_ingested_a_piece_at_a_time(spark, store, most_allocated, codec):
+    filler = b"x" * (FILES * FILE_BYTES)
+    origin = serving(spark, large=make_zip(("stays.csv", filler), compression=codec))
+    report = ingest_and_report(manifest(spark, ("large", "ward")), origin, store)
+    assert_rows(report.totals, [("ward", 1, len(filler), float(FILES))])
+    assert files_in(store) == {"ward/raw-data/stays.csv": filler}
+    # Half of this allowance is the dictionary that LZMA needs.
+    assert most_allocated() < 16 * FILE_BYTES

@@ -1,13 +1,17 @@
 """Reading one ZIP archive inside a task."""
 
+import bz2
 import lzma
 import struct
 import zlib
 from collections.abc import Iterator
+from copy import copy
 from typing import BinaryIO, NamedTuple
-from zipfile import BadZipFile, ZipFile, ZipInfo
+from zipfile import ZIP_BZIP2, ZIP_LZMA, ZIP_STORED, BadZipFile, ZipFile, ZipInfo
 
+# A member is put into rows in chunks. Where it only passes through a task, it is read in smaller pieces.
 CHUNK_BYTES = 8 << 20
+PIECE_BYTES = 1 << 20
 
 # Everything that damaged or unsupported data makes the ZIP reader and its codecs raise.
 _DAMAGE = (
@@ -100,14 +104,17 @@ def entries_by_name(archive: ZipFile) -> dict[str, Entry]:
     return {entry.name: entry for entry in file_entries(archive)}
 
 
-def inflate(archive: ZipFile, entry: Entry) -> Iterator[bytes]:
+def inflate(archive: ZipFile, entry: Entry, piece_bytes: int = PIECE_BYTES) -> Iterator[bytes]:
     """An entry's bytes, piece by piece. Raises ``BadMember`` if it is encrypted or corrupt."""
     if entry.encrypted:
         raise BadMember("encrypted")
     try:
+        if entry.info.compress_type in (ZIP_BZIP2, ZIP_LZMA):
+            yield from _decompressed(archive, entry.info, piece_bytes)
+            return
         with archive.open(entry.info) as stream:
-            while chunk := stream.read(CHUNK_BYTES):
-                yield chunk
+            while piece := stream.read(piece_bytes):
+                yield piece
     except _DAMAGE as error:
         raise BadMember("corrupt") from error
 
@@ -117,3 +124,41 @@ def read_member(archive: ZipFile, entry: Entry) -> Iterator[bytes]:
     if entry.unsafe:
         raise BadMember("unsafe_name")
     return inflate(archive, entry)
+
+
+def _decompressed(archive: ZipFile, info: ZipInfo, piece_bytes: int) -> Iterator[bytes]:
+    """The pieces of a bzip2 or LZMA entry, cut off at its declared size and checked against its CRC.
+
+    For these two methods ``zipfile`` limits only the bytes that go in, and a few kilobytes may stand for gigabytes.
+    """
+    as_stored = copy(info)
+    as_stored.compress_type, as_stored.file_size, as_stored.CRC = ZIP_STORED, info.compress_size, None
+    piece, left, crc = b"", info.file_size, 0
+    with archive.open(as_stored) as stream:
+        codec, compressed = _codec(info.compress_type, stream.read1(PIECE_BYTES))
+        while compressed or not codec.needs_input:
+            data = codec.decompress(compressed, piece_bytes - len(piece))[:left]
+            piece, left, crc = piece + data, left - len(data), zlib.crc32(data, crc)
+            if len(piece) == piece_bytes:
+                yield piece
+                piece = b""
+            if codec.eof:
+                break
+            compressed = stream.read1(PIECE_BYTES) if left and codec.needs_input else b""
+    if crc != info.CRC:
+        raise BadZipFile("the CRC does not match")
+    if piece:
+        yield piece
+
+
+def _codec(method: int, start: bytes) -> tuple[bz2.BZ2Decompressor | lzma.LZMADecompressor, bytes]:
+    """The decompressor for an entry that begins with ``start``, and what is left of these bytes for it to read."""
+    if method == ZIP_BZIP2:
+        return bz2.BZ2Decompressor(), start
+    # LZMA data follows a version, the length of its settings, and these settings. An empty file may have none of it.
+    header_bytes = 4 + int.from_bytes(start[2:4], "little")
+    if len(start) <= header_bytes:
+        return lzma.LZMADecompressor(), b""
+    bits, dict_size = struct.unpack("<BI", start[4:header_bytes])
+    options = {"id": lzma.FILTER_LZMA1, "lc": bits % 9, "lp": bits // 9 % 5, "pb": bits // 45, "dict_size": dict_size}
+    return lzma.LZMADecompressor(lzma.FORMAT_RAW, filters=[options]), start[header_bytes:]

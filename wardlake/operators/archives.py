@@ -126,7 +126,7 @@ def _tested_members(archive: ZipFile | None) -> Iterator[tuple[tuple, Iterable[b
         except BadMember:
             yield (position, name, None, None, "bad_member"), [None]
             return
-        yield (position, name, size, md5, None), held or (inflate(archive, entry) if size else [b""])
+        yield (position, name, size, md5, None), held or (inflate(archive, entry, CHUNK_BYTES) if size else [b""])
 
 
 def _walk_nested(content: bytes | None) -> Iterator[tuple]:
