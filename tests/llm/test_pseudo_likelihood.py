@@ -6,8 +6,10 @@ import numpy as np
 import pytest
 
 from tests.llm.support import ODD_TEXTS, assert_extras_untouched, documents, prose
+from wardlake.llm import pseudo_likelihood
 from wardlake.llm import window_network as network
 from wardlake.llm.pseudo_likelihood import count_vocabulary, score_pseudo_likelihood, train_masked_model
+from wardlake.session import overridden
 
 
 def triples(seed, count):
@@ -56,6 +58,27 @@ def test_the_model_does_not_depend_on_the_partitions(spark):
     assert np.array_equal(one.vector, other.vector)
 
 
+def test_a_task_sends_one_update_for_several_parts(spark, monkeypatch):
+    sent = []
+    monkeypatch.setattr(pseudo_likelihood, "_mean_update", lambda updates, _: sent.append(updates.count()) or 0)
+    corpus = documents(spark, [triples(seed, 10) for seed in range(630)])
+    with overridden(spark, {"spark.sql.shuffle.partitions": "200"}):
+        train_masked_model(corpus, syncs=1, part_tokens=300)
+    # The 18,900 words make 64 parts.
+    assert sent == [16]
+
+
+def test_the_model_does_not_depend_on_which_parts_share_a_task(spark, monkeypatch):
+    odd = [*ODD_TEXTS[:-1], (None, None), (None, "a b"), (None, "a b"), (3, "b a"), (3, triples(3, 20))]
+    corpus = documents(spark, [*(triples(seed, 20) for seed in range(35)), *odd])
+    vectors = []
+    for parts_per_task, partitions in [(1, 200), (4, 200), (4, 1)]:
+        monkeypatch.setattr(pseudo_likelihood, "_PARTS_PER_TASK", parts_per_task)
+        with overridden(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            vectors.append(train_masked_model(corpus, syncs=1, part_tokens=60).vector)
+    assert all(np.array_equal(vectors[0], other) for other in vectors[1:])
+
+
 def test_words_that_share_a_token_share_its_probability(spark):
     vocabulary = count_vocabulary(documents(spark, [prose(0, 500), " ".join(map(str, range(7000)))]), 6000)
     assert len(vocabulary.words) == 6000 and vocabulary.token_counts.sum() == 7501

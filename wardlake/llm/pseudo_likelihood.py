@@ -15,12 +15,14 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.llm import window_network as network
 from wardlake.llm.batches import PIECE_BYTES, offsets_of, pieces, split_words, sums_between, text_function
 from wardlake.llm.documents import shuffle_tasks, with_fields
+from wardlake.tasks import small_batches
 from wardlake.workspace import materialize, scratch_scope
 
 SHARED_TOKENS = network.TOKENS // 4
@@ -33,8 +35,11 @@ LOOKUP_BYTES = 4 * PIECE_BYTES
 # Updates are added up as multiples of this, so the sum doesn't depend on the order in which they arrive. It is
 # coarse enough for the updates of trillions of tokens to fit 64 bits.
 _STEP = 2.0**-16
-_UPDATES_PER_SUM = 32
-_UPDATES = "part long, tokens long, update binary"
+_UPDATES = "number long, tokens long, update binary"
+
+# An update is almost as large as the tokens of a part, so a task trains on a few parts and sends only their sum.
+_PARTS_PER_TASK = 4
+_UPDATES_PER_SUM = 8
 
 
 @dataclass(frozen=True)
@@ -79,14 +84,16 @@ def train_masked_model(
         vocabulary = count_vocabulary(docs, vocabulary_size)
         vector = network.initial_vector(vocabulary.token_counts, seed)
         parts = math.ceil(vocabulary.token_counts.sum() / syncs / part_tokens)
+        tasks = _training_tasks(docs, parts)
         tokens = text_function(partial(_encode, vocabulary), "binary", LOOKUP_BYTES)("text")
         encoded = materialize(docs.select(F.xxhash64("doc_id", "text").alias("key"), tokens.alias("tokens")))
         for step in range(epochs * syncs):
             share = encoded.where(F.pmod("key", syncs) == step % syncs)
             share = share.withColumn("part", F.pmod(F.hash("key", F.lit(step)), parts))
-            share = share.repartitionById(min(parts, shuffle_tasks(docs)), "part").sortWithinPartitions("part", "key")
+            share = share.repartitionById(tasks, "part").sortWithinPartitions("part", "key")
             training = partial(_train_parts, vector, LEARNING_RATE / math.sqrt(1 + step), seed + step)
-            vector = vector + _mean_update(share.mapInArrow(training, _UPDATES), parts)
+            with small_batches(docs.sparkSession):
+                vector = vector + _mean_update(share.mapInArrow(training, _UPDATES), tasks)
         return MaskedModel(vocabulary, vector)
 
 
@@ -136,31 +143,41 @@ def _encode(vocabulary: Vocabulary, texts: pa.Array) -> list[bytes]:
     return [tokens.tobytes() for tokens in np.split(vocabulary.tokens[entries], bounds[1:-1])]
 
 
+def _training_tasks(docs: DataFrame, parts: int) -> int:
+    """Enough tasks to give each a few parts, rounded up so that no core is left idle."""
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    return min(parts, shuffle_tasks(docs), cores * math.ceil(parts / _PARTS_PER_TASK / cores))
+
+
 def _train_parts(
     start: np.ndarray, rate: float, seed: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """For each part, how training on it moves the parameters, times its number of tokens."""
+    """The sum, over a task's parts, of how training on one moves the parameters, times its number of tokens."""
     rows = (row for batch in batches for row in zip(*(batch[name].to_pylist() for name in ("part", "key", "tokens"))))
-    for part, documents in groupby(rows, itemgetter(0)):
+    trained, update = 0, 0
+    for _, documents in groupby(rows, itemgetter(0)):
         texts = [np.frombuffer(tokens, np.int16) for (_, _, tokens), _ in groupby(documents)]
         sequence, positions = network.padded(np.concatenate(texts), offsets_of(list(map(len, texts))))
         moved = network.train(start, sequence, positions, rate, seed) - start
-        yield _update_row(part, len(positions), np.rint(moved / _STEP).astype(np.int64) * len(positions))
+        trained += len(positions)
+        update += np.rint(moved / _STEP).astype(np.int64) * len(positions)
+    if trained:
+        yield _update_row(TaskContext.get().partitionId(), trained, update)
 
 
-def _update_row(part: int, tokens: int, update: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"part": [part], "tokens": [tokens], "update": [update.tobytes()]})
+def _update_row(number: int, tokens: int, update: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"number": [number], "tokens": [tokens], "update": [update.tobytes()]})
 
 
-def _mean_update(updates: DataFrame, parts: int) -> np.ndarray | int:
+def _mean_update(updates: DataFrame, count: int) -> np.ndarray | int:
     """Add the updates up in a tree, so that neither a task nor the caller holds more than a few."""
 
     def add_up(table: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([_update_row(table["part"][0].as_py(), *_total(table))])
+        return pa.Table.from_batches([_update_row(table["number"][0].as_py(), *_total(table))])
 
-    while parts > _UPDATES_PER_SUM:
-        updates = updates.withColumn("part", F.expr(f"part DIV {_UPDATES_PER_SUM}"))
-        updates, parts = updates.groupBy("part").applyInArrow(add_up, _UPDATES), math.ceil(parts / _UPDATES_PER_SUM)
+    while count > _UPDATES_PER_SUM:
+        updates = updates.withColumn("number", F.expr(f"number DIV {_UPDATES_PER_SUM}"))
+        updates, count = updates.groupBy("number").applyInArrow(add_up, _UPDATES), math.ceil(count / _UPDATES_PER_SUM)
     tokens, update = _total(updates.toArrow())
     return (update * (_STEP / tokens)).astype(np.float32) if tokens else 0
 
