validate_encounters: shuffle only stays that have several versions

Symptom: Validating 29 MB of stays wrote and read 167 MB of shuffle.
Evidence: One exchange carried 941,597 whole rows out of 1,000,000 to find each stay's latest version, though most stays have only one.
Fix: Count rows per id first, and build a Bloom filter (at most 32 MiB) of the repeated ids. Only matching rows go through the ranking; the rest go straight from a second scan to the rules.
Effect: at 1 GB of input CPU 535 -> 530 s, shuffle 1.68 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.67 GB, longest task 17 -> 26 s, peak JVM execution memory of a task 537 -> 470 MB; at 6 GB of input CPU 1649 -> 1654 s, shuffle 10.09 -> 1.53 GB, spill 6.39 -> 6.04 GB, read 2.04 -> 4.01 GB, longest task 30 -> 47 s, peak JVM execution memory of a task 1242 -> 1141 MB; with hot keys, at 1 GB of input CPU 524 -> 557 s, shuffle 1.66 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.67 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 537 -> 470 MB.

@@ -6,7 +6,7 @@ replaces all earlier ones whole.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType
 
@@ -18,8 +18,10 @@ from wardlake.functions.stays import (
     known_text,
     tidy_text,
 )
+from wardlake.operators.key_filter import might_be_in
 from wardlake.operators.latest import latest_per_key
 from wardlake.schemas import COUNT_COLUMNS, DIAGNOSIS_COLUMNS, ENCOUNTER_TYPES, TEXT_COLUMNS
+from wardlake.workspace import materialize, scratch_scope
 
 # Each problem that a stay can have, with the condition that shows it.
 PROBLEMS = {
@@ -37,15 +39,30 @@ PROBLEMS = {
 _FIXED_WIDTH_TYPES = (NumericType, BooleanType, DateType, TimestampNTZType)
 
 
-def current_stays(encounters: DataFrame, *columns: str, **derived: str) -> DataFrame:
+def might_be_revised(encounters: DataFrame) -> Column:
+    """A condition that holds for all rows of every stay that has several, and for few others.
+
+    It is worked out now, from the ids alone, and is good for as long as ``encounters`` gives the same rows.
+    """
+    with scratch_scope(encounters.sparkSession):
+        repeated = encounters.groupBy("encounter_id").count().where("count > 1").select("encounter_id")
+        return might_be_in(materialize(repeated), ["encounter_id"])
+
+
+def current_stays(encounters: DataFrame, *columns: str, revised: Column | None = None, **derived: str) -> DataFrame:
     """Each stay's current version: its ``encounter_id``, the given ``columns``, and ``derived`` SQL expressions.
 
-    The expressions are evaluated before the versions are shuffled, so only their results travel.
+    The expressions are evaluated before the versions are shuffled, so only their results travel. Given
+    ``revised`` from ``might_be_revised``, the other stays aren't shuffled at all, and the table is scanned twice
+    instead. That pays where many columns are wanted.
     """
     kept = list(dict.fromkeys(["encounter_id", *columns]))
     versions = encounters.selectExpr(
         *kept, *[f"{expression} AS {name}" for name, expression in derived.items()], "updated_at AS _issued"
     )
+    if revised is not None:
+        only_versions = versions.where(~revised).drop("_issued")
+        return only_versions.unionByName(current_stays(encounters.where(revised), *columns, **derived))
     values = versions.schema.fields[1:-1]
     if values and all(isinstance(value.dataType, _FIXED_WIDTH_TYPES) for value in values):
         # Spark can aggregate such columns in a hash table, which saves sorting on both sides of the shuffle.
@@ -54,9 +71,9 @@ def current_stays(encounters: DataFrame, *columns: str, **derived: str) -> DataF
     return latest_per_key(versions, ["encounter_id"], ["_issued"]).drop("_issued")
 
 
-def labelled_stays(encounters: DataFrame, *columns: str, **derived: str) -> DataFrame:
+def labelled_stays(encounters: DataFrame, *columns: str, revised: Column | None = None, **derived: str) -> DataFrame:
     """Like ``current_stays``, but only those whose outcome is known, with their ``label``."""
-    return current_stays(encounters, *columns, **derived, label=LABEL).where("label IS NOT NULL")
+    return current_stays(encounters, *columns, revised=revised, **derived, label=LABEL).where("label IS NOT NULL")
 
 
 def count_categories(stays: DataFrame, columns: Sequence[str], per: Sequence[str] = ()) -> DataFrame:
@@ -75,7 +92,7 @@ def validate_stays(encounters: DataFrame) -> DataFrame:
     """Each current stay as delivered, with the list of its ``problems`` and whether it is ``valid``."""
     found = ", ".join(f"IF({condition}, '{problem}', '')" for problem, condition in PROBLEMS.items())
     return (
-        current_stays(encounters, *ENCOUNTER_TYPES)
+        current_stays(encounters, *ENCOUNTER_TYPES, revised=might_be_revised(encounters))
         .withColumn("problems", F.expr(f"array_remove(array({found}), '')"))
         .withColumn("valid", F.expr("array_size(problems) = 0"))
     )
