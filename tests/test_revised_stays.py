@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from tests.support.plans import rows_shuffled_by
-from wardlake.operators import key_filter
+from wardlake.operators import key_filter, readmissions
 from wardlake.operators.stays import current_stays, labelled_stays, might_be_revised, validate_stays
 from wardlake.schemas import ENCOUNTER_TYPES
 from wardlake.sources.inputs import read_table
@@ -28,6 +28,30 @@ def test_validation_shuffles_only_revised_stays(spark):
     assert 100 <= rows_shuffled_by(validated, "encounter_id") < 250
 
 
+def test_rates_by_category_shuffle_only_revised_stays(spark, monkeypatch):
+    # Left unwritten, the counts show their shuffles in the result's own plan.
+    monkeypatch.setattr(readmissions, "materialize", lambda rows: rows)
+    label = "IF(id < 2000, 'NO', '<30')"
+    encounters = versions(spark, 2100, encounter_id="id % 2000", insulin="'Up'", readmitted=label)
+    rates = readmissions.by_category(encounters, ["insulin"])
+    assert rates.collect() == [("insulin", "up", 2000, 100, 0.05, 1.0)]
+    assert 100 <= rows_shuffled_by(rates, "encounter_id") < 250
+
+
+def test_rates_by_category_count_each_labelled_current_version_once(spark):
+    # Stay 1 loses its label, stay 2 comes twice, stay 3 has no label, and the last two rows have no id.
+    encounters = versions(
+        spark,
+        7,
+        encounter_id="get(array(0, 1, 1, 2, 3, NULL, NULL), int(id))",
+        insulin="get(array(' UP ', 'Down', 'Down', 'up', 'No', 'No', '?'), int(id))",
+        readmitted="get(array('<30', '<30', NULL, 'NO', '?', '<30', '>30'), int(id))",
+    )
+    rates = readmissions.by_category(encounters.union(encounters.where("encounter_id = 2")), ["insulin"])
+    assert set(rates.collect()) == {("insulin", "up", 2, 1, 0.5, 1.5), ("insulin", None, 1, 0, 0.0, 0.0)}
+    assert readmissions.by_category(encounters.limit(0)).collect() == []
+
+
 def test_a_stay_with_very_many_versions_is_reduced_before_the_shuffle(spark):
     validated = validate_stays(versions(spark, 2000, encounter_id="IF(id % 5 = 0, -1, id)", patient_nbr="id"))
     assert [row.patient_nbr for row in validated.collect() if row.encounter_id == -1] == [1995]

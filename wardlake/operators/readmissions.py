readmission_by_category: shuffle only stays that have several versions

Symptom: A report of 190 rows on 29 MB of stays wrote and read 75 MB of shuffle.
Evidence: 74 MB of it was one exchange that carried the 20 category columns of 941,597 rows, only to find each stay's latest version.
Fix: Pass the filter of repeated ids (at most 32 MiB) to labelled_stays. Stays with a single version are now counted where they are scanned, and only the others are ranked.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 328 -> 291 s, shuffle 0.75 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.23 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 336 -> 101 MB; at 6 GB of input CPU 1067 -> 624 s, shuffle 4.52 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 1.39 GB, longest task 39 -> 9 s, peak JVM execution memory of a task 805 -> 503 MB; with hot keys, at 1 GB of input CPU 325 -> 230 s, shuffle 0.75 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.23 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 336 -> 101 MB.

@@ -16,7 +16,7 @@ from wardlake.functions.stays import (
     tidy_text,
 )
 from wardlake.operators.joins import null_safe_join
-from wardlake.operators.stays import count_categories, current_stays, labelled_stays
+from wardlake.operators.stays import count_categories, current_stays, labelled_stays, might_be_revised
 from wardlake.schemas import CODE_COLUMNS, DIAGNOSIS_COLUMNS, DRUG_COLUMNS
 from wardlake.workspace import materialize
 
@@ -46,7 +46,8 @@ INTERVAL_WIDTH = 1.96
 
 def by_category(encounters: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
     """The rate for each value of each column, null included, and its ``lift`` over the overall rate."""
-    counts = count_categories(labelled_stays(encounters, *columns), columns, per=["label"])
+    stays = labelled_stays(encounters, *columns, revised=might_be_revised(encounters))
+    counts = count_categories(stays, columns, per=["label"])
     rates = materialize(
         counts.groupBy("column_name", "category").agg(
             F.expr("sum(stays) AS stays"), F.expr("sum(stays * label) AS readmissions")
